@@ -1,0 +1,118 @@
+"""Nested grid cells over points on the globe, finer wherever the points are denser.
+
+The cube around the Earth is cut into 4 x 4 x 4 cells, and so is every cell that holds more than a
+few sites (distinct coordinates). A cell's name is its parent's plus one character. A search joins
+its way down level by level, so it meets a bounded number of rows per cell, in a capital as in the
+countryside.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from larder.functions.sphere import EARTH_RADIUS_M, cartesian
+from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.skew import skew_join
+
+SITE = ["scope", "latitude", "longitude"]
+
+# Cells of the last level are 1.2 cm wide.
+_LEVELS = 15
+_SITES_PER_CELL = 16
+_AXES = "xyz"
+
+
+def cell_width(level: int) -> float:
+    return 2 * EARTH_RADIUS_M / 4**level
+
+
+def level_for(width_m: float) -> int:
+    """The finest level whose cells are at least `width_m` wide."""
+    return max((level for level in range(_LEVELS) if cell_width(level) >= width_m), default=0)
+
+
+def cell_name(level: int) -> Column:
+    """The cell of `level` that holds the point (x, y, z)."""
+    x, y, z = (
+        f"least(greatest(floor(({axis} + {EARTH_RADIUS_M}D) / {cell_width(level)}D), 0), {4**level - 1})"
+        for axis in _AXES
+    )
+    characters = (
+        f"char(48 + ({x} >> {shift} & 3) * 16 + ({y} >> {shift} & 3) * 4 + ({z} >> {shift} & 3))"
+        for shift in reversed(range(0, 2 * level, 2))
+    )
+    return F.expr(f"concat('', {', '.join(characters)})" if level else "''")
+
+
+class Grid:
+    """The cells over `sites`: one row per (scope, latitude, longitude), with a `population`.
+
+    Each scope has cells of its own. `entries` holds what lies directly within each `parent` cell:
+    smaller cells, and the sites that are in none of them. An entry has a `name`, a bounding box and
+    a population, and a site its coordinates. Searches start at the cells of `top_level`.
+    """
+
+    def __init__(self, sites: DataFrame, top_level: int = 0):
+        self.top_level = top_level
+        sites = materialize(sites.withColumns(cartesian()).withColumn("finest", cell_name(_LEVELS)))
+        prefixes = sites.selectExpr("*", f"explode(sequence({top_level + 1}, {_LEVELS})) AS level").withColumn(
+            "name", F.expr("left(finest, level)")
+        )
+        cells, seen = materialize_counted(
+            prefixes.groupBy("scope", "name")
+            .agg(
+                F.count("*").alias("sites"),
+                F.sum("population").alias("population"),
+                *(F.expr(f"min({axis}) AS low_{axis}") for axis in _AXES),
+                *(F.expr(f"max({axis}) AS high_{axis}") for axis in _AXES),
+            )
+            .where(F.col("sites") > _SITES_PER_CELL)
+            .selectExpr("*", "left(name, length(name) - 1) AS parent", "false AS is_site")
+            .drop("sites"),
+            deepest=F.max(F.length("name")),
+        )
+        depth = seen["deepest"] or top_level
+        inner = skew_join(prefixes.where(F.col("level") <= depth), cells.select("scope", "name"), ["scope", "name"])
+        placed = (
+            inner.select(*sites.columns, "level")
+            .unionByName(sites.withColumn("level", F.lit(top_level)))
+            .groupBy(*sites.columns)
+            .agg(F.max("level").alias("level"))
+            .selectExpr(
+                *SITE,
+                "population",
+                "left(finest, level) AS parent",
+                "concat(left(finest, level), '~', monotonically_increasing_id()) AS name",
+                "true AS is_site",
+                *(f"{axis} AS {side}_{axis}" for side in ("low", "high") for axis in _AXES),
+            )
+        )
+        self.sites = materialize(placed)
+        entries = self.sites.unionByName(cells, allowMissingColumns=True)
+        self.entries = entries.withColumnsRenamed({"latitude": "other_latitude", "longitude": "other_longitude"})
+
+    def look_inside(self, searches: DataFrame, level: int) -> DataFrame:
+        """Join searches at (x, y, z) with the entries of their `parent`, a cell of `level`.
+
+        `near` and `far` bound the straight-line distance to the sites of an entry.
+        """
+        entries = self.entries.where(F.length("parent") == level)
+        near = " + ".join(f"pow(greatest(low_{axis} - {axis}, {axis} - high_{axis}, 0D), 2)" for axis in _AXES)
+        far = " + ".join(f"pow(greatest({axis} - low_{axis}, high_{axis} - {axis}), 2)" for axis in _AXES)
+        return skew_join(searches, entries, ["scope", "parent"]).selectExpr(
+            *(name for name in searches.columns if name != "parent"),
+            "name",
+            "is_site",
+            "population",
+            "other_latitude",
+            "other_longitude",
+            f"sqrt({near}) AS near",
+            f"sqrt({far}) AS far",
+        )
+
+    def enclosing_cells(self, name: str = "name") -> Column:
+        """The names of the cells below the top level that strictly contain an entry."""
+        last = f"if(contains({name}, '~'), instr({name}, '~'), length({name})) - 1"
+        first = self.top_level + 1
+        return F.expr(f"if({last} < {first}, array(), transform(sequence({first}, {last}), n -> left({name}, n)))")
