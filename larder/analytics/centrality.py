@@ -9,8 +9,7 @@ from larder.functions.keys import key_id, key_label, node_key
 from larder.functions.numbers import rounded_key
 from larder.graph.model import CUSTOMER, PRODUCT, Graph, NodeLabel
 from larder.graph.views import Projection, numbered_purchases, resale_edges
-from larder.operators.edges import both_ways
-from larder.operators.pagerank import BASE_SCORE, converged_page_rank, page_rank
+from larder.operators.pagerank import BASE_SCORE, bipartite_page_rank, converged_page_rank, page_rank
 from larder.operators.ranking import top_overall
 from larder.plans.scratch import materialize
 
@@ -18,14 +17,14 @@ from larder.plans.scratch import materialize
 def product_pagerank(graph: Graph, k: int = 10, updates: int = 20) -> DataFrame:
     """The `k` products with the highest PageRank in the undirected graph of purchases."""
     purchases = numbered_purchases(graph, _keys(graph, PRODUCT))
-    scores = page_rank(_bases(purchases), both_ways(purchases.edges), updates)
+    scores = bipartite_page_rank(_bases(purchases), purchases.edges, updates)
     return _top_products(purchases, scores, rounded_key("score", 6), k)
 
 
 def purchase_pagerank(graph: Graph, tolerance: float = 1e-3) -> DataFrame:
     """The converged PageRank of every customer and product, within the relative `tolerance`."""
     purchases = numbered_purchases(graph, _keys(graph, CUSTOMER).unionByName(_keys(graph, PRODUCT)))
-    scores = converged_page_rank(_bases(purchases), both_ways(purchases.edges), tolerance)
+    scores = converged_page_rank(_bases(purchases), purchases.edges, tolerance)
     return scores.join(purchases.nodes, "node").select(
         key_label("key").alias("label"), key_id("key").alias("node_id"), "score"
     )
@@ -36,7 +35,7 @@ def personalized_pagerank(graph: Graph, customer_id: int, k: int = 10, updates:
     purchases = numbered_purchases(graph)
     is_customer = F.col("key") == node_key(CUSTOMER.name, F.lit(customer_id))
     bases = purchases.nodes.select("node", F.when(is_customer, BASE_SCORE).otherwise(0.0).alias("base"))
-    scores = page_rank(bases, both_ways(purchases.edges), updates)
+    scores = bipartite_page_rank(bases, purchases.edges, updates)
     customer = F.broadcast(purchases.nodes.where(is_customer).selectExpr("node AS src"))
     owned = purchases.edges.join(customer, "src", "left_semi").selectExpr("dst AS node")
     fresh = scores.where("score > 0").join(owned, "node", "left_anti")

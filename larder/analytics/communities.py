@@ -18,7 +18,7 @@ from larder.plans.skew import skew_join
 
 def customer_communities(graph: Graph) -> DataFrame:
     """Every customer's resale community, named after its smallest customer, in community order."""
-    members = materialize(for_all_customers(graph, louvain(resale_edges(graph))))
+    members = materialize(for_all_customers(graph, louvain(materialize(resale_edges(graph)))))
     return members.selectExpr("customer_id", "component AS community_id").orderBy("community_id", "customer_id")
 
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from larder.functions.sphere import is_usable, millimetres
 from larder.graph.derive import purchase_rows
 from larder.graph.model import CUSTOMER, LOCATED_AT, LOCATION, SOLD_TO, Graph
-from larder.operators.nearest import NearestPoints, owner_distances
+from larder.operators.nearest import FEW_POINTS, NearestPoints, owner_distances
 from larder.operators.radius import PLACE, chained_groups, owners_within
 from larder.operators.ranking import top_per_group
-from larder.plans.scratch import materialize
-from larder.plans.skew import skew_join
+from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.skew import skew_join, tiled_join
 
 HOME = ["customer_id", "location_id"]
 
@@ -34,14 +34,13 @@ def as_points(homes: DataFrame, scope: str = "0") -> DataFrame:
     return homes.selectExpr(f"{scope} AS scope", "customer_id AS owner", "location_id AS point", *PLACE)
 
 
-def ranked_neighbours(candidates: DataFrame, k: int) -> DataFrame:
-    """Per home, the first `k` candidates by distance in millimetres, null last, then by ids."""
-    order = [millimetres().asc_nulls_last(), "other_owner", "other_point"]
-    return top_per_group(candidates, ["owner", "point"], order, k).selectExpr(
+def as_neighbours(ranked: DataFrame, *columns: str) -> DataFrame:
+    """The ranked points of a search in the terms of homes, with any further `columns`."""
+    return ranked.selectExpr(
         "owner AS customer_id",
         "point AS location_id",
         "rank",
-        *PLACE,
+        *columns,
         "other_owner AS neighbour_id",
         "other_point AS neighbour_location_id",
         "distance_m",
@@ -55,20 +54,19 @@ def nearest_customers(graph: Graph, k: int = 5) -> DataFrame:
     """
     homes = materialize(as_points(with_coordinates(graph[LOCATED_AT], graph)).withColumn("usable", is_usable()))
     points = homes.where("usable").drop("usable")
-    measured = NearestPoints(points, k).candidates(points)
+    measured = NearestPoints(points, k).nearest(points)
 
     # Null distances tie, so ids decide: 2k homes are enough whichever customer is asking.
-    serving = homes.selectExpr(
-        "explode(if(usable, array(false), array(false, true))) AS usable", "owner AS other_owner", "point AS other_point"
-    )
+    askers = "explode(if(usable, array(false), array(false, true))) AS usable"
+    serving = homes.selectExpr(askers, "owner AS other_owner", "point AS other_point")
     thinned = top_per_group(serving, ["usable", "other_owner"], ["other_point"], k)
     first = top_per_group(thinned, ["usable"], ["other_owner", "other_point"], 2 * k).drop("rank")
     unmeasured = homes.join(F.broadcast(first), "usable").where("owner != other_owner").drop("usable")
 
-    ranked = ranked_neighbours(measured.unionByName(unmeasured, allowMissingColumns=True), k)
-    return skew_join(ranked, graph[CUSTOMER].select("customer_id", "customer_name"), "customer_id").selectExpr(
-        *HOME, "rank", "customer_name", *PLACE, "neighbour_id", "neighbour_location_id", "distance_m", "'proximity' AS reason"
-    )
+    order = [millimetres().asc_nulls_last(), "other_owner", "other_point"]
+    ranked = top_per_group(measured.unionByName(unmeasured, allowMissingColumns=True), ["owner", "point"], order, k)
+    named = skew_join(ranked, graph[CUSTOMER].selectExpr("customer_id AS owner", "customer_name"), "owner")
+    return as_neighbours(named, "customer_name", *PLACE).withColumn("reason", F.lit("proximity"))
 
 
 def neighbour_lists(nearest: DataFrame) -> DataFrame:
@@ -83,11 +81,7 @@ def neighbour_lists(nearest: DataFrame) -> DataFrame:
 def roughly_nearest_customers(graph: Graph, k: int = 5, slack: float = 0.09) -> DataFrame:
     """Per usable home, `k` homes of others, each at most about `slack` farther than the exact one."""
     points = as_points(usable_homes(graph))
-    candidates = NearestPoints(points, k).candidates(points, slack)
-    ranked = top_per_group(candidates, ["owner", "point"], ["distance_m", "other_owner", "other_point"], k)
-    return ranked.select("owner", "point", "rank", "other_owner", "other_point", "distance_m").toDF(
-        *HOME, "rank", "neighbour_id", "neighbour_location_id", "distance_m"
-    )
+    return as_neighbours(NearestPoints(points, k).nearest(points, slack))
 
 
 def customers_within_radius(graph: Graph, radius_m: float = 2_000) -> DataFrame:
@@ -121,14 +115,36 @@ def nearest_buyers(facts: DataFrame, graph: Graph, good_until: date, k: int = 5)
     buyers = materialize(
         purchase_rows(facts).groupBy("customer_id", "product_id").agg(F.bool_or(is_offer).alias("offers"))
     )
-    buyers = skew_join(buyers, buyers.where("offers").select("product_id").distinct(), "product_id", "left_semi")
-    homes = materialize(skew_join(buyers, usable_homes(graph), "customer_id"))
-    search = NearestPoints(as_points(homes, "product_id"), k, one_per_owner=True)
-    closest = (
-        search.candidates(as_points(homes.where("offers"), "product_id"))
-        .groupBy("owner", "scope", "other_owner")
-        .agg(F.min("distance_m").alias("distance_m"))
+    homes = usable_homes(graph)
+    markets = buyers.groupBy("product_id").agg(F.count("*").alias("buyers"), F.bool_or("offers").alias("on_offer"))
+    buyers = skew_join(buyers, markets.where("on_offer"), "product_id")
+    # Searching costs a row per home and product. Someone with more homes than the product has buyers
+    # is cheaper to measure against each of those.
+    buyers, seen = materialize_counted(
+        skew_join(buyers, homes.groupBy("customer_id").count(), "customer_id").selectExpr(
+            "customer_id", "product_id", "offers", f"count > greatest(buyers, {FEW_POINTS}) AS widespread"
+        ),
+        widespread=F.count_if("widespread"),
     )
+    placed = materialize(skew_join(buyers.where("NOT widespread"), homes, "customer_id"))
+    search = NearestPoints(as_points(placed, "product_id"), k, one_per_owner=True)
+    measured = search.nearest(as_points(placed.where("offers"), "product_id"))
+    if seen["widespread"]:
+        measured = measured.unionByName(_widespread_distances(buyers, homes), allowMissingColumns=True)
+    closest = measured.groupBy("owner", "scope", "other_owner").agg(F.min("distance_m").alias("distance_m"))
     return top_per_group(closest, ["owner", "scope"], [millimetres(), "other_owner"], k).selectExpr(
         "owner AS customer_id", "scope AS product_id", "rank", "other_owner AS candidate_id", "distance_m"
     )
+
+
+def _widespread_distances(buyers: DataFrame, homes: DataFrame) -> DataFrame:
+    """(scope, owner, other_owner, distance_m) from each offer to each buyer, where either is widespread."""
+    offers = buyers.where("offers").selectExpr("product_id AS scope", "customer_id AS owner", "widespread")
+    others = buyers.selectExpr(
+        "product_id AS scope",
+        "customer_id AS other_owner",
+        "explode(if(widespread, array(true, false), array(true))) AS widespread",
+    )
+    pairs = materialize(tiled_join(offers, others, ["scope", "widespread"]).where("owner != other_owner"))
+    ends = ["owner", "other_owner"]
+    return skew_join(pairs, owner_distances(as_points(homes), pairs.select(*ends).distinct()), ends)

@@ -10,7 +10,8 @@ from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, LOCATED_AT, PURCH
 from larder.operators import paths
 from larder.operators.edges import both_ways, with_ends
 from larder.plans.scratch import materialize
-from larder.plans.skew import fan_out, skew_join
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
 # A transaction hangs on a single CONSUMED edge, so no path leads through it.
 _THROUGH_TYPES = (PURCHASED, SOLD_TO, LOCATED_AT)

@@ -41,7 +41,7 @@ def refresh_communities(store: Store, min_share: float = 0.25) -> None:
     if MEMBERS in store:
         founders = earlier.groupBy("earlier_id").agg(F.min("customer_id").alias("label"))
         start = skew_join(earlier, founders, "earlier_id").selectExpr("customer_id AS node", "label")
-    found = louvain(resale_edges(store), start).withColumnRenamed("node", "customer_id")
+    found = louvain(materialize(resale_edges(store)), start).withColumnRenamed("node", "customer_id")
     members = materialize(found.join(earlier, "customer_id", "left"))
 
     flows = materialize(members.where("earlier_id IS NOT NULL").groupBy("earlier_id", "component").count())

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from larder.graph.model import CUSTOMER, SOLD_TO, Graph
 from larder.graph.views import contacts, resale_edges
-from larder.operators.components import connected_components, strong_components
+from larder.operators.components import connected_components
+from larder.operators.cycles import strong_components
 from larder.operators.estimates import betweenness_estimates, reach_estimates
 from larder.operators.overlap import ADAMIC_ADAR, top_matches
 from larder.operators.triangles import triangle_counts

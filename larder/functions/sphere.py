@@ -47,6 +47,14 @@ def cartesian(latitude: str = "latitude", longitude: str = "longitude") -> dict[
     }
 
 
+def z_order(latitude: str = "latitude", longitude: str = "longitude") -> Column:
+    """The point's place on a curve over the globe, along which close points mostly stay close."""
+    shares = f"({latitude} + 90) / 180", f"({longitude} + 180) / 360"
+    # Reading binary digits in base 4 spreads them out, so that the two numbers interleave.
+    north, east = (f"bigint(conv(bin(bigint({share} * {2**30 - 1})), 4, 10))" for share in shares)
+    return F.expr(f"2 * {east} + {north}")
+
+
 def chord_m(arc_m: float) -> float:
     """The straight-line distance between two points that are `arc_m` apart on the surface."""
     return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / (2 * EARTH_RADIUS_M), math.pi / 2))

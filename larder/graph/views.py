@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.keys import node_key
 from larder.graph.model import CUSTOMER, EDGE_TYPES, PRODUCT, PURCHASED, SOLD_TO, EdgeType, Graph, NodeLabel
-from larder.operators.edges import relabel
-from larder.operators.numbering import numbered
+from larder.operators.numbering import NodeNumbers
 from larder.plans.scratch import materialize
 
 
@@ -109,12 +108,9 @@ def numbered_purchases(graph: Graph, keys: DataFrame | None = None) -> Projectio
 
     `key` is the `node_key`. The nodes are those with a purchase and any others given as `keys`.
     """
-    ends = graph[PURCHASED].groupBy("customer_id", "product_id").agg(F.count("*").alias("weight"))
-    edges = materialize(
-        ends.select(
-            node_key(CUSTOMER.name, "customer_id").alias("src"), node_key(PRODUCT.name, "product_id").alias("dst"), "weight"
-        )
-    )
+    pairs = materialize(graph[PURCHASED].groupBy("customer_id", "product_id").agg(F.count("*").alias("weight")))
+    src, dst = node_key(CUSTOMER.name, "customer_id"), node_key(PRODUCT.name, "product_id")
+    edges = pairs.select(src.alias("src"), dst.alias("dst"), "weight")
     mentioned = edges.selectExpr("explode(array(src, dst)) AS key")
-    nodes = materialize(numbered((mentioned if keys is None else mentioned.unionByName(keys)).distinct(), "key"))
-    return Projection(nodes, materialize(relabel(edges, nodes.toDF("node", "label"))))
+    numbers = NodeNumbers(mentioned if keys is None else mentioned.unionByName(keys))
+    return Projection(numbers.nodes, materialize(numbers.replace(edges, "src", "dst")))

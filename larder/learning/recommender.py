@@ -7,10 +7,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.numbering import ranked
 from larder.operators.overlap import JACCARD, top_matches
-from larder.operators.ranking import top_overall, top_per_group
-from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import fan_out, skew_join
+from larder.operators.ranking import top_per_group
+from larder.plans.scratch import materialize
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
 # Imagined buyers who bought nothing else. They keep a rare product's few buyers from looking sure.
 _SHRINKAGE = 20
@@ -34,8 +36,9 @@ class Recommender:
         """Learn from the stored, distinct (customer_id, product_id)."""
         customers = max(bought.select("customer_id").distinct().count(), 1)
         buyers = materialize(bought.groupBy("product_id").count())
-        similar = materialize(top_matches(bought.selectExpr("product_id AS node", "customer_id AS item"), JACCARD, neighbours))
-        counted = skew_join(skew_join(similar, buyers.toDF("node", "buyers"), "node"), buyers.toDF("other", "other_buyers"), "other")
+        links = bought.selectExpr("product_id AS node", "customer_id AS item")
+        counted = skew_join(materialize(top_matches(links, JACCARD, neighbours)), buyers.toDF("node", "buyers"), "node")
+        counted = skew_join(counted, buyers.toDF("other", "other_buyers"), "other")
         affinities = counted.selectExpr(
             "node AS product_id",
             "other AS next_product_id",
@@ -53,10 +56,12 @@ class Recommender:
 
     def recommend(self, bought: DataFrame, k: int = 10) -> DataFrame:
         """(customer_id, rank, product_id, score): `k` products that each customer has not bought."""
-        owned, seen = materialize_counted(bought.groupBy("customer_id").agg(F.count("*").alias("owned")), most=F.max("owned"))
-        evidence = skew_join(skew_join(fan_out(bought, *bought.columns), owned, "customer_id"), self.affinities, "product_id")
-        liked = evidence.selectExpr("customer_id", "next_product_id AS product_id", "lift / sqrt(owned) AS lift")
-        candidates = liked.unionByName(self._fallbacks(owned, k, seen["most"] or 0).withColumn("lift", F.lit(0.0)))
+        owned = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
+        evidence = skew_join(fan_out(bought, *bought.columns), owned, "customer_id")
+        liked = skew_join(evidence, self.affinities, "product_id").selectExpr(
+            "customer_id", "next_product_id AS product_id", "lift / sqrt(owned) AS lift"
+        )
+        candidates = liked.unionByName(self._fallbacks(owned, k).withColumn("lift", F.lit(0.0)))
         # Summed as decimals, so that equal evidence gives equal scores in every run.
         summed = candidates.groupBy("customer_id", "product_id").agg(F.expr("sum(CAST(lift AS DECIMAL(18, 12))) AS lift"))
         fresh = summed.join(bought, ["customer_id", "product_id"], "left_anti")
@@ -66,8 +71,8 @@ class Recommender:
         best = top_per_group(scored, ["customer_id"], [-F.col("score"), "product_id"], k)
         return best.select("customer_id", "rank", "product_id", "score")
 
-    def _fallbacks(self, owned: DataFrame, k: int, most_owned: int) -> DataFrame:
+    def _fallbacks(self, owned: DataFrame, k: int) -> DataFrame:
         """Per customer, enough of the most popular products to leave `k` after those already bought."""
-        popular = materialize(top_overall(self.popularity, [-F.col("share"), "product_id"], most_owned + k))
-        wanted = owned.selectExpr("customer_id", f"explode(sequence(1, int(owned) + {k})) AS rank")
-        return skew_join(wanted, popular, "rank").select("customer_id", "product_id")
+        popular = ranked(self.popularity, [F.desc("share"), "product_id"])
+        wanted = owned.selectExpr("customer_id", f"explode(sequence(1, owned + {k})) AS rank")
+        return skew_join(wanted, popular, "rank", within=self.popularity).select("customer_id", "product_id")

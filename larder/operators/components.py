@@ -1,121 +1,76 @@
-"""Connected and strongly connected components, in a logarithmic number of passes."""
+"""Connected components of a graph with bigint nodes, in a logarithmic number of passes."""
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterable, Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.edges import both_ways, follow, relabel, with_ends
+from larder.operators.edges import flatten, relabel
 from larder.plans.scratch import discard, materialize, materialize_counted
-from larder.plans.skew import SkewedRows, skew_join
+from larder.plans.skew import skew_join
 
-# Pointers followed per contraction, and edges crossed between two checks for a fixed point.
-_JUMPS = 3
-_HOPS = 5
+# Edges that a task holds in memory at a time: about 100 MB while it works on them.
+BLOCK_EDGES = 1_000_000
 
 
 def name_by_smallest(labels: DataFrame) -> DataFrame:
-    """Turn (node, label) into (node, component, size), naming each group after its smallest node."""
+    """Turn stored (node, label) into (node, component, size), naming each group after its smallest node."""
     groups = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return skew_join(labels, groups, "label").select("node", "component", "size")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """(node, component, size) for the ends of `edges` (src, dst), whatever their direction.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
-    with the least hash. The graph shrinks by a constant factor per pass, also along long chains.
+    Each task first reduces its edges, block by block, to stars that connect the same nodes. Then every
+    node merges into the least-hashed centre of its stars, as in randomised contraction (Boegeholz, Brand
+    and Todor, 2020). The graph shrinks by a constant factor per pass, also along long chains.
     """
-    contractions = []
-    edges = materialize(edges.select("src", "dst"))
+    contractions: list[DataFrame] = []
+    stars = edges = edges.select("src", "dst")
     for seed in count():
-        least = f"if(xxhash64(dst, {seed}) < xxhash64(src, {seed}), dst, src)"
-        parents = materialize(
-            both_ways(edges)
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.expr(f"min_by({least}, xxhash64({least}, {seed})) AS label"))
+        previous, stars = stars, materialize(_stars(edges, block_edges))
+        discard(previous)
+        centres = stars.groupBy(F.col("src").alias("node")).agg(
+            F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS label"), F.expr("min(dst) != max(dst) AS joins_stars")
         )
-        roots = materialize(reduce(follow, [parents] * (_JUMPS + 1)))
-        contractions.append(roots)
-        contracted, seen = materialize_counted(
-            relabel(edges, roots)
-            .where("src != dst")
-            .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-            .distinct()
-        )
-        discard(edges, parents)
-        edges = contracted
-        if not seen["rows"]:
+        centres, seen = materialize_counted(centres, joints=F.count_if("joins_stars"))
+        contractions.append(centres.select("node", "label"))
+        if not seen["joints"]:
             break
-    labels = reduce(lambda coarse, fine: follow(fine, coarse), reversed(contractions))
-    return name_by_smallest(materialize(labels))
-
-
-def strong_components(edges: DataFrame) -> DataFrame:
-    """(node, component, size) for the sets of two or more nodes that all reach each other.
-
-    Each pass finds, for every node, the least-hashed node upstream and downstream of it. Where the
-    two agree, that node's component is complete. An edge whose ends differ in either lies on no
-    cycle, so what is left falls apart into ever smaller pieces that are searched side by side.
-    """
-    found = []
-    edges = materialize(edges.select("src", "dst").where("src != dst").distinct())
-    for seed in count():
-        labels = _least_reaching(edges, seed)
-        found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS label"))
-        undecided = materialize(
-            with_ends(edges, labels)
-            .where("src_upstream = dst_upstream AND src_downstream = dst_downstream")
-            .where("src_upstream != src_downstream")
-            .select("src", "dst")
-        )
-        trimmed, seen = materialize_counted(_between_through_nodes(undecided))
-        discard(edges, undecided)
-        edges = trimmed
-        if not seen["rows"]:
-            break
-    return name_by_smallest(reduce(DataFrame.unionByName, found)).where("size > 1")
-
-
-def _between_through_nodes(edges: DataFrame) -> DataFrame:
-    """The edges that can be both reached and left again; no other edge is on a cycle."""
-    entered = skew_join(edges, edges.selectExpr("dst AS src").distinct(), "src", "left_semi")
-    return skew_join(entered, edges.selectExpr("src AS dst").distinct(), "dst", "left_semi")
-
-
-def _least_reaching(edges: DataFrame, seed: int) -> DataFrame:
-    """(node, upstream, downstream): the least-hashed node that reaches each node, and that it reaches."""
-    arcs = edges.selectExpr(
-        "stack(6, true, src, dst, true, src, src, true, dst, dst, false, dst, src, false, src, src, false, dst, dst)"
-        " AS (forward, node, next)"
-    ).distinct()
-    least = F.expr(f"min_by(label, xxhash64(label, {seed})) AS label")
-    before = F.expr("max(if(node = next, label, NULL)) AS before")
-    with SkewedRows(arcs, ["forward", "node"]).pinned() as pinned:
-        labels = arcs.where("node = next").selectExpr("forward", "node", "node AS label")
-        previous = labels
-        while True:
-            for _ in range(_HOPS):
-                labels = (
-                    pinned.join(labels.drop("before"))
-                    .groupBy("forward", F.col("next").alias("node"))
-                    .agg(least, before)
-                )
-            labels, seen = materialize_counted(labels, moved=F.expr("count_if(label != before)"))
-            discard(previous)
-            previous = labels
-            if not seen["moved"]:
-                break
-            # What reaches my label reaches me. This shortcut crosses long chains in few passes.
-            onward = labels.selectExpr("forward", "node AS label", "label AS next_label")
-            labels = skew_join(labels, onward, ["forward", "label"]).selectExpr(
-                "forward", "node", "next_label AS label"
-            )
-    return materialize(
-        labels.groupBy("node").agg(
-            F.expr("max(if(forward, label, NULL)) AS upstream"), F.expr("max(if(forward, NULL, label)) AS downstream")
-        )
-    )
+        between = relabel(stars, contractions[-1]).where("src != dst")
+        edges = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
+    discard(stars)
+    return name_by_smallest(contractions[0] if len(contractions) == 1 else materialize(flatten(contractions)))
+
+
+def _stars(edges: DataFrame, block_edges: int) -> DataFrame:
+    """Per block of edges, an edge from each of its nodes to the smallest one that the block connects it with."""
+
+    def star_edges(block: pa.Table) -> pa.RecordBatch:
+        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in block.columns]), return_inverse=True)
+        ends, centre = ends.reshape(2, -1), np.arange(len(nodes))
+        while ends.size:
+            np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+            while not np.array_equal(onward := centre[centre], centre):
+                centre = onward
+            ends = centre[ends]
+            ends = ends[:, ends[0] != ends[1]]
+        return pa.record_batch({"src": nodes, "dst": nodes[centre]})
+
+    def reduce_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.schema({"src": pa.int64(), "dst": pa.int64()}).empty_table()
+        for batch in batches:
+            held = pa.concat_tables([held, pa.table(batch.columns, schema=held.schema)])
+            while held.num_rows >= block_edges:
+                yield star_edges(held[:block_edges])
+                held = held[block_edges:]
+        if held.num_rows:
+            yield star_edges(held)
+
+    return edges.mapInArrow(reduce_blocks, "src bigint, dst bigint")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 
 from larder.plans.skew import skew_join
@@ -27,7 +30,14 @@ def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return with_ends(edges, labels).selectExpr("src_label AS src", "dst_label AS dst", *others)
 
 
-def follow(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
-    """Replace each `label` by the label that it has as a node of `next_labels`, if it has one."""
-    onward = next_labels.selectExpr("node AS label", "label AS next_label")
-    return skew_join(labels, onward, "label", "left").selectExpr("node", "coalesce(next_label, label) AS label")
+def flatten(contractions: Sequence[DataFrame]) -> DataFrame:
+    """Each first node's last label, through stored (node, label) whose labels are the next one's nodes.
+
+    A label that is no node of the next contraction stays as it is.
+    """
+    labels = contractions[-1]
+    for fine, coarse in reversed(list(pairwise(contractions))):
+        onward = labels.selectExpr("node AS label", "label AS next_label")
+        followed = skew_join(fine, onward, "label", "left", within=coarse)
+        labels = followed.selectExpr("node", "coalesce(next_label, label) AS label")
+    return labels

@@ -8,7 +8,6 @@ heads for the same community would eat up its gain. All choices are hashes, so r
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 from typing import NamedTuple
 
@@ -17,18 +16,30 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import uniform
 from larder.operators.components import name_by_smallest
-from larder.operators.edges import both_ways, follow, relabel
-from larder.plans.scratch import discard, materialize, materialize_counted
+from larder.operators.edges import both_ways, flatten, relabel
+from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.skew import SkewedRows, skew_join
 
 
+class _Level(NamedTuple):
+    """A graph as `nodes` (node, degree) and `edges` (src, dst, weight, degree of src) held both ways.
+
+    Every node has an edge to itself, if only of weight 0, so that its own community is always an option.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+    total_weight: int
+
+
 class _Sweep(NamedTuple):
     """Every node's community (`label`) with its best move, and what the two are worth."""
 
     proposals: DataFrame
     modularity: float
     settled: bool
-    seed: int
+    # Text, since Spark would write a number into the generated code and compile it anew for each sweep.
+    seed: str
 
 
 def louvain(
@@ -39,19 +50,19 @@ def louvain(
     max_levels: int = 30,
     final_sweeps: int = 8,
 ) -> DataFrame:
-    """(node, component, size): communities of the ends of the undirected (src, dst, weight).
+    """(node, component, size): communities of the ends of the stored, undirected (src, dst, weight).
 
     A community is named after its smallest node. Nodes only ever join a neighbour's community, so
     none spans two connected components. The search ends when all remaining moves together promise
     less than `tolerance` times the modularity. `start` (node, label) is a grouping to go on from.
     """
-    graph, seen = materialize_counted(_summed(both_ways(edges)), total=F.sum("weight"))
-    if not seen["rows"]:
-        return name_by_smallest(graph.selectExpr("src AS node", "src AS label"))
-    search = _Search(seen["total"], tolerance)
-    nodes = _singletons(graph)
+    arcs = both_ways(edges.select("src", "dst", "weight"))
+    level = finest = _level(arcs.selectExpr("src AS node", "weight AS degree"), arcs)
+    if not finest.total_weight:
+        return name_by_smallest(_singletons(finest))
+    search = _Search(finest.total_weight, tolerance)
 
-    level, members = graph, nodes if start is None else _grouped(nodes, start)
+    members = _singletons(finest) if start is None else _grouped(finest, start)
     contractions: list[DataFrame] = []
     best_modularity, best = float("-inf"), contractions
     for _ in range(max_levels):
@@ -60,30 +71,31 @@ def louvain(
                 best_modularity, best = sweep.modularity, [*contractions, sweep.proposals.select("node", "label")]
         if sweep.settled and done == 0 and (contractions or start is None):
             break
-        labels = (sweep.proposals if sweep.settled else search.move(sweep)).select("node", "label")
-        contractions.append(labels)
-        level = materialize(_summed(relabel(level, labels)))
+        moved = sweep.proposals if sweep.settled else materialize(search.move(sweep))
+        contractions.append(moved.select("node", "label"))
+        level = _level(moved.selectExpr("label AS node", "degree"), relabel(level.edges, contractions[-1]))
         members = _singletons(level)
 
     # Contraction freezes early mistakes, so single nodes get another say at the end.
-    labels = reduce(lambda coarse, fine: follow(fine, coarse), reversed(best))
-    polished = max(search.sweeps(graph, _grouped(nodes, labels), final_sweeps), key=lambda one: one.modularity)
+    polished = max(search.sweeps(finest, _grouped(finest, flatten(best)), final_sweeps), key=lambda one: one.modularity)
     return name_by_smallest(polished.proposals.select("node", "label"))
 
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def _level(degrees: DataFrame, arcs: DataFrame) -> _Level:
+    """The graph of (node, degree) and (src, dst, weight), in both of which repeats add up."""
+    nodes, seen = materialize_counted(degrees.groupBy("node").agg(F.sum("degree").alias("degree")), all=F.sum("degree"))
+    loops = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
+    edges = arcs.select(*loops.columns).unionByName(loops).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    return _Level(nodes, materialize(skew_join(edges, nodes.toDF("src", "degree"), "src")), seen["all"])
 
 
-def _singletons(graph: DataFrame) -> DataFrame:
-    degrees = graph.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("degree"))
-    return degrees.withColumn("label", F.col("node"))
+def _singletons(level: _Level) -> DataFrame:
+    return level.nodes.selectExpr("*", "node AS label")
 
 
-def _grouped(nodes: DataFrame, labels: DataFrame) -> DataFrame:
-    """`nodes` in the groups of `labels`; the others stay alone."""
-    given = nodes.drop("label").join(labels, "node", "left")
-    return materialize(given.withColumn("label", F.coalesce("label", "node")))
+def _grouped(level: _Level, labels: DataFrame) -> DataFrame:
+    """The nodes in the groups of `labels`; the others stay alone."""
+    return materialize(level.nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 
 class _Search:
@@ -92,14 +104,16 @@ class _Search:
     def __init__(self, total: int, tolerance: float):
         self._total = float(total)
         self._tolerance = tolerance
-        self._seeds = count()
+        self._seeds = map(str, count())
 
-    def sweeps(self, graph: DataFrame, members: DataFrame, limit: int) -> Iterator[_Sweep]:
+    def sweeps(self, level: _Level, members: DataFrame, limit: int) -> Iterator[_Sweep]:
         """Assess `members` (node, degree, label) and move them, until settled or `limit` times."""
-        edges = SkewedRows(graph, ["dst"])
+        edges = SkewedRows(level.edges, ["dst"])
         for remaining in reversed(range(limit)):
-            sweep = self._assess(edges, members)
-            discard(members)
+            communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+            placed = skew_join(members, communities, "label", within=level.nodes)
+            neighbours = placed.selectExpr("node AS dst", "label", "volume", "size")
+            sweep = self._assess(edges.join(neighbours, within=level.nodes))
             yield sweep
             if sweep.settled or not remaining:
                 return
@@ -110,31 +124,25 @@ class _Search:
         crowds = sweep.proposals.where("target != label").groupBy("target").agg(F.sum("degree").alias("crowd"))
         crowding = F.expr(f"(crowd - degree) / {self._total}D * degree") * uniform("node", F.lit(sweep.seed))
         label = F.when(F.col("gain") > crowding, F.col("target")).otherwise(F.col("label"))
-        moved = skew_join(sweep.proposals, crowds, "target", "left")
-        return materialize(moved.select("node", "degree", label.alias("label")))
+        return skew_join(sweep.proposals, crowds, "target", "left").select("node", "degree", label.alias("label"))
 
-    def _assess(self, edges: SkewedRows, members: DataFrame) -> _Sweep:
+    def _assess(self, edges: DataFrame) -> _Sweep:
+        """Find each node's best move, from edges that carry the label, volume and size of their far end."""
         seed, total = next(self._seeds), f"{self._total}D"
-        communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-        to_neighbours = edges.join(members.selectExpr("node AS dst", "label")).selectExpr(
-            "src AS node", "label", "weight", "if(src = dst, weight, 0) AS loop", "NULL AS degree"
-        )
-        at_home = members.selectExpr("node", "label", "0 AS weight", "0 AS loop", "degree")
-        options = (
-            to_neighbours.unionByName(at_home)
-            .groupBy("node", "label")
-            .agg(F.expr("sum(weight) AS weight"), F.expr("sum(loop) AS loop"), F.expr("count(degree) > 0 AS own"))
+        options = edges.groupBy("src", "degree", "label", "volume", "size").agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(if(src = dst, weight, 0)) AS loop"),
+            F.expr("bool_or(src = dst) AS own"),
         )
-        options = skew_join(skew_join(options, communities, "label"), members.select("node", "degree"), "node")
-        valued = options.withColumn("value", F.expr(f"weight - loop - (volume - if(own, degree, 0)) / {total} * degree"))
-        choices = valued.groupBy("node", "degree").agg(
-            F.expr(f"max(struct(value, own, xxhash64(label, {seed}) AS priority, label, size)) AS best"),
+        valued = options.selectExpr("*", f"weight - loop - (volume - if(own, degree, 0)) / {total} * degree AS value")
+        choices = valued.groupBy("src", "degree").agg(
+            F.expr(f"max(struct(value, own, xxhash64(label, '{seed}') AS priority, label, size)) AS best"),
             F.expr("max(if(own, struct(value, label, size, weight, volume), NULL)) AS home"),
         )
-        may_move = f"best.priority > xxhash64(home.label, {seed}) OR (home.size = 1 AND best.size > 1)"
+        may_move = f"best.priority > xxhash64(home.label, '{seed}') OR (home.size = 1 AND best.size > 1)"
         proposals, seen = materialize_counted(
             choices.selectExpr(
-                "node",
+                "src AS node",
                 "degree",
                 "home.label AS label",
                 f"if({may_move}, best.label, home.label) AS target",

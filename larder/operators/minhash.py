@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from larder.operators.overlap import JACCARD, pair_overlaps
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize
-from larder.plans.skew import fan_out, skew_join
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
 
 def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -> DataFrame:

@@ -2,106 +2,91 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.functions.sphere import cartesian, distance_m, millimetres
-from larder.operators.grid import SITE, Grid
+from larder.functions.sphere import EARTH_RADIUS_M, distance_m, millimetres
+from larder.operators.boxes import SITE, Boxes, with_position
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import fan_out, skew_join
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
-# Keeps every site whose distance could equal the k-th one in whole millimetres.
-_TIE_MARGIN_M = 0.002
+ASKER = ["scope", "owner", "point"]
 # Owners with no more points than this are compared point by point.
-_FEW_POINTS = 32
+FEW_POINTS = 32
+
+_ANY_REACH = f"{2 * EARTH_RADIUS_M}D"
+# Keeps every point whose distance could equal the k-th one in whole millimetres.
+_TIE_MARGIN_M = 0.002
 
 
 class NearestPoints:
     """Finds, for any place, the `k` nearest of `points` that do not belong to the asker.
 
-    `points` holds (scope, owner, point, latitude, longitude) with usable coordinates and should be
-    stored. Points rank by distance in millimetres, then owner, then point. With `one_per_owner`
-    only an owner's nearest point counts. The work is done once per site, so any number of points
-    and askers can share their coordinates.
+    `points` holds distinct (scope, owner, point) with usable latitude and longitude. Points rank by
+    distance in millimetres, then owner, then point. With `one_per_owner` only an owner's nearest
+    point counts.
+
+    A search goes down the boxes twice. The first time it visits only the box at its own place on the
+    curve, whose points tell how far it has to look at most. The second time it visits every box
+    within that reach, which is seldom more than three.
     """
 
     def __init__(self, points: DataFrame, k: int, one_per_owner: bool = False):
         self._k = k
         self._one_per_owner = one_per_owner
-        # Each owner is counted at just one of their sites, so that populations add up.
-        counted = points.groupBy("scope", "owner").agg(
-            *(F.min_by(name, F.xxhash64("owner", "point")).alias(name) for name in ("latitude", "longitude"))
-        )
-        weighted = counted.select(*SITE, F.lit(1).alias("population")).unionByName(
-            points.select(*SITE, F.lit(0).alias("population"))
-        )
-        self._grid = Grid(weighted.groupBy(*SITE).agg(F.sum("population").alias("population")))
-        residents = self._shortlist(points, [], ["point"])
-        self._residents = materialize(
-            residents.selectExpr(
-                "scope",
-                "latitude AS other_latitude",
-                "longitude AS other_longitude",
-                "owner",
-                "point",
-            )
+        # Ids decide among points that share their coordinates. So however many do, only the first few
+        # can be anyone's neighbours: enough to leave `k` whichever owner is asking.
+        per_owner = 1 if one_per_owner else k
+        thinned = top_per_group(points, [*SITE, "owner"], ["point"], per_owner)
+        eligible = top_per_group(thinned, SITE, ["owner", "point"], k + per_owner).drop("rank")
+        self._boxes = Boxes(
+            eligible,
+            suffices=F.expr(f"size(collect_set(owner)) > {k}"),
+            residents=F.expr("collect_list(struct(x, y, z, owner))"),
         )
 
-    def candidates(self, askers: DataFrame, slack: float = 0.0) -> DataFrame:
-        """Each row of `askers` (scope, owner, latitude, longitude) with at most 2k candidates.
+    def nearest(self, askers: DataFrame, slack: float = 0.0) -> DataFrame:
+        """Each of `askers`, shaped like the points, with rank, other_owner, other_point and distance_m.
 
-        Adds other_owner, other_point and distance_m; the asker's `k` nearest are among them. With
-        `slack`, cells are skipped that could improve a straight-line distance by less than that share.
+        With `slack`, boxes are skipped that could improve a straight-line distance by less than that share,
+        and the points found rank by their unrounded distance.
         """
-        sites = self._close_sites(askers.select(*SITE).distinct(), slack).withColumn("distance_m", distance_m())
-        points = skew_join(sites, self._residents, ["scope", "other_latitude", "other_longitude"])
-        own_order = ["distance_m"] if self._one_per_owner else [millimetres(), "point"]
-        shortlists = self._shortlist(points, [millimetres()], own_order).selectExpr(
-            *SITE, "owner AS other_owner", "point AS other_point", "distance_m"
+        searches = self._with_reach(with_position(fan_out(askers, *ASKER)))
+        columns = searches.columns
+        in_reach = f"near <= reach + {_TIE_MARGIN_M}D"
+        if slack:
+            in_reach += f" AND (near * {1 + slack}D <= reach OR far <= reach OR on_curve)"
+        # Tightened on every level, so that a remote asker does not take in a whole city.
+        closer = F.least("reach", F.min(F.expr("if(suffices, far, NULL)")).over(Window.partitionBy(*ASKER)))
+        for level in self._boxes.downwards:
+            boxes = self._boxes.boxes_in(searches, level, "suffices").where(in_reach)
+            searches = boxes.withColumn("reach", closer).where(in_reach).select(*columns)
+        found = (
+            self._boxes.points_in(searches, "owner", "point")
+            .where(f"chord <= reach + {_TIE_MARGIN_M}D AND NOT owner <=> other_owner")
+            .select(*askers.columns, "other_owner", "other_point", distance_m().alias("distance_m"))
+        )
+        if self._one_per_owner:
+            found = top_per_group(found, [*ASKER, "other_owner"], ["distance_m", "other_point"], 1)
+        closeness = "distance_m" if slack else millimetres()
+        return top_per_group(found, ASKER, [closeness, "other_owner", "other_point"], self._k)
+
+    def _with_reach(self, askers: DataFrame) -> DataFrame:
+        """`askers` at the top of the boxes, each with a `reach` that takes in `k` other owners if any does."""
+        searches = askers.selectExpr("*", "0L AS parent", f"{_ANY_REACH} AS reach")
+        for level in self._boxes.downwards:
+            box = self._boxes.boxes_in(searches, level, "suffices", "residents").where("on_curve")
+            searches = box.selectExpr(*askers.columns, "parent", "if(suffices, far, reach) AS reach")
+        chord = "sqrt(pow(one.x - x, 2) + pow(one.y - y, 2) + pow(one.z - z, 2))"
+        outwards = f"sort_array(transform(residents, one -> struct({chord} AS chord, one.owner))) AS outwards"
+        last_owner = f"get(array_except(outwards.owner, array(owner)), {self._k - 1})"
+        to_last_owner = f"get(outwards.chord, int(array_position(outwards.owner, {last_owner})) - 1)"
+        # The constant makes the reach non-nullable. Otherwise Spark copies all of this into a null check.
+        return box.selectExpr(*askers.columns, "reach", outwards).selectExpr(
+            *askers.columns, "0L AS parent", f"least({_ANY_REACH}, reach, {to_last_owner}) AS reach"
         )
-        return skew_join(askers, materialize(shortlists), SITE).where("NOT owner <=> other_owner")
-
-    def _shortlist(self, points: DataFrame, closeness: list, own_order: list) -> DataFrame:
-        """Per site, enough points to leave `k` whichever owner is taken out."""
-        per_owner = 1 if self._one_per_owner else self._k
-        thinned = top_per_group(points, [*SITE, "owner"], own_order, per_owner).drop("rank")
-        return top_per_group(thinned, SITE, [*closeness, "owner", "point"], self._k + per_owner)
-
-    def _close_sites(self, places: DataFrame, slack: float) -> DataFrame:
-        """Per place, the sites that can hold one of its nearest points, by branch and bound.
-
-        Once the entries within some distance are known to hold more than `k` owners, every entry
-        that begins beyond it is dropped. The remaining cells are opened, level after level.
-        """
-        place = Window.partitionBy(*SITE)
-        outwards = place.orderBy("far").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        owners_so_far = F.sum("population").over(outwards)
-        bound = F.min(F.when(F.col("owners") > self._k, F.col("far"))).over(place)
-        in_reach = f"bound IS NULL OR far <= bound OR near * {1 + slack}D <= bound + {_TIE_MARGIN_M}D"
-        unfinished = F.bool_or(~F.col("is_site")).over(place)
-        position = cartesian()
-
-        cells, sites, finished = places.withColumn("parent", F.lit("")), None, []
-        for level in count():
-            entries = self._grid.look_inside(fan_out(cells.withColumns(position), *SITE), level).drop(*position)
-            if sites is not None:
-                entries = entries.unionByName(sites)
-            kept, seen = materialize_counted(
-                entries.withColumn("owners", owners_so_far)
-                .withColumn("bound", bound)
-                .where(in_reach)
-                .select(*entries.columns, unfinished.alias("unfinished")),
-                cells=F.count_if(~F.col("is_site")),
-            )
-            finished.append(kept.where("NOT unfinished").select(*SITE, "other_latitude", "other_longitude"))
-            if not seen["cells"]:
-                return reduce(DataFrame.unionByName, finished)
-            cells = kept.where("NOT is_site").selectExpr(*SITE, "name AS parent")
-            sites = kept.where("unfinished AND is_site").drop("unfinished")
 
 
 def owner_distances(points: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -113,20 +98,17 @@ def owner_distances(points: DataFrame, pairs: DataFrame) -> DataFrame:
     sizes, seen = materialize_counted(points.groupBy("owner").count(), most=F.max("count"))
     sized = skew_join(skew_join(pairs, sizes, "owner"), sizes.toDF("other_owner", "other_count"), "other_owner")
     oriented = sized.selectExpr(
-        "owner AS first",
-        "other_owner AS second",
+        "struct(owner, other_owner) AS pair",
         "if(count <= other_count, owner, other_owner) AS owner",
         "if(count <= other_count, other_owner, owner) AS scope",
-        f"greatest(count, other_count) > {_FEW_POINTS} AS searched",
+        f"greatest(count, other_count) > {FEW_POINTS} AS searched",
     )
-    askers = skew_join(oriented, points.select("owner", "latitude", "longitude"), "owner")
+    askers = skew_join(oriented, points.drop("scope"), "owner")
     targets = points.selectExpr("owner AS scope", "latitude AS other_latitude", "longitude AS other_longitude")
-    measured = skew_join(askers.where("NOT searched"), targets, "scope").select("first", "second", distance_m())
-    if (seen["most"] or 0) > _FEW_POINTS:
-        crowded = skew_join(points, sizes.where(F.col("count") > _FEW_POINTS), "owner", "left_semi")
-        search = NearestPoints(crowded.selectExpr("owner AS scope", "point AS owner", "point", *SITE[1:]), 1, True)
-        found = search.candidates(materialize(askers.where("searched")).withColumn("owner", F.lit(None)))
-        measured = measured.union(found.select("first", "second", "distance_m"))
-    return measured.toDF("owner", "other_owner", "distance_m").groupBy("owner", "other_owner").agg(
-        F.min("distance_m").alias("distance_m")
-    )
+    measured = skew_join(askers.where("NOT searched"), targets, "scope").select("pair", distance_m().alias("metres"))
+    if (seen["most"] or 0) > FEW_POINTS:
+        crowded = skew_join(points, sizes.where(F.col("count") > FEW_POINTS), "owner", "left_semi")
+        search = NearestPoints(crowded.selectExpr("owner AS scope", "point AS owner", "point", *SITE[1:]), 1)
+        anonymous = askers.where("searched").selectExpr(*SITE, "bigint(NULL) AS owner", "struct(pair, point) AS point")
+        measured = measured.union(search.nearest(materialize(anonymous)).select("point.pair", "distance_m"))
+    return measured.groupBy("pair.owner", "pair.other_owner").agg(F.min("metres").alias("distance_m"))

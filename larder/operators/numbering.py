@@ -1,19 +1,61 @@
-"""Compact node ids for iterative algorithms."""
+"""Numbering the rows of a table without passing them through one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKETS = 1 << 24
+from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.skew import skew_join
+
+# `monotonically_increasing_id` counts the rows of a partition in its last 33 bits.
+_ROW_BITS = 33
 
 
-def numbered(rows: DataFrame, key: str, number: str = "node") -> DataFrame:
-    """Give each row, unique in `key`, a bigint that is the same in every run.
+class NodeNumbers:
+    """A bigint for each distinct `key`, the same in every run, so that loops need not shuffle text.
 
-    A bare hash would collide among billions of rows. Here the hash only picks a bucket, and the
-    rows of a bucket are counted off.
+    The number is a hash, which edges can compute for themselves. Among billions of keys a few hashes
+    collide; those keys are counted off in the remaining bits, and only they need a lookup.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(_BUCKETS))
-    place = F.row_number().over(Window.partitionBy(bucket).orderBy(key)).cast("bigint")
-    return rows.withColumn(number, place * _BUCKETS + bucket)
+
+    def __init__(self, keys: DataFrame, hash_bits: int = 56):
+        self._hash_bits = hash_bits
+        hashed = keys.select("key", self._hash("key").alias("hash")).distinct()
+        place = F.row_number().over(Window.partitionBy("hash").orderBy("key")).cast("bigint") - 1
+        self._collides = F.col("node") >= 2**hash_bits
+        self.nodes, seen = materialize_counted(
+            hashed.select("key", (F.shiftleft(place, hash_bits) + F.col("hash")).alias("node")),
+            collisions=F.count_if(self._collides),
+        )
+        self._any_collide = seen["collisions"] > 0
+
+    def replace(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """`rows` with numbers in place of the keys in `columns`."""
+        for column in columns:
+            number = self._hash(column)
+            if self._any_collide:
+                exceptions = materialize(self.nodes.where(self._collides)).toDF(column, "_number")
+                rows, number = skew_join(rows, exceptions, column, "left"), F.coalesce("_number", number)
+            rows = rows.withColumn(column, number).drop("_number")
+        return rows
+
+    def _hash(self, column: str) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(column), 64 - self._hash_bits)
+
+
+def sorted_in_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """`rows` with their `part` of a distributed sort and their `row` within it, from 0. Store before use."""
+    serial = rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
+    return serial.selectExpr(*rows.columns, f"shiftright(serial, {_ROW_BITS}) AS part", f"serial % {2**_ROW_BITS} AS row")
+
+
+def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """All of `rows` with their `rank`, from 1, in ascending `order`."""
+    parts = materialize(sorted_in_parts(rows, order))
+    # One row per partition of the sort, so this window is small however many rows there are.
+    up_to_here = Window.partitionBy(F.lit(0)).orderBy("part")
+    offsets = parts.groupBy("part").count().withColumn("before", F.sum("count").over(up_to_here) - F.col("count"))
+    return parts.join(F.broadcast(offsets), "part").selectExpr(*rows.columns, "before + row + 1 AS rank")

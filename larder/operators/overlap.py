@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import rounded_key
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import fan_out, skew_join, tiled_join
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join, tiled_join
 
 HUB_SIZE = 256
 # A node with more hubs than this has no profile; all of its items count as ordinary for it.

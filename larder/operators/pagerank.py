@@ -1,12 +1,14 @@
 """PageRank (Brin and Page, 1998) without normalisation.
 
-A node's score is its base plus the damped scores that flow in. The edges are partitioned once and
-stay put; an update shuffles only partly summed scores.
+A node's score is its base plus the damped scores that flow in. `nodes` holds (node, base) and `edges`
+holds (src, dst, weight). The edges are partitioned once and stay put; an update shuffles only partly
+summed scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -21,35 +23,35 @@ BASE_SCORE = 0.15
 
 # Updates chained into one Spark job before the scores are written out.
 _UPDATES_PER_JOB = 5
+_THERE_AND_BACK = "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, updates: int = 20, damping: float = DAMPING) -> DataFrame:
-    """(node, score) after a fixed number of simultaneous updates, starting from the bases.
+    """(node, score) of a directed graph after simultaneous `updates`, starting from the bases.
 
-    `nodes` holds (node, base) and `edges` the directed (src, dst, weight). The score of a node
-    without outgoing edges is passed to nobody.
+    The score of a node without outgoing edges is passed to nobody.
     """
-    inflow = F.expr("sum(base + share * score) AS score")
-    receiver = F.col("dst").alias("node")
-    scores = saved = nodes.selectExpr("node", "base AS score")
-    with _flows(nodes, edges, damping) as flows:
-        for update in range(1, updates + 1):
-            scores = flows.join(scores).groupBy(receiver).agg(inflow)
-            if update % _UPDATES_PER_JOB == 0 or update == updates:
-                scores = materialize(scores)
-                discard(saved)
-                saved = scores
-    return scores
+    return _iterate(nodes, edges.withColumn("forward", F.lit(True)), [True] * updates, damping)
+
+
+def bipartite_page_rank(nodes: DataFrame, edges: DataFrame, updates: int = 20, damping: float = DAMPING) -> DataFrame:
+    """Like `page_rank` with every edge held both ways, but right only for the side that `dst` is on.
+
+    The last scores of one side depend only on the other side's one update earlier, and so on. So each
+    update needs the edges in just one direction, which halves the work.
+    """
+    directions = [remaining % 2 == 0 for remaining in reversed(range(updates))]
+    return _iterate(nodes, edges.selectExpr(_THERE_AND_BACK, "weight"), directions, damping)
 
 
 def converged_page_rank(
     nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-3, damping: float = DAMPING
 ) -> DataFrame:
-    """(node, score) within the relative `tolerance` of the fixed point, for edges held both ways.
+    """(node, score) of an undirected graph, within the relative `tolerance` of the fixed point.
 
-    On an undirected graph the update has real eigenvalues within the damping factor, so Chebyshev
-    acceleration applies and needs a third of the plain updates. The degrees are an eigenvector,
-    which turns the residual into a proven bound on the error of every score.
+    On an undirected graph the update has real eigenvalues within the damping factor, so momentum
+    (Golub and Varga, 1961) applies and needs a third of the plain updates. The degrees are an
+    eigenvector, which turns the residual into a proven bound on the error of every score.
     """
     sums = [
         F.expr("sum(base + share * score) AS inflow"),
@@ -58,9 +60,9 @@ def converged_page_rank(
         F.expr("max(degree) AS degree"),
     ]
     receiver = F.col("dst").alias("node")
-    scores = saved = nodes.selectExpr("node", f"base / {1 - damping}D AS score", "0D AS earlier")
-    omega = 1.0
-    with _flows(nodes, edges, damping) as flows:
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
+    scores = saved = nodes.selectExpr("node", f"base / {1 - damping}D AS score").selectExpr("*", "score AS earlier")
+    with _flows(nodes, edges.selectExpr(_THERE_AND_BACK, "weight"), damping) as flows:
         for update in count(1):
             summed = flows.join(scores).groupBy(receiver).agg(*sums)
             if update % _UPDATES_PER_JOB == 0:
@@ -74,25 +76,38 @@ def converged_page_rank(
                 error = damping / (1 - damping) * (seen["residual"] or 0) * (seen["leverage"] or 0)
                 if error <= tolerance / (1 + tolerance):
                     return summed.selectExpr("node", "inflow AS score")
-            scores = summed.selectExpr(
-                "node", f"earlier + {omega}D * (inflow - earlier) AS score", "latest AS earlier"
-            )
-            omega = 1 / (1 - damping**2 * (0.5 if update == 1 else omega / 4))
+            overshot = f"earlier + {momentum}D * (inflow - earlier) AS score"
+            scores = summed.selectExpr("node", overshot, "latest AS earlier")
+
+
+def _iterate(nodes: DataFrame, edges: DataFrame, directions: Sequence[bool], damping: float) -> DataFrame:
+    """One update per entry of `directions`, along the edges whose `forward` equals it."""
+    inflow = F.expr("sum(base + share * score) AS score")
+    receiver = F.col("dst").alias("node")
+    scores = saved = nodes.selectExpr("node", "base AS score")
+    with _flows(nodes, edges, damping) as flows:
+        for update, forward in enumerate(directions, start=1):
+            scores = flows.join(scores).where(f"forward IS NULL OR forward = {forward}").groupBy(receiver).agg(inflow)
+            if update % _UPDATES_PER_JOB == 0 or update == len(directions):
+                scores = materialize(scores)
+                discard(saved)
+                saved = scores
+    return scores
 
 
 @contextmanager
 def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> Iterator[SkewedRows]:
-    """(node, dst, share, base, degree): a row per edge, and one from each node to itself.
+    """(node, dst, share, base, forward, degree): a row per edge, and one from each node to itself.
 
     The latter carries the node's base and degree, so that an update is one join and one sum.
     """
     edges = edges.withColumnRenamed("src", "node")
     degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
     along_edges = skew_join(edges, degrees, "node").selectExpr(
-        "node", "dst", f"{damping}D * weight / degree AS share", "0D AS base", "NULL AS degree"
+        "node", "dst", f"{damping}D * weight / degree AS share", "0D AS base", "forward"
     )
     to_itself = nodes.join(degrees, "node", "left").selectExpr(
         "node", "node AS dst", "0D AS share", "base", "coalesce(degree, 0) AS degree"
     )
-    with SkewedRows(along_edges.unionByName(to_itself), ["node"]).pinned() as flows:
+    with SkewedRows(along_edges.unionByName(to_itself, allowMissingColumns=True), ["node"]).pinned() as flows:
         yield flows

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import uniform
 from larder.plans.scratch import discard, materialize, materialize_counted
-from larder.plans.skew import SkewedRows, fan_out, skew_join
+from larder.plans.skew import SkewedRows, skew_join
 
 # A side of a search with no more edges than this advances even if the other side is cheaper.
 _CHEAP_FRONTIER = 200
+_SIDE = ["request", "forward"]
 
 
 def hop_counts(edges: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     ends = requests.where("source != target").selectExpr(
         "request", "stack(2, true, source, false, target) AS (forward, node)"
     )
-    visits = ends.selectExpr("*", "array(node) AS trail", "1D AS ways", "true AS frontier")
+    visits = ends.selectExpr("*", "array(node) AS trail", "1D AS ways", "true AS frontier", "0 AS met_at")
     answers, previous = [], visits
     while True:
         visits = materialize(skew_join(visits, degrees, "node"))
@@ -54,58 +55,66 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
         progress, seen = materialize_counted(_progress(visits), searching=F.count_if("searching"))
         answers.append(progress.where("path IS NOT NULL").select("request", "path"))
         if not seen["searching"]:
+            discard(visits, degrees)
             return reduce(DataFrame.unionByName, answers)
-        visits = _advance(outgoing, visits, progress.where("searching").select("request", "ahead", "behind"))
+        visits = _advance(outgoing, visits, progress.where("searching"))
 
 
 def _progress(visits: DataFrame) -> DataFrame:
     """Per request: the path if its two searches have met, else the edges that each has ahead."""
-    ours = visits.where("forward").select("request", "node", "trail", "ways")
-    theirs = visits.where("NOT forward").selectExpr("request", "node", "trail AS back", "ways AS ways_back")
     # Every shortest path crosses each layer once, so the draw is among the meetings of one layer.
-    draw = F.struct(
-        F.expr("size(trail) + size(back) AS length"),
-        F.expr("size(trail) AS layer"),
-        (-F.log(uniform("request", "node")) / F.expr("ways * ways_back")).alias("clock"),
-    )
-    meetings = (
-        ours.join(theirs, ["request", "node"])
-        .groupBy("request")
-        .agg(F.min_by(F.expr("concat(trail, slice(reverse(back), 2, size(back)))"), draw).alias("path"))
-    )
-    costs = visits.groupBy("request").agg(
+    draw = F.struct(F.size("trail"), "met_at", -F.log(uniform("request", "node")) / F.col("ways"))
+    progress = visits.groupBy("request").agg(
+        F.min_by("trail", F.when(F.col("met_at") > 0, draw)).alias("path"),
         F.expr("sum(if(frontier AND forward, degree, 0)) AS ahead"),
         F.expr("sum(if(frontier AND NOT forward, degree, 0)) AS behind"),
     )
-    progress = costs.join(meetings, "request", "left")
-    return progress.withColumn("searching", F.expr("path IS NULL AND ahead > 0 AND behind > 0"))
+    return progress.selectExpr("*", "path IS NULL AND ahead > 0 AND behind > 0 AS searching")
 
 
 def _advance(outgoing: SkewedRows, visits: DataFrame, costs: DataFrame) -> DataFrame:
-    """The last two layers of each search after one more step, with the number of `ways` to each node."""
-    advances = f"if(forward, ahead, behind) <= greatest(least(ahead, behind), {_CHEAP_FRONTIER})"
-    visits = skew_join(visits, costs, "request").withColumn("advances", F.expr(advances))
-    known = visits.selectExpr(
-        "request", "forward", "node", "trail", "ways", "frontier", "advances", "true AS known", "-1D AS clock"
+    """The last two layers of each search after one more step, with the number of `ways` to each node.
+
+    Where both ends of a request reach a node, the `trail` is the whole path, `met_at` the node's place on it.
+    """
+    advances = f"if(forward, ahead, behind) <= greatest(least(ahead, behind), {_CHEAP_FRONTIER}) AS advances"
+    sides = costs.selectExpr("*", "explode(array(true, false)) AS forward").selectExpr(*_SIDE, advances)
+    known = skew_join(visits, sides, _SIDE).selectExpr(
+        *_SIDE, "node", "trail", "ways", "frontier", "advances", "true AS known", "-1D AS clock"
     )
-    leaving = visits.where("frontier AND advances").select("request", "forward", "node", "trail", "ways")
-    reached = outgoing.join(materialize(fan_out(leaving, "request", "node"))).select(
-        "request",
-        "forward",
+    leaving = skew_join(visits.where("frontier"), sides.where("advances"), _SIDE, "left_semi")
+    reached = outgoing.expand(leaving.select(*_SIDE, "node", "trail", "ways")).select(
+        *_SIDE,
         F.col("next").alias("node"),
         F.expr("array_append(trail, next) AS trail"),
         "ways",
         F.lit(False).alias("known"),
         (-F.log(uniform("request", "node", "next")) / F.col("ways")).alias("clock"),
     )
+    per_end = [
+        F.expr(sql)
+        for end, mine in (("out", "forward"), ("back", "NOT forward"))
+        for sql in (
+            f"min_by(trail, if({mine}, clock, NULL)) AS trail_{end}",
+            f"coalesce(max(if({mine} AND known, ways, NULL)), sum(if({mine}, ways, NULL)), 1) AS ways_{end}",
+        )
+    ]
     merged = (
         known.unionByName(reached, allowMissingColumns=True)
-        .groupBy("request", "forward", "node")
+        .groupBy("request", "node")
         .agg(
-            F.expr("min_by(trail, clock) AS trail"),
-            F.expr("coalesce(max(if(known, ways, NULL)), sum(ways)) AS ways"),
+            *per_end,
             F.expr("coalesce(bool_or(frontier AND NOT advances), true) AS frontier"),
             F.expr("coalesce(bool_or(advances AND NOT frontier), false) AS stale"),
         )
     )
-    return merged.where("NOT stale").drop("stale")
+    whole = "concat(trail_out, slice(reverse(trail_back), 2, array_size(trail_back)))"
+    return merged.where("NOT stale").selectExpr(
+        "request",
+        "trail_out IS NOT NULL AS forward",
+        "node",
+        f"coalesce({whole}, trail_out, trail_back) AS trail",
+        "ways_out * ways_back AS ways",
+        "frontier",
+        "if(trail_out IS NULL OR trail_back IS NULL, 0, size(trail_out)) AS met_at",
+    )

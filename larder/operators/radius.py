@@ -1,106 +1,109 @@
 """Fixed-radius neighbourhoods on the globe that never list all pairs of a dense town.
 
-`points` holds (owner, latitude, longitude) with usable coordinates and should be stored. Distances
-are compared with the radius in whole millimetres.
+`points` holds (owner, latitude, longitude) with usable coordinates and should be stored. The work is
+done per site, a distinct pair of coordinates. A box that a circle covers whole stands for all of its
+sites, so only the boxes on the rim are opened. Distances are compared in whole millimetres.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.sphere import cartesian, chord_m, distance_m, millimetres
+from larder.functions.sphere import chord_m, distance_m, millimetres
+from larder.operators.boxes import BOX_BITS, POSITION, Boxes, with_position
 from larder.operators.components import connected_components
-from larder.operators.grid import Grid, cell_name, level_for
-from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import fan_out, skew_join
+from larder.plans.scratch import materialize
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
 PLACE = ["latitude", "longitude"]
 
-# Cells this close to the rim of a circle are opened rather than judged by their bounding box.
+# This close to the rim of a circle, only the great-circle distance of a site decides.
 _RIM_M = 0.002
+# A site or box is named by its entry number, followed by its level in this many bits.
+_LEVEL_BITS = 4
 
 
 def owners_within(points: DataFrame, radius_m: float) -> DataFrame:
     """(latitude, longitude, owners): how many distinct owners have a point within the radius.
 
-    Seen from the owners' side: each adds one to every cell or site that their circles cover, and a
-    site sums what it and its enclosing cells received. Owners with a single site go as one circle
+    Seen from the owners' side: each adds one to every box or site that their circles cover, and a
+    site sums what it and the boxes around it received. Owners with a single site go as one circle
     per site, weighted by their number.
     """
-    grid = _grid(points, radius_m)
+    boxes = _site_boxes(points)
     sites = points.select("owner", *PLACE).distinct()
     spread_out = sites.groupBy("owner").count().where("count > 1").selectExpr("owner", "owner AS shared_by")
-    circles = skew_join(sites, spread_out, "owner", "left").groupBy("shared_by", *PLACE).agg(F.count("*").alias("owners"))
-    covered = _covered_entries(grid, circles, radius_m)
+    circles = materialize(skew_join(sites, spread_out, "owner", "left").groupBy("shared_by", *PLACE).count())
+    covered = _covered(boxes, with_position(fan_out(circles, "shared_by", *PLACE)), radius_m)
 
-    # The circles of one owner may overlap: keep each entry once, and none that lies in another.
+    # The circles of one owner may overlap: keep each name once, and none that lies in another.
     theirs = materialize(covered.where("shared_by IS NOT NULL").select("shared_by", "name").distinct())
-    nested = theirs.select("*", F.explode(grid.enclosing_cells()).alias("cell")).join(
-        theirs.toDF("shared_by", "cell"), ["shared_by", "cell"], "left_semi"
+    nested = theirs.select("*", F.explode(_boxes_around(boxes)).alias("box")).join(
+        theirs.where(_is_box()).toDF("shared_by", "box"), ["shared_by", "box"], "left_semi"
     )
-    outermost = theirs.join(nested, ["shared_by", "name"], "left_anti").selectExpr("name", "1L AS owners")
-    received = (
-        covered.where("shared_by IS NULL")
-        .select("name", "owners")
-        .unionByName(outermost)
-        .groupBy("name")
-        .agg(F.sum("owners").alias("owners"))
-    )
-    lineage = grid.sites.select(*PLACE, F.explode(F.array_append(grid.enclosing_cells(), F.col("name"))).alias("name"))
-    return skew_join(lineage, received, "name").groupBy(*PLACE).agg(F.sum("owners").alias("owners"))
+    outermost = theirs.join(nested, ["shared_by", "name"], "left_anti").selectExpr("name", "1L AS count")
+    given = covered.where("shared_by IS NULL").select("name", "count").unionByName(outermost)
+    received = materialize(given.groupBy("name").agg(F.sum("count").alias("owners")))
+
+    lineage = _named_sites(boxes).select(*PLACE, F.explode(F.array_append(_boxes_around(boxes), F.col("name"))))
+    return skew_join(lineage.toDF(*PLACE, "name"), received, "name").groupBy(*PLACE).agg(F.sum("owners").alias("owners"))
 
 
 def chained_groups(points: DataFrame, radius_m: float) -> DataFrame:
     """(latitude, longitude, chain): sites share a `chain` if steps of at most the radius join them.
 
-    A cell that some circle covers whole acts as one node, tied to that circle and to its own sites.
+    A box that some circle covers whole acts as one node, tied to that circle and to its own sites.
     """
-    grid = _grid(points, radius_m)
-    circles = grid.sites.selectExpr(*PLACE, "name AS src")
-    links = _covered_entries(grid, circles, radius_m).selectExpr("src", "name AS dst", "is_site")
-    covered_cells = links.where("NOT is_site").select("dst").distinct()
-    memberships = grid.sites.select(F.col("name").alias("src"), F.explode(grid.enclosing_cells()).alias("dst"))
-    edges = links.where("NOT is_site OR src <= dst").unionByName(
-        skew_join(memberships, covered_cells, "dst", "left_semi"), allowMissingColumns=True
-    )
+    boxes = _site_boxes(points)
+    sites = _named_sites(boxes)
+    # The sites of a box stay in one task, which merges their many links before anything is shuffled.
+    circles = fan_out(sites, "parent").selectExpr(*PLACE, *POSITION, "name AS src")
+    links = _covered(boxes, circles, radius_m).select("src", "name")
+    memberships = sites.select(F.col("name").alias("src"), F.explode(_boxes_around(boxes)).alias("name"))
+    inner = skew_join(memberships, materialize(links.where(_is_box()).select("name").distinct()), "name", "left_semi")
+    edges = links.where(_is_box() | F.expr("src <= name")).unionByName(inner).selectExpr("src", "name AS dst")
     chains = connected_components(edges).selectExpr("node AS name", "component AS chain")
-    return grid.sites.join(chains, "name").select(*PLACE, "chain")
+    return sites.join(chains, "name").select(*PLACE, "chain")
+
+
+def _site_boxes(points: DataFrame) -> Boxes:
+    return Boxes(points.select(*PLACE).distinct().selectExpr("0 AS scope", *PLACE))
+
 
+def _name(entry: str, level: int) -> Column:
+    return F.expr(f"shiftleft({entry}, {_LEVEL_BITS}) + {level} AS name")
 
-def _grid(points: DataFrame, radius_m: float) -> Grid:
-    sites = points.select(*PLACE).distinct().selectExpr("0 AS scope", *PLACE, "1 AS population")
-    return Grid(sites, top_level=level_for(2 * (radius_m + _RIM_M)))
 
+def _named_sites(boxes: Boxes) -> DataFrame:
+    return boxes.levels[0].select("*", _name("entry", 0))
 
-def _covered_entries(grid: Grid, circles: DataFrame, radius_m: float) -> DataFrame:
-    """Each circle with the `name` of the largest entries that together hold just the sites in it."""
+
+def _is_box() -> Column:
+    return F.expr(f"name % {2**_LEVEL_BITS} > 0")
+
+
+def _boxes_around(boxes: Boxes) -> Column:
+    """The names of the boxes that strictly contain the site or box `name`."""
+    level = f"name % {2**_LEVEL_BITS}"
+    steps = range(1, len(boxes.levels))
+    entries = {up: f"shiftright(name, {_LEVEL_BITS + BOX_BITS * up})" for up in steps}
+    names = ", ".join(f"shiftleft({entry}, {_LEVEL_BITS}) + {level} + {up}" for up, entry in entries.items())
+    return F.expr(f"slice(array({names}), 1, {len(steps)} - int({level}))")
+
+
+def _covered(boxes: Boxes, circles: DataFrame, radius_m: float) -> DataFrame:
+    """Each positioned circle with the `name` of the fewest boxes and sites that hold just the sites in it."""
     inside, outside = chord_m(radius_m) - _RIM_M, chord_m(radius_m) + _RIM_M
-    position = cartesian()
-    # Top cells are wider than a circle, so it touches only those at the corners of its cube.
-    corners = circles.withColumns(position)
-    for axis in position:
-        corners = corners.withColumn("offset", F.expr(f"explode(array(-{outside}D, {outside}D))"))
-        corners = corners.withColumn(axis, F.col(axis) + F.col("offset"))
-    cells = corners.select(*circles.columns, cell_name(grid.top_level).alias("parent")).distinct()
-
-    is_covered = F.when(F.col("is_site"), millimetres(distance_m()) <= round(radius_m * 1000)).otherwise(
-        F.col("far") <= inside
-    )
+    searches = circles.selectExpr("*", "0 AS scope", "0L AS parent")
     covered = []
-    for level in count(grid.top_level):
-        searches = fan_out(cells, *PLACE).withColumns({"scope": F.lit(0), **position})
-        entries, seen = materialize_counted(
-            grid.look_inside(searches, level)
-            .where(F.col("near") <= outside)
-            .select(*circles.columns, "name", "is_site", is_covered.alias("is_covered"))
-            .where("is_covered OR NOT is_site"),
-            crossed=F.count_if(~F.col("is_covered")),
-        )
-        covered.append(entries.where("is_covered").drop("is_covered"))
-        if not seen["crossed"]:
-            return reduce(DataFrame.unionByName, covered)
-        cells = entries.where("NOT is_covered").selectExpr(*circles.columns, "name AS parent")
+    for level in boxes.downwards:
+        touched = boxes.boxes_in(searches, level).where(F.col("near") <= outside)
+        covered.append(touched.where(F.col("far") <= inside).select(*circles.columns, _name("parent", level)))
+        searches = touched.where(F.col("far") > inside).select(*searches.columns)
+    on_rim = (F.col("chord") <= outside) & (millimetres(distance_m()) <= round(radius_m * 1000))
+    sites = boxes.points_in(searches).where((F.col("chord") <= inside) | on_rim)
+    return reduce(DataFrame.unionByName, covered, sites.select(*circles.columns, _name("parent", 0)))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from larder.operators.edges import with_ends
 from larder.plans.scratch import materialize
-from larder.plans.skew import fan_out, skew_join
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join
 
 
 def triangle_counts(edges: DataFrame) -> DataFrame:

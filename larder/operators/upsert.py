@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans.skew import fits_broadcast
+from larder.plans.sizes import fits_broadcast
 
 VERSION = "arrived_at"
 

@@ -54,7 +54,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     The files last until they are discarded, their `scratch_scope` closes or the application ends.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return _read_back(session or rows.sparkSession, rows, path)
 
 

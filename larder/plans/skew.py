@@ -15,37 +15,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.sizes import fan_out, fits_broadcast, needs_shuffle, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 1_024
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition `rows` ahead of a step that multiplies them.
-
-    The partition count is explicit because adaptive execution would merge the small inputs.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+# Hot keys are looked for in a sample that holds about this many rows of the smallest one.
+_SAMPLED_HOT_ROWS = 50
 
 
 class SkewedRows:
     """Rows with hot keys, to be joined once or many times with tables that have few rows per key.
 
-    A key is hot if it would fill more than half of an average shuffle partition. So there are at
-    most two hot keys per partition, and their list is always safe to broadcast.
+    A key is hot if it would fill more than half of an average shuffle partition, so there are at most
+    two hot keys per partition. Their rows are dealt out to all partitions, and the other side's copied.
+    Which keys count as hot affects only the balance of a join, never its result.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -53,23 +38,34 @@ class SkewedRows:
         self._on = list(on)
         self._pinned: DataFrame | None = None
 
-    def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Broadcast `table` if it is small; otherwise shuffle, with the hot keys salted."""
-        if self._pinned is None:
-            if not fits_broadcast(table):
-                table = materialize(table)
-            if fits_broadcast(table):
-                return self._rows.join(F.broadcast(table), self._on, how)
-        if self._hot_keys is not None:
-            table = self._with_parts(table).withColumn("_salt", _every_part("_parts")).drop("_parts")
-        if self._pinned is None:
-            return self._salted().join(table, self._keys(), how).drop("_salt")
-        return self._pinned.join(table.hint("shuffle_hash"), self._keys(), how).drop("_salt")
+    def join(self, table: DataFrame, how: str = "inner", within: DataFrame | None = None) -> DataFrame:
+        """Broadcast `table` if it is small; otherwise shuffle, with the hot keys salted.
+
+        `within` is a stored table that `table` cannot outgrow, which saves measuring it.
+        """
+        if self._pinned is not None:
+            return self._pinned.join(self._copied(table).hint("shuffle_hash"), self._keys, how).drop("_salt")
+        is_small = fits_broadcast(table if within is None else within)
+        if not is_small and within is None and needs_shuffle(table):
+            # Spark's estimate of a join or an aggregate is far too high; written rows have a true size.
+            table = materialize(table)
+            is_small = fits_broadcast(table)
+        if is_small:
+            return self._rows.join(F.broadcast(table), self._on, how)
+        if needs_shuffle(self._rows):
+            self._rows = materialize(self._rows)
+        return self._dealt_out().join(self._copied(table), self._keys, how).drop("_salt")
+
+    def expand(self, table: DataFrame) -> DataFrame:
+        """An inner `join` whose result is far larger than both inputs, and is spread out even if they are small."""
+        if fits_broadcast(self._rows):
+            return fan_out(table, *table.columns).join(F.broadcast(self._rows), self._on)
+        return self.join(table)
 
     @contextmanager
     def pinned(self) -> Iterator[SkewedRows]:
         """Cache the rows partitioned by key, so that the joins of a loop move only the other side."""
-        self._pinned = fan_out(self._salted(), *self._keys()).persist()
+        self._pinned = fan_out(self._dealt_out(), *self._keys).persist()
         try:
             self._pinned.count()
             yield self
@@ -78,34 +74,38 @@ class SkewedRows:
             self._pinned = None
 
     @cached_property
-    def _hot_keys(self) -> DataFrame | None:
-        counts, seen = materialize_counted(
-            self._rows.groupBy(*self._on).agg(F.count("*").alias("_rows")).where("_rows > 1"),
-            total=F.sum("_rows"),
-            largest=F.max("_rows"),
-        )
-        share = max(MIN_HOT_ROWS, (seen["total"] or 0) // (2 * shuffle_partitions(counts)))
-        if (seen["largest"] or 0) <= share:
-            return None
-        hot = counts.where(F.col("_rows") > share)
-        return materialize(hot.select(*self._on, F.ceil(F.col("_rows") * 4 / share).alias("_parts")))
-
+    def _is_hot(self) -> Column | None:
+        """Whether a row's key is hot; None if no key is."""
+        most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+        # Hashed in the types of these rows, which the other side's key need not have.
+        key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType.simpleString()) for name in self._on))
+        counts = self._rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
+        largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
+        bar = max(MIN_HOT_ROWS * fraction, largest.pop(None, 0) / most)
+        hot = [hashed for hashed, rows in largest.items() if rows > bar]
+        return key.isin(hot) if hot else None
+
+    @property
     def _keys(self) -> list[str]:
-        return self._on if self._hot_keys is None else [*self._on, "_salt"]
+        return self._on if self._is_hot is None else [*self._on, "_salt"]
+
+    @property
+    def _parts(self) -> Column:
+        return F.when(self._is_hot, 2 * shuffle_partitions(self._rows))
 
-    def _with_parts(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot_keys), self._on, "left")
+    def _dealt_out(self) -> DataFrame:
+        rows = self._rows
+        return rows if self._is_hot is None else rows.withColumn("_salt", _one_part(self._parts, rows.columns))
 
-    def _salted(self) -> DataFrame:
-        if self._hot_keys is None:
-            return self._rows
-        salt = _one_part("_parts", self._rows.columns)
-        return self._with_parts(self._rows).withColumn("_salt", salt).drop("_parts")
+    def _copied(self, table: DataFrame) -> DataFrame:
+        return table if self._is_hot is None else table.withColumn("_salt", _every_part(self._parts))
 
 
-def skew_join(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Inner, left, semi or anti join of `rows`, which may have hot keys, with few rows per key."""
-    return SkewedRows(rows, [on] if isinstance(on, str) else on).join(table, how)
+def skew_join(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", within: DataFrame | None = None
+) -> DataFrame:
+    """Inner, left, semi or anti join of distinct `rows`, which may have hot keys, with few rows per key."""
+    return SkewedRows(rows, [on] if isinstance(on, str) else on).join(table, how, within)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -125,18 +125,18 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     )
     keys = list(on)
     if seen["rows"]:
-        left = skew_join(left, large, on, "left").withColumn("_row", _one_part("_down", left.columns))
-        right = skew_join(right, large, on, "left").withColumn("_column", _one_part("_across", right.columns))
-        left = left.withColumn("_column", _every_part("_across")).drop("_down", "_across")
-        right = right.withColumn("_row", _every_part("_down")).drop("_down", "_across")
+        left = skew_join(left, large, on, "left").withColumn("_row", _one_part(F.col("_down"), left.columns))
+        right = skew_join(right, large, on, "left").withColumn("_column", _one_part(F.col("_across"), right.columns))
+        left = left.withColumn("_column", _every_part(F.col("_across"))).drop("_down", "_across")
+        right = right.withColumn("_row", _every_part(F.col("_down"))).drop("_down", "_across")
         keys += ["_row", "_column"]
     return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), keys).drop("_row", "_column")
 
 
-def _one_part(parts: str, columns: Sequence[str]) -> Column:
-    """A salt below `parts`. It is a hash of the row, so a retried task gives the same answer."""
-    return F.coalesce(F.pmod(F.xxhash64(*columns), F.col(parts)), F.lit(0))
+def _one_part(parts: Column, columns: Sequence[str]) -> Column:
+    """A salt below `parts`, or 0 if that is null. It is a hash of the row, so a retried task repeats it."""
+    return F.coalesce(F.pmod(F.xxhash64(*columns), parts), F.lit(0))
 
 
-def _every_part(parts: str) -> Column:
-    return F.expr(f"explode(sequence(0L, coalesce({parts}, 1L) - 1))")
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.expr("0L"), F.coalesce(parts, F.expr("1L")) - 1))

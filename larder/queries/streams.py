@@ -1,26 +1,31 @@
-"""Queries that backfill a streaming job from the exports and return what it has stored."""
+"""Queries that backfill a streaming job from the exports and return what it has stored.
+
+Run again with the same `output`, each resumes where it stopped.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.functions.keys import transaction_id
-from larder.graph.derive import DerivedGraph
 from larder.graph.model import CONSUMED, CUSTOMER, LOCATED_AT, PURCHASED, TRANSACTION
-from larder.queries.common import NEXT_DELIVERY, facts_in, output_folder
+from larder.queries.common import NEXT_DELIVERY, graph_in, open_store
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
+from larder.sources.store import Store
 from larder.streaming.backfill import backfill
 from larder.streaming.counts import DAILY_COUNTS, PAIR_COUNTS, bought_together_job, daily_edges_job
 from larder.streaming.graph import customers_job, graph_job, homes_job
 from larder.streaming.neighbours import NEIGHBOURS, NeighbourFinder
 from larder.streaming.networks import NETWORKS, networks_job
+from larder.streaming.runner import StreamJob
 
 
 def stream_graph_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the stored graph current from a stream of facts; one row per purchase."""
-    store = backfill(spark, graph_job, {FACTS: facts_in(spark, folder)}, output_folder(spark, output))
+    store = _fed_with_facts(spark, folder, output, graph_job)
     return (
         store[PURCHASED]
         .withColumn("transaction_id", transaction_id())
@@ -32,7 +37,7 @@ def stream_graph_load(spark: SparkSession, folder: str, output: str | None = Non
 
 def stream_customer_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep each customer's latest details from a stream, with stubs for buyers until theirs arrive."""
-    store = backfill(spark, customers_job, {FACTS: facts_in(spark, folder)}, output_folder(spark, output))
+    store = _fed_with_facts(spark, folder, output, customers_job)
     return store[CUSTOMER].selectExpr(*CUSTOMER.visible, "arrived_at AS updated_at", "arrived_at IS NULL AS is_stub")
 
 
@@ -40,27 +45,32 @@ def stream_located_at_edges(spark: SparkSession, folder: str, output: str | None
     """Link customers to locations from two streams, holding an address back until its customer appears."""
     exports = Exports.in_folder(spark, folder)
     job = partial(homes_job, locations=exports[GAZETTEER])
-    streamed = {ADDRESSES: exports[ADDRESSES], FACTS: exports[FACTS]}
-    return backfill(spark, job, streamed, output_folder(spark, output))[LOCATED_AT]
+    return backfill(job, exports, [ADDRESSES, FACTS], open_store(spark, output))[LOCATED_AT]
 
 
 def stream_bought_together(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep bought-together counts current while the rows of a basket arrive at different times."""
-    return backfill(spark, bought_together_job, {FACTS: facts_in(spark, folder)}, output_folder(spark, output))[PAIR_COUNTS]
+    return _fed_with_facts(spark, folder, output, bought_together_job)[PAIR_COUNTS]
 
 
 def stream_daily_relationships(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count new purchase and resale edges per day, and how many came late."""
-    return backfill(spark, daily_edges_job, {FACTS: facts_in(spark, folder)}, output_folder(spark, output))[DAILY_COUNTS]
+    return _fed_with_facts(spark, folder, output, daily_edges_job)[DAILY_COUNTS]
 
 
 def stream_resale_components(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep trading networks current as new resales join them up."""
-    return backfill(spark, networks_job, {FACTS: facts_in(spark, folder)}, output_folder(spark, output))[NETWORKS]
+    return _fed_with_facts(spark, folder, output, networks_job)[NETWORKS]
 
 
 def stream_nearest_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Find the five nearest established customers for each address of the next delivery."""
-    finder = NeighbourFinder(DerivedGraph(Exports.in_folder(spark, folder)))
-    addresses = Exports.in_folder(spark, folder, NEXT_DELIVERY)[ADDRESSES]
-    return backfill(spark, finder.job, {ADDRESSES: addresses}, output_folder(spark, output))[NEIGHBOURS]
+    finder = NeighbourFinder(graph_in(spark, folder))
+    delivery = Exports.in_folder(spark, folder, NEXT_DELIVERY)
+    return backfill(finder.job, delivery, [ADDRESSES], open_store(spark, output))[NEIGHBOURS]
+
+
+def _fed_with_facts(
+    spark: SparkSession, folder: str, output: str | None, make_job: Callable[[DataFrame], StreamJob]
+) -> Store:
+    return backfill(make_job, Exports.in_folder(spark, folder), [FACTS], open_store(spark, output))

@@ -24,6 +24,10 @@ class Source:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def is_stored_as(self, rows: DataFrame) -> bool:
+        """Whether `rows` have just the declared columns, in the declared types."""
+        return dict(rows.dtypes) == self.columns
+
 
 FACTS = Source(
     "pricing_facts",
@@ -95,9 +99,9 @@ class SourceRows(Protocol):
 def read_export(spark: SparkSession, source: Source, path: str) -> DataFrame:
     """Read a Parquet file or folder as `source`, naming every unfit column in one error."""
     rows = spark.read.parquet(path)
-    found = {field.name: field.dataType for field in rows.schema}
-    if {name: kind.simpleString() for name, kind in found.items()} == source.columns:
+    if source.is_stored_as(rows):
         return rows
+    found = {field.name: field.dataType for field in rows.schema}
     problems = []
     for name, kind in source.columns.items():
         if name not in found:

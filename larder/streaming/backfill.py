@@ -1,36 +1,37 @@
-"""Building a streaming job's store from finished exports, before the job goes live."""
+"""Building a streaming job's store from finished exports, in batches of bounded size."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from larder.sources import files
-from larder.sources.exports import Source
+from larder.sources.exports import Exports, Source
 from larder.sources.store import Store
 from larder.streaming.runner import StreamJob, read_stream
 
 
 def backfill(
-    spark: SparkSession,
-    make_job: Callable[..., StreamJob],
-    exports: Mapping[Source, DataFrame],
-    path: str,
-    deliveries: int = 3,
+    make_job: Callable[..., StreamJob], exports: Exports, sources: Sequence[Source], store: Store, batches: int = 3
 ) -> Store:
-    """Feed `exports` through a job in several deliveries, which bounds the size of its batches.
+    """Run the job that `make_job` builds from a stream of each of `sources`, until it has caught up.
 
-    `make_job` takes one stream per export. The rows go unchanged to `<path>/landing/<table>`, where
-    live files can follow. After each delivery the job resumes from its checkpoint, catches up and
-    stops. Returns the store at `<path>/store`.
+    Called again on the same store, it resumes from the job's checkpoint.
     """
-    landing = {source: f"{path}/landing/{source.name}" for source in exports}
-    for delivery in range(deliveries):
-        for source, rows in exports.items():
-            share = rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(deliveries)) == delivery)
-            files.publish(share, f"{landing[source]}/backfill-{delivery}-of-{deliveries}")
-        streams = (read_stream(spark, source, folder) for source, folder in landing.items())
-        make_job(*streams).catch_up(Store(spark, f"{path}/store"))
-    return Store(spark, f"{path}/store")
+    return make_job(*(export_stream(exports, source, store.path, batches) for source in sources)).catch_up(store)
+
+
+def export_stream(exports: Exports, source: Source, work_folder: str, batches: int) -> DataFrame:
+    """An export as a stream of at least `batches` batches, if it has that many rows.
+
+    A stream takes whole files of the declared types. An export of enough such files is read where it
+    lies. Any other is first copied, with all its rows, into smaller files under `work_folder`.
+    """
+    spark, rows, folder = exports.spark, exports[source], exports.paths[source]
+    count = len(rows.inputFiles())
+    if count < batches or not source.is_stored_as(spark.read.parquet(folder, recursiveFileLookup=True)):
+        count = batches * -(-max(count, spark.sparkContext.defaultParallelism) // batches)
+        folder = f"{work_folder}/landing/{source.name}"
+        files.publish(rows.repartition(count), f"{folder}/{exports.fingerprint([source])}")
+    return read_stream(spark, source, folder, files_per_batch=count // batches)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from larder.analytics.geography import HOME, as_points, ranked_neighbours, usable_homes, with_coordinates
+from larder.analytics.geography import HOME, as_neighbours, as_points, usable_homes, with_coordinates
 from larder.functions.sphere import is_usable
-from larder.graph.model import Graph
+from larder.graph.model import LOCATION, Graph
 from larder.operators.nearest import NearestPoints
 from larder.plans.scratch import materialize
 from larder.sources.store import Table, Update
@@ -29,8 +29,7 @@ class NeighbourFinder:
     """The homes of `graph`, laid out once for all the batches of a stream."""
 
     def __init__(self, graph: Graph, k: int = 5):
-        self._graph = graph
-        self._k = k
+        self._graph = {LOCATION: materialize(graph[LOCATION])}
         self._homes = NearestPoints(as_points(usable_homes(graph)), k)
 
     def job(self, addresses: DataFrame) -> StreamJob:
@@ -38,5 +37,5 @@ class NeighbourFinder:
         return StreamJob("neighbours", addresses.dropna().dropDuplicates(HOME), self._stage)
 
     def _stage(self, update: Update, batch: DataFrame) -> None:
-        askers = materialize(as_points(with_coordinates(batch, self._graph).where(is_usable())))
-        update.write(NEIGHBOURS, ranked_neighbours(self._homes.candidates(askers), self._k))
+        askers = as_points(with_coordinates(batch, self._graph).where(is_usable()))
+        update.write(NEIGHBOURS, as_neighbours(self._homes.nearest(askers)))
