@@ -12,6 +12,9 @@ from larder.plans.scratch import materialize
 from larder.queries.common import graph_in, output_folder
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
 
+# A leftover is worth offering if it keeps until this day.
+GOOD_UNTIL = date(2025, 1, 1)
+
 
 def nearest_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Find the five nearest homes of other customers, and write each home's list to `<output>/lists`."""
@@ -40,7 +43,7 @@ def resale_distances(spark: SparkSession, folder: str) -> DataFrame:
     return geography.resale_distances(graph_in(spark, folder))
 
 
-def nearest_buyers(spark: SparkSession, folder: str, good_until: date = date(2025, 1, 1)) -> DataFrame:
+def nearest_buyers(spark: SparkSession, folder: str, good_until: date = GOOD_UNTIL) -> DataFrame:
     """Find, for every unsold leftover that is still good, the five nearest buyers of that product."""
     exports = Exports.in_folder(spark, folder)
     return geography.nearest_buyers(exports[FACTS], DerivedGraph(exports), good_until)

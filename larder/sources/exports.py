@@ -97,10 +97,15 @@ class SourceRows(Protocol):
 
 
 def read_export(spark: SparkSession, source: Source, path: str) -> DataFrame:
-    """Read a Parquet file or folder as `source`, naming every unfit column in one error."""
+    """Read a Parquet file or folder as `source`, naming every unfit column in one error.
+
+    Rows that do not say when they arrived take the time at which their file was written.
+    """
     rows = spark.read.parquet(path)
     if source.is_stored_as(rows):
         return rows
+    if "arrived_at" not in rows.columns:
+        rows = rows.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
     found = {field.name: field.dataType for field in rows.schema}
     problems = []
     for name, kind in source.columns.items():
