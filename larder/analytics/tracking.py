@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.graph.views import resale_edges
+from larder.operators.edges import both_ways
 from larder.operators.louvain import louvain
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join
 from larder.sources.store import Store, Table
 
-MEMBERS = Table("community_members", {"customer_id": "bigint", "community_id": "string"}, key=("customer_id",))
+MEMBERS = Table(
+    "community_members", {"customer_id": "bigint", "community_id": "string", "resales": "bigint"}, key=("customer_id",)
+)
 EVENTS = Table(
     "community_events",
     {
@@ -24,56 +27,67 @@ EVENTS = Table(
     },
 )
 
+_FLOW = ["earlier_id", "component"]
+
 
 def refresh_communities(store: Store, min_share: float = 0.25) -> None:
     """Bring the stored communities up to date with the stored resales, and log what became of them.
 
-    The search goes on from the stored grouping, so only the parts that new trade has changed move.
-    A community keeps an id if it and the earlier one are each other's largest overlap. Any other gets
-    `<store version>-<smallest customer>`, so an id is never used twice.
+    The search goes on from the stored grouping, in which only the customers who have traded since start
+    out alone. A community keeps an id if it and the earlier one are each other's largest overlap. Any
+    other gets `<store version>-<smallest customer>`, so an id is never used twice.
 
     Events: 'continued' or 'created' for each community; 'split_from' if it got at least `min_share`
     of another that mostly went elsewhere; 'merged_into' for an earlier one whose id ended.
     """
     version = store.version + 1
-    earlier = store[MEMBERS].withColumnRenamed("community_id", "earlier_id")
-    start = None
-    if MEMBERS in store:
-        founders = earlier.groupBy("earlier_id").agg(F.min("customer_id").alias("label"))
-        start = skew_join(earlier, founders, "earlier_id").selectExpr("customer_id AS node", "label")
-    found = louvain(materialize(resale_edges(store)), start).withColumnRenamed("node", "customer_id")
-    members = materialize(found.join(earlier, "customer_id", "left"))
-
+    members = _regroup(store)
     flows = materialize(members.where("earlier_id IS NOT NULL").groupBy("earlier_id", "component").count())
     heirs = top_per_group(flows, ["earlier_id"], [-F.col("count"), "component"], 1).drop("rank")
-    origins = top_per_group(flows, ["component"], [-F.col("count"), "earlier_id"], 1).drop("rank")
-    kept = heirs.join(origins, ["earlier_id", "component"], "left_semi").selectExpr("component", "earlier_id AS kept_id")
+    origins = top_per_group(flows, ["component"], [-F.col("count"), "earlier_id"], 1)
+    kept = heirs.join(origins, _FLOW, "left_semi").selectExpr("component", "earlier_id AS kept_id")
     communities = materialize(
-        members.select("component", "size")
-        .distinct()
+        members.where("customer_id = component")
         .join(kept, "component", "left")
-        .withColumn("community_id", F.expr(f"coalesce(kept_id, concat('{version}-', component))"))
+        .selectExpr("component", "size", "kept_id", f"coalesce(kept_id, '{version}-' || component) AS community_id")
     )
 
     sizes = flows.groupBy("earlier_id").agg(F.sum("count").alias("earlier_size"))
-    splits = skew_join(flows.join(heirs, ["earlier_id", "component"], "left_anti"), sizes, "earlier_id")
-    events = [
-        communities.selectExpr("community_id", "if(kept_id IS NULL, 'created', 'continued')", "NULL", "size"),
-        skew_join(splits.where(F.col("count") >= min_share * F.col("earlier_size")), communities, "component").selectExpr(
-            "community_id", "'split_from'", "earlier_id", "count"
-        ),
-        skew_join(heirs, communities, "component")
-        .where("earlier_id != community_id")
-        .selectExpr("earlier_id", "'merged_into'", "community_id", "count"),
-    ]
+    offshoots = skew_join(flows.join(heirs, _FLOW, "left_anti"), sizes, "earlier_id")
+    splits = skew_join(offshoots.where(F.col("count") >= min_share * F.col("earlier_size")), communities, "component")
+    merges = skew_join(heirs, communities, "component").where("earlier_id != community_id")
+    events = (
+        communities.selectExpr("community_id", "if(kept_id IS NULL, 'created', 'continued')", "NULL", "size")
+        .union(splits.selectExpr("community_id", "'split_from'", "earlier_id", "count"))
+        .union(merges.selectExpr("earlier_id", "'merged_into'", "community_id", "count"))
+    )
+
     update = store.update("communities")
     named = skew_join(members, communities.select("component", "community_id"), "component")
-    update.write(MEMBERS, named.where("NOT community_id <=> earlier_id"))
-    logged = events[0].union(events[1]).union(events[2]).select(F.lit(version), "*").toDF(*EVENTS.columns)
-    update.write(EVENTS, logged)
+    update.write(MEMBERS, named.where("has_traded OR community_id != earlier_id"))
+    update.write(EVENTS, events.select(F.lit(version), "*").toDF(*EVENTS.columns))
     update.commit()
 
 
 def latest_events(store: Store) -> DataFrame:
     """The events of the refresh that made the store's current version."""
     return store.changes(EVENTS).select("community_id", "event", "other_community_id", "members")
+
+
+def _regroup(store: Store) -> DataFrame:
+    """Per trading customer: the new `component` and its `size`, the `earlier_id`, `resales` and `has_traded`."""
+    resales = materialize(resale_edges(store))
+    earlier = store[MEMBERS].toDF("node", "earlier_id", "earlier_resales")
+    traders = materialize(
+        both_ways(resales)
+        .groupBy(F.col("src").alias("node"))
+        .agg(F.sum("weight").alias("resales"))
+        .join(earlier, "node", "left")
+        .selectExpr("node", "earlier_id", "resales", "NOT resales <=> earlier_resales AS has_traded")
+    )
+    start = None
+    if MEMBERS in store:
+        settled = traders.where("NOT has_traded")
+        founders = settled.groupBy("earlier_id").agg(F.min("node").alias("label"))
+        start = skew_join(settled, founders, "earlier_id").select("node", "label")
+    return materialize(louvain(resales, start).join(traders, "node").withColumnRenamed("node", "customer_id"))

@@ -1,9 +1,9 @@
 """A logistic model of whether two customers will start trading.
 
 It learns from the past: pairs are described as they stood some months before the cutoff and
-labelled by whether they first traded in those months. Pairs that did not are sampled in equal parts
-from strangers, people of the same area and contacts of contacts. So the probabilities are meant for
-such a mix of plausible pairs, and are too high for two customers picked at random.
+labelled by whether they first traded in those months. Pairs that did not are sampled: mostly
+strangers, and some people of the same area, among whom distance alone does not decide. So the
+probabilities hold for such a sample, and are too high for two customers picked at random.
 """
 
 from __future__ import annotations
@@ -38,10 +38,11 @@ _FEATURES = {
     "common_products": "ln(1 + product_weight)",
     "products": "ln(1 + product_degrees)",
     "no_distance": "double(distance_m IS NULL)",
-    "closeness": "coalesce(1 / (1 + distance_m / 20000), 0)",
     "log_distance": "coalesce(ln(1 + distance_m / 1000), 0)",
 }
-_SAMPLES_PER_MEMBER = 3
+# Partners drawn for each customer from everyone, and from their own area.
+_STRANGERS, _LOCALS = 3, 1
+# Partners are drawn within random blocks of about this size, so that no task sorts a whole group.
 _SAMPLING_BLOCK = 64
 
 
@@ -96,7 +97,7 @@ def train(history: History, horizon_days: int = 92) -> LogisticRegressionModel:
     earlier = history.rewound(horizon_days)
     started = history.trades.where((F.col("since") >= earlier.cutoff) & F.expr("node < item"))
     pairs = started.selectExpr("node", "item AS other", "1D AS label").unionByName(
-        history.untraded(_plausible_pairs(earlier)).withColumn("label", F.lit(0.0))
+        history.untraded(_sampled_pairs(earlier)).withColumn("label", F.lit(0.0))
     )
     examples = earlier.describe(materialize(pairs)).select("features", "label")
     # One featureless example of each outcome keeps the fit defined when the history has none.
@@ -117,23 +118,23 @@ def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("request_id", vector_to_array("probability")[1].alias("probability"))
 
 
-def _plausible_pairs(history: History) -> DataFrame:
-    """A few random partners per member of each group: all shoppers, an area, or someone's contacts."""
-    area = "xxhash64(floor(latitude * 4), floor(longitude * 4))"
-    members = (
-        history.purchases.selectExpr("'shoppers' AS kind", "0L AS group", "node")
-        .union(history.points.selectExpr("'area'", area, "owner"))
-        .union(history.trades.selectExpr("'contacts'", "item", "node"))
+def _sampled_pairs(history: History) -> DataFrame:
+    """Distinct (node, other): a few random partners for every known customer."""
+    owners = history.points.selectExpr("owner AS node", "floor(latitude * 4) * 2000 + floor(longitude * 4) AS area")
+    everyone = owners.select("node").union(history.purchases.select("node")).union(history.trades.select("node"))
+    members = materialize(
+        everyone.selectExpr("node", "0L AS area", f"{_STRANGERS} AS partners")
+        .union(owners.selectExpr("node", "area", f"{_LOCALS} AS partners"))
+        .distinct()
     )
-    members = materialize(members.distinct())
-    sizes = members.groupBy("kind", "group").count()
-    draw = F.xxhash64("node", "group")
-    block = F.pmod(draw, F.ceil(F.col("count") / _SAMPLING_BLOCK))
-    shuffled = Window.partitionBy("kind", "group", block).orderBy(draw, "node")
-    partners = F.array(*(F.lead("node", step).over(shuffled) for step in range(1, _SAMPLES_PER_MEMBER + 1)))
-    paired = skew_join(members, sizes, ["kind", "group"]).select("node", partners.alias("partners"))
+    group = ["area", "partners"]
+    draw = F.xxhash64("node", *group)
+    shuffled = Window.partitionBy(*group, F.pmod(draw, F.ceil(F.col("count") / _SAMPLING_BLOCK))).orderBy(draw, "node")
+    following = F.array(*(F.lead("node", step + 1).over(shuffled) for step in range(max(_STRANGERS, _LOCALS))))
     return (
-        paired.selectExpr("node", "explode(array_compact(partners)) AS other")
+        skew_join(members, members.groupBy(*group).count(), group)
+        .withColumn("following", following)
+        .selectExpr("node", "explode(array_compact(slice(following, 1, partners))) AS other")
         .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         .distinct()
     )

@@ -15,6 +15,7 @@ from larder.graph.model import PURCHASED
 from larder.learning import categories, trade_links
 from larder.learning.embeddings import embed
 from larder.learning.recommender import Recommender
+from larder.plans.concurrent import side_by_side
 from larder.plans.scratch import materialize
 from larder.queries.common import EVALUATION_CUTOFF, graph_in, output_folder
 from larder.sources.exports import ADDRESSES, PAIR_REQUESTS, Exports
@@ -38,8 +39,11 @@ def learned_resale_links(
     exports = Exports.in_folder(spark, folder)
     history = trade_links.History.before(DerivedGraph(exports), exports[ADDRESSES], cutoff)
     path = f"{output_folder(spark, output)}/model"
-    trade_links.train(history).save(path)
-    features = trade_links.request_features(history, exports[PAIR_REQUESTS])
+    _, features = side_by_side(
+        spark,
+        lambda: trade_links.train(history).save(path),
+        lambda: trade_links.request_features(history, exports[PAIR_REQUESTS]),
+    )
     return trade_links.score(LogisticRegressionModel.load(path), features)
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from larder.graph.derive import PER_PURCHASE, DerivedGraph, customer_mentions
+from larder.graph.derive import PER_PURCHASE, customer_mentions
 from larder.graph.load import stage_tables
 from larder.graph.model import CUSTOMER, LOCATED_AT, PRODUCT, SOLD_TO
 from larder.graph.quarantine import REJECTED_FACTS
-from larder.operators.upsert import new_rows
+from larder.operators.upsert import VERSION, latest_rows, new_rows
 from larder.plans.skew import skew_join
 from larder.sources.exports import FACTS
 from larder.sources.store import Table, Update
@@ -21,7 +21,11 @@ SEEN_ADDRESSES = Table("seen_addresses", LOCATED_AT.columns, LOCATED_AT.key)
 def graph_job(facts: DataFrame) -> StreamJob:
     """Merge fact rows into all the tables made from them. An older row never replaces a newer one."""
     tables = [CUSTOMER, PRODUCT, *PER_PURCHASE, SOLD_TO, REJECTED_FACTS]
-    return StreamJob("graph", facts, lambda update, batch: stage_tables(update, {FACTS: batch}, tables, keep_newer=True))
+
+    def stage(update: Update, batch: DataFrame) -> None:
+        stage_tables(update, {FACTS: batch}, tables, keep_newer=True)
+
+    return StreamJob("graph", facts, stage)
 
 
 def customers_job(facts: DataFrame) -> StreamJob:
@@ -29,8 +33,13 @@ def customers_job(facts: DataFrame) -> StreamJob:
 
     The winning rows are the state of a streaming aggregate, so a batch never reads the stored table.
     """
-    winners = DerivedGraph({FACTS: facts})[CUSTOMER]
-    return StreamJob("customers", winners, lambda update, batch: update.write(CUSTOMER, batch), output_mode="update")
+    # Spark gives every batch its own timestamp and repeats it on a retry. Among equal rows the one seen
+    # first wins, so a customer has changed exactly if the winner carries this batch's time.
+    earliness = "-unix_micros(current_timestamp())"
+    rows = customer_mentions(facts).selectExpr("*", f"{earliness} AS earliness")
+    winners = latest_rows(rows, CUSTOMER.key, [VERSION, *CUSTOMER.properties, "earliness"])
+    changed = winners.where(f"earliness = {earliness}")
+    return StreamJob("customers", changed, lambda update, batch: update.write(CUSTOMER, batch), output_mode="update")
 
 
 def homes_job(addresses: DataFrame, facts: DataFrame, locations: DataFrame) -> StreamJob:
