@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.upsert import with_stored
@@ -20,7 +20,7 @@ SKETCHES = Table(
 )
 
 
-def add_to_sketches(purchases: DataFrame, store: Store, name: str = "sketches") -> None:
+def add_to_sketches(purchases: DataFrame, store: Store) -> None:
     """Merge purchase rows into the stored sketches. Rows seen before change nothing."""
     sketches = purchases.groupBy("product_id", F.date_format("purchase_date", "yyyy-MM").alias("month")).agg(
         F.hll_sketch_agg("customer_id", _PRECISION).alias("sketch")
@@ -28,7 +28,7 @@ def add_to_sketches(purchases: DataFrame, store: Store, name: str = "sketches")
     if SKETCHES in store:
         merged = F.coalesce(F.hll_union("sketch", "stored.sketch"), "sketch")
         sketches = with_stored(sketches, store[SKETCHES], SKETCHES.key).withColumn("sketch", merged)
-    update = store.update(name)
+    update = store.update()
     update.write(SKETCHES, sketches)
     update.commit()
 
@@ -36,10 +36,14 @@ def add_to_sketches(purchases: DataFrame, store: Store, name: str = "sketches")
 def customers_in(store: Store, months: Sequence[str] | None = None) -> DataFrame:
     """(product_id, customer_estimate) over any set of yyyy-MM months; over all by default."""
     sketches = store[SKETCHES] if months is None else store[SKETCHES].where(F.col("month").isin(list(months)))
-    return sketches.groupBy("product_id").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customer_estimate"))
+    return sketches.groupBy("product_id").agg(_estimate(F.hll_union_agg("sketch")))
 
 
 def customers_by_period(store: Store) -> DataFrame:
     """(product_id, period, customer_estimate) for every month and for the period 'all'."""
-    monthly = store[SKETCHES].selectExpr("product_id", "month AS period", "hll_sketch_estimate(sketch) AS customer_estimate")
+    monthly = store[SKETCHES].select("product_id", F.col("month").alias("period"), _estimate(F.col("sketch")))
     return monthly.unionByName(customers_in(store).withColumn("period", F.lit("all")))
+
+
+def _estimate(sketch: Column) -> Column:
+    return F.hll_sketch_estimate(sketch).alias("customer_estimate")

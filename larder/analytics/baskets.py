@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from larder.graph.derive import purchase_rows
 from larder.graph.load import stage_element
 from larder.graph.model import BOUGHT_TOGETHER, CONSUMED, PURCHASED, Graph
-from larder.graph.views import categories
+from larder.graph.views import categories, expand
 from larder.operators import itemsets
-from larder.operators.overlap import COMMON_ITEMS, top_matches
+from larder.operators.measures import COMMON_ITEMS
+from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join
@@ -48,20 +49,19 @@ def add_bought_together_edges(facts: DataFrame, store: Store, pairs: int = 5) ->
     top = materialize(itemsets.top_pairs(lines, pairs).withColumnsRenamed(_PAIR))
     members = top.selectExpr(*_PAIR.values(), "explode(array(product_id_1, product_id_2)) AS item")
     halves = lines.join(F.broadcast(members), "item").select(*_PAIR.values(), "basket.*")
-    update = store.update("bought-together")
-    stage_element(update, BOUGHT_TOGETHER, halves.groupBy(*BOUGHT_TOGETHER.key).count().where("count = 2").drop("count"))
+    edges = halves.groupBy(*BOUGHT_TOGETHER.key).count().where("count = 2").drop("count")
+    update = store.update()
+    stage_element(update, BOUGHT_TOGETHER, edges)
     update.commit()
     return store[BOUGHT_TOGETHER].join(F.broadcast(top.select(*_PAIR.values(), "pair_count")), list(_PAIR.values()))
 
 
 def bought_together_by_category(graph: Graph, k: int = 5) -> DataFrame:
     """The pairs with most BOUGHT_TOGETHER edges among those whose products share a category."""
-    pairs = graph[BOUGHT_TOGETHER].groupBy(*_PAIR.values()).agg(F.count("*").alias("bought_together_count"))
-    known = categories(graph)
-    pairs = skew_join(pairs, known.toDF("product_id_1", "category"), "product_id_1")
-    alike = skew_join(pairs, known.toDF("product_id_2", "category"), ["product_id_2", "category"])
-    alike = alike.select(*_PAIR.values(), "category", "bought_together_count")
-    return top_overall(alike, [-F.col("bought_together_count"), *_PAIR.values()], k)
+    alike = expand(graph, BOUGHT_TOGETHER).where("src_category = dst_category")
+    pairs = alike.groupBy(*_PAIR.values(), F.col("src_category").alias("category"))
+    counted = pairs.agg(F.count("*").alias("bought_together_count"))
+    return top_overall(counted, [-F.col("bought_together_count"), *_PAIR.values()], k)
 
 
 def category_top_pairs(graph: Graph, k: int = 5) -> DataFrame:
@@ -180,19 +180,13 @@ def _with_item_counts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _top_pairs_within(purchases: DataFrame, scope: list[str], k: int) -> DataFrame:
     """The `k` most frequent pairs of each scope. Each is among the `k` best of its smaller product."""
-    within = ", ".join(scope)
-    links = purchases.selectExpr(
-        f"struct({within}, product_id) AS node", f"struct({within}, customer_id, purchase_date) AS item"
-    )
+    lines = materialize(purchases.selectExpr(f"struct({', '.join(scope)}) AS scope", _BASKET, "product_id AS item"))
+    contending = itemsets.contending_lines(lines.withColumn("copies", F.lit(1)), k)
+    links = contending.selectExpr("struct(scope, item) AS node", "struct(scope, basket) AS item")
     pairs = (
-        top_matches(materialize(links), COMMON_ITEMS, k)
+        top_matches(links, COMMON_ITEMS, k)
         .where("node < other")
-        .selectExpr(
-            *(f"node.{name}" for name in scope),
-            "node.product_id AS product_id_1",
-            "other.product_id AS product_id_2",
-            "common AS basket_count",
-        )
+        .selectExpr("node.scope.*", "node.item AS product_id_1", "other.item AS product_id_2", "common AS basket_count")
     )
     best = top_per_group(pairs, scope, [-F.col("basket_count"), *_PAIR.values()], k)
     return best.select(*scope, "rank", *_PAIR.values(), "basket_count")

@@ -105,7 +105,8 @@ def resale_distances(graph: Graph) -> DataFrame:
     """Every resale with the least distance between the two customers' usable homes, or null."""
     resales = materialize(graph[SOLD_TO])
     ends = ["selling_customer_id", "buying_customer_id"]
-    distances = owner_distances(as_points(usable_homes(graph)), resales.select(*ends).toDF("owner", "other_owner").distinct())
+    pairs = resales.select(*ends).toDF("owner", "other_owner").distinct()
+    distances = owner_distances(as_points(usable_homes(graph)), pairs)
     return skew_join(resales, distances.toDF(*ends, "distance_m"), ends, "left")
 
 

@@ -2,23 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import key_id, key_label, node_key
-from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, LOCATED_AT, PURCHASED, SOLD_TO, EdgeType, Graph
+from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, EdgeType, Graph
 from larder.operators import paths
 from larder.operators.edges import both_ways, with_ends
 from larder.plans.scratch import materialize
-from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join
 
-# A transaction hangs on a single CONSUMED edge, so no path leads through it.
-_THROUGH_TYPES = (PURCHASED, SOLD_TO, LOCATED_AT)
-
 
-def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
-    """One shortest path per (request_id, customer_id_1, customer_id_2), as a row per node on it.
+def shortest_paths(graph: Graph, requests: DataFrame, types: Sequence[EdgeType] = EDGE_TYPES) -> DataFrame:
+    """One shortest path along `types` per (request_id, customer_id_1, customer_id_2), as a row per node.
 
     A request with null, equal, unknown or unconnected customers has no rows.
     """
@@ -27,7 +26,7 @@ def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
         node_key(CUSTOMER.name, "customer_id_1").alias("source"),
         node_key(CUSTOMER.name, "customer_id_2").alias("target"),
     )
-    steps = paths.shortest_paths(_walkable(_keyed_edges(graph, *_THROUGH_TYPES)), asked).selectExpr(
+    steps = paths.shortest_paths(_walkable(graph, types), asked).selectExpr(
         "request AS request_id", "path", "posexplode(path) AS (step, node)"
     )
     return steps.withColumn("previous", F.expr("get(path, step - 1)")).select(
@@ -36,71 +35,66 @@ def shortest_paths(graph: Graph, requests: DataFrame) -> DataFrame:
         (F.size("path") - 1).alias("hops"),
         key_label("node").alias("label"),
         key_id("node").alias("node_id"),
-        _type_between(key_label("previous"), key_label("node")).alias("rel_type"),
+        _type_between(types, key_label("previous"), key_label("node")).alias("rel_type"),
     )
 
 
-def shortest_path(graph: Graph, source: int, target: int) -> DataFrame:
+def shortest_path(graph: Graph, source: int, target: int, types: Sequence[EdgeType] = EDGE_TYPES) -> DataFrame:
     """One shortest path between two customers."""
-    spark = graph[SOLD_TO].sparkSession
-    request = spark.range(1).select(
-        F.col("id").alias("request_id"), F.lit(source).alias("customer_id_1"), F.lit(target).alias("customer_id_2")
-    )
-    return shortest_paths(graph, request).drop("request_id")
+    spark = graph[CUSTOMER].sparkSession
+    request = spark.range(0, 1, numPartitions=1).select("id", F.lit(source), F.lit(target))
+    return shortest_paths(graph, request.toDF("request_id", "customer_id_1", "customer_id_2"), types).drop("request_id")
 
 
 def hop_distances(graph: Graph, customer_id: int, max_hops: int | None = None) -> DataFrame:
     """(label, node_id, hops) for every node that can be reached from one customer."""
-    edges = materialize(_keyed_edges(graph, *EDGE_TYPES))
-    nodes = _hop_counts(graph, edges, customer_id, max_hops)
+    nodes = _hop_counts(graph, customer_id, max_hops)
     return nodes.select(key_label("node").alias("label"), key_id("node").alias("node_id"), "hops")
 
 
 def customer_neighbourhood(graph: Graph, customer_id: int, max_hops: int = 2) -> DataFrame:
     """All edges among the nodes within `max_hops` of one customer, with each end's distance."""
-    edges = materialize(_keyed_edges(graph, *EDGE_TYPES))
-    inside = with_ends(edges, materialize(_hop_counts(graph, edges, customer_id, max_hops)))
-    return inside.select(
+    nodes = materialize(_hop_counts(graph, customer_id, max_hops))
+    edges = reduce(DataFrame.unionByName, (_keyed(graph[kind], kind) for kind in EDGE_TYPES))
+    inside = with_ends(edges, nodes).groupBy("rel_type", "src", "dst", "src_hops", "dst_hops")
+    return inside.agg(F.count("*").alias("edge_count")).select(
         "rel_type", key_id("src").alias("src"), key_id("dst").alias("dst"), "edge_count", "src_hops", "dst_hops"
     )
 
 
-def _keyed_edges(graph: Graph, *types: EdgeType) -> DataFrame:
-    """(rel_type, src, dst, edge_count) with parallel edges counted and the ends as node keys."""
-    edges = None
-    for kind in types:
-        ends = graph[kind].select(kind.src.column, kind.dst.column)
-        counted = ends.groupBy(*ends.columns).count() if len(kind.key) > 2 else ends.selectExpr("*", "1L AS count")
-        keyed = counted.select(
-            F.lit(kind.name).alias("rel_type"),
-            node_key(kind.src.label.name, kind.src.column).alias("src"),
-            node_key(kind.dst.label.name, kind.dst.column).alias("dst"),
-            F.col("count").alias("edge_count"),
-        )
-        edges = keyed if edges is None else edges.unionByName(keyed)
-    return edges
+def _keyed(edges: DataFrame, kind: EdgeType) -> DataFrame:
+    """(rel_type, src, dst) with the ends as node keys."""
+    src, dst = (node_key(end.label.name, end.column) for end in (kind.src, kind.dst))
+    return edges.select(F.lit(kind.name).alias("rel_type"), src.alias("src"), dst.alias("dst"))
 
 
-def _walkable(edges: DataFrame) -> DataFrame:
-    return materialize(fan_out(both_ways(edges.select("src", "dst").where("src != dst")), "src", "dst").distinct())
+def _walkable(graph: Graph, types: Sequence[EdgeType]) -> DataFrame:
+    """Distinct (src, dst) both ways. Transactions are left out: each has one edge, so none is on the way."""
+    parts = []
+    for kind in types:
+        src, dst = kind.src.column, kind.dst.column
+        ends = graph[kind].select(src, dst).where(F.lit(kind is not CONSUMED))
+        if kind.src.label is kind.dst.label:
+            ends = ends.where(f"{src} != {dst}").select(F.least(src, dst).alias(src), F.greatest(src, dst).alias(dst))
+        parts.append(_keyed(ends.distinct(), kind).drop("rel_type"))
+    return materialize(both_ways(reduce(DataFrame.unionByName, parts)))
 
 
-def _hop_counts(graph: Graph, edges: DataFrame, customer_id: int, max_hops: int | None) -> DataFrame:
+def _hop_counts(graph: Graph, customer_id: int, max_hops: int | None) -> DataFrame:
     """Search without the transactions, then place each one hop behind its product."""
     customer = graph[CUSTOMER].where(F.col("customer_id") == customer_id)
     source = customer.select(node_key(CUSTOMER.name, "customer_id").alias("node"))
-    is_consumed = F.col("rel_type") == CONSUMED.name
-    nodes = paths.hop_counts(_walkable(edges.where(~is_consumed)), source, max_hops)
+    nodes = paths.hop_counts(_walkable(graph, EDGE_TYPES), source, max_hops)
     inner = nodes if max_hops is None else nodes.where(F.col("hops") < max_hops)
-    leaves = skew_join(edges.where(is_consumed), inner.toDF("src", "hops"), "src")
+    leaves = skew_join(_keyed(graph[CONSUMED], CONSUMED), inner.toDF("src", "hops"), "src")
     return nodes.unionByName(leaves.selectExpr("dst AS node", "hops + 1 AS hops"))
 
 
-def _type_between(label: Column, other_label: Column) -> Column:
+def _type_between(types: Sequence[EdgeType], label: Column, other_label: Column) -> Column:
     """The one edge type that joins two labels."""
-    types = {}
-    for kind in _THROUGH_TYPES:
+    names = {}
+    for kind in types:
         ends = kind.src.label.name, kind.dst.label.name
-        types["-".join(ends)] = types["-".join(reversed(ends))] = kind.name
-    lookup = F.create_map(*(F.lit(text) for entry in types.items() for text in entry))
+        names["-".join(ends)] = names["-".join(reversed(ends))] = kind.name
+    lookup = F.create_map(*(F.lit(text) for entry in names.items() for text in entry))
     return lookup[F.concat(label, F.lit("-"), other_label)]

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from larder.graph.model import CUSTOMER, PRODUCT, SOLD_TO, Graph, NodeLabel
 from larder.graph.views import bought, contacts
 from larder.operators.best_pairs import LikelyLinks, identical_pairs, most_similar_pairs
+from larder.operators.measures import ADAMIC_ADAR, JACCARD, pair_overlaps, with_weights
 from larder.operators.minhash import close_matches
-from larder.operators.overlap import ADAMIC_ADAR, JACCARD, pair_overlaps, top_matches, with_weights
+from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_overall
 from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.skew import skew_join
 
 _LABELS = (CUSTOMER, PRODUCT)
+_TIE_ORDER = ["label", "customer_1", "customer_2", "id_1", "id_2"]
 
 
 def purchase_links(graph: Graph) -> dict[NodeLabel, DataFrame]:
@@ -36,7 +38,7 @@ def node_similarity(graph: Graph, k: int = 10) -> DataFrame:
     best, seen = materialize_counted(_labelled({label: identical_pairs(links[label], k) for label in _LABELS}))
     if seen["rows"] < k:
         best = _labelled({label: most_similar_pairs(links[label], k) for label in _LABELS})
-    best = materialize(top_overall(best, [JACCARD.best_first(), "label", "customer_1", "customer_2", "id_1", "id_2"], k))
+    best = materialize(top_overall(best, [JACCARD.best_first(), *_TIE_ORDER], k))
 
     wanted = best.selectExpr("explode(array(customer_1, customer_2)) AS customer_id")
     names = graph[CUSTOMER].join(F.broadcast(wanted), "customer_id", "left_semi").select("customer_id", "customer_name")
@@ -62,7 +64,7 @@ def link_prediction(graph: Graph, k: int = 10) -> DataFrame:
     searches = map_jobs(spark, lambda label: LikelyLinks(links[label], k), _LABELS)
     bar = max(map_jobs(spark, LikelyLinks.bar, searches))
     found = _labelled(dict(zip(_LABELS, map_jobs(spark, lambda search: search.best(bar), searches))))
-    best = top_overall(found, [ADAMIC_ADAR.best_first(), "label", "customer_1", "customer_2", "id_1", "id_2"], k)
+    best = top_overall(found, [ADAMIC_ADAR.best_first(), *_TIE_ORDER], k)
     return best.selectExpr("rank", "label", "id_1 AS node_1", "id_2 AS node_2", "score")
 
 
@@ -106,8 +108,9 @@ def pair_link_scores(graph: Graph, requests: DataFrame) -> DataFrame:
     valid = asked.where("node IS NOT NULL")
     links = materialize(with_weights(purchase_links(graph)[CUSTOMER]))
     overlaps = pair_overlaps(links, valid.select("node", "other").distinct())
+    jaccard = f"if(degrees = 0, 0D, {JACCARD.score}) AS jaccard"
     scored = skew_join(valid, overlaps, ["node", "other"]).selectExpr(
-        "request_id", "common AS common_products", f"if(degrees = 0, 0D, {JACCARD.score}) AS jaccard", "weight AS adamic_adar"
+        "request_id", "common AS common_products", jaccard, "weight AS adamic_adar"
     )
     return scored.unionByName(asked.where("node IS NULL").select("request_id"), allowMissingColumns=True)
 

@@ -62,7 +62,7 @@ def refresh_communities(store: Store, min_share: float = 0.25) -> None:
         .union(merges.selectExpr("earlier_id", "'merged_into'", "community_id", "count"))
     )
 
-    update = store.update("communities")
+    update = store.update()
     named = skew_join(members, communities.select("component", "community_id"), "component")
     update.write(MEMBERS, named.where("has_traded OR community_id != earlier_id"))
     update.write(EVENTS, events.select(F.lit(version), "*").toDF(*EVENTS.columns))

@@ -12,7 +12,8 @@ from larder.graph.views import contacts, resale_edges
 from larder.operators.components import connected_components
 from larder.operators.cycles import strong_components
 from larder.operators.estimates import betweenness_estimates, reach_estimates
-from larder.operators.overlap import ADAMIC_ADAR, top_matches
+from larder.operators.measures import ADAMIC_ADAR
+from larder.operators.overlap import top_matches
 from larder.operators.triangles import triangle_counts
 from larder.plans.scratch import materialize, materialize_counted
 
@@ -25,7 +26,9 @@ def contact_edges(graph: Graph) -> DataFrame:
 def for_all_customers(graph: Graph, groups: DataFrame) -> DataFrame:
     """(customer_id, component, size) for every customer; those missing from `groups` are alone."""
     everyone = graph[CUSTOMER].selectExpr("customer_id AS node").join(groups, "node", "left")
-    return everyone.selectExpr("node AS customer_id", "coalesce(component, node) AS component", "coalesce(size, 1) AS size")
+    return everyone.selectExpr(
+        "node AS customer_id", "coalesce(component, node) AS component", "coalesce(size, 1) AS size"
+    )
 
 
 def resale_components(graph: Graph) -> DataFrame:
@@ -57,7 +60,8 @@ def suggest_contacts(edges: DataFrame, k: int) -> DataFrame:
 
 def resale_link_prediction(graph: Graph, k: int = 10) -> DataFrame:
     """Per customer, the `k` likeliest new trading contacts."""
-    return suggest_contacts(contact_edges(graph), k).toDF("customer_id", "rank", "other_id", "common_neighbours", "score")
+    suggestions = suggest_contacts(contact_edges(graph), k)
+    return suggestions.toDF("customer_id", "rank", "other_id", "common_neighbours", "score")
 
 
 def link_prediction_backtest(graph: Graph, cutoff: date, max_k: int = 10) -> DataFrame:

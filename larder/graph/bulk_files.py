@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.graph.model import EDGE_TYPES, ELEMENTS, NODE_LABELS, Element, Graph, NodeLabel
+from larder.graph.views import edge_list, node_list
 from larder.plans.concurrent import map_jobs
 from larder.sources.delimited import read_csv, write_csv
 
@@ -41,16 +40,11 @@ def export_graph(spark: SparkSession, graph: Graph, path: str) -> BulkFiles:
 
 def check_files(files: BulkFiles, expected: dict[Element, int]) -> None:
     """Raise unless each element reads back with the `expected` rows and every edge has both its nodes."""
-    mentions = [
-        files[label].selectExpr(f"'{label.name}' AS label", f"CAST({label.id} AS STRING) AS id", f"'{label.name}' AS by")
-        for label in NODE_LABELS
-    ]
-    for kind in EDGE_TYPES:
-        ends = ", ".join(f"'{end.label.name}', CAST({end.column} AS STRING)" for end in (kind.src, kind.dst))
-        mentions.append(files[kind].selectExpr(f"stack(2, {ends}) AS (label, id)", f"'{kind.name}' AS by"))
+    nodes = node_list(files, NODE_LABELS).selectExpr("*", "label AS by")
+    ends = edge_list(files).selectExpr("stack(2, src_label, src, dst_label, dst) AS (label, node_id)", "rel_type AS by")
     per_node = (
-        reduce(DataFrame.unionByName, mentions)
-        .groupBy("label", "id")
+        nodes.unionByName(ends)
+        .groupBy("label", "node_id")
         .agg(*(F.expr(f"count_if(by = '{element.name}') AS {element.name}") for element in ELEMENTS))
     )
     found = per_node.selectExpr(

@@ -14,6 +14,7 @@ from larder.functions.keys import node_key
 from larder.graph.model import CUSTOMER, EDGE_TYPES, PRODUCT, PURCHASED, SOLD_TO, EdgeType, Graph, NodeLabel
 from larder.operators.numbering import NodeNumbers
 from larder.plans.scratch import materialize
+from larder.plans.skew import skew_join
 
 
 class Orientation(Enum):
@@ -78,6 +79,15 @@ def project(
     return Projection(node_list(graph, labels), oriented.groupBy(*oriented.columns).agg(F.count("*").alias("weight")))
 
 
+def expand(graph: Graph, kind: EdgeType) -> DataFrame:
+    """The edges of one type with the properties of their two nodes, as `src_<property>` and `dst_<property>`."""
+    edges = graph[kind].select(*kind.visible)
+    for side, (label, column) in (("src", kind.src), ("dst", kind.dst)):
+        nodes = graph[label].select(*label.visible).toDF(column, *(f"{side}_{name}" for name in label.properties))
+        edges = skew_join(edges, nodes, column)
+    return edges
+
+
 def resale_edges(graph: Graph) -> DataFrame:
     """(src, dst, weight): how many resales went from each seller to each buyer."""
     ends = graph[SOLD_TO].selectExpr("selling_customer_id AS src", "buying_customer_id AS dst")

@@ -29,11 +29,9 @@ def with_clues(graph: Graph, held_out: Column) -> DataFrame:
         .withColumn("category", F.expr("if(held_out, NULL, category)"))
     )
     words = r"array_distinct(regexp_extract_all(lower(product_id), '[\\p{L}\\p{M}]+', 0))"
-    return materialize(
-        products.join(_companion_clues(graph, products), "product_id", "left").selectExpr(
-            "product_id", "held_out", "category", f"concat(array('product'), {words}, coalesce(companions, array())) AS clues"
-        )
-    )
+    clues = f"concat(array('product'), {words}, coalesce(companions, array())) AS clues"
+    described = products.join(_companion_clues(graph, products), "product_id", "left")
+    return materialize(described.selectExpr("product_id", "held_out", "category", clues))
 
 
 def train(products: DataFrame) -> PipelineModel | None:
@@ -62,7 +60,8 @@ def _companion_clues(graph: Graph, products: DataFrame) -> DataFrame:
     """Per product, the known categories that fill its baskets most beyond their usual share."""
     basket = ["customer_id", "purchase_date"]
     lines = materialize(skew_join(graph[PURCHASED].select(*PURCHASED.key), products.drop("held_out"), "product_id"))
-    contents = materialize(lines.where("category IS NOT NULL").groupBy(*basket, F.col("category").alias("companion")).count())
+    known = lines.where("category IS NOT NULL")
+    contents = materialize(known.groupBy(*basket, F.col("category").alias("companion")).count())
     # A product does not count as its own companion, or training would see the answer.
     met = (
         skew_join(lines, contents, basket)
@@ -71,6 +70,6 @@ def _companion_clues(graph: Graph, products: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("baskets"))
     )
     usual = contents.groupBy("companion").agg(F.count("*").alias("usual"))
-    surprise = F.expr("-baskets / sqrt(usual)")
-    best = top_per_group(skew_join(met, usual, "companion"), ["product_id"], [surprise, "companion"], _COMPANION_CATEGORIES)
+    order = [F.expr("-baskets / sqrt(usual)"), "companion"]
+    best = top_per_group(skew_join(met, usual, "companion"), ["product_id"], order, _COMPANION_CATEGORIES)
     return best.groupBy("product_id").agg(F.expr("collect_list(concat('with ', rank, ': ', companion)) AS companions"))

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.measures import JACCARD
 from larder.operators.numbering import ranked
-from larder.operators.overlap import JACCARD, top_matches
+from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize
 from larder.plans.sizes import fan_out
@@ -63,7 +64,8 @@ class Recommender:
         )
         candidates = liked.unionByName(self._fallbacks(owned, k).withColumn("lift", F.lit(0.0)))
         # Summed as decimals, so that equal evidence gives equal scores in every run.
-        summed = candidates.groupBy("customer_id", "product_id").agg(F.expr("sum(CAST(lift AS DECIMAL(18, 12))) AS lift"))
+        total = F.expr("sum(CAST(lift AS DECIMAL(18, 12))) AS lift")
+        summed = candidates.groupBy("customer_id", "product_id").agg(total)
         fresh = summed.join(bought, ["customer_id", "product_id"], "left_anti")
         scored = skew_join(fresh, self.popularity, "product_id").withColumn(
             "score", F.expr(f"double(lift) + {_POPULARITY_WEIGHT}D * share")

@@ -22,8 +22,8 @@ from larder.analytics.similarity import requested_pairs
 from larder.functions.sphere import is_usable
 from larder.graph.model import PURCHASED, SOLD_TO, Graph
 from larder.graph.views import contacts
+from larder.operators.measures import pair_overlaps, with_weights
 from larder.operators.nearest import owner_distances
-from larder.operators.overlap import pair_overlaps, with_weights
 from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.overlap import ADAMIC_ADAR, JACCARD, top_matches, with_weights
+from larder.operators.itemsets import pair_bars
+from larder.operators.measures import ADAMIC_ADAR, JACCARD, with_weights
+from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.skew import skew_join
@@ -30,8 +32,8 @@ def identical_pairs(links: DataFrame, k: int) -> DataFrame:
         .agg(F.collect_list("node").alias("nodes"))
         .where("size(nodes) > 1")
     )
-    pairs = twins.selectExpr("explode(nodes) AS node", "nodes").selectExpr("node", "explode(nodes) AS other", "1D AS score")
-    return pairs.where("node != other").orderBy("node", "other").limit(k)
+    pairs = twins.selectExpr("explode(nodes) AS node", "nodes").selectExpr("node", "explode(nodes) AS other")
+    return pairs.where("node != other").orderBy("node", "other").limit(k).withColumn("score", F.lit(1.0))
 
 
 def most_similar_pairs(links: DataFrame, k: int) -> DataFrame:
@@ -55,15 +57,10 @@ class LikelyLinks:
     def bar(self) -> float:
         """A score that `k` pairs reach, taken from the pairs of the heaviest nodes; else 0."""
         seeds = self._totals.orderBy(F.desc("total"), "node").limit(_SEED_NODES)
-        holders = (
-            self._links.join(F.broadcast(seeds), "node", "left_semi")
-            .groupBy("item", "weight")
-            .agg(F.collect_list("node").alias("nodes"))
-        )
-        pairs = holders.selectExpr("explode(nodes) AS node", "*").selectExpr("node", "explode(nodes) AS other", "weight")
-        scores = pairs.where("node < other").groupBy("node", "other").agg(F.sum("weight").alias("score"))
-        best = scores.orderBy(F.desc("score")).limit(self._k).collect()
-        return best[-1].score if len(best) == self._k else 0.0
+        seed_links = self._links.join(F.broadcast(seeds), "node", "left_semi")
+        lines = seed_links.selectExpr("0 AS scope", "item AS basket", "node AS item", "weight AS value")
+        found = pair_bars(lines, "one.value", self._k).first()
+        return found.bar if found else 0.0
 
     def best(self, bar: float) -> DataFrame:
         """The first `k` (node, other, score) with node < other; complete down to a score of `bar`."""

@@ -73,7 +73,8 @@ def _sample_pairs(nodes: DataFrame, samples: int) -> tuple[DataFrame, float]:
     """
     population = nodes.count()
     turns = max(1, samples // max(population, 1))
-    sources = top_overall(nodes.selectExpr("*", f"explode(sequence(1, {turns})) AS turn"), [F.xxhash64("node")], samples)
+    tickets = nodes.selectExpr("*", f"explode(sequence(1, {turns})) AS turn")
+    sources = top_overall(tickets, [F.xxhash64("node")], samples)
     sources = materialize(sources.withColumnsRenamed({"rank": "request", "node": "source"}))
     candidates = nodes.join(F.broadcast(sources.select("component")), "component", "left_semi")
     targets = top_per_group(candidates, ["component"], [F.xxhash64("node", "component")], _TARGETS_PER_COMPONENT)

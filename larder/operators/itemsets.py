@@ -10,8 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.ranking import top_overall
-from larder.plans.scratch import materialize, materialize_counted
+from larder.operators.ranking import top_overall, top_per_group
+from larder.plans.scratch import materialize
 from larder.plans.skew import TILE_ROWS, skew_join, tiled_join
 
 # Items whose pairs are counted first, to learn what a top pair has to reach.
@@ -38,22 +38,47 @@ def pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def top_pairs(lines: DataFrame, k: int) -> DataFrame:
-    """The first `k` rows of `pair_counts` by pair_count descending, then by items, with a `rank`.
+    """The first `k` rows of `pair_counts` by pair_count descending, then by items, with a `rank`."""
+    counts = pair_counts(contending_lines(lines.withColumn("scope", F.lit(0)), k).drop("scope"))
+    return top_overall(counts, [-F.col("pair_count"), "item_1", "item_2"], k)
 
-    Most pairs are never formed. The pairs of the commonest items set a bar, and no pair counts more
-    than one item's copies times the most copies of anything in the same baskets. Only the items
-    that could reach the bar this way are paired.
+
+def contending_lines(lines: DataFrame, k: int) -> DataFrame:
+    """Those (scope, basket, item, copies) whose item can be in one of its scope's `k` commonest pairs.
+
+    The pairs of a scope's commonest items set a bar. No pair counts more than one item's copies times
+    the most copies of anything in the same baskets, so most items fall short and are never paired.
+    """
+    item, basket = ["scope", "item"], ["scope", "basket"]
+    repeats = lines.where("copies > 1").groupBy(*basket).agg(F.max("copies").alias("most_copies"))
+    items = materialize(
+        skew_join(lines, repeats, basket, "left")
+        .groupBy(*item)
+        .agg(F.sum("copies").alias("total"), F.expr("sum(copies * coalesce(most_copies, 1D)) AS reach"))
+    )
+    seeds = top_per_group(items, ["scope"], [F.desc("total"), "item"], _SEED_ITEMS).select(*item)
+    seed_lines = skew_join(lines, seeds, item, "left_semi").withColumnRenamed("copies", "value")
+    bars = pair_bars(seed_lines, "double(one.value) * other.value", k)
+    # Both are doubles, since the square of a hot item's copies may not fit a bigint.
+    contenders = skew_join(items, bars, "scope", "left", within=items).where("bar IS NULL OR reach >= bar * (1 - 1e-9)")
+    return materialize(skew_join(lines, materialize(contenders.select(*item)), item, "left_semi"))
+
+
+def pair_bars(lines: DataFrame, gain: str, k: int) -> DataFrame:
+    """(scope, bar): the `k`-th highest pair score in (scope, basket, item, value), where there is one.
+
+    A pair's score is the sum over its baskets of `gain`, which is SQL on the `value` of `one` and of
+    `other`. The caller must have limited each scope to a few items.
     """
-    order = [-F.col("pair_count"), "item_1", "item_2"]
-    seeds = lines.groupBy("item").agg(F.sum("copies").alias("total")).orderBy(F.desc("total"), "item").limit(_SEED_ITEMS)
-    seed_lines = materialize(lines.join(F.broadcast(seeds), "item", "left_semi"))
-    _, leaders = materialize_counted(top_overall(pair_counts(seed_lines), order, k), bar=F.min("pair_count"))
-    bar = leaders["bar"] if leaders["rows"] == k else 1
-
-    fullest = lines.groupBy("basket").agg(F.max("copies").alias("fullest"), F.count("*").alias("size"))
-    reach = skew_join(lines, fullest.where("size > 1"), "basket").groupBy("item")
-    contenders = reach.agg(F.expr("sum(copies * fullest) AS reach")).where(F.col("reach") >= bar)
-    return top_overall(pair_counts(materialize(skew_join(lines, contenders, "item", "left_semi"))), order, k)
+    baskets = lines.groupBy("scope", "basket").agg(F.expr("collect_list(struct(item, value)) AS items"))
+    scores = (
+        baskets.selectExpr("scope", "explode(items) AS one", "items")
+        .selectExpr("scope", "one", "explode(items) AS other")
+        .where("one.item < other.item")
+        .groupBy("scope", F.col("one.item").alias("item_1"), F.col("other.item").alias("item_2"))
+        .agg(F.expr(f"sum({gain}) AS bar"))
+    )
+    return top_per_group(scores, ["scope"], [F.desc("bar")], k).where(F.col("rank") == k).select("scope", "bar")
 
 
 def frequent_sets(lines: DataFrame, min_count: int, max_size: int) -> DataFrame:

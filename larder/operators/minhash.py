@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.overlap import JACCARD, pair_overlaps
+from larder.operators.measures import JACCARD, pair_overlaps
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize
 from larder.plans.sizes import fan_out
@@ -33,7 +33,7 @@ def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -
         .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
         .distinct()
     )
-    scored = pair_overlaps(links.withColumn("weight", F.lit(0.0)), candidates).withColumn("score", F.expr(JACCARD.score))
+    scored = pair_overlaps(links, candidates).withColumn("score", F.expr(JACCARD.score))
     matches = scored.where(F.col("score") >= threshold).selectExpr(
         "stack(2, node, other, other, node) AS (node, other)", "score"
     )

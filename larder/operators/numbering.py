@@ -49,7 +49,8 @@ class NodeNumbers:
 def sorted_in_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """`rows` with their `part` of a distributed sort and their `row` within it, from 0. Store before use."""
     serial = rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
-    return serial.selectExpr(*rows.columns, f"shiftright(serial, {_ROW_BITS}) AS part", f"serial % {2**_ROW_BITS} AS row")
+    part, row = f"shiftright(serial, {_ROW_BITS}) AS part", f"serial % {2**_ROW_BITS} AS row"
+    return serial.selectExpr(*rows.columns, part, row)
 
 
 def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

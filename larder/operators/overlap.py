@@ -12,13 +12,12 @@ simply the first few by degree and id. `_profile_pairs` finds those without visi
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.functions.numbers import rounded_key
+from larder.operators.measures import Measure, shared_count, shared_weight
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.sizes import fan_out
@@ -31,37 +30,6 @@ MAX_PROFILE = 256
 _SPARE_ENTRIES = 10
 
 
-@dataclass(frozen=True)
-class Measure:
-    """A score as SQL over a pair's `common` items, their summed `weight`, and its `degrees` added up."""
-
-    score: str
-    decimals: int | None = None
-
-    @property
-    def uses_degrees(self) -> bool:
-        return "degrees" in self.score
-
-    @property
-    def uses_weights(self) -> bool:
-        return "weight" in self.score
-
-    def best_first(self) -> Column:
-        return -(F.col("score") if self.decimals is None else rounded_key("score", self.decimals))
-
-
-COMMON_ITEMS = Measure("common")
-JACCARD = Measure("common / (degrees - common)")
-# Adamic and Adar, 2003: a common item weighs 1 / ln(its number of nodes).
-ADAMIC_ADAR = Measure("weight", decimals=6)
-
-
-def with_weights(links: DataFrame) -> DataFrame:
-    """`links` with their item's Adamic-Adar `weight`; 0 for an item that nobody shares."""
-    weights = links.groupBy("item").agg(F.expr("if(count(*) > 1, 1 / ln(count(*)), 0D) AS weight"))
-    return skew_join(links, weights, "item")
-
-
 def top_matches(
     links: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
 ) -> DataFrame:
@@ -93,36 +61,12 @@ def top_matches(
     if seen["hubs"]:
         # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
         through_hubs = _hub_matches(nodes.where("size(hubs) > 0"), members, measure, k, excluded, hub_size)
-        merged = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
-        best = top_per_group(merged.agg(F.max("common").alias("common"), F.max("score").alias("score")), ["node"], order, k)
+        found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
+        merged = found.agg(F.max("common").alias("common"), F.max("score").alias("score"))
+        best = top_per_group(merged, ["node"], order, k)
     return best.select("node", "rank", "other", "common", "score")
 
 
-def pair_overlaps(links: DataFrame, pairs: DataFrame) -> DataFrame:
-    """(node, other, common, weight, degrees) for given distinct pairs; unknown nodes have no items.
-
-    Only the items of the pair's smaller node are looked up, so a huge node costs nothing extra.
-    `links` must carry a `weight`.
-    """
-    degrees = materialize(links.groupBy("node").agg(F.count("*").alias("degree")))
-    sized = skew_join(skew_join(pairs, degrees, "node", "left"), degrees.toDF("other", "other_degree"), "other", "left")
-    sized = materialize(
-        sized.fillna(0, ["degree", "other_degree"]).selectExpr(
-            "node",
-            "other",
-            "degree + other_degree AS degrees",
-            "if(degree <= other_degree, node, other) AS small",
-            "if(degree <= other_degree, other, node) AS large",
-        )
-    )
-    probes = tiled_join(sized, links.selectExpr("node AS small", "item", "weight"), ["small"])
-    hits = skew_join(probes, links.selectExpr("node AS large", "item"), ["large", "item"], "left_semi")
-    rows = hits.selectExpr("node", "other", "degrees", "1 AS common", "weight").unionByName(
-        sized.selectExpr("node", "other", "degrees", "0 AS common", "0D AS weight")
-    )
-    return rows.groupBy("node", "other", "degrees").agg(F.sum("common").alias("common"), F.sum("weight").alias("weight"))
-
-
 def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
     """(node, degree, hubs, weights): `hubs` is the profile, most popular first, or empty."""
     nodes = links.groupBy("node").agg((F.count("*") if measure.uses_degrees else F.lit(0)).alias("degree"))
@@ -144,19 +88,17 @@ def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, an
 
 def _hub_overlap(measure: Measure) -> tuple[str, str]:
     """SQL for the number and the weight of the hubs that `hubs` and `other_hubs` share."""
-    shared = "array_intersect(hubs, other_hubs)"
-    weight = f"aggregate({shared}, 0D, (total, hub) -> total + weights[array_position(hubs, hub) - 1])"
-    guard = "arrays_overlap(hubs, other_hubs)"
-    return f"if({guard}, size({shared}), 0)", f"if({guard}, {weight}, 0D)" if measure.uses_weights else "0D"
+    return shared_count("hubs"), shared_weight("hubs") if measure.uses_weights else "0D"
 
 
 def _ordinary_pairs(members: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
     """(node, other, common, score), once per pair that shares an item not deferred by both."""
     others = members.selectExpr("item", "node AS other", "degree AS other_degree", "hubs AS other_hubs", "deferred")
-    pairs = tiled_join(members.where("NOT deferred").drop("deferred"), others, ["item"]).where("deferred OR node < other")
+    pairs = tiled_join(members.where("NOT deferred").drop("deferred"), others, ["item"])
     hub_count, hub_weight = _hub_overlap(measure) if any_hubs else ("0", "0D")
     return (
-        pairs.selectExpr(
+        pairs.where("deferred OR node < other")
+        .selectExpr(
             "least(node, other) AS node",
             "greatest(node, other) AS other",
             "weight",
@@ -179,22 +121,7 @@ def _hub_matches(
 ) -> DataFrame:
     """(node, other, common, score) by hubs alone: the `k` best of each node."""
     spare = 0 if excluded is None else _SPARE_ENTRIES
-    length = k + 1 + spare
-    leaders = materialize(top_per_group(nodes, ["hubs"], ["degree", "node"], length))
-    profiles = leaders.where("rank = 1").selectExpr("hubs", "weights", "struct(degree, node) AS best")
-    hub_count, hub_weight = _hub_overlap(measure)
-    compared = _profile_pairs(profiles, max(hub_size, length)).selectExpr(
-        "hubs", "other_hubs", f"CAST({hub_count} AS BIGINT) AS common", f"{hub_weight} AS weight"
-    )
-    entries = skew_join(
-        compared, leaders.selectExpr("hubs AS other_hubs", "node AS other", "degree AS other_degree"), "other_hubs"
-    )
-    if measure.uses_degrees:
-        shortlists = top_per_group(entries, ["hubs", "common"], ["other_degree", "other"], length)
-    else:
-        scored = entries.withColumn("score", F.expr(measure.score))
-        shortlists = top_per_group(scored, ["hubs"], [measure.best_first(), "other"], length)
-    shortlists = materialize(shortlists.select("hubs", "other", "other_degree", "common", "weight"))
+    shortlists = _shortlists(nodes, measure, k + 1 + spare, hub_size)
     matches = skew_join(fan_out(nodes, "node"), shortlists, "hubs").selectExpr(
         "node", "other", "common", "weight", "degree + other_degree AS degrees"
     )
@@ -208,6 +135,25 @@ def _hub_matches(
     return top_per_group(_without(scored, excluded), ["node"], [measure.best_first(), "other"], k).drop("rank")
 
 
+def _shortlists(nodes: DataFrame, measure: Measure, length: int, hub_size: int) -> DataFrame:
+    """(hubs, other, other_degree, common, weight): per profile, nodes among which are its `length` best."""
+    leaders = materialize(top_per_group(nodes, ["hubs"], ["degree", "node"], length))
+    # A profile goes by the name of its first node.
+    profiles = leaders.where("rank = 1").drop("rank")
+    pairs = skew_join(_profile_pairs(profiles, length, max(hub_size, length)), profiles.drop("degree"), "node")
+    pairs = skew_join(pairs, profiles.selectExpr("node AS other", "hubs AS other_hubs"), "other")
+    hub_count, hub_weight = _hub_overlap(measure)
+    compared = pairs.selectExpr("hubs", "other_hubs", f"bigint({hub_count}) AS common", f"{hub_weight} AS weight")
+    others = leaders.selectExpr("hubs AS other_hubs", "node AS other", "degree AS other_degree")
+    entries = skew_join(compared, others, "other_hubs").drop("other_hubs")
+    if measure.uses_degrees:
+        best = top_per_group(entries, ["hubs", "common"], ["other_degree", "other"], length)
+    else:
+        scored = entries.withColumn("score", F.expr(measure.score))
+        best = top_per_group(scored, ["hubs"], [measure.best_first(), "other"], length)
+    return materialize(best.select(*entries.columns))
+
+
 def _all_hub_matches(hub_members: DataFrame, nodes: DataFrame) -> DataFrame:
     """Everyone who shares a hub with one of the few `nodes` whose shortlist was mostly excluded."""
     others = hub_members.selectExpr("item", "node AS other", "degree AS other_degree")
@@ -222,41 +168,53 @@ def _all_hub_matches(hub_members: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _profile_pairs(profiles: DataFrame, limit: int) -> DataFrame:
-    """(hubs, weights, other_hubs): for each profile, those that can hold its best matches.
+def _profile_pairs(profiles: DataFrame, length: int, limit: int) -> DataFrame:
+    """(node, other): for each profile, those that can hold its `length` best matches.
 
-    The profiles that contain a set of hubs form a group, and each is paired with the group's first
-    `limit` by their `best` node. A later one can only matter by sharing a further hub, so a larger
-    group is split by one more hub and treated alike. Where splitting would only multiply the work,
-    because the profiles are nearly equal, the group is paired up in full instead.
+    The profiles that contain a set of hubs form a group. A group of up to `limit` is paired up in full.
+    In a larger one each profile meets only the first `length` by degree and id. A later one can only
+    matter by sharing a further hub, so the group is split by one more hub and treated alike. Where
+    splitting would only multiply the work, because the profiles are nearly equal, it is not done.
     """
-    members = materialize(_split(profiles.selectExpr("*", "slice(hubs, 1, 0) AS shared", "hubs AS rest")))
-    found = []
+    hubs = profiles.select("node", "hubs")
+    crowded = profiles.selectExpr("node", "degree", "slice(hubs, 1, 0) AS shared", "0 AS passed")
+    members, groups, seen = _split(crowded, hubs, limit)
+    in_full, found = [], []
     while True:
-        leading, seen = materialize_counted(
-            top_per_group(members, ["shared"], ["best"], limit + 1).selectExpr("shared", "hubs AS other_hubs", "rank"),
-            crowded=F.count_if(F.col("rank") > limit),
-        )
-        found.append(skew_join(fan_out(members, "hubs"), leading.drop("rank"), "shared"))
+        small = groups.where(F.col("count").between(2, limit))
+        in_full.append(skew_join(members, small, "shared", "left_semi"))
         if not seen["crowded"]:
             break
-        crowded = skew_join(members, leading.where(F.col("rank") > limit).select("shared"), "shared", "left_semi")
-        sizes = crowded.groupBy("shared").agg(F.expr("pow(count(*), 2) AS work"))
-        parts = crowded.selectExpr("shared", "explode(rest) AS hub").groupBy("shared", "hub").count()
-        split_work = parts.groupBy("shared").agg(F.expr("sum(pow(count, 2)) AS split_work"))
-        dense, seen = materialize_counted(sizes.join(split_work, "shared").where("split_work > 4 * work").select("shared"))
-        if seen["rows"]:
-            whole = materialize(skew_join(crowded, dense, "shared", "left_semi"))
-            found.append(tiled_join(whole, whole.selectExpr("shared", "hubs AS other_hubs"), ["shared"]))
-        members = materialize(_split(skew_join(crowded, dense, "shared", "left_anti")))
-    return reduce(DataFrame.unionByName, (pairs.select("hubs", "weights", "other_hubs") for pairs in found)).distinct()
-
-
-def _split(members: DataFrame) -> DataFrame:
-    """A row for each way to move one hub of `rest` into `shared`, keeping the hubs after it."""
-    return members.selectExpr("*", "posexplode(rest)").selectExpr(
-        "hubs", "weights", "best", "array_append(shared, col) AS shared", "slice(rest, pos + 2, size(rest)) AS rest"
+        large = groups.where(F.col("count") > limit)
+        crowded = materialize(skew_join(members, large, "shared", "left_semi"))
+        first = top_per_group(crowded, ["shared"], ["degree", "node"], length).selectExpr("shared", "node AS other")
+        found.append(skew_join(fan_out(crowded, "node"), first, "shared").select("node", "other"))
+
+        members, groups, seen = _split(crowded, hubs, limit)
+        if seen["crowded"]:
+            parent = F.expr("slice(shared, 1, size(shared) - 1)")
+            work = groups.groupBy(parent.alias("shared")).agg(F.expr("sum(pow(count, 2)) AS work"))
+            dense = materialize(large.join(work, "shared").where("work > 4 * pow(count, 2)").select("shared"))
+            in_full.append(skew_join(crowded, dense, "shared", "left_semi"))
+            groups = skew_join(groups.withColumn("parent", parent), dense.toDF("parent"), "parent", "left_anti")
+    whole = materialize(reduce(DataFrame.unionByName, in_full).select("shared", "node"))
+    found.append(tiled_join(whole, whole.toDF("shared", "other"), ["shared"]).drop("shared"))
+    found.append(profiles.selectExpr("node", "node AS other"))
+    return reduce(DataFrame.unionByName, found).distinct()
+
+
+def _split(members: DataFrame, hubs: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, dict]:
+    """Add to each member's `shared` one of the hubs that it has not `passed`, in every way.
+
+    Returns the new members, their groups (shared, count), and how many of those are `crowded`.
+    """
+    onward = skew_join(fan_out(members, "node"), hubs, "node").selectExpr(
+        "node", "degree", "shared", "passed", "posexplode(slice(hubs, passed + 1, size(hubs)))"
+    )
+    members = materialize(
+        onward.selectExpr("node", "degree", "array_append(shared, col) AS shared", "passed + pos + 1 AS passed")
     )
+    return members, *materialize_counted(members.groupBy("shared").count(), crowded=F.count_if(F.col("count") > limit))
 
 
 def _without(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import uniform
 from larder.plans.scratch import discard, materialize, materialize_counted
+from larder.plans.sizes import fan_out, fits_broadcast
 from larder.plans.skew import SkewedRows, skew_join
 
 # A side of a search with no more edges than this advances even if the other side is cheaper.
@@ -41,8 +43,13 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     the request. All requests are searched together and from both ends, advancing the end with
     fewer edges ahead, so a hub where the two meet is never expanded.
     """
-    outgoing = SkewedRows(edges.selectExpr("src AS node", "dst AS next"), ["node"])
-    degrees = materialize(edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree")))
+    onward = edges.selectExpr("src AS node", "dst AS next")
+    outgoing = SkewedRows(onward, ["node"])
+    degrees, graph = materialize_counted(onward.groupBy("node").agg(F.count("*").alias("degree")), size=F.sum("degree"))
+
+    def spread_searches(leaving: DataFrame) -> DataFrame:
+        return fan_out(leaving, "request", "node").join(F.broadcast(onward), "node")
+
     ends = requests.where("source != target").selectExpr(
         "request", "stack(2, true, source, false, target) AS (forward, node)"
     )
@@ -52,12 +59,16 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
         visits = materialize(skew_join(visits, degrees, "node"))
         discard(previous)
         previous = visits
-        progress, seen = materialize_counted(_progress(visits), searching=F.count_if("searching"))
+        progress, seen = materialize_counted(
+            _progress(visits), work=F.expr("sum(if(searching, least(ahead, behind), 0))")
+        )
         answers.append(progress.where("path IS NOT NULL").select("request", "path"))
-        if not seen["searching"]:
+        if not seen["work"]:
             discard(visits, degrees)
             return reduce(DataFrame.unionByName, answers)
-        visits = _advance(outgoing, visits, progress.where("searching"))
+        # Many searches on a small graph are shared out by search, since its edges fill too few tasks.
+        step = spread_searches if seen["work"] > graph["size"] and fits_broadcast(onward) else outgoing.join
+        visits = _advance(step, visits, progress.where("searching"))
 
 
 def _progress(visits: DataFrame) -> DataFrame:
@@ -72,7 +83,7 @@ def _progress(visits: DataFrame) -> DataFrame:
     return progress.selectExpr("*", "path IS NULL AND ahead > 0 AND behind > 0 AS searching")
 
 
-def _advance(outgoing: SkewedRows, visits: DataFrame, costs: DataFrame) -> DataFrame:
+def _advance(step: Callable[[DataFrame], DataFrame], visits: DataFrame, costs: DataFrame) -> DataFrame:
     """The last two layers of each search after one more step, with the number of `ways` to each node.
 
     Where both ends of a request reach a node, the `trail` is the whole path, `met_at` the node's place on it.
@@ -83,7 +94,7 @@ def _advance(outgoing: SkewedRows, visits: DataFrame, costs: DataFrame) -> DataF
         *_SIDE, "node", "trail", "ways", "frontier", "advances", "true AS known", "-1D AS clock"
     )
     leaving = skew_join(visits.where("frontier"), sides.where("advances"), _SIDE, "left_semi")
-    reached = outgoing.expand(leaving.select(*_SIDE, "node", "trail", "ways")).select(
+    reached = step(leaving.select(*_SIDE, "node", "trail", "ways")).select(
         *_SIDE,
         F.col("next").alias("node"),
         F.expr("array_append(trail, next) AS trail"),

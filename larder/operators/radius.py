@@ -49,8 +49,9 @@ def owners_within(points: DataFrame, radius_m: float) -> DataFrame:
     given = covered.where("shared_by IS NULL").select("name", "count").unionByName(outermost)
     received = materialize(given.groupBy("name").agg(F.sum("count").alias("owners")))
 
-    lineage = _named_sites(boxes).select(*PLACE, F.explode(F.array_append(_boxes_around(boxes), F.col("name"))))
-    return skew_join(lineage.toDF(*PLACE, "name"), received, "name").groupBy(*PLACE).agg(F.sum("owners").alias("owners"))
+    names = F.explode(F.array_append(_boxes_around(boxes), F.col("name")))
+    lineage = _named_sites(boxes).select(*PLACE, names.alias("name"))
+    return skew_join(lineage, received, "name").groupBy(*PLACE).agg(F.sum("owners").alias("owners"))
 
 
 def chained_groups(points: DataFrame, radius_m: float) -> DataFrame:

@@ -21,8 +21,9 @@ from larder.plans.sizes import fan_out, fits_broadcast, needs_shuffle, shuffle_p
 MIN_HOT_ROWS = 10_000
 # Rows per side of one tile of a many-to-many join.
 TILE_ROWS = 1_024
-# Hot keys are looked for in a sample that holds about this many rows of the smallest one.
-_SAMPLED_HOT_ROWS = 50
+# Keys are sized from a sample, which holds about this many rows of the smallest key worth splitting.
+# The sizes affect only the balance of a join, never its result.
+_SAMPLED_ROWS = 50
 
 
 class SkewedRows:
@@ -30,7 +31,6 @@ class SkewedRows:
 
     A key is hot if it would fill more than half of an average shuffle partition, so there are at most
     two hot keys per partition. Their rows are dealt out to all partitions, and the other side's copied.
-    Which keys count as hot affects only the balance of a join, never its result.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -56,12 +56,6 @@ class SkewedRows:
             self._rows = materialize(self._rows)
         return self._dealt_out().join(self._copied(table), self._keys, how).drop("_salt")
 
-    def expand(self, table: DataFrame) -> DataFrame:
-        """An inner `join` whose result is far larger than both inputs, and is spread out even if they are small."""
-        if fits_broadcast(self._rows):
-            return fan_out(table, *table.columns).join(F.broadcast(self._rows), self._on)
-        return self.join(table)
-
     @contextmanager
     def pinned(self) -> Iterator[SkewedRows]:
         """Cache the rows partitioned by key, so that the joins of a loop move only the other side."""
@@ -76,7 +70,7 @@ class SkewedRows:
     @cached_property
     def _is_hot(self) -> Column | None:
         """Whether a row's key is hot; None if no key is."""
-        most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_HOT_ROWS / MIN_HOT_ROWS)
+        most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_ROWS / MIN_HOT_ROWS)
         # Hashed in the types of these rows, which the other side's key need not have.
         key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType.simpleString()) for name in self._on))
         counts = self._rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
@@ -114,12 +108,14 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     The matches of a large key are cut into tiles of about `tile_rows` by `tile_rows`, which go to
     different tasks. Both inputs are read twice, so they should be stored or cheap to derive.
     """
-    sides = left.select(*on, F.lit(True).alias("_left")).unionByName(right.select(*on, F.lit(False).alias("_left")))
+    sides = left.selectExpr(*on, "true AS _left").unionByName(right.selectExpr(*on, "false AS _left"))
+    fraction = min(1.0, _SAMPLED_ROWS / tile_rows)
     large, seen = materialize_counted(
-        sides.groupBy(*on)
+        sides.sample(fraction, seed=0)
+        .groupBy(*on)
         .agg(
-            F.expr(f"ceil(count_if(_left) / {tile_rows}) AS _down"),
-            F.expr(f"ceil(count_if(NOT _left) / {tile_rows}) AS _across"),
+            F.expr(f"greatest(1, ceil(count_if(_left) / {tile_rows * fraction}D)) AS _down"),
+            F.expr(f"greatest(1, ceil(count_if(NOT _left) / {tile_rows * fraction}D)) AS _across"),
         )
         .where("_down * _across > 1")
     )

@@ -182,4 +182,5 @@ def _stored(spark: SparkSession, folder: str, output: str | None, element: Eleme
 
 def _upserted(spark: SparkSession, folder: str, output: str | None, element: Element) -> DataFrame:
     store = loaded(spark, folder, output, element)
-    return audit.with_change_type(load_graph(Exports.in_folder(spark, folder, NEXT_DELIVERY), store, [element]), element)
+    load_graph(Exports.in_folder(spark, folder, NEXT_DELIVERY), store, [element])
+    return audit.with_change_type(store, element)

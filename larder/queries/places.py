@@ -23,6 +23,11 @@ def nearest_customers(spark: SparkSession, folder: str, output: str | None = Non
     return nearest
 
 
+def nearest_customer_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Give one record per home, with its five nearest homes of other customers as an ordered list."""
+    return geography.neighbour_lists(geography.nearest_customers(graph_in(spark, folder)))
+
+
 def approx_nearest_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Find five nearly nearest other customers for every home."""
     return geography.roughly_nearest_customers(graph_in(spark, folder))
@@ -58,4 +63,5 @@ def customer_location_details(spark: SparkSession, folder: str) -> DataFrame:
 def region_resale_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Collapse the resale graph to regions, to show how local the trade is."""
     exports = Exports.in_folder(spark, folder)
-    return regions.region_resale_flows(DerivedGraph(exports), regions.customer_regions(exports[ADDRESSES], exports[GAZETTEER]))
+    memberships = regions.customer_regions(exports[ADDRESSES], exports[GAZETTEER])
+    return regions.region_resale_flows(DerivedGraph(exports), memberships)

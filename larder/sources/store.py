@@ -74,9 +74,9 @@ class Store:
         """A value that was committed along with the tables, such as a stream's last batch."""
         return self._contents["marks"].get(name)
 
-    def update(self, name: str) -> Update:
-        """Begin the update called `name`, or take it up where an earlier attempt stopped."""
-        return Update(self, name)
+    def update(self, name: str | None = None) -> Update:
+        """Begin an update. One whose `name` identifies its input goes on where an earlier attempt stopped."""
+        return Update(self, name or uuid.uuid4().hex)
 
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"

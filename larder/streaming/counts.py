@@ -33,7 +33,7 @@ DAILY_COUNTS = Table(
 
 def bought_together_job(facts: DataFrame) -> StreamJob:
     """Count the baskets of each product pair, however far apart a basket's rows arrive."""
-    basket = ["customer_id", "purchase_date"]
+    basket, pair = ["customer_id", "purchase_date"], ["product_id", "partner"]
 
     def stage(update: Update, batch: DataFrame) -> None:
         store = update.store
@@ -48,7 +48,7 @@ def bought_together_job(facts: DataFrame) -> StreamJob:
         gained = (
             tiled_join(fresh, partners, basket)
             .where("earlier OR product_id < partner")
-            .groupBy(F.expr("least(product_id, partner) AS product_id_1"), F.expr("greatest(product_id, partner) AS product_id_2"))
+            .groupBy(F.least(*pair).alias("product_id_1"), F.greatest(*pair).alias("product_id_2"))
             .agg(F.count("*").alias("basket_count"), F.max("purchase_date").alias("last_purchase_date"))
         )
         totals = with_stored(materialize(gained), store[PAIR_COUNTS], PAIR_COUNTS.key).selectExpr(

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import skew
+from larder.plans import scratch, skew
 from larder.session import build_session
 from tests import samples
 
@@ -47,10 +48,42 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return samples.write_exports(tmp_path_factory.mktemp("empty"))
 
 
+def pytest_generate_tests(metafunc: pytest.Metafunc) -> None:
+    """Turn `@pytest.mark.runs(*queries, on=[exports])` into one test per query and folder of exports."""
+    if marker := metafunc.definition.get_closest_marker("runs"):
+        cases = [(query, exports) for exports in marker.kwargs["on"] for query in marker.args]
+        metafunc.parametrize("case", cases, ids=[f"{query.__name__}-{exports}" for query, exports in cases])
+
+
+@pytest.fixture(scope="module")
+def started_queries(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """The queries of a module's selected tests, run a few at a time because each leaves most cores idle."""
+
+    def run(query: Callable[..., DataFrame], folder: str) -> DataFrame:
+        return scratch.materialize(query(spark, folder))
+
+    items = [item for item in request.session.items if item.module is request.module and "case" in item.fixturenames]
+    cases = dict.fromkeys(item.callspec.params["case"] for item in items)
+    pool = ThreadPoolExecutor(6)
+    yield {(query, exports): pool.submit(run, query, request.getfixturevalue(exports)) for query, exports in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries: dict[tuple, Future], case: tuple) -> DataFrame:
+    return started_queries[case].result()
+
+
+@pytest.fixture
+def folder(request: pytest.FixtureRequest, case: tuple) -> str:
+    return request.getfixturevalue(case[1])
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the plans of large ones: nothing fits a broadcast, and hot keys are salted."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
+    monkeypatch.setattr(scratch, "TINY_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

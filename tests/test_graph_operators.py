@@ -1,4 +1,4 @@
-"""Components, cycles, paths, triangles, PageRank and numbering against brute force."""
+"""Components, cycles, paths, triangles, communities, PageRank and numbering against brute force."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ import pytest
 
 from larder.operators.components import connected_components
 from larder.operators.cycles import strong_components
+from larder.operators.louvain import louvain
 from larder.operators.numbering import NodeNumbers, ranked
 from larder.operators.pagerank import bipartite_page_rank, converged_page_rank
 from larder.operators.paths import hop_counts, shortest_paths
@@ -91,6 +92,12 @@ def test_triangles(spark, as_if_large):
     assert_same_rows(triangle_counts(undirected(spark, onward)).collect(), expected)
 
 
+def test_two_joined_triangles_are_two_communities(spark, as_if_large):
+    edges = [(1, 2, 1), (2, 3, 1), (1, 3, 1), (4, 5, 1), (5, 6, 1), (4, 6, 1), (3, 4, 1)]
+    found = louvain(table(spark, "src bigint, dst bigint, weight bigint", edges))
+    assert_same_rows(found.collect(), [(node, 1 if node < 4 else 4, 3) for node in range(1, 7)])
+
+
 @pytest.mark.parametrize("updates", [3, 4, None])
 def test_page_rank_equals_matrix_arithmetic(spark, as_if_large, updates):
     draw = random.Random(2)

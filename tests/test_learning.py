@@ -10,6 +10,7 @@ import duckdb
 import numpy as np
 import pytest
 
+from larder.plans.concurrent import map_jobs
 from larder.queries import models
 from tests.compare import ask, assert_same_rows
 
@@ -30,16 +31,15 @@ def with_changed_facts(folder: str, copy, replacements: str) -> str:
     return str(copy)
 
 
-@pytest.mark.parametrize("exports", ["awkward", "medium"])
-def test_recommendations_are_new_and_beat_popularity(spark, request, exports):
-    folder = request.getfixturevalue(exports)
+@pytest.mark.runs(models.learned_product_recommendations, on=["awkward", "medium"])
+def test_recommendations_are_new_and_beat_popularity(result, folder, awkward):
     owned, later, suggested = defaultdict(set), defaultdict(set), defaultdict(list)
     purchases = ask(folder, f"SELECT customer_id, product_id, purchase_date < {CUTOFF} FROM purchases")
     for customer, product, is_early in purchases:
         (owned if is_early else later)[customer].add(product)
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    for row in sorted(models.learned_product_recommendations(spark, folder).collect()):
+    for row in sorted(result.collect()):
         suggested[row.customer_id].append(row)
 
     hits = popular_hits = 0
@@ -51,12 +51,11 @@ def test_recommendations_are_new_and_beat_popularity(spark, request, exports):
         hits += len(later[customer] & {row.product_id for row in rows})
         popular_hits += len(later[customer] & set(unbought[:10]))
     assert not suggested
-    assert exports == "awkward" or hits >= 1.1 * popular_hits
+    assert folder == awkward or hits >= 1.1 * popular_hits
 
 
-@pytest.mark.parametrize("exports", ["awkward", "medium"])
-def test_trade_probabilities_are_symmetric_and_rank_later_trades_high(spark, request, exports):
-    folder = request.getfixturevalue(exports)
+@pytest.mark.runs(models.learned_resale_links, on=["awkward", "medium"])
+def test_trade_probabilities_are_symmetric_and_rank_later_trades_high(result, folder, awkward):
     open_requests = ask(
         folder,
         f"""SELECT request_id, least(customer_id_1, customer_id_2), greatest(customer_id_1, customer_id_2),
@@ -64,24 +63,26 @@ def test_trade_probabilities_are_symmetric_and_rank_later_trades_high(spark, req
             FROM pair_requests LEFT JOIN contacts ON a = customer_id_1 AND b = customer_id_2
             WHERE customer_id_1 <> customer_id_2 AND coalesce(since >= {CUTOFF}, true)""",
     )
-    rows = models.learned_resale_links(spark, folder).collect()
+    rows = result.collect()
     assert_same_rows([row[:1] for row in rows], [row[:1] for row in open_requests])
     probability, per_pair, per_outcome = dict(rows), {}, defaultdict(list)
     for number, *pair, traded in open_requests:
         assert 0 <= probability[number] == per_pair.setdefault(tuple(pair), probability[number]) <= 1
         per_outcome[traded].append(probability[number])
-    assert exports == "awkward" or chance_of_higher(per_outcome[True], per_outcome[False]) >= 0.7
+    assert folder == awkward or chance_of_higher(per_outcome[True], per_outcome[False]) >= 0.7
 
 
 @pytest.mark.parametrize("query", [models.learned_product_recommendations, models.learned_resale_links])
 def test_nothing_after_the_cutoff_informs_a_model(spark, small, tmp_path, query):
     blanked = ", ".join(f"if({day} < {CUTOFF}, {day}, NULL) AS {day}" for day in ("purchase_date", "selling_date"))
-    assert_same_rows(query(spark, with_changed_facts(small, tmp_path, blanked)).collect(), query(spark, small).collect())
+    folders = [small, with_changed_facts(small, tmp_path, blanked)]
+    assert_same_rows(*map_jobs(spark, lambda folder: query(spark, folder).collect(), folders))
 
 
-def test_embeddings_put_contacts_close_together(spark, medium):
-    vectors = dict(models.learned_customer_embeddings(spark, medium).collect())
-    contacts = ask(medium, "SELECT a, b FROM contacts")
+@pytest.mark.runs(models.learned_customer_embeddings, on=["medium"])
+def test_embeddings_put_contacts_close_together(result, folder):
+    vectors = dict(result.collect())
+    contacts = ask(folder, "SELECT a, b FROM contacts")
     assert vectors.keys() == {customer for customer, _ in contacts}
     matrix, index = np.array(list(vectors.values())), {customer: n for n, customer in enumerate(vectors)}
     assert matrix.shape[1] == 32 and np.allclose(np.linalg.norm(matrix, axis=1), 1)
@@ -91,10 +92,11 @@ def test_embeddings_put_contacts_close_together(spark, medium):
     assert chance_of_higher(cosines[linked], cosines[np.triu(~linked, 1)]) >= 0.9
 
 
-def test_categories_of_held_out_products_beat_the_commonest_guess(spark, medium):
-    category = dict(ask(medium, "SELECT product_id, category FROM products"))
+@pytest.mark.runs(models.learned_product_categories, on=["medium"])
+def test_categories_of_held_out_products_beat_the_commonest_guess(result, folder):
+    category = dict(ask(folder, "SELECT product_id, category FROM products"))
     training = {product: kind for product, kind in category.items() if kind is not None and len(product) % 5}
-    rows = models.learned_product_categories(spark, medium).collect()
+    rows = result.collect()
     expected = [(product, kind is not None) for product, kind in category.items() if product not in training]
     assert_same_rows([row[:2] for row in rows], expected)
     assert {row.predicted_category for row in rows} <= set(training.values())

@@ -9,17 +9,12 @@ import numpy as np
 import pytest
 
 from larder.analytics import tracking
-from larder.operators.louvain import louvain
 from larder.queries import baskets, network, places, similarity
+from larder.queries.plain_sql import statements
 from larder.sources.store import Store
 from tests import brute_force
-from tests.compare import ask, assert_same_rows
-from tests.samples import resale, table, write_exports
-
-
-@pytest.fixture(params=["awkward", "medium"])
-def folder(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.compare import ask, assert_matches_sql, assert_same_rows
+from tests.samples import resale, write_exports
 
 
 def assert_shortest_paths(folder: str, requests: list[tuple], steps: list) -> None:
@@ -45,17 +40,20 @@ def assert_good_communities(edges: list[tuple], community: dict, share: float) -
     assert brute_force.modularity(edges, community) >= share * sequential
 
 
-def test_shortest_path(spark, folder):
-    steps = [(0, *row) for row in network.shortest_path(spark, folder).collect()]
+@pytest.mark.runs(network.shortest_path, on=["awkward", "medium"])
+def test_shortest_path(result, folder):
+    steps = [(0, *row) for row in result.collect()]
     assert_shortest_paths(folder, [(0, 232, 233)], steps)
 
 
-def test_shortest_paths_batch(spark, folder):
-    steps = [tuple(row) for row in network.shortest_paths_batch(spark, folder).collect()]
+@pytest.mark.runs(network.shortest_paths_batch, on=["awkward", "medium"])
+def test_shortest_paths_batch(result, folder):
+    steps = [tuple(row) for row in result.collect()]
     assert_shortest_paths(folder, ask(folder, "SELECT * FROM path_requests"), steps)
 
 
-def test_pagerank_converged(spark, folder):
+@pytest.mark.runs(network.pagerank_converged, on=["awkward", "medium"])
+def test_pagerank_converged(result, folder):
     nodes = ask(folder, "SELECT 'Customer', customer_id::TEXT FROM customers")
     nodes += ask(folder, "SELECT 'Product', product_id FROM products")
     index, weights = {node: n for n, node in enumerate(nodes)}, np.zeros((len(nodes), len(nodes)))
@@ -64,20 +62,13 @@ def test_pagerank_converged(spark, folder):
     weights += weights.T
     flow = 0.85 * weights / np.maximum(weights.sum(axis=0), 1)
     exact = np.linalg.solve(np.eye(len(nodes)) - flow, np.full(len(nodes), 0.15))
-    found = {(row.label, row.node_id): row.score for row in network.pagerank_converged(spark, folder).collect()}
+    found = {(row.label, row.node_id): row.score for row in result.collect()}
     assert found == pytest.approx(dict(zip(nodes, exact)), rel=1e-3)
 
 
-def test_two_joined_triangles_are_two_communities(spark, as_if_large):
-    edges = [(1, 2, 1), (2, 3, 1), (1, 3, 1), (4, 5, 1), (5, 6, 1), (4, 6, 1), (3, 4, 1)]
-    found = louvain(table(spark, "src bigint, dst bigint, weight bigint", edges))
-    assert_same_rows(found.collect(), [(node, 1 if node < 4 else 4, 3) for node in range(1, 7)])
-
-
-@pytest.mark.parametrize("exports", ["awkward", "small", "medium"])
-def test_customer_communities(spark, request, exports):
-    folder = request.getfixturevalue(exports)
-    rows = network.customer_communities(spark, folder).collect()
+@pytest.mark.runs(network.customer_communities, on=["awkward", "small", "medium"])
+def test_customer_communities(result, folder):
+    rows = result.collect()
     assert_same_rows([row[:1] for row in rows], ask(folder, "SELECT customer_id FROM customers"))
     assert [row.community_id for row in rows] == sorted(row.community_id for row in rows)
     community = dict(rows)
@@ -93,19 +84,21 @@ def test_communities_do_not_depend_on_partitioning(spark, awkward):
     assert first == second
 
 
-def test_purchase_communities(spark, folder):
+@pytest.mark.runs(network.purchase_communities, on=["awkward", "medium"])
+def test_purchase_communities(result, folder):
     pairs = ask(folder, "SELECT customer_id::TEXT, product_id FROM purchases ORDER BY ALL")
     edges = [(("Customer", customer), ("Product", product)) for customer, product in pairs]
-    rows = network.purchase_communities(spark, folder).collect()
+    rows = result.collect()
     assert_same_rows([row[:2] for row in rows], {end for edge in edges for end in edge})
     assert_good_communities(edges, {row[:2]: row.community_id for row in rows}, 0.9)
 
 
-def test_community_profiles_follow_from_the_grouping(spark, awkward):
-    rows = network.community_profiles(spark, awkward).collect()
+@pytest.mark.runs(network.community_profiles, on=["awkward"])
+def test_community_profiles_follow_from_the_grouping(result, folder):
+    rows = result.collect()
     community = {row.customer_id: row.community_id for row in rows}
-    resales = ask(awkward, "SELECT seller, buyer FROM resales")
-    bought = ask(awkward, "SELECT customer_id, category FROM purchases JOIN products USING (product_id)")
+    resales = ask(folder, "SELECT seller, buyer FROM resales")
+    bought = ask(folder, "SELECT customer_id, category FROM purchases JOIN products USING (product_id)")
     expected = []
     for customer in {end for ends in resales for end in ends}:
         members = {other for other in community if community[other] == community[customer]}
@@ -142,60 +135,74 @@ def test_community_ids_survive_growth_and_merges_are_reported(spark, tmp_path):
         ("4-53", "split_from", "2-50", 2),
     ]
     assert_same_rows(events.collect(), expected)
-    members = dict(Store(spark, f"{folder}/store")[tracking.MEMBERS].collect())
+    members = dict(Store(spark, f"{folder}/store")[tracking.MEMBERS].drop("resales").collect())
     assert (members[1], members[31], members[54]) == ("2-10", "2-20", "4-53")
 
 
-def test_approx_similar_customers(spark, folder):
+@pytest.mark.runs(similarity.approx_similar_customers, on=["awkward", "medium"])
+def test_approx_similar_customers(result, folder):
     matches = ask(folder, "SELECT customer_id, other_id, jaccard FROM customer_overlaps WHERE jaccard >= 0.3")
-    rows = [tuple(row) for row in similarity.approx_similar_customers(spark, folder).collect()]
+    rows = [tuple(row) for row in result.collect()]
     assert set(rows) <= set(matches) and len(set(rows)) == len(rows)
     assert max(Counter(row[0] for row in rows).values()) <= 10
     assert len(rows) >= 0.9 * sum(min(count, 10) for count in Counter(row[0] for row in matches).values())
 
 
-def test_approx_nearest_customers(spark, folder):
+@pytest.mark.runs(places.nearest_customer_lists, on=["awkward"])
+def test_nearest_customer_lists_hold_the_flat_rows_in_order(result, folder):
+    entries = result.selectExpr("*", "posexplode(nearest_customers)")
+    flat = entries.selectExpr("customer_id", "location_id", "pos + 1 AS rank", *result.columns[2:5], "col")
+    unpacked = flat.withColumn("col", flat.col.dropFields("rank")).select("*", "col.*").drop("col")
+    assert_matches_sql(unpacked, folder, statements()["nearest_customers"])
+
+
+@pytest.mark.runs(places.approx_nearest_customers, on=["awkward", "medium"])
+def test_approx_nearest_customers(result, folder):
     exact = ask(
         folder,
         """SELECT customer_id, location_id, row_number() OVER (PARTITION BY customer_id, location_id
            ORDER BY distance_m) AS rank, distance_m FROM home_distances WHERE customer_id <> other_id
            QUALIFY rank <= 5""",
     )
-    rows = places.approx_nearest_customers(spark, folder).collect()
+    rows = result.collect()
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in exact])
     least = {row[:3]: row[3] for row in exact}
     assert all(least[row[:3]] - 1e-3 <= row.distance_m <= 1.1 * least[row[:3]] + 1 for row in rows)
 
 
-def test_approx_product_customers(spark, folder):
+@pytest.mark.runs(baskets.approx_product_customers, on=["awkward", "medium"])
+def test_approx_product_customers(result, folder):
     exact = ask(
         folder,
         """SELECT product_id, period, count(DISTINCT customer_id)
            FROM purchases, unnest([strftime(purchase_date, '%Y-%m'), 'all']) AS periods (period) GROUP BY ALL""",
     )
-    found = {row[:2]: row[2] for row in baskets.approx_product_customers(spark, folder).collect()}
+    found = {row[:2]: row[2] for row in result.collect()}
     assert found == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
-def test_approx_frequent_pairs(spark, folder):
+@pytest.mark.runs(baskets.approx_frequent_pairs, on=["awkward", "medium"])
+def test_approx_frequent_pairs(result, folder):
     counts = ask(folder, "SELECT product_id_1, product_id_2, count(*) FROM basket_pairs GROUP BY ALL")
     total = sum(row[2] for row in counts)
     expected = [row for row in counts if row[2] >= total / 5_000]
-    assert_same_rows(baskets.approx_frequent_pairs(spark, folder).collect(), expected)
+    assert_same_rows(result.collect(), expected)
 
 
-def test_approx_resale_reach(spark, folder):
+@pytest.mark.runs(network.approx_resale_reach, on=["awkward", "medium"])
+def test_approx_resale_reach(result, folder):
     onward = brute_force.adjacency(ask(folder, "SELECT a, b FROM contacts"))
     layers = {node: Counter(brute_force.hops_from(onward, node).values()) for node in onward}
-    found = {row[:2]: row[2] for row in network.approx_resale_reach(spark, folder).collect()}
+    found = {row[:2]: row[2] for row in result.collect()}
     exact = {(node, hops): sum(layers[node][n] for n in range(hops + 1)) for node in onward for hops in range(1, 5)}
     assert found == pytest.approx(exact, rel=0.15, abs=2)
     assert all(found[node, hops] <= found[node, hops + 1] for node in onward for hops in range(1, 4))
 
 
-def test_approx_resale_brokers(spark, folder):
+@pytest.mark.runs(network.approx_resale_brokers, on=["awkward", "medium"])
+def test_approx_resale_brokers(result, folder):
     exact = brute_force.betweenness(brute_force.adjacency(ask(folder, "SELECT a, b FROM contacts")))
-    found = dict(network.approx_resale_brokers(spark, folder).collect())
+    found = dict(result.collect())
     assert found == pytest.approx(exact, abs=0.05)
     assert sum(found.values()) == pytest.approx(sum(exact.values()), rel=0.2)
     assert all(found[node] == 0 for node in exact if exact[node] == 0)

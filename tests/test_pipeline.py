@@ -7,7 +7,6 @@ import pytest
 from larder.cli import main
 from larder.graph.model import CUSTOMER
 from larder.pipeline import Stage, run_stages
-from larder.plans.concurrent import map_jobs
 from larder.queries.catalog import catalog
 from larder.queries.plain_sql import statements
 from larder.sources.exports import FACTS
@@ -78,10 +77,3 @@ def test_the_help_lists_every_query(capsys):
         main(["query", "--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in catalog())
-
-
-def test_queries_without_a_statement_cope_with_empty_exports(spark, empty):
-    queries = {name: query for name, query in catalog().items() if name not in statements()}
-    results = dict(zip(queries, map_jobs(spark, lambda query: query(spark, empty).collect(), queries.values())))
-    assert [row.status for row in results.pop("graph_full_run")] == ["ok"] * 12
-    assert not any(results.values())

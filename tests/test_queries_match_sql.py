@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from larder.queries.catalog import catalog
@@ -15,25 +12,15 @@ QUERIES = catalog()
 STATEMENTS = statements()
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
-    """The selected comparisons, run a few at a time because a small query leaves most cores idle."""
-
-    def compare(name: str, folder: str) -> None:
-        assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
-
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    cases = [(params["name"], params["exports"]) for params in selected]
-    pool = ThreadPoolExecutor(5)
-    yield {(name, exports): pool.submit(compare, name, request.getfixturevalue(exports)) for name, exports in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("exports", ["awkward", "empty", "medium"])
-def test_query_matches_its_statement(comparisons, name, exports):
-    comparisons[name, exports].result()
+@pytest.mark.runs(*(QUERIES[name] for name in STATEMENTS), on=["awkward", "empty", "medium"])
+def test_query_matches_its_statement(case, result, folder):
+    query, _ = case
+    assert_matches_sql(result, folder, STATEMENTS[query.__name__])
 
 
-def test_every_statement_belongs_to_a_query():
-    assert set(STATEMENTS) <= set(QUERIES)
+@pytest.mark.runs(*(query for name, query in QUERIES.items() if name not in STATEMENTS), on=["empty"])
+def test_the_other_queries_cope_with_empty_exports(result):
+    if "stage" in result.columns:
+        assert [row.status for row in result.collect()] == ["ok"] * 12
+    else:
+        assert result.isEmpty()

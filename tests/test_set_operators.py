@@ -9,9 +9,10 @@ from itertools import combinations, permutations
 
 import pytest
 
-from larder.operators import itemsets, overlap
+from larder.operators import itemsets, measures, overlap
 from larder.operators.best_pairs import LikelyLinks, identical_pairs
-from larder.operators.overlap import ADAMIC_ADAR, COMMON_ITEMS, JACCARD, Measure, top_matches
+from larder.operators.measures import ADAMIC_ADAR, COMMON_ITEMS, JACCARD, Measure, pair_overlaps, with_weights
+from larder.operators.overlap import top_matches
 from larder.plans.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.samples import table
@@ -79,6 +80,16 @@ def test_excluded_pairs_give_way_to_the_next_best(spark):
     assert_same_rows(found.collect(), best_per_node(allowed, 3))
 
 
+def test_given_pairs_are_measured_alike_whether_listed_or_looked_up(spark, monkeypatch):
+    monkeypatch.setattr(measures, "MAX_LISTED", 3)
+    held = holdings() | {999: set()}
+    shared = {row[:2]: row[2:] for row in all_scores(held, ADAMIC_ADAR)}
+    pairs = list(combinations(held, 2))
+    expected = [(*pair, sum(len(held[node]) for node in pair), *shared.get(pair, (0, 0.0))) for pair in pairs]
+    found = pair_overlaps(with_weights(as_table(spark, held)), table(spark, "node bigint, other bigint", pairs))
+    assert_same_rows(found.collect(), expected)
+
+
 def test_identical_pairs_come_in_order(spark):
     held = holdings()
     twins = [(node, other, score) for node, other, _, score in all_scores(held, JACCARD) if score == 1]

@@ -23,7 +23,7 @@ NOTES = Table("notes", {"note": "string"})
 
 
 def put(store: Store, *prices: tuple) -> None:
-    update = store.update("prices")
+    update = store.update()
     update.write(PRICES, table(store.spark, PRICES.schema, prices))
     update.commit()
 
