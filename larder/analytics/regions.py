@@ -20,7 +20,8 @@ def address_details(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
 def customer_regions(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The distinct (customer_id, country_code, admin_code1) over all versions of a customer's locations."""
     regions = gazetteer.select("location_id", "country_code", "admin_code1").dropna().distinct()
-    return materialize(skew_join(addresses.dropna(), regions, "location_id").drop("location_id").distinct())
+    located = skew_join(addresses.dropna().distinct(), regions, "location_id")
+    return materialize(located.drop("location_id").distinct())
 
 
 def region_resale_flows(graph: Graph, regions: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import transaction_id
-from larder.graph.derive import IS_PURCHASE, IS_RESALE, in_graph_terms, purchase_rows, resolve_addresses
+from larder.graph.derive import IS_PURCHASE, IS_RESALE, in_graph_terms, purchase_rows
 from larder.graph.model import (
     CONSUMED,
     CUSTOMER,
@@ -47,8 +47,7 @@ def load_report(exports: SourceRows, graph: Graph) -> DataFrame:
     parts = [
         exports[FACTS].selectExpr(f"array({per_element}) AS counts").selectExpr("inline(counts)"),
         _figures(exports[GAZETTEER], LOCATION, input_rows="count(*)", skipped_rows="count_if(location_id IS NULL)"),
-        _figures(exports[ADDRESSES], LOCATED_AT, input_rows="count(*)", skipped_rows="count(*)"),
-        _figures(_kept_addresses(exports, graph), LOCATED_AT, skipped_rows="-count(*)"),
+        _figures(_addresses(exports, graph), LOCATED_AT, input_rows="sum(count)", skipped_rows="sum(dropped)"),
         *(_figures(graph[element], element, stored_rows="count(*)") for element in ELEMENTS),
     ]
     return _totals(parts, "input_rows", "skipped_rows", "stored_rows")
@@ -56,16 +55,11 @@ def load_report(exports: SourceRows, graph: Graph) -> DataFrame:
 
 def change_report(store: Store) -> DataFrame:
     """Per element: how many rows the store's latest version created, updated and left as they were."""
-    earlier = Store(store.spark, store.path, store.version - 1)
-    created, updated = "count_if(change_type = 'created')", "count_if(change_type = 'updated')"
-    parts = []
-    for element in ELEMENTS:
-        parts += [
-            _figures(store.changes(element), element, created=created, updated=updated, unchanged=f"-{updated}"),
-            _figures(earlier[element], element, unchanged="count(*)"),
-            _figures(store[element], element, stored_rows="count(*)"),
-        ]
-    return _totals(parts, "created", "updated", "unchanged", "stored_rows")
+    counts = {change: f"count_if(change_type = '{change}')" for change in ("created", "updated")}
+    parts = [_figures(store.changes(element), element, **counts) for element in ELEMENTS]
+    parts += [_figures(store[element], element, stored_rows="count(*)") for element in ELEMENTS]
+    totals = _totals(parts, *counts, "stored_rows")
+    return totals.selectExpr("element", *counts, "stored_rows - created - updated AS unchanged", "stored_rows")
 
 
 def with_change_type(store: Store, element: Element) -> DataFrame:
@@ -82,8 +76,7 @@ def verify_relationships(exports: SourceRows, graph: Graph) -> DataFrame:
         _figures(graph[SOLD_TO], SOLD_TO, edge_count="count(*)"),
         _figures(exports[FACTS].where(tries_resale), SOLD_TO, dropped_rows=f"count_if(NOT ({IS_RESALE}))"),
         _figures(graph[LOCATED_AT], LOCATED_AT, edge_count="count(*)"),
-        _figures(exports[ADDRESSES], LOCATED_AT, dropped_rows="count(*)"),
-        _figures(_kept_addresses(exports, graph), LOCATED_AT, dropped_rows="-count(*)"),
+        _figures(_addresses(exports, graph), LOCATED_AT, dropped_rows="sum(dropped)"),
     ]
     return _totals(parts, "edge_count", "dropped_rows").withColumnRenamed("element", "rel_type")
 
@@ -117,8 +110,11 @@ def _conflicts(rows: DataFrame, label: NodeLabel) -> DataFrame:
     )
 
 
-def _kept_addresses(exports: SourceRows, graph: Graph) -> DataFrame:
-    return resolve_addresses(exports[ADDRESSES], graph[CUSTOMER], graph[LOCATION])
+def _addresses(exports: SourceRows, graph: Graph) -> DataFrame:
+    """Per distinct address, its `count` of input rows, and as many `dropped` if it is no edge of the graph."""
+    edges = graph[LOCATED_AT].withColumn("is_edge", F.lit(True))
+    counted = exports[ADDRESSES].groupBy(*LOCATED_AT.key).count().join(edges, list(LOCATED_AT.key), "left")
+    return counted.selectExpr("count", "if(is_edge, 0, count) AS dropped")
 
 
 def _figures(rows: DataFrame, element: Element, **aggregates: str) -> DataFrame:
@@ -128,4 +124,4 @@ def _figures(rows: DataFrame, element: Element, **aggregates: str) -> DataFrame:
 
 def _totals(parts: Iterable[DataFrame], *columns: str) -> DataFrame:
     stacked = reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), parts)
-    return stacked.groupBy("element").agg(*(F.sum(name).alias(name) for name in columns))
+    return stacked.groupBy("element").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in columns))

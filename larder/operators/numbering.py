@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def sorted_in_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame
 def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """All of `rows` with their `rank`, from 1, in ascending `order`."""
     parts = materialize(sorted_in_parts(rows, order))
-    # One row per partition of the sort, so this window is small however many rows there are.
-    up_to_here = Window.partitionBy(F.lit(0)).orderBy("part")
-    offsets = parts.groupBy("part").count().withColumn("before", F.sum("count").over(up_to_here) - F.col("count"))
-    return parts.join(F.broadcast(offsets), "part").selectExpr(*rows.columns, "before + row + 1 AS rank")
+    # One figure per partition of the sort, however many rows there are.
+    sizes = dict(parts.groupBy("part").count().collect())
+    firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
+    return parts.selectExpr(*rows.columns, f"array({', '.join(map(str, firsts))})[part] + row AS rank")

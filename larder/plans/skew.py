@@ -52,8 +52,6 @@ class SkewedRows:
             is_small = fits_broadcast(table)
         if is_small:
             return self._rows.join(F.broadcast(table), self._on, how)
-        if needs_shuffle(self._rows):
-            self._rows = materialize(self._rows)
         return self._dealt_out().join(self._copied(table), self._keys, how).drop("_salt")
 
     @contextmanager
@@ -67,13 +65,18 @@ class SkewedRows:
             self._pinned.unpersist()
             self._pinned = None
 
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """The rows in a form that is cheap to read twice: once for their hot keys, and once to be joined."""
+        return materialize(self._rows) if needs_shuffle(self._rows) else self._rows
+
     @cached_property
     def _is_hot(self) -> Column | None:
         """Whether a row's key is hot; None if no key is."""
         most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_ROWS / MIN_HOT_ROWS)
         # Hashed in the types of these rows, which the other side's key need not have.
         key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType.simpleString()) for name in self._on))
-        counts = self._rows.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
+        counts = self._stored.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
         bar = max(MIN_HOT_ROWS * fraction, largest.pop(None, 0) / most)
         hot = [hashed for hashed, rows in largest.items() if rows > bar]
@@ -88,7 +91,7 @@ class SkewedRows:
         return F.when(self._is_hot, 2 * shuffle_partitions(self._rows))
 
     def _dealt_out(self) -> DataFrame:
-        rows = self._rows
+        rows = self._stored
         return rows if self._is_hot is None else rows.withColumn("_salt", _one_part(self._parts, rows.columns))
 
     def _copied(self, table: DataFrame) -> DataFrame:

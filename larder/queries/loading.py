@@ -83,7 +83,7 @@ def graph_export_files(spark: SparkSession, folder: str, output: str | None = No
 def verify_relationships(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Count the stored SOLD_TO and LOCATED_AT edges and the rows that failed to become one."""
     exports = Exports.in_folder(spark, folder)
-    store = load_graph(exports, open_store(spark, output), [CUSTOMER, LOCATION, SOLD_TO, LOCATED_AT])
+    store = load_graph(exports, open_store(spark, output), [CUSTOMER, SOLD_TO, LOCATED_AT])
     return audit.verify_relationships(exports, store)
 
 

@@ -8,11 +8,12 @@ from larder.graph.derive import PER_PURCHASE, customer_mentions
 from larder.graph.load import stage_tables
 from larder.graph.model import CUSTOMER, LOCATED_AT, PRODUCT, SOLD_TO
 from larder.graph.quarantine import REJECTED_FACTS
-from larder.operators.upsert import VERSION, latest_rows, new_rows
+from larder.operators.upsert import VERSION
 from larder.plans.skew import skew_join
 from larder.sources.exports import FACTS
 from larder.sources.store import Table, Update
 from larder.streaming.runner import StreamJob
+from larder.streaming.state import first_sightings, new_winners
 
 SEEN_CUSTOMERS = Table("seen_customers", {"customer_id": "bigint"}, key=("customer_id",))
 SEEN_ADDRESSES = Table("seen_addresses", LOCATED_AT.columns, LOCATED_AT.key)
@@ -33,28 +34,21 @@ def customers_job(facts: DataFrame) -> StreamJob:
 
     The winning rows are the state of a streaming aggregate, so a batch never reads the stored table.
     """
-    # Spark gives every batch its own timestamp and repeats it on a retry. Among equal rows the one seen
-    # first wins, so a customer has changed exactly if the winner carries this batch's time.
-    earliness = "-unix_micros(current_timestamp())"
-    rows = customer_mentions(facts).selectExpr("*", f"{earliness} AS earliness")
-    winners = latest_rows(rows, CUSTOMER.key, [VERSION, *CUSTOMER.properties, "earliness"])
-    changed = winners.where(f"earliness = {earliness}")
+    changed = new_winners(customer_mentions(facts), CUSTOMER.key, [VERSION, *CUSTOMER.properties])
     return StreamJob("customers", changed, lambda update, batch: update.write(CUSTOMER, batch), output_mode="update")
 
 
 def homes_job(addresses: DataFrame, facts: DataFrame, locations: DataFrame) -> StreamJob:
     """Write a LOCATED_AT edge in the batch that brings the later of its address and its customer."""
     customers = customer_mentions(facts).select("customer_id")
-    both = addresses.dropna().unionByName(customers, allowMissingColumns=True)
+    both = first_sightings(addresses.dropna().unionByName(customers, allowMissingColumns=True))
 
     def stage(update: Update, batch: DataFrame) -> None:
-        store = update.store
-        mentioned = batch.where("location_id IS NULL").select("customer_id").distinct()
-        located = skew_join(batch.dropna().distinct(), locations.select("location_id"), "location_id", "left_semi")
-        update.write(SEEN_CUSTOMERS, new_rows(mentioned, store[SEEN_CUSTOMERS], SEEN_CUSTOMERS.key))
-        update.write(SEEN_ADDRESSES, new_rows(located, store[SEEN_ADDRESSES], SEEN_ADDRESSES.key))
+        known_places = locations.select("location_id").distinct()
+        update.write(SEEN_CUSTOMERS, batch.where("location_id IS NULL"))
+        update.write(SEEN_ADDRESSES, skew_join(batch.dropna(), known_places, "location_id", "left_semi"))
         at_once = skew_join(update.written(SEEN_ADDRESSES), update[SEEN_CUSTOMERS], "customer_id", "left_semi")
-        held_back = skew_join(store[SEEN_ADDRESSES], update.written(SEEN_CUSTOMERS), "customer_id", "left_semi")
+        held_back = skew_join(update.store[SEEN_ADDRESSES], update.written(SEEN_CUSTOMERS), "customer_id", "left_semi")
         update.write(LOCATED_AT, at_once.unionByName(held_back))
 
-    return StreamJob("homes", both, stage)
+    return StreamJob("homes", both, stage, output_mode="update")

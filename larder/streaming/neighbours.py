@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from larder.analytics.geography import HOME, as_neighbours, as_points, usable_homes, with_coordinates
+from larder.analytics.geography import as_neighbours, as_points, usable_homes, with_coordinates
 from larder.functions.sphere import is_usable
 from larder.graph.model import LOCATION, Graph
 from larder.operators.nearest import NearestPoints
 from larder.plans.scratch import materialize
 from larder.sources.store import Table, Update
 from larder.streaming.runner import StreamJob
+from larder.streaming.state import first_sightings
 
 NEIGHBOURS = Table(
     "address_neighbours",
@@ -34,7 +35,7 @@ class NeighbourFinder:
 
     def job(self, addresses: DataFrame) -> StreamJob:
         """Write the neighbours of each address once. Streamed addresses do not become homes."""
-        return StreamJob("neighbours", addresses.dropna().dropDuplicates(HOME), self._stage)
+        return StreamJob("neighbours", first_sightings(addresses.dropna()), self._stage, output_mode="update")
 
     def _stage(self, update: Update, batch: DataFrame) -> None:
         askers = as_points(with_coordinates(batch, self._graph).where(is_usable()))

@@ -25,14 +25,14 @@ def networks_job(facts: DataFrame) -> StreamJob:
     """
 
     def stage(update: Update, batch: DataFrame) -> None:
-        stored = update.store[NETWORKS]
+        stored, edges = update.store[NETWORKS], batch.distinct()
         traders = batch.selectExpr("explode(array(src, dst)) AS customer_id").distinct()
         labels = materialize(
             with_stored(traders, stored, NETWORKS.key).selectExpr(
                 "customer_id", "coalesce(stored.component_id, customer_id) AS component_id", "stored IS NULL AS is_new"
             )
         )
-        between = relabel(batch, labels.selectExpr("customer_id AS node", "component_id AS label")).distinct()
+        between = relabel(edges, labels.selectExpr("customer_id AS node", "component_id AS label")).distinct()
         joined = materialize(connected_components(between).selectExpr("node AS component_id", "component AS joined_id"))
         newcomers = labels.where("is_new").join(joined, "component_id")
         renamed = skew_join(stored, joined.where("joined_id != component_id"), "component_id")
