@@ -15,16 +15,16 @@ def transaction_id(customer: str = "customer_id", product: str = "product_id", d
 
 
 def node_key(label: str, node_id: Column | str) -> Column:
-    """`<label>:<id>`, which tells nodes of different labels apart in a single column."""
+    """`<id>:<label>`, which tells nodes of different labels apart. The id leads, so keys sort quickly."""
     column = F.col(node_id) if isinstance(node_id, str) else node_id
-    return F.concat(F.lit(f"{label}:"), column.cast("string"))
+    return F.concat(column.cast("string"), F.lit(f":{label}"))
 
 
 def key_label(key: str) -> Column:
     """The label within a `node_key`."""
-    return F.substring_index(key, ":", 1)
+    return F.substring_index(key, ":", -1)
 
 
 def key_id(key: str) -> Column:
     """The id within a `node_key`, as text."""
-    return F.expr(f"substring({key}, instr({key}, ':') + 1)")
+    return F.expr(f"left({key}, length({key}) - length(substring_index({key}, ':', -1)) - 1)")

@@ -19,6 +19,8 @@ SITE = ["scope", "latitude", "longitude"]
 POSITION = ["x", "y", "z", "curve"]
 # An entry's number without its last bits is the number of its box.
 BOX_BITS = 5
+# Where a search starts: in box 0, which holds the whole curve. A bare constant would be no join key.
+AT_THE_TOP = "shiftright(curve, 62) AS parent"
 
 _AXES = "xyz"
 

@@ -58,10 +58,10 @@ def contending_lines(lines: DataFrame, k: int) -> DataFrame:
     )
     seeds = top_per_group(items, ["scope"], [F.desc("total"), "item"], _SEED_ITEMS).select(*item)
     seed_lines = skew_join(lines, seeds, item, "left_semi").withColumnRenamed("copies", "value")
-    bars = pair_bars(seed_lines, "double(one.value) * other.value", k)
+    bars = materialize(pair_bars(seed_lines, "double(one.value) * other.value", k))
     # Both are doubles, since the square of a hot item's copies may not fit a bigint.
-    contenders = skew_join(items, bars, "scope", "left", within=items).where("bar IS NULL OR reach >= bar * (1 - 1e-9)")
-    return materialize(skew_join(lines, materialize(contenders.select(*item)), item, "left_semi"))
+    contenders = skew_join(items, bars, "scope", "left").where("bar IS NULL OR reach >= bar * (1 - 1e-9)")
+    return materialize(skew_join(lines, contenders.select(*item), item, "left_semi", within=items))
 
 
 def pair_bars(lines: DataFrame, gain: str, k: int) -> DataFrame:
@@ -84,31 +84,31 @@ def pair_bars(lines: DataFrame, gain: str, k: int) -> DataFrame:
 def frequent_sets(lines: DataFrame, min_count: int, max_size: int) -> DataFrame:
     """(items, basket_count) for the sets of 2 to `max_size` items that `min_count` baskets hold.
 
-    Level by level (Agrawal and Srikant, 1994): only a frequent set is extended, and only within the
-    baskets that hold it. Items are taken rarest first, so a staple is never extended by the rest.
+    Level by level (Agrawal and Srikant, 1994): a set is counted only in the baskets that hold two of its
+    frequent subsets with a common `prefix`. Items are taken rarest first, so a staple is seldom in one.
     """
-    lines = _frequent_lines(lines, min_count)
-    entries = lines.selectExpr("basket", "item AS next", "place AS next_place", "aside AS next_aside")
-    occurrences = lines.selectExpr("basket", "array(item) AS items", "place", "aside")
+    occurrences = _frequent_lines(lines, min_count).selectExpr("*", "slice(array(item), 1, 0) AS prefix")
     levels = []
     for size in range(2, max_size + 1):
+        earlier = occurrences.withColumnsRenamed({name: f"earlier_{name}" for name in ("item", "baskets", "aside")})
         extended = (
-            tiled_join(occurrences, entries, ["basket"])
-            .where("place < next_place")
-            .selectExpr(
-                "basket", "array_append(items, next) AS items", "next_place AS place", "aside & next_aside AS aside"
-            )
+            tiled_join(earlier, occurrences, ["basket", "prefix"])
+            .where("earlier_baskets < baskets OR (earlier_baskets = baskets AND earlier_item < item)")
+            .withColumn("prefix", F.expr("array_append(prefix, earlier_item)"))
+            .withColumn("aside", F.expr("aside & earlier_aside"))
+            .select(*occurrences.columns)
         )
-        counted = extended.groupBy("items").agg(F.expr("count(*) + bit_count(max(aside)) AS basket_count"))
+        counted = extended.groupBy("prefix", "item").agg(F.expr("count(*) + bit_count(max(aside)) AS basket_count"))
         levels.append(counted.where(F.col("basket_count") >= min_count))
         if size < max_size:
             levels[-1] = materialize(levels[-1])
-            occurrences = materialize(skew_join(extended, levels[-1].select("items"), "items", "left_semi"))
-    return reduce(DataFrame.unionByName, levels).withColumn("items", F.sort_array("items"))
+            occurrences = materialize(skew_join(extended, levels[-1], ["prefix", "item"], "left_semi"))
+    sets = reduce(DataFrame.unionByName, levels)
+    return sets.selectExpr("sort_array(array_append(prefix, item)) AS items", "basket_count")
 
 
 def _frequent_lines(lines: DataFrame, min_count: int) -> DataFrame:
-    """The lines of frequent items, each with its item's `place` in the order of extension.
+    """The lines of frequent items, each with its item's number of `baskets`.
 
     A frequent set is still found if `min_count - 1` baskets are left out. So that many oversized
     baskets are not paired up at all: an item notes in the bits of `aside` which of them hold it.
@@ -117,6 +117,6 @@ def _frequent_lines(lines: DataFrame, min_count: int) -> DataFrame:
     oversized = top_overall(sizes, [-F.col("count"), "basket"], max(0, min(min_count - 1, _MAX_SET_ASIDE)))
     bits = materialize(oversized.selectExpr("basket", "shiftleft(1L, rank) AS bit"))
     marked = lines.select("basket", "item").join(F.broadcast(bits), "basket", "left")
-    items = marked.groupBy("item").agg(F.count("*").alias("count"), F.expr("coalesce(bit_or(bit), 0) AS aside"))
-    frequent = items.where(F.col("count") >= min_count).selectExpr("item", "struct(count, item) AS place", "aside")
+    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("coalesce(bit_or(bit), 0) AS aside"))
+    frequent = items.where(F.col("baskets") >= min_count)
     return materialize(skew_join(marked.where("bit IS NULL").drop("bit"), frequent, "item"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.sphere import EARTH_RADIUS_M, distance_m, millimetres
-from larder.operators.boxes import SITE, Boxes, with_position
+from larder.operators.boxes import AT_THE_TOP, SITE, Boxes, with_position
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.sizes import fan_out
@@ -75,7 +75,7 @@ class NearestPoints:
 
     def _with_reach(self, askers: DataFrame) -> DataFrame:
         """`askers` at the top of the boxes, each with a `reach` that takes in `k` other owners if any does."""
-        searches = askers.selectExpr("*", "0L AS parent", f"{_ANY_REACH} AS reach")
+        searches = askers.selectExpr("*", AT_THE_TOP, f"{_ANY_REACH} AS reach")
         for level in self._boxes.downwards:
             box = self._boxes.boxes_in(searches, level, "suffices", "residents").where("on_curve")
             searches = box.selectExpr(*askers.columns, "parent", "if(suffices, far, reach) AS reach")
@@ -85,7 +85,7 @@ class NearestPoints:
         to_last_owner = f"get(outwards.chord, int(array_position(outwards.owner, {last_owner})) - 1)"
         # The constant makes the reach non-nullable. Otherwise Spark copies all of this into a null check.
         return box.selectExpr(*askers.columns, "reach", outwards).selectExpr(
-            *askers.columns, "0L AS parent", f"least({_ANY_REACH}, reach, {to_last_owner}) AS reach"
+            *askers.columns, AT_THE_TOP, f"least({_ANY_REACH}, reach, {to_last_owner}) AS reach"
         )
 
 

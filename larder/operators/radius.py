@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.sphere import chord_m, distance_m, millimetres
-from larder.operators.boxes import BOX_BITS, POSITION, Boxes, with_position
+from larder.operators.boxes import AT_THE_TOP, BOX_BITS, POSITION, Boxes, with_position
 from larder.operators.components import connected_components
 from larder.plans.scratch import materialize
 from larder.plans.sizes import fan_out
@@ -99,7 +99,7 @@ def _boxes_around(boxes: Boxes) -> Column:
 def _covered(boxes: Boxes, circles: DataFrame, radius_m: float) -> DataFrame:
     """Each positioned circle with the `name` of the fewest boxes and sites that hold just the sites in it."""
     inside, outside = chord_m(radius_m) - _RIM_M, chord_m(radius_m) + _RIM_M
-    searches = circles.selectExpr("*", "0 AS scope", "0L AS parent")
+    searches = circles.selectExpr("*", "0 AS scope", AT_THE_TOP)
     covered = []
     for level in boxes.downwards:
         touched = boxes.boxes_in(searches, level).where(F.col("near") <= outside)

@@ -129,7 +129,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
         left = left.withColumn("_column", _every_part(F.col("_across"))).drop("_down", "_across")
         right = right.withColumn("_row", _every_part(F.col("_down"))).drop("_down", "_across")
         keys += ["_row", "_column"]
-    return fan_out(left, *keys).join(fan_out(right, *keys).hint("merge"), keys).drop("_row", "_column")
+    # Spark sorts much faster by a leading number than by a struct or an array.
+    left, right = (fan_out(side.withColumn("_hash", F.xxhash64(*keys)), "_hash", *keys) for side in (left, right))
+    return left.join(right.hint("merge"), ["_hash", *keys]).drop("_hash", "_row", "_column")
 
 
 def _one_part(parts: Column, columns: Sequence[str]) -> Column:

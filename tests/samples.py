@@ -28,7 +28,7 @@ AWKWARD_TEXTS = [
     *("", " ", "milk", "Milk", " milk ", "milk\N{NO-BREAK SPACE}", "\N{BYTE ORDER MARK}milk"),
     *("caf\N{LATIN SMALL LETTER E WITH ACUTE}", "cafe\N{COMBINING ACUTE ACCENT}"),
     *("\N{GLASS OF MILK}", "\N{HALFWIDTH WHITE CIRCLE}"),
-    *("a_b", "a_2024-01-01", "232", "Customer:232", "007", "null", "#tag", "x" * 1_600),
+    *("a_b", "a_2024-01-01", "232", "232:Customer", "007", "null", "#tag", "x" * 1_600),
     *("a,b", 'say "cheese"', '"', '""', "back\\slash\\", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr", "tab\t", "nul\0"),
 ]
 
