@@ -19,62 +19,63 @@ from larder.plans.skew import skew_join
 _SHRINKAGE = 20
 # How much a product's popularity counts next to the evidence from a customer's own products.
 _POPULARITY_WEIGHT = 0.5
+# Evidence is summed in whole numbers of this unit, so that the order of the rows cannot change a score.
+_UNIT = 1e-12
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """`affinities` (product_id, next_product_id, lift) and `popularity` (product_id, share).
+    """`products` (product, product_id, share) and `affinities` (product, next_product, lift).
 
-    `lift` is how much more likely the second product is among the first one's buyers than among all
-    customers; `share` is the part of all customers who bought a product.
+    A `product` is numbered by its popularity, from 1, and `share` is the part of all customers who
+    bought it. `lift` is how much more likely the next product is among the first one's buyers.
     """
 
+    products: DataFrame
     affinities: DataFrame
-    popularity: DataFrame
 
     @classmethod
     def fit(cls, bought: DataFrame, neighbours: int = 20) -> Recommender:
         """Learn from the stored, distinct (customer_id, product_id)."""
         customers = max(bought.select("customer_id").distinct().count(), 1)
-        buyers = materialize(bought.groupBy("product_id").count())
-        links = bought.selectExpr("product_id AS node", "customer_id AS item")
-        counted = skew_join(materialize(top_matches(links, JACCARD, neighbours)), buyers.toDF("node", "buyers"), "node")
-        counted = skew_join(counted, buyers.toDF("other", "other_buyers"), "other")
-        affinities = counted.selectExpr(
-            "node AS product_id",
-            "other AS next_product_id",
-            f"(common - other_buyers / {customers} * buyers) / (buyers + {_SHRINKAGE}) AS lift",
+        products = ranked(bought.groupBy("product_id").count(), [F.desc("count"), "product_id"]).selectExpr(
+            "rank AS product", "product_id", f"count / {customers} AS share", "count AS buyers"
         )
-        return cls(affinities.where("lift > 0"), buyers.selectExpr("product_id", f"count / {customers} AS share"))
+        links = skew_join(bought, products, "product_id").selectExpr("product AS node", "customer_id AS item")
+        similar = top_matches(materialize(links), JACCARD, neighbours)
+        similar = skew_join(similar, products.selectExpr("product AS node", "buyers"), "node")
+        affinities = skew_join(similar, products.selectExpr("product AS other", "share"), "other").selectExpr(
+            "node AS product", "other AS next_product", f"(common - share * buyers) / (buyers + {_SHRINKAGE}) AS lift"
+        )
+        return cls(products.drop("buyers"), affinities.where("lift > 0"))
 
     def save(self, path: str) -> None:
+        self.products.write.parquet(f"{path}/products")
         self.affinities.write.parquet(f"{path}/affinities")
-        self.popularity.write.parquet(f"{path}/popularity")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
-        return cls(spark.read.parquet(f"{path}/affinities"), spark.read.parquet(f"{path}/popularity"))
+        return cls(spark.read.parquet(f"{path}/products"), spark.read.parquet(f"{path}/affinities"))
 
     def recommend(self, bought: DataFrame, k: int = 10) -> DataFrame:
         """(customer_id, rank, product_id, score): `k` products that each customer has not bought."""
-        owned = materialize(bought.groupBy("customer_id").agg(F.count("*").alias("owned")))
-        evidence = skew_join(fan_out(bought, *bought.columns), owned, "customer_id")
-        liked = skew_join(evidence, self.affinities, "product_id").selectExpr(
-            "customer_id", "next_product_id AS product_id", "lift / sqrt(owned) AS lift"
+        counts = materialize(bought.groupBy("customer_id").count())
+        owned = materialize(
+            skew_join(skew_join(bought, counts, "customer_id"), self.products, "product_id").drop("product_id", "share")
+        )
+        liked = skew_join(fan_out(owned, "customer_id", "product"), self.affinities, "product").selectExpr(
+            "customer_id", "next_product AS product", f"bigint(lift / sqrt(count) / {_UNIT}D) AS evidence"
         )
-        candidates = liked.unionByName(self._fallbacks(owned, k).withColumn("lift", F.lit(0.0)))
-        # Summed as decimals, so that equal evidence gives equal scores in every run.
-        total = F.expr("sum(CAST(lift AS DECIMAL(18, 12))) AS lift")
-        summed = candidates.groupBy("customer_id", "product_id").agg(total)
-        fresh = summed.join(bought, ["customer_id", "product_id"], "left_anti")
-        scored = skew_join(fresh, self.popularity, "product_id").withColumn(
-            "score", F.expr(f"double(lift) + {_POPULARITY_WEIGHT}D * share")
+        # Enough of the most popular products to leave `k` after those already bought.
+        popular = counts.selectExpr("customer_id", f"explode(sequence(1, count + {k})) AS product", "0L AS evidence")
+        fresh = (
+            liked.unionByName(popular)
+            .unionByName(owned.drop("count"), allowMissingColumns=True)
+            .groupBy("customer_id", "product")
+            .agg(F.sum("evidence").alias("evidence"), F.expr("bool_or(evidence IS NULL) AS is_owned"))
+            .where("NOT is_owned")
         )
-        best = top_per_group(scored, ["customer_id"], [-F.col("score"), "product_id"], k)
+        score = f"evidence * {_UNIT}D + {_POPULARITY_WEIGHT}D * share AS score"
+        scored = skew_join(fresh, self.products, "product").selectExpr("customer_id", "product", "product_id", score)
+        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product"], k)
         return best.select("customer_id", "rank", "product_id", "score")
-
-    def _fallbacks(self, owned: DataFrame, k: int) -> DataFrame:
-        """Per customer, enough of the most popular products to leave `k` after those already bought."""
-        popular = ranked(self.popularity, [F.desc("share"), "product_id"])
-        wanted = owned.selectExpr("customer_id", f"explode(sequence(1, owned + {k})) AS rank")
-        return skew_join(wanted, popular, "rank", within=self.popularity).select("customer_id", "product_id")

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from larder.operators.measures import JACCARD, pair_overlaps
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize
-from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join
 
+# Bands per aggregate row. With more, the generated code grows too long for the JVM to compile.
+_BANDS_PER_ROW = 8
+
 
 def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -> DataFrame:
     """(node, other, score): up to `k` others per node whose exact Jaccard score reaches `threshold`.
@@ -20,10 +22,7 @@ def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -
     compared with the `k` + 1 smallest sets. In a crowded bucket, one of popular items, those are the
     closest to all the others.
     """
-    hashed = links.select("node", F.xxhash64("item").alias("item"))
-    keys = ", ".join(f"xxhash64({band}, min(hash({band}, item)), min(hash(item, {band})))" for band in range(bands))
-    signatures = hashed.groupBy("node").agg(F.count("*").alias("degree"), F.expr(f"array({keys}) AS buckets"))
-    members = fan_out(materialize(signatures), "node").selectExpr("node", "degree", "explode(buckets) AS bucket")
+    members = materialize(_bucket_members(links, bands))
     smallest = top_per_group(members, ["bucket"], ["degree", "node"], k + 1).selectExpr(
         "bucket", "node AS other", "degree AS other_degree"
     )
@@ -38,3 +37,15 @@ def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -
         "stack(2, node, other, other, node) AS (node, other)", "score"
     )
     return top_per_group(matches, ["node"], [JACCARD.best_first(), "other"], k).drop("rank")
+
+
+def _bucket_members(links: DataFrame, bands: int) -> DataFrame:
+    """(node, degree, bucket), once per band."""
+    hashed = links.selectExpr("node", "item", f"explode(sequence(0, {bands - 1}, {_BANDS_PER_ROW})) AS first_band")
+    buckets = (f"xxhash64(min(hash({band}, seed)), min(hash(seed, {band})))" for band in range(_BANDS_PER_ROW))
+    return (
+        hashed.selectExpr("node", "first_band", "xxhash64(first_band, item) AS seed")
+        .groupBy("node", "first_band")
+        .agg(F.count("*").alias("degree"), F.expr(f"array({', '.join(buckets)}) AS buckets"))
+        .selectExpr("node", "degree", f"explode(slice(buckets, 1, {bands} - first_band)) AS bucket")
+    )

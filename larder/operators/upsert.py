@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from larder.plans.sizes import fits_broadcast
 
 VERSION = "arrived_at"
+# SQL for what a row of `with_stored` does to the table if it is written.
+CHANGE_TYPE = "if(stored IS NULL, 'created', 'updated') AS change_type"
 
 
 def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

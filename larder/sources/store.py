@@ -5,8 +5,8 @@
     versions/<n>.json      the folders that make up each table in version n
 
 Readers follow the newest version file, so they never see a folder that is half written or not yet
-committed. An update writes only the rows it changes. One writer at a time is assumed; a second one
-fails at commit.
+committed. An update writes only the rows it changes, and keeps those that replace earlier ones apart,
+so that a reader joins with just these. One writer at a time is assumed; a second one fails at commit.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.operators.upsert import latest_rows
 from larder.plans.scratch import observed
 from larder.sources import files
 
@@ -63,12 +62,12 @@ class Store:
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The rows of `table`; none if it was never written."""
-        return self._read(table, self._folders(table))
+        return self._read(table, self._folders(table)).drop("change_type")
 
     def changes(self, table: Table) -> DataFrame:
         """The rows that this version wrote to `table`, with their `change_type` if they have one."""
         folder = self._contents["changes"].get(table.name)
-        return self._scan(f"{table.schema}, change_type string", [folder] if folder else [])
+        return self._scan(table, [folder["path"]] if folder else [])
 
     def mark(self, name: str) -> Any:
         """A value that was committed along with the tables, such as a stream's last batch."""
@@ -84,25 +83,32 @@ class Store:
     def _folders(self, table: Table) -> list[dict]:
         return self._contents["tables"].get(table.name, [])
 
-    def _scan(self, schema: str, folders: list[dict]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder['path']}" for folder in folders))
+    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, change_type string").option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
 
     def _read(self, table: Table, folders: list[dict]) -> DataFrame:
-        if len(folders) <= 1 or not table.key or not table.values:
-            return self._scan(table.schema, folders)
-        first, *later = (self._scan(table.schema, [folder]) for folder in folders)
-        changed = later[0]
-        if len(later) > 1:
-            numbered = (rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(later))
-            changed = latest_rows(reduce(DataFrame.unionByName, numbered), table.key, ["_age", *table.values])
-        kept = first.join(changed, list(table.key), "left_anti")
-        return kept.unionByName(changed.drop("_age")).select(*table.columns)
-
-    def _write(self, table: Table, rows: DataFrame) -> dict:
+        """The rows of `folders` that no later one of them replaces."""
+        paths = [folder["path"] for folder in folders]
+        if not any(folder["replacing"] for folder in folders[1:]):
+            return self._scan(table, paths)
+        parts = []
+        for age, path in enumerate(paths):
+            rows = self._scan(table, [path])
+            if later := [f"{folder['path']}/replaces=true" for folder in folders[age + 1 :] if folder["replacing"]]:
+                rows = rows.join(self._scan(table, later), list(table.key), "left_anti").select(*rows.columns)
+            parts.append(rows)
+        return reduce(DataFrame.union, parts)
+
+    def _write(self, table: Table, rows: DataFrame, on_top: bool) -> dict:
+        """Write a new folder. `on_top` of others, each row may replace one unless it says it was 'created'."""
         path = f"tables/{table.name}/{uuid.uuid4().hex}"
-        rows, observation = observed(rows)
-        rows.write.parquet(f"{self.path}/{path}")
-        return {"path": path, "rows": observation.get["rows"]}
+        may_replace = on_top and bool(table.key) and bool(table.values)
+        marked = rows.selectExpr("*", f"{may_replace} AND NOT change_type <=> 'created' AS replaces")
+        marked, observation = observed(marked, replacing=F.count_if("replaces"))
+        writer = marked.write.partitionBy("replaces") if may_replace else marked.drop("replaces").write
+        writer.parquet(f"{self.path}/{path}")
+        return {"path": path, **observation.get}
 
 
 class Update:
@@ -124,22 +130,23 @@ class Update:
         """The rows that `table` will have after the commit."""
         if table not in self:
             return self.store[table]
-        return self.store._read(table, self._staged[table.name]["folders"])
+        return self.store._read(table, self._staged[table.name]["folders"]).drop("change_type")
 
     def written(self, table: Table) -> DataFrame:
         """The rows that this update has written to `table`."""
-        return self.store._scan(table.schema, [self._staged[table.name]["changes"]])
+        return self.store._scan(table, [self._staged[table.name]["changes"]["path"]]).drop("change_type")
 
-    def write(self, table: Table, rows: DataFrame, replace: bool = False) -> None:
-        """Stage `rows` on top of `table` or in its place, unless an earlier attempt already has.
+    def write(self, table: Table, rows: DataFrame) -> None:
+        """Stage `rows` on top of `table`, unless an earlier attempt already has.
 
-        Keys must be unique in `rows`, and new to the table if it has no other columns.
+        Keys must be unique in `rows`, and new to the table if it has no other columns. A `change_type`
+        column is kept; marking new keys as 'created' in it makes the table cheaper to read.
         """
         if table in self:
             return
-        kept = [*table.columns, "change_type"] if "change_type" in rows.columns else table.columns
-        changes = self.store._write(table, rows.select(*kept))
-        folders = [] if replace else self.store._folders(table)
+        change_type = "change_type" if "change_type" in rows.columns else "string(NULL) AS change_type"
+        folders = self.store._folders(table)
+        changes = self.store._write(table, rows.selectExpr(*table.columns, change_type), on_top=bool(folders))
         if changes["rows"]:
             folders = self._compacted(table, [*folders, changes])
         receipt = {"changes": changes, "folders": folders}
@@ -164,4 +171,5 @@ class Update:
         start = len(folders) - 2
         while start and folders[start - 1]["rows"] <= 2 * sum(folder["rows"] for folder in folders[start:]):
             start -= 1
-        return [*folders[:start], self.store._write(table, self.store._read(table, folders[start:]))]
+        folded = self.store._read(table, folders[start:])
+        return [*folders[:start], self.store._write(table, folded, on_top=start > 0)]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.graph.derive import purchase_rows, resale_rows
 from larder.graph.model import PURCHASED, SOLD_TO
-from larder.operators.upsert import new_rows, with_stored
+from larder.operators.upsert import CHANGE_TYPE, new_rows, with_stored
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join, tiled_join
 from larder.sources.store import Table, Update
@@ -55,6 +55,7 @@ def bought_together_job(facts: DataFrame) -> StreamJob:
             *PAIR_COUNTS.key,
             "basket_count + coalesce(stored.basket_count, 0) AS basket_count",
             "greatest(last_purchase_date, stored.last_purchase_date) AS last_purchase_date",
+            CHANGE_TYPE,
         )
         update.write(PAIR_COUNTS, totals)
 
@@ -85,7 +86,7 @@ def daily_edges_job(facts: DataFrame, late_after_days: int = 7) -> StreamJob:
         compared = materialize(with_stored(edges, store[EDGE_ARRIVALS], EDGE_ARRIVALS.key))
         # An edge stops being late if a row that arrived in time is delivered after all.
         in_time_now = "stored.late AND NOT late"
-        update.write(EDGE_ARRIVALS, compared.where(f"stored IS NULL OR ({in_time_now})"))
+        update.write(EDGE_ARRIVALS, compared.where(f"stored IS NULL OR ({in_time_now})").selectExpr("*", CHANGE_TYPE))
         gained = compared.groupBy(*DAILY_COUNTS.key).agg(
             F.expr("count_if(stored IS NULL) AS edge_count"),
             F.expr("sum(rows) AS row_count"),

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from larder.graph.derive import resale_rows
 from larder.operators.components import connected_components
@@ -37,7 +36,8 @@ def networks_job(facts: DataFrame) -> StreamJob:
         newcomers = labels.where("is_new").join(joined, "component_id")
         renamed = skew_join(stored, joined.where("joined_id != component_id"), "component_id")
         changes = newcomers.unionByName(renamed, allowMissingColumns=True)
-        update.write(NETWORKS, changes.select("customer_id", F.col("joined_id").alias("component_id")))
+        change_type = "if(is_new, 'created', 'updated') AS change_type"
+        update.write(NETWORKS, changes.selectExpr("customer_id", "joined_id AS component_id", change_type))
 
     resales = resale_rows(facts).selectExpr("selling_customer_id AS src", "buying_customer_id AS dst")
     return StreamJob("networks", resales, stage)

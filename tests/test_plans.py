@@ -1,17 +1,22 @@
-"""Scratch tables and joins on hot keys."""
+"""Scratch tables, joins on hot keys and the shape of physical plans."""
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from larder.graph.model import SOLD_TO
+from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import discard, materialize, scratch_scope, shared_folder
 from larder.plans.skew import SkewedRows, skew_join, tiled_join
+from larder.queries import baskets, places, similarity
+from larder.queries.common import graph_in
 from tests.compare import assert_same_rows
 from tests.samples import table
 
@@ -70,3 +75,25 @@ def test_the_matches_of_a_large_key_are_whole_and_spread(spark):
     tiled = tiled_join(left, right, ["key"], tile_rows=10)
     assert_same_rows(tiled.collect(), left.join(right, "key").collect())
     assert largest_share(tiled) < 0.3
+
+
+def test_a_single_table_reads_only_its_own_columns_and_rows(spark, small, capsys):
+    graph_in(spark, small)[SOLD_TO].explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<customer_id:bigint,buying_customer_id:bigint,selling_date:date>" in plan
+    assert "PushedFilters: [IsNotNull(customer_id), IsNotNull(buying_customer_id), IsNotNull(selling_date)]" in plan
+
+
+def test_searches_for_pairs_use_only_equi_joins_and_stay_in_the_jvm(spark, small, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str) -> None:
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explain_and_write)
+    searches = [places.nearest_customers, places.customers_within_radius, baskets.bought_together_edges]
+    map_jobs(spark, lambda query: materialize(query(spark, small)), [*searches, similarity.link_prediction])
+    plans = capsys.readouterr().out
+    assert "WindowGroupLimit" in plans
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plans)
