@@ -46,7 +46,7 @@ class EdgeType(Element):
 
 
 class Graph(Protocol):
-    """Anything that gives the rows of an element: a `Store`, or a `DerivedGraph` over exports."""
+    """Anything that gives the rows of an element: a `Store`, a `DerivedGraph` over exports, or a dict."""
 
     def __getitem__(self, element: Element) -> DataFrame: ...
 

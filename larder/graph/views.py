@@ -123,4 +123,4 @@ def numbered_purchases(graph: Graph, keys: DataFrame | None = None) -> Projectio
     edges = pairs.select(src.alias("src"), dst.alias("dst"), "weight")
     mentioned = edges.selectExpr("explode(array(src, dst)) AS key")
     numbers = NodeNumbers(mentioned if keys is None else mentioned.unionByName(keys))
-    return Projection(numbers.nodes, materialize(numbers.replace(edges, "src", "dst")))
+    return Projection(numbers.nodes, numbers.replace(edges, "src", "dst"))

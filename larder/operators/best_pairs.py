@@ -60,7 +60,7 @@ class LikelyLinks:
         seed_links = self._links.join(F.broadcast(seeds), "node", "left_semi")
         lines = seed_links.selectExpr("0 AS scope", "item AS basket", "node AS item", "weight AS value")
         found = pair_bars(lines, "one.value", self._k).first()
-        return found.bar if found else 0.0
+        return 0.0 if found is None or found.bar is None else found.bar
 
     def best(self, bar: float) -> DataFrame:
         """The first `k` (node, other, score) with node < other; complete down to a score of `bar`."""

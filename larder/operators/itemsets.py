@@ -65,7 +65,7 @@ def contending_lines(lines: DataFrame, k: int) -> DataFrame:
 
 
 def pair_bars(lines: DataFrame, gain: str, k: int) -> DataFrame:
-    """(scope, bar): the `k`-th highest pair score in (scope, basket, item, value), where there is one.
+    """(scope, bar): the `k`-th highest pair score in (scope, basket, item, value); null if there is none.
 
     A pair's score is the sum over its baskets of `gain`, which is SQL on the `value` of `one` and of
     `other`. The caller must have limited each scope to a few items.
@@ -76,9 +76,9 @@ def pair_bars(lines: DataFrame, gain: str, k: int) -> DataFrame:
         .selectExpr("scope", "one", "explode(items) AS other")
         .where("one.item < other.item")
         .groupBy("scope", F.col("one.item").alias("item_1"), F.col("other.item").alias("item_2"))
-        .agg(F.expr(f"sum({gain}) AS bar"))
+        .agg(F.expr(f"sum({gain}) AS score"))
     )
-    return top_per_group(scores, ["scope"], [F.desc("bar")], k).where(F.col("rank") == k).select("scope", "bar")
+    return scores.groupBy("scope").agg(F.expr(f"get(sort_array(collect_list(score), false), {k - 1}) AS bar"))
 
 
 def frequent_sets(lines: DataFrame, min_count: int, max_size: int) -> DataFrame:

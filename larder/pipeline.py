@@ -6,6 +6,7 @@ import logging
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from larder.analytics import baskets, centrality, communities, geography, paths, similarity
 from larder.graph import audit, describe
 from larder.graph.load import load_graph
+from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import scratch_scope
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
 from larder.sources.store import Store
@@ -67,27 +69,28 @@ def run_pipeline(
 
 
 def run_stages(spark: SparkSession, stages: Sequence[Stage], folder: str) -> DataFrame:
-    """Run `stages` in order, writing `<folder>/<stage>` for each and `<folder>/summary` at the end."""
-    outcomes = []
-    for number, stage in enumerate(stages, start=1):
-        try:
-            rows = _store_result(spark, stage, folder)
-            log.info("stage %d, %s: %d rows", number, stage.name, rows)
-        except Exception:
-            rows = None
-            log.exception("stage %d, %s, failed", number, stage.name)
-        outcomes.append(
-            F.struct(
-                F.lit(number).alias("stage_no"),
-                F.lit(stage.name).alias("stage"),
-                F.lit("failed" if rows is None else "ok").alias("status"),
-                F.lit(rows).cast("bigint").alias("row_count"),
-            )
-        )
-        if rows is None and not stage.optional:
-            break
-    spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*outcomes))).write.parquet(f"{folder}/summary")
-    return spark.read.parquet(f"{folder}/summary")
+    """Run `stages` in order, writing `<folder>/<stage>` for each and `<folder>/summary` at the end.
+
+    Nothing can depend on a stage that is allowed to fail, so consecutive optional stages overlap.
+    """
+    counts: list[int | None] = []
+    for optional, group in groupby(stages, key=lambda stage: stage.optional):
+        for together in [list(group)] if optional else ([stage] for stage in group):
+            counts += map_jobs(spark, lambda stage: _attempt(spark, stage, folder), together)
+            if counts[-1] is None and not optional:
+                return _store_summary(spark, stages, counts, folder)
+    return _store_summary(spark, stages, counts, folder)
+
+
+def _attempt(spark: SparkSession, stage: Stage, folder: str) -> int | None:
+    """The number of rows that a stage stored, or None if it failed."""
+    try:
+        rows = _store_result(spark, stage, folder)
+    except Exception:
+        log.exception("%s failed", stage.name)
+        return None
+    log.info("%s: %d rows", stage.name, rows)
+    return rows
 
 
 def _store_result(spark: SparkSession, stage: Stage, folder: str) -> int:
@@ -98,3 +101,17 @@ def _store_result(spark: SparkSession, stage: Stage, folder: str) -> int:
     for reshape in stage.also:
         reshape(stored).write.parquet(f"{folder}/{reshape.__name__}")
     return stored.count()
+
+
+def _store_summary(spark: SparkSession, stages: Sequence[Stage], counts: list[int | None], folder: str) -> DataFrame:
+    outcomes = (
+        F.struct(
+            F.lit(number).alias("stage_no"),
+            F.lit(stage.name).alias("stage"),
+            F.lit("failed" if rows is None else "ok").alias("status"),
+            F.lit(rows).cast("bigint").alias("row_count"),
+        )
+        for number, (stage, rows) in enumerate(zip(stages, counts), start=1)
+    )
+    spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*outcomes))).write.parquet(f"{folder}/summary")
+    return spark.read.parquet(f"{folder}/summary")

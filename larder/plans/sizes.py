@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -26,6 +28,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, without a join or an aggregate on the way."""
+    return "Exchange" not in _physical_plan(rows)
+
+
 def needs_shuffle(rows: DataFrame) -> bool:
-    """Whether computing `rows` moves data between tasks, rather than just reading files."""
-    return "Exchange" in rows._jdf.queryExecution().executedPlan().toString()
+    """Whether computing `rows` takes a shuffle, and not just scans and broadcasts."""
+    return re.search(r"\bExchange\b", _physical_plan(rows)) is not None
+
+
+def _physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

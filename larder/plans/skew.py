@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.sizes import fan_out, fits_broadcast, needs_shuffle, shuffle_partitions
+from larder.plans.sizes import fan_out, fits_broadcast, is_plain_scan, needs_shuffle, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -46,7 +46,7 @@ class SkewedRows:
         if self._pinned is not None:
             return self._pinned.join(self._copied(table).hint("shuffle_hash"), self._keys, how).drop("_salt")
         is_small = fits_broadcast(table if within is None else within)
-        if not is_small and within is None and needs_shuffle(table):
+        if not is_small and within is None and not is_plain_scan(table):
             # Spark's estimate of a join or an aggregate is far too high; written rows have a true size.
             table = materialize(table)
             is_small = fits_broadcast(table)

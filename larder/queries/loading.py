@@ -12,6 +12,7 @@ from larder.graph import audit, describe, quarantine, views
 from larder.graph.bulk_files import export_graph
 from larder.graph.load import ALL_TABLES, GraphLoad, load_graph
 from larder.graph.model import (
+    BOUGHT_TOGETHER,
     CONSUMED,
     CUSTOMER,
     EDGE_TYPES,
@@ -89,9 +90,10 @@ def verify_relationships(spark: SparkSession, folder: str, output: str | None =
 
 def schema_metagraph(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Show which labels each edge type connects in the finished graph."""
-    store = loaded(spark, folder, output, CUSTOMER, *EDGE_TYPES)
+    graph, store = graph_in(spark, folder), open_store(spark, output)
     add_bought_together_edges(facts_in(spark, folder), store)
-    return describe.schema_metagraph(store)
+    edges = {kind: graph[kind] for kind in EDGE_TYPES}
+    return describe.schema_metagraph(edges | {BOUGHT_TOGETHER: store[BOUGHT_TOGETHER]})
 
 
 def node_type_properties(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,7 @@ class Store:
         self._contents = files.read_json(spark, self._version_file(version)) if version else empty
 
     def __contains__(self, table: Table) -> bool:
+        """Whether `table` has any rows."""
         return bool(self._folders(table))
 
     def __getitem__(self, table: Table) -> DataFrame:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 import pytest
 
+from larder.analytics.audience import add_to_sketches, customers_in
 from larder.analytics.baskets import add_bought_together_edges
+from larder.analytics.paths import shortest_path
 from larder.graph.bulk_files import BulkFiles, ExportError, export_graph
 from larder.graph.load import ALL_TABLES, GraphLoad, load_graph
 from larder.graph.model import (
@@ -23,7 +27,7 @@ from larder.queries.common import graph_in
 from larder.sources.exports import FACTS, Exports
 from larder.sources.store import Store
 from tests.compare import assert_same_rows
-from tests.samples import address, fact, place, resale, write_exports
+from tests.samples import address, fact, place, resale, table, write_exports
 
 
 @pytest.fixture(scope="module")
@@ -32,13 +36,13 @@ def loaded(spark, awkward, tmp_path_factory) -> Store:
 
 
 def assert_same_tables(store: Store, other: Store) -> None:
-    for table in ALL_TABLES:
-        assert_same_rows(store[table].collect(), other[table].collect())
+    for one in ALL_TABLES:
+        assert_same_rows(store[one].collect(), other[one].collect())
 
 
 def test_loading_the_same_files_again_changes_nothing(spark, awkward, loaded):
     again = load_graph(Exports.in_folder(spark, awkward), Store(spark, loaded.path))
-    assert all(again.changes(table).isEmpty() for table in ALL_TABLES)
+    assert all(again.changes(one).isEmpty() for one in ALL_TABLES)
     assert_same_tables(again, loaded)
 
 
@@ -92,6 +96,26 @@ def test_bought_together_edges_are_added_once(spark, tmp_path):
     assert store[BOUGHT_TOGETHER].count() == 1
 
 
+def test_a_path_takes_only_the_edge_types_it_is_given(spark, tmp_path):
+    purchases = [fact(1, "eggs"), fact(2, "milk"), fact(3, "eggs"), fact(3, "milk"), resale(1, 2)]
+    exports = Exports.in_folder(spark, write_exports(tmp_path, pricing_facts=purchases))
+    store = load_graph(exports, Store(spark, f"{tmp_path}/store"), [PURCHASED, SOLD_TO])
+    add_bought_together_edges(exports[FACTS], store)
+    steps = sorted(shortest_path(store, 1, 2, [PURCHASED, BOUGHT_TOGETHER]).collect())
+    assert [step.rel_type for step in steps] == [None, "PURCHASED", "BOUGHT_TOGETHER", "PURCHASED"]
+
+
+def test_sketches_take_in_later_deliveries_and_combine_over_any_months(spark, tmp_path):
+    def purchases(customers: range, month: int):
+        rows = [(customer, "milk", date(2024, month, 1)) for customer in customers]
+        return table(spark, "customer_id bigint, product_id string, purchase_date date", rows)
+
+    store = Store(spark, str(tmp_path))
+    add_to_sketches(purchases(range(0, 20_000), 1).union(purchases(range(90_000, 95_000), 2)), store)
+    add_to_sketches(purchases(range(10_000, 30_000), 1).union(purchases(range(25_000, 40_000), 3)), store)
+    assert customers_in(store, ["2024-01", "2024-03"]).first().customer_estimate == pytest.approx(40_000, rel=0.03)
+
+
 @pytest.mark.parametrize(
     ("orientation", "expected"),
     [

@@ -37,11 +37,17 @@ def test_a_run_stores_what_each_query_returns(spark, awkward, tmp_path):
 def test_only_the_failure_of_a_required_stage_ends_a_run(spark, tmp_path):
     stages = [
         Stage("analysis", lambda: spark.table("missing"), optional=True),
+        Stage("check", lambda: spark.range(2), optional=True),
         Stage("report", lambda: spark.range(3)),
         Stage("load", lambda: spark.table("missing")),
         Stage("never_reached", lambda: spark.range(1)),
     ]
-    expected = [(1, "analysis", "failed", None), (2, "report", "ok", 3), (3, "load", "failed", None)]
+    expected = [
+        (1, "analysis", "failed", None),
+        (2, "check", "ok", 2),
+        (3, "report", "ok", 3),
+        (4, "load", "failed", None),
+    ]
     assert_same_rows(run_stages(spark, stages, str(tmp_path)).collect(), expected)
 
 
