@@ -13,9 +13,11 @@ from larder.graph.model import BOUGHT_TOGETHER, CONSUMED, PURCHASED, Graph
 from larder.graph.views import categories, expand
 from larder.operators import itemsets
 from larder.operators.measures import COMMON_ITEMS
+from larder.operators.numbering import OrderedNumbers
 from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize
+from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join
 from larder.sources.store import Store
 
@@ -134,13 +136,15 @@ def heavy_pairs(graph: Graph, one_in: int = 5_000) -> DataFrame:
 def basket_recommendations(graph: Graph, companions: int = 10, k: int = 5) -> DataFrame:
     """Per customer, new products scored by the baskets that they share with the customer's own."""
     lines = basket_lines(graph)
-    closest = top_matches(lines.selectExpr("item AS node", "basket AS item"), COMMON_ITEMS, companions)
-    owned = materialize(lines.selectExpr("basket.customer_id", "item AS product_id").distinct())
-    suggested = skew_join(owned, materialize(closest.selectExpr("node AS product_id", "other", "common")), "product_id")
-    scored = suggested.groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("common").alias("score"))
-    fresh = scored.join(owned, ["customer_id", "product_id"], "left_anti")
-    best = top_per_group(fresh, ["customer_id"], [-F.col("score"), "product_id"], k)
-    return best.select("customer_id", "rank", "product_id", "score")
+    numbers = OrderedNumbers(lines.select("item").distinct(), "item", ["item"])
+    links = materialize(numbers.encode(lines, "item").selectExpr("item AS node", "basket AS item"))
+    closest = materialize(top_matches(links, COMMON_ITEMS, companions).select("node", "other", "common"))
+    owned = materialize(links.select("item.customer_id", "node").distinct())
+    suggested = skew_join(fan_out(owned, *owned.columns), closest, "node")
+    scored = suggested.groupBy("customer_id", F.col("other").alias("node")).agg(F.sum("common").alias("score"))
+    fresh = scored.join(owned, owned.columns, "left_anti")
+    best = top_per_group(fresh, ["customer_id"], [-F.col("score"), "node"], k)
+    return numbers.decode(best, "node").selectExpr("customer_id", "rank", "node AS product_id", "score")
 
 
 def category_consumption(graph: Graph) -> DataFrame:
@@ -174,7 +178,7 @@ def _frequent_pairs(lines: DataFrame, min_count: int) -> DataFrame:
 
 def _with_item_counts(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     counts = materialize(lines.groupBy("item").count())
-    pairs = skew_join(materialize(pairs), counts.toDF("item_1", "baskets_1"), "item_1")
+    pairs = skew_join(pairs, counts.toDF("item_1", "baskets_1"), "item_1")
     return skew_join(pairs, counts.toDF("item_2", "baskets_2"), "item_2")
 
 

@@ -12,7 +12,7 @@ from larder.graph.views import bought, contacts
 from larder.operators.best_pairs import LikelyLinks, identical_pairs, most_similar_pairs
 from larder.operators.measures import ADAMIC_ADAR, JACCARD, pair_overlaps, with_weights
 from larder.operators.minhash import close_matches
-from larder.operators.overlap import top_matches
+from larder.operators.overlap import top_matches, top_named_matches
 from larder.operators.ranking import top_overall
 from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import materialize, materialize_counted
@@ -76,7 +76,7 @@ def similar_customers(graph: Graph, k: int = 10) -> DataFrame:
 
 def similar_products(graph: Graph, k: int = 10) -> DataFrame:
     """Per product, the `k` others whose customers overlap most, by Jaccard score."""
-    matches = top_matches(purchase_links(graph)[PRODUCT], JACCARD, k)
+    matches = top_named_matches(purchase_links(graph)[PRODUCT], JACCARD, k)
     return matches.toDF("product_id", "rank", "other_id", "common_customers", "similarity")
 
 

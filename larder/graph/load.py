@@ -12,7 +12,8 @@ from larder.graph.derive import PER_PURCHASE, DerivedGraph, resolve_addresses
 from larder.graph.model import CUSTOMER, ELEMENTS, LOCATED_AT, LOCATION, Element
 from larder.graph.quarantine import QUARANTINES, Quarantine
 from larder.operators.upsert import changed_rows
-from larder.plans.concurrent import map_jobs
+from larder.plans.concurrent import map_jobs, side_by_side
+from larder.plans.scratch import scratch_scope
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports, Source, SourceRows
 from larder.sources.store import Store, Table, Update
 
@@ -52,20 +53,22 @@ def stage_tables(update: Update, rows: SourceRows, tables: Sequence[Table], keep
             stage_element(update, table, graph[table], keep_newer)
         log.info("staged %s", table.name)
 
-    def stage_group(group: list[Table]) -> None:
-        if CUSTOMER in group:
-            for table in group:
-                stage(table)
-            return
-        if sum(table in PER_PURCHASE for table in group) > 1:
-            graph.share_purchases()
-        map_jobs(update.store.spark, stage, group)
-
-    # Addresses wait for the customers that they point at; nothing else depends on another table.
+    spark = update.store.spark
     in_order = [table for table in (CUSTOMER, LOCATED_AT) if table in pending]
     per_purchase = [table for table in PER_PURCHASE if table in pending]
-    others = [table for table in pending if table not in in_order + per_purchase]
-    map_jobs(update.store.spark, stage_group, filter(None, [in_order, per_purchase, others]))
+    independent = [table for table in pending if table not in in_order + per_purchase]
+
+    def stage_customers_then_homes() -> None:
+        for table in in_order:
+            stage(table)
+
+    def stage_purchases() -> None:
+        if len(per_purchase) > 1:
+            graph.share_purchases()
+        map_jobs(spark, stage, per_purchase)
+
+    with scratch_scope():
+        side_by_side(spark, stage_purchases, stage_customers_then_homes, lambda: map_jobs(spark, stage, independent))
 
 
 class GraphLoad:
@@ -82,7 +85,8 @@ class GraphLoad:
         self._marks = {
             table: f"{table.name}-{exports.fingerprint([table.source])}" for table in tables if table in QUARANTINES
         }
-        self._tables = [table for table in tables if not store.mark(self._marks.get(table))]
+        taken = [table for table, mark in self._marks.items() if store.mark(mark)]
+        self._tables = [table for table in tables if table not in taken]
         self._update = store.update(f"load-{exports.fingerprint(sources)}")
 
     def stage(self, tables: Sequence[Table]) -> None:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -24,7 +25,7 @@ from larder.graph.model import PURCHASED, SOLD_TO, Graph
 from larder.graph.views import contacts
 from larder.operators.measures import pair_overlaps, with_weights
 from larder.operators.nearest import owner_distances
-from larder.plans.concurrent import map_jobs
+from larder.plans.concurrent import map_jobs, side_by_side
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join
 
@@ -78,15 +79,15 @@ class History:
 
         def overlap(name: str, links: DataFrame) -> DataFrame:
             found = pair_overlaps(materialize(with_weights(links.select("node", "item"))), keys)
-            return found.selectExpr(*PAIR, f"weight AS {name}_weight", f"degrees AS {name}_degrees")
+            return materialize(found.selectExpr(*PAIR, f"weight AS {name}_weight", f"degrees AS {name}_degrees"))
 
-        parts = [
-            lambda: overlap("contact", self.trades),
-            lambda: overlap("product", self.purchases),
-            lambda: owner_distances(self.points, keys.toDF("owner", "other_owner")).toDF(*PAIR, "distance_m"),
-        ]
+        def distances() -> DataFrame:
+            found = owner_distances(self.points, keys.toDF("owner", "other_owner"))
+            return materialize(found.toDF(*PAIR, "distance_m"))
+
+        jobs = partial(overlap, "contact", self.trades), partial(overlap, "product", self.purchases), distances
         described = pairs
-        for part in map_jobs(pairs.sparkSession, lambda compute: materialize(compute()), parts):
+        for part in side_by_side(pairs.sparkSession, *jobs):
             described = described.join(part, PAIR, "left")
         columns = described.selectExpr(*pairs.columns, *(f"{sql} AS {name}" for name, sql in _FEATURES.items()))
         return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(columns)

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.operators.numbering import OrderedNumbers
 from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize
 from larder.plans.skew import TILE_ROWS, skew_join, tiled_join
@@ -87,36 +88,45 @@ def frequent_sets(lines: DataFrame, min_count: int, max_size: int) -> DataFrame:
     Level by level (Agrawal and Srikant, 1994): a set is counted only in the baskets that hold two of its
     frequent subsets with a common `prefix`. Items are taken rarest first, so a staple is seldom in one.
     """
-    occurrences = _frequent_lines(lines, min_count).selectExpr("*", "slice(array(item), 1, 0) AS prefix")
+    lines = _mark_oversized(lines, min_count)
+    items = lines.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("coalesce(bit_or(bit), 0) AS aside"))
+    numbers = OrderedNumbers(items.where(F.col("baskets") >= min_count), "item", ["baskets", "item"])
+    occurrences = skew_join(lines.where("bit IS NULL"), numbers.table, "item").selectExpr(
+        "basket", "CAST(array() AS ARRAY<BIGINT>) AS prefix", "number AS item", "aside"
+    )
     levels = []
     for size in range(2, max_size + 1):
-        earlier = occurrences.withColumnsRenamed({name: f"earlier_{name}" for name in ("item", "baskets", "aside")})
-        extended = (
-            tiled_join(earlier, occurrences, ["basket", "prefix"])
-            .where("earlier_baskets < baskets OR (earlier_baskets = baskets AND earlier_item < item)")
-            .withColumn("prefix", F.expr("array_append(prefix, earlier_item)"))
-            .withColumn("aside", F.expr("aside & earlier_aside"))
-            .select(*occurrences.columns)
-        )
-        counted = extended.groupBy("prefix", "item").agg(F.expr("count(*) + bit_count(max(aside)) AS basket_count"))
-        levels.append(counted.where(F.col("basket_count") >= min_count))
+        candidates = _extended(materialize(occurrences))
+        if size < max_size:
+            candidates = materialize(candidates)
+        counted = candidates.groupBy("prefix", "item").agg(F.expr("count(*) + bit_count(max(aside)) AS basket_count"))
+        levels.append(materialize(counted.where(F.col("basket_count") >= min_count)))
         if size < max_size:
-            levels[-1] = materialize(levels[-1])
-            occurrences = materialize(skew_join(extended, levels[-1], ["prefix", "item"], "left_semi"))
-    sets = reduce(DataFrame.unionByName, levels)
-    return sets.selectExpr("sort_array(array_append(prefix, item)) AS items", "basket_count")
+            occurrences = skew_join(candidates, levels[-1], ["prefix", "item"], "left_semi")
+
+    members = [f"member_{place}" for place in range(max_size)]
+    spread = (f"get(array_append(prefix, item), {place}) AS {name}" for place, name in enumerate(members))
+    sets = numbers.decode(reduce(DataFrame.unionByName, levels).selectExpr(*spread, "basket_count"), *members)
+    return sets.select(F.sort_array(F.array_compact(F.array(*members))).alias("items"), "basket_count")
+
+
+def _extended(occurrences: DataFrame) -> DataFrame:
+    """From a row per basket and set, as `prefix` and last `item`, those of the sets with one more item."""
+    earlier = occurrences.withColumnsRenamed({"item": "earlier_item", "aside": "earlier_aside"})
+    return (
+        tiled_join(earlier, occurrences, ["basket", "prefix"])
+        .where("earlier_item < item")
+        .selectExpr("basket", "array_append(prefix, earlier_item) AS prefix", "item", "aside & earlier_aside AS aside")
+    )
 
 
-def _frequent_lines(lines: DataFrame, min_count: int) -> DataFrame:
-    """The lines of frequent items, each with its item's number of `baskets`.
+def _mark_oversized(lines: DataFrame, min_count: int) -> DataFrame:
+    """(basket, item, bit), where each of a few oversized baskets has a `bit` of its own and the rest null.
 
-    A frequent set is still found if `min_count - 1` baskets are left out. So that many oversized
-    baskets are not paired up at all: an item notes in the bits of `aside` which of them hold it.
+    A frequent set is still found if `min_count - 1` baskets are left out. So that many are never paired
+    up. An item notes in the bits of `aside` which of them hold it, and they are added to the counts.
     """
     sizes = lines.groupBy("basket").count().where(F.col("count") > TILE_ROWS)
     oversized = top_overall(sizes, [-F.col("count"), "basket"], max(0, min(min_count - 1, _MAX_SET_ASIDE)))
     bits = materialize(oversized.selectExpr("basket", "shiftleft(1L, rank) AS bit"))
-    marked = lines.select("basket", "item").join(F.broadcast(bits), "basket", "left")
-    items = marked.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("coalesce(bit_or(bit), 0) AS aside"))
-    frequent = items.where(F.col("baskets") >= min_count)
-    return materialize(skew_join(marked.where("bit IS NULL").drop("bit"), frequent, "item"))
+    return lines.select("basket", "item").join(F.broadcast(bits), "basket", "left")

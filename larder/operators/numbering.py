@@ -47,6 +47,26 @@ class NodeNumbers:
         return F.shiftrightunsigned(F.xxhash64(column), 64 - self._hash_bits)
 
 
+class OrderedNumbers:
+    """Bigints that stand in for the distinct `value` of some rows and sort as the rows do in `order`.
+
+    They make narrow rows out of text or structs, ahead of a step that multiplies them.
+    """
+
+    def __init__(self, rows: DataFrame, value: str, order: Sequence[Column | str]):
+        number = f"shiftleft(part, {_ROW_BITS}) + row AS number"
+        self.table = materialize(sorted_in_parts(rows, order).selectExpr(*rows.columns, number))
+        self._value = value
+
+    def encode(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """`rows` with numbers in place of the values in `columns`; null for an unknown value."""
+        return _translated(rows, self.table.select(self._value, "number"), columns)
+
+    def decode(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """`rows` with values in place of the numbers in `columns`."""
+        return _translated(rows, self.table.select("number", self._value), columns)
+
+
 def sorted_in_parts(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """`rows` with their `part` of a distributed sort and their `row` within it, from 0. Store before use."""
     serial = rows.orderBy(*order).withColumn("serial", F.monotonically_increasing_id())
@@ -61,3 +81,10 @@ def ranked(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     sizes = dict(parts.groupBy("part").count().collect())
     firsts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     return parts.selectExpr(*rows.columns, f"array({', '.join(map(str, firsts))})[part] + row AS rank")
+
+
+def _translated(rows: DataFrame, dictionary: DataFrame, columns: Sequence[str]) -> DataFrame:
+    for column in columns:
+        looked_up = skew_join(rows, dictionary.toDF(column, "_translation"), column, "left")
+        rows = looked_up.withColumn(column, F.col("_translation")).select(*rows.columns)
+    return rows

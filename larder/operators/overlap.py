@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.measures import Measure, shared_count, shared_weight
+from larder.operators.numbering import OrderedNumbers
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.sizes import fan_out
@@ -28,6 +29,8 @@ HUB_SIZE = 256
 MAX_PROFILE = 256
 # Extra entries on a shortlist, to make up for those that a node has to skip as excluded.
 _SPARE_ENTRIES = 10
+# Hubs count as ordinary while all of them together make no more pairs than this many of the smallest.
+_TOLERATED_HUBS = 16
 
 
 def top_matches(
@@ -44,21 +47,22 @@ def top_matches(
         .agg(F.count("*").alias("size"), F.expr(f"{weight} AS weight"))
         .where("size > 1")
         .withColumn("number", F.monotonically_increasing_id()),
-        hubs=F.count_if(F.col("size") > hub_size),
+        hub_pairs=F.expr(f"coalesce(sum(if(size > {hub_size}, pow(size, 2), 0)), 0)"),
     )
+    any_hubs = seen["hub_pairs"] > _TOLERATED_HUBS * hub_size**2
     shared = skew_join(links.select("node", "item"), items, "item").selectExpr(
         "node", "number AS item", "size", "weight"
     )
-    nodes = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, seen["hubs"] > 0)
+    nodes = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, any_hubs)
     members = materialize(
         skew_join(shared, nodes, "node").withColumn("deferred", F.expr(f"size > {hub_size} AND size(hubs) > 0"))
     )
 
     order = [measure.best_first(), "other"]
-    paired = _without(_ordinary_pairs(members, measure, seen["hubs"] > 0), excluded)
+    paired = _without(_ordinary_pairs(members, measure, any_hubs), excluded)
     both_ways = paired.selectExpr("stack(2, node, other, other, node) AS (node, other)", "common", "score")
     best = top_per_group(both_ways, ["node"], order, k)
-    if seen["hubs"]:
+    if any_hubs:
         # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
         through_hubs = _hub_matches(nodes.where("size(hubs) > 0"), members, measure, k, excluded, hub_size)
         found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
@@ -67,6 +71,12 @@ def top_matches(
     return best.select("node", "rank", "other", "common", "score")
 
 
+def top_named_matches(links: DataFrame, measure: Measure, k: int) -> DataFrame:
+    """`top_matches` for nodes that are text, which are paired up as numbers to keep the shuffles small."""
+    numbers = OrderedNumbers(links.select("node").distinct(), "node", ["node"])
+    return numbers.decode(top_matches(materialize(numbers.encode(links, "node")), measure, k), "node", "other")
+
+
 def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
     """(node, degree, hubs, weights): `hubs` is the profile, most popular first, or empty."""
     nodes = links.groupBy("node").agg((F.count("*") if measure.uses_degrees else F.lit(0)).alias("degree"))

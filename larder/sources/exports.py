@@ -145,5 +145,5 @@ class Exports:
 
     def fingerprint(self, sources: Iterable[Source]) -> str:
         """A short name for these very files, by which a load recognises a delivery it has seen."""
-        described = sorted(files.describe(self.spark, self.paths[source]) for source in sources)
+        described = sorted(files.describe(self.spark, self.paths[one], self[one].inputFiles()) for one in sources)
         return hashlib.sha256("\n".join(described).encode()).hexdigest()[:20]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,11 +26,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def describe(spark: SparkSession, path: str) -> str:
-    """A line of text that changes when the file or folder at `path` is replaced."""
+def describe(spark: SparkSession, path: str, data_files: Sequence[str]) -> str:
+    """Text that changes when the `data_files` at `path` are replaced. Object stores keep no folder times."""
     system, location = hadoop_path(spark, path)
-    status, content = system.getFileStatus(location), system.getContentSummary(location)
-    return f"{status.getPath().toString()} {status.getModificationTime()} {content.getLength()}"
+    written = system.getFileStatus(hadoop_path(spark, unquote(min(data_files)))[1]).getModificationTime()
+    return f"{sorted(data_files)} {written} {system.getContentSummary(location).getLength()}"
 
 
 def read_json(spark: SparkSession, path: str) -> Any:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from larder.sources import store as store_module
 from larder.sources.delimited import read_csv, write_csv
-from larder.sources.exports import ADDRESSES, GAZETTEER, SchemaError, read_export
+from larder.sources.exports import ADDRESSES, GAZETTEER, Exports, SchemaError, read_export
 from larder.sources.store import Store, Table
 from tests.compare import assert_same_rows
-from tests.samples import AWKWARD_TEXTS, place, table, write_file
+from tests.samples import AWKWARD_TEXTS, address, place, table, write_file
 
 PRICES = Table("prices", {"product": "string", "price": "double"}, key=("product",))
 NOTES = Table("notes", {"note": "string"})
@@ -51,6 +51,19 @@ def test_rows_without_an_arrival_time_take_that_of_their_file(spark, tmp_path):
     assert read_export(spark, GAZETTEER, str(path)).first().arrived_at == datetime(2024, 5, 6, 7)
 
 
+def test_a_fingerprint_changes_only_with_the_files(spark, tmp_path):
+    def fingerprint() -> str:
+        return Exports(spark, {ADDRESSES: str(folder)}).fingerprint([ADDRESSES])
+
+    folder = tmp_path / "100% of the addresses"
+    write_file(folder / "0.parquet", ADDRESSES, [address(1, 2)])
+    first = fingerprint()
+    os.utime(folder, (0, 0))
+    assert fingerprint() == first
+    write_file(folder / "0.parquet", ADDRESSES, [address(1, 3)])
+    assert fingerprint() != first
+
+
 def test_an_update_is_invisible_until_committed_and_earlier_versions_stay(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     put(store, ("milk", 1.0), ("eggs", 2.0))
