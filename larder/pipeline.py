@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 from itertools import groupby
 from typing import NamedTuple
@@ -69,19 +69,24 @@ def run_pipeline(
 
 
 def run_stages(spark: SparkSession, stages: Sequence[Stage], folder: str) -> DataFrame:
-    """Run `stages` in order, writing `<folder>/<stage>` for each and `<folder>/summary` at the end.
-
-    Nothing can depend on a stage that is allowed to fail, so consecutive optional stages overlap.
-    """
+    """Run `stages` in order, writing `<folder>/<stage>` for each and `<folder>/summary` at the end."""
     counts: list[int | None] = []
-    for optional, group in groupby(stages, key=lambda stage: stage.optional):
-        for together in [list(group)] if optional else ([stage] for stage in group):
-            counts += map_jobs(spark, lambda stage: _attempt(spark, stage, folder), together)
-            if counts[-1] is None and not optional:
-                return _store_summary(spark, stages, counts, folder)
+    for together in _overlapping(stages):
+        counts += map_jobs(spark, lambda stage: _attempt(spark, stage, folder), together)
+        if counts[-1] is None and not together[-1].optional:
+            break
     return _store_summary(spark, stages, counts, folder)
 
 
+def _overlapping(stages: Sequence[Stage]) -> Iterator[list[Stage]]:
+    """Nothing can depend on a stage that is allowed to fail, so consecutive optional stages run together."""
+    for optional, group in groupby(stages, key=lambda stage: stage.optional):
+        if optional:
+            yield list(group)
+        else:
+            yield from ([stage] for stage in group)
+
+
 def _attempt(spark: SparkSession, stage: Stage, folder: str) -> int | None:
     """The number of rows that a stage stored, or None if it failed."""
     try:

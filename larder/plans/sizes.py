@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's `spark.sql.shuffle.partitions`, or its number of cores if nobody has set that."""
-    spark = rows.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """The session's `spark.sql.shuffle.partitions`; for a local one that leaves it unset, its cores."""
+    spark, setting = rows.sparkSession, "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None and spark.sparkContext.master.startswith("local"):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(setting))
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
