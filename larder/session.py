@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 # Applied unless the deployment sets them itself.
@@ -26,7 +26,10 @@ DEFAULT_SETTINGS = {
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one with `DEFAULT_SETTINGS` and then `settings`."""
+    chosen = list((settings or {}).items())
+    # Only a running JVM knows what `spark-submit` and `spark-defaults.conf` have set.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
     conf = SparkConf()
-    for key, value in {"spark.app.name": "larder", **DEFAULT_SETTINGS}.items():
+    for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf.setAll(list((settings or {}).items()))).getOrCreate()
+    return SparkSession.builder.config(conf=conf.setAll(chosen)).getOrCreate()
