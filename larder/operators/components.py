@@ -25,7 +25,12 @@ def name_by_smallest(labels: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """(node, component, size) for the ends of `edges` (src, dst), whatever their direction.
+    """(node, component, size) for the ends of `edges` (src, dst), whatever their direction."""
+    return name_by_smallest(component_labels(edges, block_edges))
+
+
+def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
+    """Stored (node, label) for the ends of `edges`, where a label is some node of the same component.
 
     Each task first reduces its edges, block by block, to stars that connect the same nodes. Then every
     node merges into the least-hashed centre of its stars, as in randomised contraction (Boegeholz, Brand
@@ -46,7 +51,20 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
         between = relabel(stars, contractions[-1]).where("src != dst")
         edges = between.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst").distinct()
     discard(stars)
-    return name_by_smallest(contractions[0] if len(contractions) == 1 else materialize(flatten(contractions)))
+    return contractions[0] if len(contractions) == 1 else materialize(flatten(contractions))
+
+
+def merge_stars(centre: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The `centre` of each of the nodes 0, 1, 2, ... once the edges in the two rows of `ends` join their stars."""
+    centre = centre.copy()
+    while True:
+        ends = centre[ends]
+        ends = ends[:, ends[0] != ends[1]]
+        if not ends.size:
+            return centre
+        np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(onward := centre[centre], centre):
+            centre = onward
 
 
 def _stars(edges: DataFrame, block_edges: int) -> DataFrame:
@@ -54,13 +72,7 @@ def _stars(edges: DataFrame, block_edges: int) -> DataFrame:
 
     def star_edges(block: pa.Table) -> pa.RecordBatch:
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in block.columns]), return_inverse=True)
-        ends, centre = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(centre, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(onward := centre[centre], centre):
-                centre = onward
-            ends = centre[ends]
-            ends = ends[:, ends[0] != ends[1]]
+        centre = merge_stars(np.arange(len(nodes)), ends.reshape(2, -1))
         return pa.record_batch({"src": nodes, "dst": nodes[centre]})
 
     def reduce_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,11 +19,7 @@ from pyspark.sql import functions as F
 
 from larder.sources.files import hadoop_path
 
-# Adaptive execution would merge a table of this size into one partition after any shuffle. Saying so up
-# front spares the shuffles, which is most of the cost of a loop's last, small steps.
-TINY_BYTES = 512 * 1024
-
-# The folder behind each DataFrame that `materialize` returned. Nothing else is ever deleted.
+# The folder behind each DataFrame that `materialize` returned. Nothing else is ever discarded.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _open_scope: ContextVar[list[DataFrame] | None] = ContextVar("open_scope", default=None)
 
@@ -45,6 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/larder-{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder in the shared folder, which lasts until the application ends."""
+    path = new_folder(spark, purpose)
+    system, location = hadoop_path(spark, path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return path
+
+
 def observed(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Observation]:
     """`rows`, made to report their number (`rows`) and `metrics` from the job that writes them."""
     observation = Observation()
@@ -94,8 +99,6 @@ def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     system, location = hadoop_path(spark, path)
     system.deleteOnExit(location)
     written = spark.read.schema(rows.schema).parquet(path)
-    if system.getContentSummary(location).getLength() <= TINY_BYTES:
-        written = written.coalesce(1)
     _own_folders[written] = path
     if (scope := _open_scope.get()) is not None:
         scope.append(written)

@@ -83,7 +83,6 @@ def folder(request: pytest.FixtureRequest, case: tuple) -> str:
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the plans of large ones: nothing fits a broadcast, and hot keys are salted."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    monkeypatch.setattr(scratch, "TINY_BYTES", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
