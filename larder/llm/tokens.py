@@ -16,12 +16,13 @@ import sentencepiece
 import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers.pre_tokenizers import ByteLevel
 
 from larder.llm.blocks import as_list, balanced_slices, cut_bytes, flat_bytes, offsets_of, per_text
 
 # Texts are cut about every `PIECE_BYTES`, and the tokenizer gets about `BATCH_BYTES` of pieces per call.
-PIECE_BYTES = 8 * 2**10
-BATCH_BYTES = 256 * 2**10
+PIECE_BYTES = 2**10
+BATCH_BYTES = 32 * 2**10
 
 _MAX_REMEMBERED_BYTES = 64 * 2**20
 # First bytes of the characters that are certainly visible. Unicode's further spaces, and the sign that
@@ -34,6 +35,8 @@ _PROBE = "Words of any kind, it's 12 345 (or so): naïve 語 end."
 class _Library(NamedTuple):
     encode: Callable[[list[str]], list[list[int]]]
     stops_at_spaces: bool
+    # The bytes of text that each id stands for, if the tokens of a text always spell just that text.
+    widths: np.ndarray | None = None
 
 
 class Tokenizer:
@@ -52,11 +55,22 @@ class Tokenizer:
     def lengths(self, texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> np.ndarray:
         """The number of tokens in each text."""
         pieces, offsets = self.split(texts, piece_bytes)
-        return np.diff(offsets_of(np.fromiter(map(len, self.encode(pieces)), np.int64))[offsets])
+        return np.diff(offsets_of(np.fromiter(map(len, self._encode_each(pieces)), np.int64))[offsets])
 
-    def encode(self, texts: pa.Array) -> Iterator[list[int]]:
-        for batch in balanced_slices(flat_bytes(texts)[1], BATCH_BYTES):
-            yield from self._library.encode(as_list(texts[batch].cast(pa.large_string())))
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts` in a row, and the offsets at which each text begins and the last one ends.
+
+        A call per tiny text costs more than the encoding. So neighbours that meet at a safe boundary are
+        encoded together, and told apart again by the widths of their tokens.
+        """
+        if self._library.widths is None or self._piece_prefix != " ":
+            encoded = list(self._encode_each(texts))
+            return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of(list(map(len, encoded)))
+        data, bounds = flat_bytes(texts)
+        joins = np.isin(bounds, _spaces_between_words(data, bounds[[0, -1]]), kind="table")
+        joins &= np.diff(bounds // PIECE_BYTES, prepend=0) == 0
+        ids = np.fromiter(chain.from_iterable(self._encode_each(cut_bytes(data, bounds[~joins]))), "<u4")
+        return ids, np.searchsorted(offsets_of(self._library.widths[ids]), bounds)
 
     def split(self, texts: pa.Array, piece_bytes: int) -> tuple[pa.Array, np.ndarray]:
         """Pieces whose tokens, one after the other, are those of `texts`; and each text's first piece.
@@ -72,6 +86,10 @@ class Tokenizer:
             data, edges = np.delete(data, cuts), edges - np.searchsorted(cuts, edges)
         return cut_bytes(data, edges), first_pieces
 
+    def _encode_each(self, texts: pa.Array) -> Iterator[list[int]]:
+        for batch in balanced_slices(flat_bytes(texts)[1], BATCH_BYTES):
+            yield from self._library.encode(as_list(texts[batch].cast(pa.large_string())))
+
     @cached_property
     def _library(self) -> _Library:
         return self._load(self._content)
@@ -97,7 +115,7 @@ class WordEncoder:
         self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` in a row, and the offsets at which each text begins and the last one ends."""
+        """What `Tokenizer.encode` returns."""
         if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
             self._words = self._ids = pa.array([], pa.large_binary())
         words, first_words = self._tokenizer.split(texts, piece_bytes=1)
@@ -110,12 +128,9 @@ class WordEncoder:
         return data.view("<u4"), offsets[first_words] // 4
 
     def _remember(self, words: pa.Array) -> None:
-        ids, ends = [], [0]
-        for word_ids in self._tokenizer.encode(words):
-            ids += word_ids
-            ends.append(len(ids))
+        ids, offsets = self._tokenizer.encode(words)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids = pa.concat_arrays([self._ids, cut_bytes(np.array(ids, "<u4"), 4 * np.array(ends))])
+        self._ids = pa.concat_arrays([self._ids, cut_bytes(ids, ids.itemsize * offsets)])
 
 
 def count_tokens(docs: DataFrame, tokenizer: Tokenizer, piece_bytes: int = PIECE_BYTES) -> DataFrame:
@@ -148,9 +163,23 @@ def _load_json(content: bytes) -> _Library:
     return _Library(
         lambda texts: [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)],
         model.pre_tokenizer is not None and len(model.pre_tokenizer.pre_tokenize_str("of the")) > 1,
+        _byte_widths(model),
     )
 
 
+def _byte_widths(model: tokenizers.Tokenizer) -> np.ndarray | None:
+    """A byte-level vocabulary writes each byte as one character. Tokens that were added to it are plain text."""
+    added = model.get_added_tokens_decoder()
+    is_byte_level = isinstance(model.pre_tokenizer, ByteLevel) and not model.pre_tokenizer.add_prefix_space
+    vocabulary = model.get_vocab()
+    loses_text = model.normalizer is not None or any(token.lstrip or token.rstrip for token in added.values())
+    if not is_byte_level or loses_text or not vocabulary.keys() >= set(ByteLevel.alphabet()):
+        return None
+    widths = {number: len(token) for token, number in vocabulary.items()}
+    widths |= {number: len(token.content.encode()) for number, token in added.items()}
+    return np.bincount(list(widths), list(widths.values())).astype(np.int64)
+
+
 def _load_sentencepiece(content: bytes) -> _Library:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)
     pieces = model.id_to_piece(list(range(model.get_piece_size())))
