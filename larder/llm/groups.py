@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.operators.components import component_labels
+from larder.operators.components import BLOCK_EDGES, component_labels
+from larder.plans.scratch import materialize_counted
 from larder.plans.skew import skew_join
 
 
 def with_group_first(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Stored `nodes` (node, first, ...) with `group_first`: the least `first` that `links` (src, dst) lead to."""
-    labels = component_labels(links)
+    links, seen = materialize_counted(links)
+    # Links are few next to the rows that were searched. In full blocks, they take fewer passes to merge.
+    labels = component_labels(links.coalesce(1 + seen["rows"] // BLOCK_EDGES))
     firsts = labels.join(nodes, "node").groupBy("label").agg(F.min("first").alias("group_first"))
     linked = skew_join(labels, firsts, "label").select("node", "group_first")
     return nodes.join(linked, "node", "left").withColumn("group_first", F.coalesce("group_first", "first"))
