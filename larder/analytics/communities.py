@@ -25,8 +25,7 @@ def customer_communities(graph: Graph) -> DataFrame:
 def purchase_communities(graph: Graph) -> DataFrame:
     """Communities of customers and products together, along purchases."""
     purchases = numbered_purchases(graph)
-    # Tastes overlap far more than trading circles do, and take more sweeps to sort out.
-    members = louvain(purchases.edges, sweeps_per_level=4)
+    members = louvain(purchases.edges)
     return members.join(purchases.nodes, "node").select(
         key_label("key").alias("label"), key_id("key").alias("node_id"), F.col("component").alias("community_id")
     )

@@ -3,11 +3,12 @@
 Simultaneous moves can undo each other, so two rules hold some back. Between two communities, nodes
 move in only one direction per sweep, so none swap places. And a move is dropped if the crowd that
 heads for the same community would eat up its gain. All choices are hashes, so runs repeat exactly.
+
+The edges of a level are partitioned once and stay put. A sweep shuffles only nodes and partial sums.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from itertools import count
 from typing import NamedTuple
 
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 from larder.functions.numbers import uniform
 from larder.operators.components import name_by_smallest
 from larder.operators.edges import both_ways, flatten, relabel
-from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.scratch import discard, materialize, materialize_counted, scratch_scope
 from larder.plans.skew import SkewedRows, skew_join
 
+# Moves that keep undoing each other end a level, after this many sweeps in a row without a better grouping.
+_PATIENCE = 4
+
 
 class _Level(NamedTuple):
     """A graph as `nodes` (node, degree) and `edges` (src, dst, weight, degree of src) held both ways.
@@ -42,19 +46,13 @@ class _Sweep(NamedTuple):
     seed: str
 
 
-def louvain(
-    edges: DataFrame,
-    start: DataFrame | None = None,
-    sweeps_per_level: int = 2,
-    tolerance: float = 0.01,
-    max_levels: int = 30,
-    final_sweeps: int = 8,
-) -> DataFrame:
+def louvain(edges: DataFrame, start: DataFrame | None = None, tolerance: float = 0.01) -> DataFrame:
     """(node, component, size): communities of the ends of the stored, undirected (src, dst, weight).
 
-    A community is named after its smallest node. Nodes only ever join a neighbour's community, so
-    none spans two connected components. The search ends when all remaining moves together promise
-    less than `tolerance` times the modularity. `start` (node, label) is a grouping to go on from.
+    A community is named after its smallest node. Nodes only ever join a neighbour's community, so none spans
+    two connected components. A level is swept until all remaining moves together promise less than `tolerance`
+    times the modularity, and levels are added until one gains nothing. `start` (node, label) is a grouping to
+    go on from.
     """
     arcs = both_ways(edges.select("src", "dst", "weight"))
     level = finest = _level(arcs.selectExpr("src AS node", "weight AS degree"), arcs)
@@ -62,23 +60,21 @@ def louvain(
         return name_by_smallest(_singletons(finest))
     search = _Search(finest.total_weight, tolerance)
 
-    members = _singletons(finest) if start is None else _grouped(finest, start)
-    contractions: list[DataFrame] = []
-    best_modularity, best = float("-inf"), contractions
-    for _ in range(max_levels):
-        for done, sweep in enumerate(search.sweeps(level, members, sweeps_per_level)):
-            if sweep.modularity > best_modularity:
-                best_modularity, best = sweep.modularity, [*contractions, sweep.proposals.select("node", "label")]
-        if sweep.settled and done == 0 and (contractions or start is None):
+    results = [search.settle(finest, _singletons(finest) if start is None else _grouped(finest, start))]
+    while True:
+        grouping, finer = results[-1].proposals, level
+        level = _level(grouping.selectExpr("label AS node", "degree"), relabel(finer.edges, _labels(results[-1])))
+        if finer is not finest:
+            discard(finer.nodes, finer.edges)
+        results.append(search.settle(level, _singletons(level)))
+        if results[-1].modularity <= results[-2].modularity + 1e-6:
             break
-        moved = sweep.proposals if sweep.settled else materialize(search.move(sweep))
-        contractions.append(moved.select("node", "label"))
-        level = _level(moved.selectExpr("label AS node", "degree"), relabel(level.edges, contractions[-1]))
-        members = _singletons(level)
 
     # Contraction freezes early mistakes, so single nodes get another say at the end.
-    polished = max(search.sweeps(finest, _grouped(finest, flatten(best)), final_sweeps), key=lambda one: one.modularity)
-    return name_by_smallest(polished.proposals.select("node", "label"))
+    members = _grouped(finest, flatten([_labels(result) for result in results[:-1]]))
+    polished = search.settle(finest, members)
+    discard(members, finest.nodes, finest.edges, level.nodes, level.edges, *(result.proposals for result in results))
+    return name_by_smallest(_labels(polished))
 
 
 def _level(degrees: DataFrame, arcs: DataFrame) -> _Level:
@@ -98,6 +94,10 @@ def _grouped(level: _Level, labels: DataFrame) -> DataFrame:
     return materialize(level.nodes.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
 
 
+def _labels(sweep: _Sweep) -> DataFrame:
+    return sweep.proposals.select("node", "label")
+
+
 class _Search:
     """Local moving on a graph whose edges, held both ways, weigh `total` in all."""
 
@@ -106,29 +106,47 @@ class _Search:
         self._tolerance = tolerance
         self._seeds = map(str, count())
 
-    def sweeps(self, level: _Level, members: DataFrame, limit: int) -> Iterator[_Sweep]:
-        """Assess `members` (node, degree, label) and move them, until settled or `limit` times."""
-        edges = SkewedRows(level.edges, ["dst"])
-        for remaining in reversed(range(limit)):
-            communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-            placed = skew_join(members, communities, "label", within=level.nodes)
-            neighbours = placed.selectExpr("node AS dst", "label", "volume", "size")
-            sweep = self._assess(edges.join(neighbours, within=level.nodes))
-            yield sweep
-            if sweep.settled or not remaining:
-                return
-            members = self.move(sweep)
-
-    def move(self, sweep: _Sweep) -> DataFrame:
+    def settle(self, level: _Level, members: DataFrame) -> _Sweep:
+        """Move `members` (node, degree, label) for as long as that gains, and keep only the best sweep."""
+        with SkewedRows(level.edges, ["dst"]).pinned() as edges:
+            best = sweep = self._assess(level, edges, members)
+            idle = 0
+            while not sweep.settled and idle < _PATIENCE:
+                earlier = best, sweep
+                sweep = self._assess(level, edges, self._move(level, sweep))
+                best, idle = (sweep, 0) if sweep.modularity > best.modularity else (best, idle + 1)
+                discard(*(one.proposals for one in earlier if one is not best))
+        if sweep is not best:
+            discard(sweep.proposals)
+        return best
+
+    def _move(self, level: _Level, sweep: _Sweep) -> DataFrame:
         """(node, degree, label) after the proposed moves that do not get in each other's way."""
         crowds = sweep.proposals.where("target != label").groupBy("target").agg(F.sum("degree").alias("crowd"))
         crowding = F.expr(f"(crowd - degree) / {self._total}D * degree") * uniform("node", F.lit(sweep.seed))
         label = F.when(F.col("gain") > crowding, F.col("target")).otherwise(F.col("label"))
-        return skew_join(sweep.proposals, crowds, "target", "left").select("node", "degree", label.alias("label"))
+        moves = skew_join(sweep.proposals, crowds, "target", "left", within=level.nodes)
+        return moves.select("node", "degree", label.alias("label"))
 
-    def _assess(self, edges: DataFrame) -> _Sweep:
-        """Find each node's best move, from edges that carry the label, volume and size of their far end."""
-        seed, total = next(self._seeds), f"{self._total}D"
+    def _assess(self, level: _Level, edges: SkewedRows, members: DataFrame) -> _Sweep:
+        """Find each node's best move. Whatever the joins store on the way is freed at once."""
+        seed = next(self._seeds)
+        with scratch_scope() as scope:
+            communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+            placed = skew_join(members, communities, "label", within=level.nodes)
+            proposals, seen = materialize_counted(
+                self._proposals(edges.join(placed.selectExpr("node AS dst", "label", "volume", "size")), seed),
+                # Summed as decimals, which gives the same figure however the rows are partitioned.
+                quality=F.expr("sum(CAST(quality AS DECIMAL(28, 6)))"),
+                gain=F.expr("sum(CAST(gain AS DECIMAL(28, 6)))"),
+            )
+            scope.keep(proposals)
+        modularity, promise = float(seen["quality"]) / self._total, 2 * float(seen["gain"]) / self._total
+        return _Sweep(proposals, modularity, promise <= self._tolerance * max(modularity, 0), seed)
+
+    def _proposals(self, edges: DataFrame, seed: str) -> DataFrame:
+        """(node, degree, label, target, gain, quality) from edges with the label, volume and size of their far end."""
+        total = f"{self._total}D"
         options = edges.groupBy("src", "degree", "label", "volume", "size").agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(if(src = dst, weight, 0)) AS loop"),
@@ -140,18 +158,11 @@ class _Search:
             F.expr("max(if(own, struct(value, label, size, weight, volume), NULL)) AS home"),
         )
         may_move = f"best.priority > xxhash64(home.label, '{seed}') OR (home.size = 1 AND best.size > 1)"
-        proposals, seen = materialize_counted(
-            choices.selectExpr(
-                "src AS node",
-                "degree",
-                "home.label AS label",
-                f"if({may_move}, best.label, home.label) AS target",
-                "best.value - home.value AS gain",
-                f"home.weight - home.volume / {total} * degree AS quality",
-            ),
-            # Summed as decimals, which gives the same figure however the rows are partitioned.
-            quality=F.expr("sum(CAST(quality AS DECIMAL(28, 6)))"),
-            gain=F.expr("sum(CAST(gain AS DECIMAL(28, 6)))"),
+        return choices.selectExpr(
+            "src AS node",
+            "degree",
+            "home.label AS label",
+            f"if({may_move}, best.label, home.label) AS target",
+            "best.value - home.value AS gain",
+            f"home.weight - home.volume / {total} * degree AS quality",
         )
-        modularity, promise = float(seen["quality"]) / self._total, 2 * float(seen["gain"]) / self._total
-        return _Sweep(proposals, modularity, promise <= self._tolerance * max(modularity, 0), seed)

@@ -21,7 +21,7 @@ from larder.sources.files import hadoop_path
 
 # The folder behind each DataFrame that `materialize` returned. Nothing else is ever discarded.
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_open_scope: ContextVar[list[DataFrame] | None] = ContextVar("open_scope", default=None)
+_open_scope: ContextVar[Scope | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,16 +83,30 @@ def discard(*frames: DataFrame) -> None:
             system.delete(location, True)
 
 
+class Scope:
+    """The steps that a block has materialized."""
+
+    def __init__(self, outer: Scope | None):
+        self.made: list[DataFrame] = []
+        self._outer = outer
+
+    def keep(self, step: DataFrame) -> None:
+        """Let `step` outlive the block."""
+        self.made = [one for one in self.made if one is not step]
+        if self._outer is not None:
+            self._outer.made.append(step)
+
+
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[Scope]:
     """Discard at the end of the block all that it materialized, so that long jobs do not pile up files."""
-    made: list[DataFrame] = []
-    token = _open_scope.set(made)
+    scope = Scope(_open_scope.get())
+    token = _open_scope.set(scope)
     try:
-        yield
+        yield scope
     finally:
         _open_scope.reset(token)
-        discard(*made)
+        discard(*scope.made)
 
 
 def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
@@ -101,5 +115,5 @@ def _read_back(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     written = spark.read.schema(rows.schema).parquet(path)
     _own_folders[written] = path
     if (scope := _open_scope.get()) is not None:
-        scope.append(written)
+        scope.made.append(written)
     return written

@@ -7,6 +7,7 @@ aggregates, joins inside loops and joins whose output is far larger than their i
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
@@ -30,7 +31,7 @@ class SkewedRows:
     """Rows with hot keys, to be joined once or many times with tables that have few rows per key.
 
     A key is hot if it would fill more than half of an average shuffle partition, so there are at most
-    two hot keys per partition. Their rows are dealt out to all partitions, and the other side's copied.
+    two hot keys per partition. A hot key's rows are dealt into parts by its size, and the other side's copied.
     """
 
     def __init__(self, rows: DataFrame, on: Sequence[str]):
@@ -71,31 +72,32 @@ class SkewedRows:
         return materialize(self._rows) if needs_shuffle(self._rows) else self._rows
 
     @cached_property
-    def _is_hot(self) -> Column | None:
-        """Whether a row's key is hot; None if no key is."""
+    def _parts(self) -> Column | None:
+        """Into how many parts a row's key is split, or null if it is not hot. None if no key is."""
+        if fits_broadcast(self._stored):
+            return None
         most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_ROWS / MIN_HOT_ROWS)
         # Hashed in the types of these rows, which the other side's key need not have.
         key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType.simpleString()) for name in self._on))
         counts = self._stored.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
         bar = max(MIN_HOT_ROWS * fraction, largest.pop(None, 0) / most)
-        hot = [hashed for hashed, rows in largest.items() if rows > bar]
-        return key.isin(hot) if hot else None
+        hot = {hashed: math.ceil(2 * rows / bar) for hashed, rows in largest.items() if rows > bar}
+        if not hot:
+            return None
+        parts = F.expr(f"map({', '.join(f'{hashed}L, {count}' for hashed, count in hot.items())})")
+        return F.when(key.isin(list(hot)), parts[key])
 
     @property
     def _keys(self) -> list[str]:
-        return self._on if self._is_hot is None else [*self._on, "_salt"]
-
-    @property
-    def _parts(self) -> Column:
-        return F.when(self._is_hot, 2 * shuffle_partitions(self._rows))
+        return self._on if self._parts is None else [*self._on, "_salt"]
 
     def _dealt_out(self) -> DataFrame:
         rows = self._stored
-        return rows if self._is_hot is None else rows.withColumn("_salt", _one_part(self._parts, rows.columns))
+        return rows if self._parts is None else rows.withColumn("_salt", _one_part(self._parts, rows.columns))
 
     def _copied(self, table: DataFrame) -> DataFrame:
-        return table if self._is_hot is None else table.withColumn("_salt", _every_part(self._parts))
+        return table if self._parts is None else table.withColumn("_salt", _every_part(self._parts))
 
 
 def skew_join(
