@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.graph.model import CUSTOMER, PRODUCT, SOLD_TO, Graph, NodeLabel
 from larder.graph.views import bought, contacts
-from larder.operators.best_pairs import LikelyLinks, identical_pairs, most_similar_pairs
+from larder.operators.best_pairs import LikelyLinks, identical_pairs, most_similar_pairs, similarity_bar
 from larder.operators.measures import ADAMIC_ADAR, JACCARD, pair_overlaps, with_weights
 from larder.operators.minhash import close_matches
 from larder.operators.overlap import top_matches, top_named_matches
@@ -34,10 +34,13 @@ def purchase_links(graph: Graph) -> dict[NodeLabel, DataFrame]:
 def node_similarity(graph: Graph, k: int = 10) -> DataFrame:
     """The `k` most similar pairs of customers or of products by Jaccard score, with their names."""
     links = purchase_links(graph)
-    # Nothing beats equal neighbourhoods. If there are enough of those, no other pair is looked at.
+    # With enough equal neighbourhoods the bar is 1, and nothing else can reach it.
     best, seen = materialize_counted(_labelled({label: identical_pairs(links[label], k) for label in _LABELS}))
     if seen["rows"] < k:
-        best = _labelled({label: most_similar_pairs(links[label], k) for label in _LABELS})
+        spark = best.sparkSession
+        bar = max(map_jobs(spark, lambda label: similarity_bar(links[label], k), _LABELS))
+        found = map_jobs(spark, lambda label: most_similar_pairs(links[label], k, bar), _LABELS)
+        best = _labelled(dict(zip(_LABELS, found)))
     best = materialize(top_overall(best, [JACCARD.best_first(), *_TIE_ORDER], k))
 
     wanted = best.selectExpr("explode(array(customer_1, customer_2)) AS customer_id")

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.itemsets import pair_bars
-from larder.operators.measures import ADAMIC_ADAR, JACCARD, with_weights
-from larder.operators.overlap import top_matches
+from larder.operators.measures import ADAMIC_ADAR, JACCARD, pair_overlaps, with_weights
+from larder.operators.minhash import bucket_members
+from larder.operators.overlap import HUB_SIZE, top_matches
 from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import skew_join
+from larder.plans.skew import skew_join, tiled_join
 
-# Nodes whose pairs are scored first, to learn what a top pair has to reach.
-_SEED_NODES = 32
+# Nodes, or MinHash bands, whose pairs are scored first, to learn what a top pair has to reach.
+_SEED_NODES, _SEED_BANDS = 32, 8
 # Covers the rounding of scores to six decimals.
 _SCORE_MARGIN = 2e-6
 
@@ -36,10 +37,40 @@ def identical_pairs(links: DataFrame, k: int) -> DataFrame:
     return pairs.where("node != other").orderBy("node", "other").limit(k).withColumn("score", F.lit(1.0))
 
 
-def most_similar_pairs(links: DataFrame, k: int) -> DataFrame:
-    """The first `k` (node, other, score), both ways, by Jaccard score descending, then by nodes."""
-    matches = top_matches(links, JACCARD, k).select("node", "other", "score")
-    return matches.orderBy(JACCARD.best_first(), "node", "other").limit(k)
+def similarity_bar(links: DataFrame, k: int) -> float:
+    """A Jaccard score that `k` ordered pairs reach, from one pair per MinHash bucket; else 0."""
+    ends = bucket_members(links, _SEED_BANDS).groupBy("bucket").agg(F.min("node"), F.max("node")).drop("bucket")
+    pairs = ends.toDF("node", "other").where("node != other").distinct()
+    needed = (k + 1) // 2
+    scores = pair_overlaps(links, pairs).selectExpr(f"{JACCARD.score} AS score").orderBy(F.desc("score")).take(needed)
+    return scores[-1].score if len(scores) == needed else 0.0
+
+
+def most_similar_pairs(links: DataFrame, k: int, bar: float, hub_size: int = HUB_SIZE) -> DataFrame:
+    """The first `k` (node, other, score), both ways, by Jaccard score and then by nodes; complete down to `bar`.
+
+    Take each node's items from the rarest on. Two nodes that reach the bar have their first common item while
+    that share of the items of both is still to come (Bayardo, Ma and Srikant, 2007), so later items pair nobody.
+    The nodes that have a hub that early are matched among themselves, by `top_matches`.
+    """
+    popularity = F.floor(4 * F.log2("count")).alias("popularity")
+    items = links.groupBy("item").count().select("item", "count", popularity)
+    sized = materialize(skew_join(links, items, "item"))
+    own = Window.partitionBy("node")
+    to_come = F.sum("count").over(own.orderBy(F.desc("popularity"))) / F.sum("count").over(own)
+    bands = sized.groupBy("node", "popularity").count().select("node", "popularity", to_come.alias("to_come"))
+    early_bands = bands.where(F.col("to_come") >= bar)
+    early = materialize(skew_join(sized.where("count > 1"), early_bands, ["node", "popularity"], "left_semi"))
+
+    ordinary = early.where(F.col("count") <= hub_size).select("item", "node")
+    pairs = tiled_join(ordinary, ordinary.toDF("item", "other"), ["item"]).where("node < other").drop("item")
+    paired = pair_overlaps(links, pairs.distinct()).selectExpr(
+        "stack(2, node, other, other, node) AS (node, other)", f"{JACCARD.score} AS score"
+    )
+    with_hubs = early.where(F.col("count") > hub_size).select("node").distinct()
+    matched = top_matches(materialize(skew_join(links, with_hubs, "node", "left_semi")), JACCARD, k, hub_size=hub_size)
+    found = paired.unionByName(matched.select(*paired.columns)).where(F.col("score") >= bar)
+    return found.distinct().orderBy(JACCARD.best_first(), "node", "other").limit(k)
 
 
 class LikelyLinks:

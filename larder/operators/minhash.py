@@ -1,4 +1,4 @@
-"""Similar sets by MinHash banding (Broder, 1997), at a cost that is linear in the links."""
+"""Similar sets by MinHash banding (Broder, 1997). The input is `links`: the stored, distinct (node, item)."""
 
 from __future__ import annotations
 
@@ -6,40 +6,52 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.measures import JACCARD, pair_overlaps
+from larder.operators.numbering import ranked
 from larder.operators.ranking import top_per_group
-from larder.plans.scratch import materialize
-from larder.plans.skew import skew_join
+from larder.plans.scratch import discard, materialize, materialize_counted
+from larder.plans.sizes import fan_out
+from larder.plans.skew import skew_join, tiled_join
 
 # Bands per aggregate row. With more, the generated code grows too long for the JVM to compile.
 _BANDS_PER_ROW = 8
+_WIDENING = 4
 
 
-def close_matches(links: DataFrame, threshold: float, k: int, bands: int = 40) -> DataFrame:
+def close_matches(
+    links: DataFrame, threshold: float, k: int, bands: int = 40, recall: float = 0.95, audited: int = 200
+) -> DataFrame:
     """(node, other, score): up to `k` others per node whose exact Jaccard score reaches `threshold`.
 
-    `links` holds stored, distinct (node, item). A band is two min-hashes, so a pair of score s shares
-    some band with probability 1 - (1 - s * s) ** bands: 98% at 0.3. Within a band's bucket everyone is
-    compared with the `k` + 1 smallest sets. In a crowded bucket, one of popular items, those are the
-    closest to all the others.
+    A band is two min-hashes, so a pair of score s shares some band with probability 1 - (1 - s * s) ** bands:
+    98% at 0.3. A band's bucket is lined up by the size of its sets, and everyone is compared with their `k`
+    neighbours on either side, which is all of a small bucket and a linear share of a crowded one.
+
+    Nodes that still lack matches then look ever further along their crowded buckets. That ends when they have
+    met everyone, or when an exact search for `audited` of them shows that `recall` of all rows are found.
     """
-    members = materialize(_bucket_members(links, bands))
-    smallest = top_per_group(members, ["bucket"], ["degree", "node"], k + 1).selectExpr(
-        "bucket", "node AS other", "degree AS other_degree"
-    )
-    candidates = (
-        skew_join(members, materialize(smallest), "bucket")
-        .where(f"node != other AND least(degree, other_degree) >= {threshold} * greatest(degree, other_degree)")
-        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
-        .distinct()
-    )
-    scored = pair_overlaps(links, candidates).withColumn("score", F.expr(JACCARD.score))
-    matches = scored.where(F.col("score") >= threshold).selectExpr(
-        "stack(2, node, other, other, node) AS (node, other)", "score"
-    )
-    return top_per_group(matches, ["node"], [JACCARD.best_first(), "other"], k).drop("rank")
+    members = ranked(materialize(bucket_members(links, bands)), ["bucket", "degree", F.xxhash64("bucket", "node")])
+    buckets = materialize(members.groupBy("bucket").count().where(F.col("count") > k + 1))
+    askers, reach = members, k
+    found = links.limit(0).selectExpr("node", "node AS other", "0D AS score")
+    while True:
+        matches = _matches(links, _neighbours(askers, members, reach, threshold), threshold)
+        earlier, every = found, found.unionByName(matches).distinct()
+        found, seen = materialize_counted(top_per_group(every, ["node"], [-F.col("score"), "other"], k).drop("rank"))
+        discard(earlier)
 
+        served = found.groupBy("node").count().where(F.col("count") == k)
+        crowded = skew_join(members, buckets.where(F.col("count") > reach + 1), "bucket", "left_semi")
+        lacking, left = materialize_counted(crowded.select("node").distinct().join(served, "node", "left_anti"))
+        tolerated = seen["rows"] * (1 - recall) / recall
+        if k * left["rows"] <= tolerated:
+            return found
+        sample = materialize(lacking.orderBy(F.xxhash64("node", F.lit(reach))).limit(audited))
+        if _missed_rows(links, sample, found, threshold, k) * max(1, left["rows"] / audited) <= tolerated:
+            return found
+        askers, reach = members.join(lacking, "node", "left_semi"), reach * _WIDENING
 
-def _bucket_members(links: DataFrame, bands: int) -> DataFrame:
+
+def bucket_members(links: DataFrame, bands: int) -> DataFrame:
     """(node, degree, bucket), once per band."""
     hashed = links.selectExpr("node", "item", f"explode(sequence(0, {bands - 1}, {_BANDS_PER_ROW})) AS first_band")
     buckets = (f"xxhash64(min(hash({band}, seed)), min(hash(seed, {band})))" for band in range(_BANDS_PER_ROW))
@@ -49,3 +61,41 @@ def _bucket_members(links: DataFrame, bands: int) -> DataFrame:
         .agg(F.count("*").alias("degree"), F.expr(f"array({', '.join(buckets)}) AS buckets"))
         .selectExpr("node", "degree", f"explode(slice(buckets, 1, {bands} - first_band)) AS bucket")
     )
+
+
+def _neighbours(askers: DataFrame, members: DataFrame, reach: int, threshold: float) -> DataFrame:
+    """Distinct (node, other) within `reach` ranks of each other in a bucket, if their sizes allow a match."""
+    asking = askers.selectExpr("*", f"explode(sequence(rank div {reach} - 1, rank div {reach} + 1)) AS block")
+    others = members.selectExpr(
+        "bucket", f"rank div {reach} AS block", "node AS other", "degree AS other_degree", "rank AS other_rank"
+    )
+    return (
+        fan_out(asking, "bucket", "block")
+        .join(others, ["bucket", "block"])
+        .where(f"node != other AND abs(rank - other_rank) <= {reach} AND {_compatible(threshold)}")
+        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+        .distinct()
+    )
+
+
+def _matches(links: DataFrame, pairs: DataFrame, threshold: float) -> DataFrame:
+    scored = pair_overlaps(links, pairs).withColumn("score", F.expr(JACCARD.score)).where(F.col("score") >= threshold)
+    return scored.selectExpr("stack(2, node, other, other, node) AS (node, other)", "score")
+
+
+def _missed_rows(links: DataFrame, sample: DataFrame, found: DataFrame, threshold: float, k: int) -> int:
+    """How many more rows the few nodes of `sample` could have than they have in `found`."""
+    sized = materialize(skew_join(links, links.groupBy("node").agg(F.count("*").alias("degree")), "node"))
+    others = sized.selectExpr("item", "node AS other", "degree AS other_degree")
+    matches = (
+        tiled_join(sized.join(F.broadcast(sample), "node"), others, ["item"])
+        .where(f"node != other AND {_compatible(threshold)}")
+        .groupBy("node", "other")
+        .agg(F.count("*").alias("common"), F.expr("max(degree + other_degree) AS degrees"))
+        .where(f"{JACCARD.score} >= {threshold}D")
+    )
+    return top_per_group(matches, ["node"], ["other"], k).count() - found.join(F.broadcast(sample), "node").count()
+
+
+def _compatible(threshold: float) -> str:
+    return f"least(degree, other_degree) >= {threshold} * greatest(degree, other_degree)"

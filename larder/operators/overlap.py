@@ -8,6 +8,9 @@ Instead every node carries its list of hubs, its profile, and a pair found throu
 gets its common hubs by comparing profiles. That leaves the pairs that share only hubs. Among the
 nodes that share the same hubs with me, the score depends at most on their degree, so the best are
 simply the first few by degree and id. `_profile_pairs` finds those without visiting the others.
+
+Where nearly all profiles overlap in nearly every way, nothing can be ruled out unseen. Those profiles
+are compared in tiles, and only each one's best few leave a task.
 """
 
 from __future__ import annotations
@@ -25,10 +28,10 @@ from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join, tiled_join
 
 HUB_SIZE = 256
-# A node with more hubs than this has no profile; all of its items count as ordinary for it.
+# A profile holds this many of a node's most popular hubs. Its rarer ones count as ordinary for it.
 MAX_PROFILE = 256
-# Extra entries on a shortlist, to make up for those that a node has to skip as excluded.
-_SPARE_ENTRIES = 10
+# A node that has to skip most of its shortlist as excluded asks for one that is this many times as long.
+_LENGTHENING = 4
 # Hubs count as ordinary while all of them together make no more pairs than this many of the smallest.
 _TOLERATED_HUBS = 16
 
@@ -54,9 +57,7 @@ def top_matches(
         "node", "number AS item", "size", "weight"
     )
     nodes = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, any_hubs)
-    members = materialize(
-        skew_join(shared, nodes, "node").withColumn("deferred", F.expr(f"size > {hub_size} AND size(hubs) > 0"))
-    )
+    members = materialize(skew_join(shared, nodes, "node").withColumn("deferred", F.expr("array_contains(hubs, item)")))
 
     order = [measure.best_first(), "other"]
     paired = _without(_ordinary_pairs(members, measure, any_hubs), excluded)
@@ -64,7 +65,7 @@ def top_matches(
     best = top_per_group(both_ways, ["node"], order, k)
     if any_hubs:
         # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
-        through_hubs = _hub_matches(nodes.where("size(hubs) > 0"), members, measure, k, excluded, hub_size)
+        through_hubs = _hub_matches(nodes.where("size(hubs) > 0"), measure, k, excluded, hub_size)
         found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
         merged = found.agg(F.max("common").alias("common"), F.max("score").alias("score"))
         best = top_per_group(merged, ["node"], order, k)
@@ -80,12 +81,10 @@ def top_named_matches(links: DataFrame, measure: Measure, k: int) -> DataFrame:
 def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
     """(node, degree, hubs, weights): `hubs` is the profile, most popular first, or empty."""
     nodes = links.groupBy("node").agg((F.count("*") if measure.uses_degrees else F.lit(0)).alias("degree"))
-    entries = top_per_group(hub_links, ["node"], ["item"], MAX_PROFILE + 1) if any_hubs else hub_links.limit(0)
-    profiles = (
-        entries.groupBy("node")
-        .agg(F.expr("sort_array(collect_list(struct(size, item, weight)), false) AS entries"))
-        .where(f"size(entries) <= {MAX_PROFILE}")
-    )
+    popular_first = [F.desc("size"), F.desc("item")]
+    entries = top_per_group(hub_links, ["node"], popular_first, MAX_PROFILE) if any_hubs else hub_links.limit(0)
+    listed = F.expr("sort_array(collect_list(struct(size, item, weight)), false) AS entries")
+    profiles = entries.groupBy("node").agg(listed)
     return materialize(
         nodes.join(profiles, "node", "left").selectExpr(
             "node",
@@ -126,105 +125,117 @@ def _ordinary_pairs(members: DataFrame, measure: Measure, any_hubs: bool) -> Dat
     )
 
 
-def _hub_matches(
-    nodes: DataFrame, members: DataFrame, measure: Measure, k: int, excluded: DataFrame | None, hub_size: int
-) -> DataFrame:
-    """(node, other, common, score) by hubs alone: the `k` best of each node."""
-    spare = 0 if excluded is None else _SPARE_ENTRIES
-    shortlists = _shortlists(nodes, measure, k + 1 + spare, hub_size)
-    matches = skew_join(fan_out(nodes, "node"), shortlists, "hubs").selectExpr(
-        "node", "other", "common", "weight", "degree + other_degree AS degrees"
-    )
-    if excluded is not None:
+def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame | None, hub_size: int) -> DataFrame:
+    """(node, other, common, score) by hubs alone: at least the `k` best of each node."""
+    askers, length, found = nodes, k + 1 if excluded is None else 2 * k + 1, []
+    while True:
+        shortlists = _shortlists(nodes, askers, measure, length, hub_size)
+        matches = skew_join(fan_out(askers, "node"), shortlists, "hubs").where("node != other")
+        matches = matches.withColumn("degrees", F.expr("degree + other_degree"))
+        scored = _without(matches.selectExpr("node", "other", "common", f"{measure.score} AS score"), excluded)
+        found.append(top_per_group(scored, ["node"], [measure.best_first(), "other"], k).drop("rank"))
+        if excluded is None:
+            break
         skipped = matches.join(excluded, ["node", "other"], "left_semi").groupBy("node").count()
-        short, seen = materialize_counted(skipped.where(F.col("count") > spare).select("node"))
-        if seen["rows"]:
-            in_full = _all_hub_matches(members.where("deferred"), short)
-            matches = matches.join(short, "node", "left_anti").unionByName(in_full)
-    scored = matches.where("node != other").selectExpr("node", "other", "common", f"{measure.score} AS score")
-    return top_per_group(_without(scored, excluded), ["node"], [measure.best_first(), "other"], k).drop("rank")
+        askers, seen = materialize_counted(nodes.join(skipped.where(F.col("count") >= length - k), "node", "left_semi"))
+        if not seen["rows"]:
+            break
+        length *= _LENGTHENING
+    return reduce(DataFrame.unionByName, found)
 
 
-def _shortlists(nodes: DataFrame, measure: Measure, length: int, hub_size: int) -> DataFrame:
-    """(hubs, other, other_degree, common, weight): per profile, nodes among which are its `length` best."""
+def _shortlists(nodes: DataFrame, askers: DataFrame, measure: Measure, length: int, hub_size: int) -> DataFrame:
+    """(hubs, other, other_degree, common, weight): per profile of `askers`, nodes that include its `length` best."""
     leaders = materialize(top_per_group(nodes, ["hubs"], ["degree", "node"], length))
+    asking = askers.selectExpr("hubs", "true AS asks").distinct()
     # A profile goes by the name of its first node.
-    profiles = leaders.where("rank = 1").drop("rank")
-    pairs = skew_join(_profile_pairs(profiles, length, max(hub_size, length)), profiles.drop("degree"), "node")
+    profiles = materialize(leaders.where("rank = 1").drop("rank").join(asking, "hubs", "left").fillna(False, "asks"))
+    pairs = _profile_pairs(profiles, measure, length, max(hub_size, length))
+    pairs = skew_join(pairs.distinct(), profiles.select("node", "hubs", "weights"), "node")
     pairs = skew_join(pairs, profiles.selectExpr("node AS other", "hubs AS other_hubs"), "other")
-    hub_count, hub_weight = _hub_overlap(measure)
-    compared = pairs.selectExpr("hubs", "other_hubs", f"bigint({hub_count}) AS common", f"{hub_weight} AS weight")
     others = leaders.selectExpr("hubs AS other_hubs", "node AS other", "degree AS other_degree")
-    entries = skew_join(compared, others, "other_hubs").drop("other_hubs")
+    entries = skew_join(_compared(pairs, measure, "hubs", "other_hubs"), others, "other_hubs").drop("other_hubs")
+    return materialize(_leading(entries, "hubs", measure, length))
+
+
+def _compared(pairs: DataFrame, measure: Measure, *columns: str) -> DataFrame:
+    hub_count, hub_weight = _hub_overlap(measure)
+    return pairs.selectExpr(*columns, f"bigint({hub_count}) AS common", f"{hub_weight} AS weight")
+
+
+def _leading(entries: DataFrame, asker: str, measure: Measure, length: int) -> DataFrame:
+    """Those (other, other_degree, common, weight) that can be among an `asker`'s `length` best, at any degree."""
     if measure.uses_degrees:
-        best = top_per_group(entries, ["hubs", "common"], ["other_degree", "other"], length)
+        best = top_per_group(entries, [asker, "common"], ["other_degree", "other"], length)
     else:
         scored = entries.withColumn("score", F.expr(measure.score))
-        best = top_per_group(scored, ["hubs"], [measure.best_first(), "other"], length)
-    return materialize(best.select(*entries.columns))
+        best = top_per_group(scored, [asker], [measure.best_first(), "other"], length)
+    return best.select(*entries.columns)
 
 
-def _all_hub_matches(hub_members: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Everyone who shares a hub with one of the few `nodes` whose shortlist was mostly excluded."""
-    others = hub_members.selectExpr("item", "node AS other", "degree AS other_degree")
-    return (
-        tiled_join(hub_members.join(nodes, "node", "left_semi"), others, ["item"])
-        .groupBy("node", "other")
-        .agg(
-            F.count("*").alias("common"),
-            F.sum("weight").alias("weight"),
-            F.expr("max(degree + other_degree) AS degrees"),
-        )
-    )
+def _profile_pairs(profiles: DataFrame, measure: Measure, length: int, limit: int) -> DataFrame:
+    """(node, other), with repeats: for each profile that `asks`, those that can hold its `length` best matches.
 
-
-def _profile_pairs(profiles: DataFrame, length: int, limit: int) -> DataFrame:
-    """(node, other): for each profile, those that can hold its `length` best matches.
-
-    The profiles that contain a set of hubs form a group. A group of up to `limit` is paired up in full.
+    The profiles that contain a set of hubs form a group. A group of up to `limit` is compared in full.
     In a larger one each profile meets only the first `length` by degree and id. A later one can only
     matter by sharing a further hub, so the group is split by one more hub and treated alike. Where
     splitting would only multiply the work, because the profiles are nearly equal, it is not done.
     """
     hubs = profiles.select("node", "hubs")
-    crowded = profiles.selectExpr("node", "degree", "slice(hubs, 1, 0) AS shared", "0 AS passed")
+    crowded = profiles.selectExpr("node", "degree", "asks", "slice(hubs, 1, 0) AS shared", "0 AS passed")
     members, groups, seen = _split(crowded, hubs, limit)
-    in_full, found = [], []
+    in_full, found = [], [profiles.where("asks").selectExpr("node", "node AS other")]
     while True:
-        small = groups.where(F.col("count").between(2, limit))
-        in_full.append(skew_join(members, small, "shared", "left_semi"))
+        in_full.append(skew_join(members, groups.where(F.col("count") <= limit), "shared", "left_semi"))
         if not seen["crowded"]:
             break
         large = groups.where(F.col("count") > limit)
         crowded = materialize(skew_join(members, large, "shared", "left_semi"))
         first = top_per_group(crowded, ["shared"], ["degree", "node"], length).selectExpr("shared", "node AS other")
-        found.append(skew_join(fan_out(crowded, "node"), first, "shared").select("node", "other"))
+        found.append(skew_join(fan_out(crowded.where("asks"), "node"), first, "shared").select("node", "other"))
 
         members, groups, seen = _split(crowded, hubs, limit)
         if seen["crowded"]:
             parent = F.expr("slice(shared, 1, size(shared) - 1)")
-            work = groups.groupBy(parent.alias("shared")).agg(F.expr("sum(pow(count, 2)) AS work"))
-            dense = materialize(large.join(work, "shared").where("work > 4 * pow(count, 2)").select("shared"))
+            parts = groups.groupBy(parent.alias("shared")).agg(F.sum("work").alias("work_if_split"))
+            dense = materialize(large.join(parts, "shared").where("work_if_split > 4 * work").select("shared"))
             in_full.append(skew_join(crowded, dense, "shared", "left_semi"))
             groups = skew_join(groups.withColumn("parent", parent), dense.toDF("parent"), "parent", "left_anti")
-    whole = materialize(reduce(DataFrame.unionByName, in_full).select("shared", "node"))
-    found.append(tiled_join(whole, whole.toDF("shared", "other"), ["shared"]).drop("shared"))
-    found.append(profiles.selectExpr("node", "node AS other"))
-    return reduce(DataFrame.unionByName, found).distinct()
+    whole = skew_join(reduce(DataFrame.unionByName, in_full).select("shared", "node"), profiles, "node")
+    return reduce(DataFrame.unionByName, [*found, _best_within_groups(materialize(whole), measure, length)])
+
+
+def _best_within_groups(members: DataFrame, measure: Measure, length: int) -> DataFrame:
+    """(node, other): the best that each asking profile finds by meeting all of its groups.
+
+    Two profiles may be in many groups together. They count in the one that their first common hubs name, so a
+    task sees no pair twice and can drop all but the best before anything is shuffled.
+    """
+    others = members.selectExpr("shared", "node AS other", "degree AS other_degree", "hubs AS other_hubs")
+    # The hubs that come before the last one of the group, without being in it.
+    skipped = "array_except(slice({0}, 1, int(array_position({0}, element_at(shared, -1)))), shared) AS {0}_skipped"
+    sides = members.where("asks").drop("degree", "asks"), others
+    sides = (side.selectExpr("*", skipped.format(name)) for side, name in zip(sides, ("hubs", "other_hubs")))
+    pairs = tiled_join(*sides, ["shared"]).where("NOT arrays_overlap(hubs_skipped, other_hubs_skipped)")
+    compared = _compared(pairs, measure, "node", "other", "other_degree")
+    return _leading(compared, "node", measure, length).select("node", "other")
 
 
 def _split(members: DataFrame, hubs: DataFrame, limit: int) -> tuple[DataFrame, DataFrame, dict]:
     """Add to each member's `shared` one of the hubs that it has not `passed`, in every way.
 
-    Returns the new members, their groups (shared, count), and how many of those are `crowded`.
+    Returns the new members, the groups (shared, count, work) in which someone has anyone to ask, and how
+    many of those are `crowded`.
     """
     onward = skew_join(fan_out(members, "node"), hubs, "node").selectExpr(
-        "node", "degree", "shared", "passed", "posexplode(slice(hubs, passed + 1, size(hubs)))"
+        "*", "posexplode(slice(hubs, passed + 1, size(hubs)))"
     )
     members = materialize(
-        onward.selectExpr("node", "degree", "array_append(shared, col) AS shared", "passed + pos + 1 AS passed")
+        onward.selectExpr("node", "degree", "asks", "array_append(shared, col) AS shared", "passed + pos + 1 AS passed")
     )
-    return members, *materialize_counted(members.groupBy("shared").count(), crowded=F.count_if(F.col("count") > limit))
+    work = F.expr("1D * count_if(asks) * count(*) AS work")
+    groups = members.groupBy("shared").agg(F.count("*").alias("count"), work).where("count > 1 AND work > 0")
+    return members, *materialize_counted(groups, crowded=F.count_if(F.col("count") > limit))
 
 
 def _without(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:

@@ -31,7 +31,7 @@ def similar_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_similar_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Find most of each customer's close matches, at a cost that is linear in the purchases."""
+    """Find most of each customer's close matches, without comparing all who share a product."""
     return similarity.close_customers(graph_in(spark, folder))
 
 

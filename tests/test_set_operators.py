@@ -10,7 +10,7 @@ from itertools import combinations, permutations
 import pytest
 
 from larder.operators import itemsets, measures, overlap
-from larder.operators.best_pairs import LikelyLinks, identical_pairs
+from larder.operators.best_pairs import LikelyLinks, identical_pairs, most_similar_pairs, similarity_bar
 from larder.operators.measures import ADAMIC_ADAR, COMMON_ITEMS, JACCARD, Measure, pair_overlaps, with_weights
 from larder.operators.overlap import top_matches
 from larder.plans.scratch import materialize
@@ -64,7 +64,7 @@ def test_matches_through_hubs_are_exact(spark, measure):
     assert_same_rows(found.collect(), best_per_node(all_scores(held, measure), 3))
 
 
-def test_a_node_with_too_many_hubs_is_matched_item_by_item(spark, as_if_large, monkeypatch):
+def test_hubs_beyond_a_full_profile_are_matched_item_by_item(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(overlap, "MAX_PROFILE", 2)
     held = holdings()
     found = top_matches(as_table(spark, held), JACCARD, k=3, hub_size=5)
@@ -96,6 +96,14 @@ def test_identical_pairs_come_in_order(spark):
     assert_same_rows(identical_pairs(as_table(spark, held), 7).collect(), twins[:7])
 
 
+def test_pruning_by_a_bar_loses_no_similar_pair(spark):
+    held = {node: items | {1_000 + node} for node, items in holdings().items()}
+    expected = [(node, other, score) for node, other, _, score in all_scores(held, JACCARD)][:41]
+    bar = similarity_bar(as_table(spark, held), 41)
+    assert 0 < bar <= expected[-1][2]
+    assert_same_rows(most_similar_pairs(as_table(spark, held), 41, bar, hub_size=20).collect(), expected)
+
+
 def test_pruning_by_a_bar_loses_no_likely_link(spark):
     held = holdings()
     search = LikelyLinks(as_table(spark, held), 10)
