@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +15,8 @@ from larder.plans.skew import skew_join
 
 # Categories that a product is most often bought with, kept as clues next to the words of its name.
 _COMPANION_CATEGORIES = 2
-_MAX_VOCABULARY = 1 << 16
+# Each category is smoothed as if it had this many more clues, spread evenly over all features.
+_IMAGINED_CLUES = 200
 
 
 def with_clues(graph: Graph, held_out: Column) -> DataFrame:
@@ -34,15 +35,18 @@ def with_clues(graph: Graph, held_out: Column) -> DataFrame:
     return materialize(described.selectExpr("product_id", "held_out", "category", clues))
 
 
-def train(products: DataFrame) -> PipelineModel | None:
-    """Fit the model on the products with a category; None if there are none."""
+def train(products: DataFrame, features: int = 2**16) -> PipelineModel | None:
+    """Fit the model on the products with a category; None if there are none.
+
+    Every clue counts, hashed to one of `features` weights per category.
+    """
     known = products.where("category IS NOT NULL")
     if known.isEmpty():
         return None
     labels = StringIndexer(inputCol="category", outputCol="label").fit(known)
     stages = [
-        CountVectorizer(inputCol="clues", outputCol="features", vocabSize=_MAX_VOCABULARY),
-        NaiveBayes(smoothing=0.1),
+        HashingTF(inputCol="clues", outputCol="features", numFeatures=features),
+        NaiveBayes(smoothing=_IMAGINED_CLUES / features),
         IndexToString(inputCol="prediction", outputCol="predicted_category", labels=labels.labelsArray[0]),
     ]
     return Pipeline(stages=stages).fit(labels.transform(known))

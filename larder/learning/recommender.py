@@ -66,8 +66,11 @@ class Recommender:
         liked = skew_join(fan_out(owned, "customer_id", "product"), self.affinities, "product").selectExpr(
             "customer_id", "next_product AS product", f"bigint(lift / sqrt(count) / {_UNIT}D) AS evidence"
         )
-        # Enough of the most popular products to leave `k` after those already bought.
-        popular = counts.selectExpr("customer_id", f"explode(sequence(1, count + {k})) AS product", "0L AS evidence")
+        # The `k` most popular unbought products lie within `k` places after the start or after a bought one.
+        starts = owned.where(f"product < count + {k}").select("customer_id", "product")
+        popular = starts.union(counts.selectExpr("customer_id", "0")).selectExpr(
+            "customer_id", f"explode(sequence(product + 1, product + {k})) AS product", "0L AS evidence"
+        )
         fresh = (
             liked.unionByName(popular)
             .unionByName(owned.drop("count"), allowMissingColumns=True)

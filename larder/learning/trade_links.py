@@ -41,8 +41,6 @@ _FEATURES = {
     "no_distance": "double(distance_m IS NULL)",
     "log_distance": "coalesce(ln(1 + distance_m / 1000), 0)",
 }
-# Partners drawn for each customer from everyone, and from their own area.
-_STRANGERS, _LOCALS = 3, 1
 # Partners are drawn within random blocks of about this size, so that no task sorts a whole group.
 _SAMPLING_BLOCK = 64
 
@@ -93,12 +91,16 @@ class History:
         return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(columns)
 
 
-def train(history: History, horizon_days: int = 92) -> LogisticRegressionModel:
-    """Fit the model on the first trades of the last `horizon_days` before the cutoff."""
+def train(history: History, horizon_days: int = 92, strangers: int = 3, neighbours: int = 1) -> LogisticRegressionModel:
+    """Fit the model on all first trades of the last `horizon_days` before the cutoff.
+
+    The pairs that did not trade are a sample: per customer, `strangers` from anywhere and `neighbours` from
+    the same area.
+    """
     earlier = history.rewound(horizon_days)
     started = history.trades.where((F.col("since") >= earlier.cutoff) & F.expr("node < item"))
     pairs = started.selectExpr("node", "item AS other", "1D AS label").unionByName(
-        history.untraded(_sampled_pairs(earlier)).withColumn("label", F.lit(0.0))
+        history.untraded(_sampled_pairs(earlier, strangers, neighbours)).withColumn("label", F.lit(0.0))
     )
     examples = earlier.describe(materialize(pairs)).select("features", "label")
     # One featureless example of each outcome keeps the fit defined when the history has none.
@@ -119,19 +121,19 @@ def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("request_id", vector_to_array("probability")[1].alias("probability"))
 
 
-def _sampled_pairs(history: History) -> DataFrame:
+def _sampled_pairs(history: History, strangers: int, neighbours: int) -> DataFrame:
     """Distinct (node, other): a few random partners for every known customer."""
     owners = history.points.selectExpr("owner AS node", "floor(latitude * 4) * 2000 + floor(longitude * 4) AS area")
     everyone = owners.select("node").union(history.purchases.select("node")).union(history.trades.select("node"))
     members = materialize(
-        everyone.selectExpr("node", "0L AS area", f"{_STRANGERS} AS partners")
-        .union(owners.selectExpr("node", "area", f"{_LOCALS} AS partners"))
+        everyone.selectExpr("node", "0L AS area", f"{strangers} AS partners")
+        .union(owners.selectExpr("node", "area", f"{neighbours} AS partners"))
         .distinct()
     )
     group = ["area", "partners"]
     draw = F.xxhash64("node", *group)
     shuffled = Window.partitionBy(*group, F.pmod(draw, F.ceil(F.col("count") / _SAMPLING_BLOCK))).orderBy(draw, "node")
-    following = F.array(*(F.lead("node", step + 1).over(shuffled) for step in range(max(_STRANGERS, _LOCALS))))
+    following = F.array(*(F.lead("node", step + 1).over(shuffled) for step in range(max(strangers, neighbours))))
     return (
         skew_join(members, members.groupBy(*group).count(), group)
         .withColumn("following", following)

@@ -8,17 +8,17 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.numbers import uniform
 from larder.operators.components import connected_components
+from larder.operators.numbering import ranked
 from larder.operators.paths import shortest_paths
-from larder.operators.ranking import top_overall, top_per_group
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import SkewedRows
+from larder.plans.skew import SkewedRows, skew_join
 
-# Nodes drawn from each component as the far ends of sampled paths.
-_TARGETS_PER_COMPONENT = 1_000
+_LEAST_SHARE = 0.05
 
 
 def reach_estimates(edges: DataFrame, max_hops: int, precision: int = 10) -> DataFrame:
@@ -42,44 +42,63 @@ def reach_estimates(edges: DataFrame, max_hops: int, precision: int = 10) -> Dat
     return reduce(DataFrame.unionByName, estimates).withColumn("reach", never_falling)
 
 
-def betweenness_estimates(edges: DataFrame, samples: int = 3_000) -> DataFrame:
+def betweenness_estimates(edges: DataFrame, samples: int = 3_000, total_error: float = 0.04) -> DataFrame:
     """(node, betweenness): the share of pairs of other nodes whose shortest path crosses the node.
 
-    Estimated from one random shortest path for each of `samples` random pairs (Riondato and
-    Kornaropoulos, 2014), so the absolute error depends on `samples` and not on the graph's size.
-    Pairs are drawn within components and weighted by their size, which wastes none on pairs
-    without a path.
+    Estimated from one random shortest path for each of about `samples` random pairs (Riondato and
+    Kornaropoulos, 2014), so the absolute error depends on `samples` and not on the graph's size. Only pairs that
+    are connected but not neighbours are drawn, since no others have anyone between them. The sample is doubled
+    until the standard error of the sum of all values is at most the share `total_error` of that sum.
     """
-    nodes, seen = materialize_counted(connected_components(edges.where("src < dst")))
-    total = seen["rows"]
-    if total < 3:
+    degrees = edges.groupBy(F.col("src").alias("node")).count()
+    nodes = materialize(connected_components(edges.where("src < dst")).join(degrees, "node"))
+    nodes = ranked(nodes, ["component", "node"])
+    nodes = skew_join(nodes, nodes.where("node = component").selectExpr("component", "rank AS first_rank"), "component")
+    nodes, seen = materialize_counted(nodes.selectExpr("*", "size - 1 - count AS far", "int(log2(size)) AS stratum"))
+    # Components of about equal size form a stratum, so there are a few dozen at most.
+    strata = dict(nodes.where("far > 0").groupBy("stratum").agg(F.sum(F.col("far").cast("double"))).collect())
+    if not strata:
         return nodes.selectExpr("node", "0D AS betweenness")
-    pairs, drawn = _sample_pairs(nodes.where("size > 2"), samples)
-    paths = shortest_paths(edges, pairs).join(F.broadcast(pairs.select("request", "size")), "request")
-    crossings = (
-        paths.selectExpr("explode(slice(path, 2, size(path) - 2)) AS node", "size")
-        .groupBy("node")
-        .agg(F.sum("size").alias("crossings"))
-    )
-    scale = drawn / ((total - 1) * (total - 2))
-    return nodes.join(crossings, "node", "left").selectExpr("node", f"coalesce(crossings, 0) * {scale}D AS betweenness")
+
+    while True:
+        pairs = _far_pairs(nodes, edges, strata, samples)
+        paths = shortest_paths(edges, pairs).join(F.broadcast(pairs), "request")
+        paths = materialize(paths.selectExpr("stratum", "slice(path, 2, size(path) - 2) AS between"))
+        inner = F.size("between")
+        drawn = paths.groupBy("stratum").agg(F.count("*"), F.avg(inner), F.var_pop(inner)).collect()
+        total = sum(strata[stratum] * mean for stratum, _, mean, _ in drawn)
+        variance = sum(strata[stratum] ** 2 * spread / count for stratum, count, _, spread in drawn)
+        if math.sqrt(variance) <= total_error * total:
+            break
+        samples *= 2
+
+    all_pairs = (seen["rows"] - 1) * (seen["rows"] - 2)
+    share = _by_stratum({stratum: strata[stratum] / count / all_pairs for stratum, count, _, _ in drawn})
+    crossed = paths.select(F.explode("between").alias("node"), share.alias("share"))
+    crossed = crossed.groupBy("node").agg(F.sum("share").alias("betweenness"))
+    return nodes.select("node").join(crossed, "node", "left").fillna(0.0, "betweenness")
 
 
-def _sample_pairs(nodes: DataFrame, samples: int) -> tuple[DataFrame, float]:
-    """At most `samples` (request, source, target, size), and how many nodes each source stands for.
+def _far_pairs(nodes: DataFrame, edges: DataFrame, strata: dict[int, float], samples: int) -> DataFrame:
+    """Stored (request, source, target, stratum), drawn evenly from each stratum's pairs that are not neighbours.
 
-    In a graph with fewer nodes than samples, every node is a source equally often and walks through
-    its component's targets in turn, so the estimate of a small graph is nearly exact.
+    A stratum gets its share of `samples`, or a fixed part of them if that is more: a few long chains can hold
+    much of the total with few of the pairs.
     """
-    population = nodes.count()
-    turns = max(1, samples // max(population, 1))
-    tickets = nodes.selectExpr("*", f"explode(sequence(1, {turns})) AS turn")
-    sources = top_overall(tickets, [F.xxhash64("node")], samples)
-    sources = materialize(sources.withColumnsRenamed({"rank": "request", "node": "source"}))
-    candidates = nodes.join(F.broadcast(sources.select("component")), "component", "left_semi")
-    targets = top_per_group(candidates, ["component"], [F.xxhash64("node", "component")], _TARGETS_PER_COMPONENT)
-    choices = f"least(size, {_TARGETS_PER_COMPONENT})"
-    wanted = sources.withColumn("rank", F.expr(f"pmod(pmod(xxhash64(source, 1), {choices}) + turn, {choices}) + 1"))
-    pairs = targets.selectExpr("component", "rank", "node AS target").join(F.broadcast(wanted), ["component", "rank"])
-    taken = min(samples, population * turns)
-    return materialize(pairs.select("request", "source", "target", "size")), population / (taken or math.inf)
+    everything = sum(strata.values())
+    rates = {stratum: samples * max(1 / everything, _LEAST_SHARE / pairs) for stratum, pairs in strata.items()}
+    tickets = F.floor(F.col("far") * _by_stratum(rates) + uniform("node", F.lit(samples)))
+    sources = materialize(nodes.withColumn("tickets", tickets).where("tickets > 0"))
+    # Targets are drawn from the whole component until one is no neighbour. These tries fail once in 3,000 times.
+    tries = sources.selectExpr("*", "explode(sequence(1, tickets)) AS ticket").selectExpr(
+        "xxhash64(node, ticket) AS request", "*", "explode(sequence(1, ceil(8 * size / far))) AS try"
+    )
+    rank = "first_rank + pmod(xxhash64(request, try), size) AS rank"
+    tries = tries.selectExpr("request", "node AS source", "stratum", "try", rank)
+    tries = tries.join(nodes.selectExpr("rank", "node AS target"), "rank").where("source != target")
+    far = materialize(tries).join(edges.selectExpr("src AS source", "dst AS target"), ["source", "target"], "left_anti")
+    return materialize(far.groupBy("request", "source", "stratum").agg(F.min_by("target", "try").alias("target")))
+
+
+def _by_stratum(values: dict[int, float]) -> Column:
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col("stratum")]
