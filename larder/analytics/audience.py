@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.upsert import with_stored
-from larder.sources.store import Store, Table
+from larder.plans.scratch import materialize
+from larder.sources.store import Store, Table, by_day
 
 # HyperLogLog with 2 ** 14 registers: a standard error of 0.8% in about 8 KB at most.
 _PRECISION = 14
@@ -17,6 +18,7 @@ SKETCHES = Table(
     "product_customer_sketches",
     {"product_id": "string", "month": "string", "sketch": "binary"},
     key=("product_id", "month"),
+    part=by_day("date(month)"),
 )
 
 
@@ -26,8 +28,9 @@ def add_to_sketches(purchases: DataFrame, store: Store) -> None:
         F.hll_sketch_agg("customer_id", _PRECISION).alias("sketch")
     )
     if SKETCHES in store:
+        sketches = materialize(sketches)
         merged = F.coalesce(F.hll_union("sketch", "stored.sketch"), "sketch")
-        sketches = with_stored(sketches, store[SKETCHES], SKETCHES.key).withColumn("sketch", merged)
+        sketches = with_stored(sketches, store.around(SKETCHES, sketches), SKETCHES.key).withColumn("sketch", merged)
     update = store.update()
     update.write(SKETCHES, sketches)
     update.commit()

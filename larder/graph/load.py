@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from larder.graph.model import CUSTOMER, ELEMENTS, LOCATED_AT, LOCATION, Element
 from larder.graph.quarantine import QUARANTINES, Quarantine
 from larder.operators.upsert import changed_rows
 from larder.plans.concurrent import map_jobs, side_by_side
-from larder.plans.scratch import scratch_scope
+from larder.plans.scratch import materialize, scratch_scope
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports, Source, SourceRows
 from larder.sources.store import Store, Table, Update
 
@@ -32,7 +33,9 @@ def sources_of(table: Table) -> tuple[Source, ...]:
 def stage_element(update: Update, element: Element, incoming: DataFrame, keep_newer: bool = False) -> None:
     """Stage the rows of `incoming`, one per key, that are new or differ from the stored ones."""
     if element in update.store:
-        changes = changed_rows(incoming, update.store[element], element.key, element.properties, keep_newer)
+        incoming = materialize(incoming)
+        stored = update.store.around(element, incoming)
+        changes = changed_rows(incoming, stored, element.key, element.properties, keep_newer)
     else:
         changes = incoming.withColumn("change_type", F.lit("created"))
     update.write(element, changes)
@@ -75,30 +78,37 @@ class GraphLoad:
     """The load of one delivery: invisible until it finishes, and resumable if it stops.
 
     The delivery's winning row for a key replaces the stored properties, whichever arrived first.
-    Nothing is deleted. Loading the same files again changes no row.
+    Nothing is deleted. Loading the same rows again changes nothing, whatever files they come in.
     """
 
     def __init__(self, exports: Exports, store: Store, tables: Sequence[Table] = ALL_TABLES):
         sources = {source for table in tables for source in sources_of(table)}
+        self._exports, self._tables = exports, tables
         self._rows = {source: exports[source] for source in sources}
-        # Rejects have no key to merge on, so a quarantine takes each delivered file only once.
-        self._marks = {
-            table: f"{table.name}-{exports.fingerprint([table.source])}" for table in tables if table in QUARANTINES
-        }
-        taken = [table for table, mark in self._marks.items() if store.mark(mark)]
-        self._tables = [table for table in tables if table not in taken]
+        self._deliveries: dict[Quarantine, str] = {}
         self._update = store.update(f"load-{exports.fingerprint(sources)}")
 
     def stage(self, tables: Sequence[Table]) -> None:
         """Write some of the load's tables without publishing them."""
-        stage_tables(self._update, self._rows, [table for table in self._tables if table in tables])
+        chosen = [table for table in self._tables if table in tables]
+        side_by_side(
+            self._exports.spark,
+            lambda: stage_tables(self._update, self._rows, [table for table in chosen if table not in QUARANTINES]),
+            *(partial(self._stage_rejects, table) for table in chosen if table in QUARANTINES),
+        )
 
     def finish(self) -> Store:
         """Write the tables that are still missing and publish all of them at once."""
         self.stage(self._tables)
-        self._update.commit(dict.fromkeys(self._marks.values(), True))
+        self._update.commit(dict.fromkeys(self._deliveries.values(), True))
         return self._update.store
 
+    def _stage_rejects(self, quarantine: Quarantine) -> None:
+        """Rejects have no key to merge on, so a quarantine takes each delivery once, and knows it by its rows."""
+        self._deliveries[quarantine] = f"{quarantine.name}-{self._exports.digest(quarantine.source)}"
+        if not self._update.store.mark(self._deliveries[quarantine]):
+            stage_tables(self._update, self._rows, [quarantine])
+
 
 def load_graph(exports: Exports, store: Store, tables: Sequence[Table] = ALL_TABLES) -> Store:
     """Merge `exports` into `store`, which may be empty, and return it at its new version."""

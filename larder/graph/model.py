@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 
 from larder.operators.upsert import VERSION
-from larder.sources.store import Table
+from larder.sources.store import Table, by_day, by_hash
 
 
 @dataclass(frozen=True, eq=False)
@@ -55,14 +55,22 @@ def _columns(key: dict[str, str], properties: dict[str, str]) -> dict[str, str]:
     return key | properties | ({VERSION: "timestamp_ntz"} if properties else {})
 
 
+def _part(key: dict[str, str]) -> str:
+    """Deliveries concern few days, so an element that has a day is stored by it. A transaction's id ends with one."""
+    if "transaction_id" in key:
+        return by_day("date(substring_index(transaction_id, '_', -1))")
+    days = [name for name, kind in key.items() if kind == "date"]
+    return by_day(days[0]) if days else by_hash(next(iter(key)))
+
+
 def _node(name: str, key: dict[str, str], **properties: str) -> NodeLabel:
-    return NodeLabel(name, _columns(key, properties), tuple(key))
+    return NodeLabel(name, _columns(key, properties), tuple(key), _part(key))
 
 
 def _edge(name: str, src: End, dst: End, parallel: dict[str, str] | None = None, **properties: str) -> EdgeType:
     """An edge type; `parallel` holds the columns that tell edges between the same ends apart."""
     key = {end.column: end.label.columns[end.label.id] for end in (src, dst)} | (parallel or {})
-    return EdgeType(name, _columns(key, properties), tuple(key), src=src, dst=dst)
+    return EdgeType(name, _columns(key, properties), tuple(key), _part(key), src=src, dst=dst)
 
 
 CUSTOMER = _node("Customer", {"customer_id": "bigint"}, customer_name="string", email_id="string")
@@ -112,3 +120,10 @@ NODE_LABELS = (CUSTOMER, PRODUCT, TRANSACTION, LOCATION)
 # The edge types that a load creates. BOUGHT_TOGETHER is added later, by the basket analysis.
 EDGE_TYPES = (PURCHASED, CONSUMED, SOLD_TO, LOCATED_AT)
 ELEMENTS = (*NODE_LABELS, *EDGE_TYPES)
+
+
+def edge_type(name: str) -> EdgeType:
+    for kind in (*EDGE_TYPES, BOUGHT_TOGETHER):
+        if kind.name == name:
+            return kind
+    raise ValueError(f"{name} is no edge type")

@@ -15,7 +15,7 @@ from larder.graph.model import CONSUMED, CUSTOMER, LOCATED_AT, PURCHASED, TRANSA
 from larder.queries.common import NEXT_DELIVERY, graph_in, open_store
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
 from larder.sources.store import Store
-from larder.streaming.backfill import backfill
+from larder.streaming.backfill import FILES_PER_BATCH, Batching, backfill
 from larder.streaming.counts import DAILY_COUNTS, PAIR_COUNTS, bought_together_job, daily_edges_job
 from larder.streaming.graph import customers_job, graph_job, homes_job
 from larder.streaming.neighbours import NEIGHBOURS, NeighbourFinder
@@ -23,9 +23,11 @@ from larder.streaming.networks import NETWORKS, networks_job
 from larder.streaming.runner import StreamJob
 
 
-def stream_graph_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_graph_load(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the stored graph current from a stream of facts; one row per purchase."""
-    store = _fed_with_facts(spark, folder, output, graph_job)
+    store = _fed_with_facts(spark, folder, output, files_per_batch, graph_job)
     return (
         store[PURCHASED]
         .withColumn("transaction_id", transaction_id())
@@ -35,42 +37,55 @@ def stream_graph_load(spark: SparkSession, folder: str, output: str | None = Non
     )
 
 
-def stream_customer_nodes(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_customer_nodes(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep each customer's latest details from a stream, with stubs for buyers until theirs arrive."""
-    store = _fed_with_facts(spark, folder, output, customers_job)
+    store = _fed_with_facts(spark, folder, output, files_per_batch, customers_job)
     return store[CUSTOMER].selectExpr(*CUSTOMER.visible, "arrived_at AS updated_at", "arrived_at IS NULL AS is_stub")
 
 
-def stream_located_at_edges(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_located_at_edges(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Link customers to locations from two streams, holding an address back until its customer appears."""
     exports = Exports.in_folder(spark, folder)
     job = partial(homes_job, locations=exports[GAZETTEER])
-    return backfill(job, exports, [ADDRESSES, FACTS], open_store(spark, output))[LOCATED_AT]
+    return backfill(job, exports, [ADDRESSES, FACTS], open_store(spark, output), Batching(files_per_batch))[LOCATED_AT]
 
 
-def stream_bought_together(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_bought_together(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep bought-together counts current while the rows of a basket arrive at different times."""
-    return _fed_with_facts(spark, folder, output, bought_together_job)[PAIR_COUNTS]
+    return _fed_with_facts(spark, folder, output, files_per_batch, bought_together_job)[PAIR_COUNTS]
 
 
-def stream_daily_relationships(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_relationships(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Count new purchase and resale edges per day, and how many came late."""
-    return _fed_with_facts(spark, folder, output, daily_edges_job)[DAILY_COUNTS]
+    return _fed_with_facts(spark, folder, output, files_per_batch, daily_edges_job)[DAILY_COUNTS]
 
 
-def stream_resale_components(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_resale_components(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep trading networks current as new resales join them up."""
-    return _fed_with_facts(spark, folder, output, networks_job)[NETWORKS]
+    return _fed_with_facts(spark, folder, output, files_per_batch, networks_job)[NETWORKS]
 
 
-def stream_nearest_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_nearest_customers(
+    spark: SparkSession, folder: str, output: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Find the five nearest established customers for each address of the next delivery."""
     finder = NeighbourFinder(graph_in(spark, folder))
     delivery = Exports.in_folder(spark, folder, NEXT_DELIVERY)
-    return backfill(finder.job, delivery, [ADDRESSES], open_store(spark, output))[NEIGHBOURS]
+    return backfill(finder.job, delivery, [ADDRESSES], open_store(spark, output), Batching(files_per_batch))[NEIGHBOURS]
 
 
 def _fed_with_facts(
-    spark: SparkSession, folder: str, output: str | None, make_job: Callable[[DataFrame], StreamJob]
+    spark: SparkSession, folder: str, output: str | None, files_per_batch: int, make_job: Callable[..., StreamJob]
 ) -> Store:
-    return backfill(make_job, Exports.in_folder(spark, folder), [FACTS], open_store(spark, output))
+    exports = Exports.in_folder(spark, folder)
+    return backfill(make_job, exports, [FACTS], open_store(spark, output), Batching(files_per_batch))

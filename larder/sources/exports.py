@@ -144,6 +144,14 @@ class Exports:
         return self._opened[source]
 
     def fingerprint(self, sources: Iterable[Source]) -> str:
-        """A short name for these very files, by which a load recognises a delivery it has seen."""
+        """A short name for these very files, by which a job finds the work that it began on them."""
         described = sorted(files.describe(self.spark, self.paths[one], self[one].inputFiles()) for one in sources)
         return hashlib.sha256("\n".join(described).encode()).hexdigest()[:20]
+
+    def digest(self, source: Source) -> str:
+        """A name for the rows of an export that does not depend on their order, their files or those files' times."""
+        delivered = self.spark.read.parquet(self.paths[source]).columns
+        # A hash passes over nulls, so where they are is hashed too.
+        values = ", ".join(f"{name} IS NULL, {name}" for name in source.columns if name in delivered)
+        count, total = self[source].selectExpr("count(*)", f"sum(CAST(xxhash64({values}) AS DECIMAL(28)))").first()
+        return f"{count}-{total}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from typing import Any
 from urllib.parse import unquote
 
@@ -17,6 +18,11 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the visible entries of `folder`; none if it does not exist."""
     system, location = hadoop_path(spark, folder)
@@ -26,6 +32,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def new_run(folder: str) -> str:
+    """An unused path in `folder`, named by the time, so that a repeated job never meets its earlier output."""
+    return f"{folder}/{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+
+
 def describe(spark: SparkSession, path: str, data_files: Sequence[str]) -> str:
     """Text that changes when the `data_files` at `path` are replaced. Object stores keep no folder times."""
     system, location = hadoop_path(spark, path)
@@ -55,13 +66,13 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def publish(rows: DataFrame, folder: str) -> None:
+def publish(rows: DataFrame, folder: str, rows_per_file: int) -> None:
     """Write `rows` as a Parquet folder that appears whole, unless it is there already."""
     system, location = hadoop_path(rows.sparkSession, folder)
     if system.exists(location):
         return
     draft = _draft_beside(folder)
-    rows.write.parquet(draft)
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(draft)
     if not system.rename(hadoop_path(rows.sparkSession, draft)[1], location):
         raise OSError(f"could not move {draft} to {folder}")
 

@@ -1,20 +1,26 @@
 """A folder of Parquet tables that change together, atomically, and are never overwritten.
 
-    tables/<table>/<id>/   Parquet rows: a first load, or the rows that one update changed
-    staged/<update>/       one receipt per table that an unfinished update has written in full
-    versions/<n>.json      the folders that make up each table in version n
+    tables/<table>/folder=<id>/   Parquet rows: a first load, or the rows that one update changed
+    staged/<update>/              one receipt per table that an unfinished update has written in full
+    versions/<n>.json             the folders that make up each table in version n
+    expired/<n>.json              says that the versions up to n may no longer be read
 
 Readers follow the newest version file, so they never see a folder that is half written or not yet
 committed. An update writes only the rows it changes, and keeps those that replace earlier ones apart,
 so that a reader joins with just these. One writer at a time is assumed; a second one fails at commit.
+
+A table is laid out in parts, such as days, that follow from its key. A span of parts has a subfolder of its
+own, and its files are sorted by part. A lookup so opens only the spans that it needs, and Parquet's page
+statistics lead it to the parts within them.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +31,30 @@ from larder.sources import files
 
 # A table with more folders than this is compacted by the next update that touches it.
 MAX_FOLDERS = 8
+_PARTS_PER_SPAN = 128
+
+
+def by_day(column: str) -> str:
+    """The `part` of a table with this date in its key. Days 180 years apart share a part."""
+    return f"pmod(unix_date({column}), 65536)"
+
+
+def by_hash(column: str) -> str:
+    """The `part` of a table whose key has no date."""
+    return f"pmod(hash({column}), {2 * _PARTS_PER_SPAN})"
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A stored table. A later row replaces an earlier one with its key; without a key, rows add up."""
+    """A stored table. A later row replaces an earlier one with its key; without a key, rows add up.
+
+    `part` is SQL for the part of the table that a row lies in.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
+    part: str = "0"
 
     @property
     def schema(self) -> str:
@@ -51,8 +72,9 @@ class Store:
         self.spark = spark
         self.path = path.rstrip("/")
         if version is None:
-            names = files.list_names(spark, f"{self.path}/versions")
-            version = int(names[-1].removesuffix(".json")) if names else 0
+            version = self._last_in("versions")
+        elif 0 < version <= self._last_in("expired"):
+            raise LookupError(f"version {version} of {self.path} has expired")
         self.version = version
         empty = {"tables": {}, "changes": {}, "marks": {}}
         self._contents = files.read_json(spark, self._version_file(version)) if version else empty
@@ -65,6 +87,13 @@ class Store:
         """The rows of `table`; none if it was never written."""
         return self._read(table, self._folders(table)).drop("change_type")
 
+    def around(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The parts of `table` that the stored `rows` would lie in, and so all its rows with their keys."""
+        if table not in self:
+            return self[table]
+        parts = [row[0] for row in rows.selectExpr(table.part).distinct().collect()]
+        return self._read(table, self._folders(table), parts).drop("change_type")
+
     def changes(self, table: Table) -> DataFrame:
         """The rows that this version wrote to `table`, with their `change_type` if they have one."""
         folder = self._contents["changes"].get(table.name)
@@ -78,37 +107,73 @@ class Store:
         """Begin an update. One whose `name` identifies its input goes on where an earlier attempt stopped."""
         return Update(self, name or uuid.uuid4().hex)
 
+    def expire(self, keep: int) -> list[str]:
+        """Close all but the `keep` newest versions to readers, and return the folders that only they needed.
+
+        Nothing is deleted here, since a reader may still be running. The folders are safe to remove after that.
+        """
+        if keep < 1:
+            raise ValueError("the newest version cannot expire")
+        newest, expired = self._last_in("versions"), self._last_in("expired")
+        if newest - keep > expired:
+            expired = newest - keep
+            files.create_json(self.spark, f"{self.path}/expired/{expired:010d}.json", {})
+        unneeded = self._used_by(range(1, expired + 1)) - self._used_by(range(expired + 1, newest + 1))
+        paths = (f"{self.path}/{path}" for path in sorted(unneeded))
+        return [path for path in paths if files.exists(self.spark, path)]
+
+    def _used_by(self, versions: range) -> set[str]:
+        used = set()
+        for contents in (files.read_json(self.spark, self._version_file(version)) for version in versions):
+            used.update(folder["path"] for folder in chain(contents["changes"].values(), *contents["tables"].values()))
+        return used
+
+    def _last_in(self, folder: str) -> int:
+        names = files.list_names(self.spark, f"{self.path}/{folder}")
+        return int(names[-1].removesuffix(".json")) if names else 0
+
     def _version_file(self, version: int) -> str:
         return f"{self.path}/versions/{version:010d}.json"
 
     def _folders(self, table: Table) -> list[dict]:
         return self._contents["tables"].get(table.name, [])
 
-    def _scan(self, table: Table, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, change_type string").option("recursiveFileLookup", True)
-        return reader.parquet(*(f"{self.path}/{path}" for path in paths))
-
-    def _read(self, table: Table, folders: list[dict]) -> DataFrame:
+    def _scan(self, table: Table, paths: list[str], parts: Sequence[int] | None = None) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, change_type string, part int, span int")
+        if paths:
+            reader = reader.option("basePath", f"{self.path}/tables/{table.name}")
+        rows = reader.parquet(*(f"{self.path}/{path}" for path in paths))
+        if parts is not None:
+            spans = {part // _PARTS_PER_SPAN for part in parts}
+            rows = rows.where(f"span IN ({_listed(spans)}) AND part IN ({_listed(parts)})")
+        return rows.select(*table.columns, "change_type")
+
+    def _read(self, table: Table, folders: list[dict], parts: Sequence[int] | None = None) -> DataFrame:
         """The rows of `folders` that no later one of them replaces."""
         paths = [folder["path"] for folder in folders]
         if not any(folder["replacing"] for folder in folders[1:]):
-            return self._scan(table, paths)
-        parts = []
+            return self._scan(table, paths, parts)
+        layers = []
         for age, path in enumerate(paths):
-            rows = self._scan(table, [path])
+            rows = self._scan(table, [path], parts)
             if later := [f"{folder['path']}/replaces=true" for folder in folders[age + 1 :] if folder["replacing"]]:
-                rows = rows.join(self._scan(table, later), list(table.key), "left_anti").select(*rows.columns)
-            parts.append(rows)
-        return reduce(DataFrame.union, parts)
+                rows = rows.join(self._scan(table, later, parts), list(table.key), "left_anti").select(*rows.columns)
+            layers.append(rows)
+        return reduce(DataFrame.union, layers)
 
     def _write(self, table: Table, rows: DataFrame, on_top: bool) -> dict:
         """Write a new folder. `on_top` of others, each row may replace one unless it says it was 'created'."""
-        path = f"tables/{table.name}/{uuid.uuid4().hex}"
+        path = f"tables/{table.name}/folder=_{uuid.uuid4().hex}"
         may_replace = on_top and bool(table.key) and bool(table.values)
-        marked = rows.selectExpr("*", f"{may_replace} AND NOT change_type <=> 'created' AS replaces")
+        marked = rows.selectExpr(
+            "*",
+            f"{may_replace} AND NOT change_type <=> 'created' AS replaces",
+            f"{table.part} AS part",
+            f"{table.part} DIV {_PARTS_PER_SPAN} AS span",
+        )
         marked, observation = observed(marked, replacing=F.count_if("replaces"))
-        writer = marked.write.partitionBy("replaces") if may_replace else marked.drop("replaces").write
-        writer.parquet(f"{self.path}/{path}")
+        ordered = marked.sortWithinPartitions("replaces", "span", "part")
+        ordered.write.partitionBy("replaces", "span").parquet(f"{self.path}/{path}")
         return {"path": path, **observation.get}
 
 
@@ -174,3 +239,7 @@ class Update:
             start -= 1
         folded = self.store._read(table, folders[start:])
         return [*folders[:start], self.store._write(table, folded, on_top=start > 0)]
+
+
+def _listed(numbers: Iterable[int]) -> str:
+    return ", ".join(map(str, numbers)) or "NULL"

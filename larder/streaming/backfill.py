@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,27 +13,41 @@ from larder.sources.exports import Exports, Source
 from larder.sources.store import Store
 from larder.streaming.runner import StreamJob, read_stream
 
+FILES_PER_BATCH = 1_000
+
+
+class Batching(NamedTuple):
+    """A batch has at most `max_files`, and an export with enough rows comes in at least `min_batches`."""
+
+    max_files: int = FILES_PER_BATCH
+    min_batches: int = 3
+
 
 def backfill(
-    make_job: Callable[..., StreamJob], exports: Exports, sources: Sequence[Source], store: Store, batches: int = 3
+    make_job: Callable[..., StreamJob],
+    exports: Exports,
+    sources: Sequence[Source],
+    store: Store,
+    batching: Batching = Batching(),
 ) -> Store:
     """Run the job that `make_job` builds from a stream of each of `sources`, until it has caught up.
 
     Called again on the same store, it resumes from the job's checkpoint.
     """
-    return make_job(*(export_stream(exports, source, store.path, batches) for source in sources)).catch_up(store)
+    return make_job(*(export_stream(exports, source, store.path, batching) for source in sources)).catch_up(store)
 
 
-def export_stream(exports: Exports, source: Source, work_folder: str, batches: int) -> DataFrame:
-    """An export as a stream of at least `batches` batches, if it has that many rows.
+def export_stream(exports: Exports, source: Source, work_folder: str, batching: Batching) -> DataFrame:
+    """An export as a stream, read where it lies.
 
-    A stream takes whole files of the declared types. An export of enough such files is read where it
-    lies. Any other is first copied, with all its rows, into smaller files under `work_folder`.
+    A stream takes whole files of the declared types. An export in other types, or in fewer files than batches
+    are asked for, is first cut into suitable files under `work_folder`, without a shuffle.
     """
     spark, rows, folder = exports.spark, exports[source], exports.paths[source]
     count = len(rows.inputFiles())
-    if count < batches or not source.is_stored_as(spark.read.parquet(folder, recursiveFileLookup=True)):
-        count = batches * -(-max(count, spark.sparkContext.defaultParallelism) // batches)
+    if count < batching.min_batches or not source.is_stored_as(spark.read.parquet(folder, recursiveFileLookup=True)):
         folder = f"{work_folder}/landing/{source.name}"
-        files.publish(rows.repartition(count), f"{folder}/{exports.fingerprint([source])}")
-    return read_stream(spark, source, folder, files_per_batch=count // batches)
+        copy = f"{folder}/{exports.fingerprint([source])}"
+        files.publish(rows, copy, rows_per_file=math.ceil(rows.count() / batching.min_batches))
+        count = len(files.list_names(spark, copy))
+    return read_stream(spark, source, folder, min(batching.max_files, max(1, count // batching.min_batches)))

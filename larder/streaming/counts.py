@@ -10,19 +10,23 @@ from larder.graph.model import PURCHASED, SOLD_TO
 from larder.operators.upsert import CHANGE_TYPE, new_rows, with_stored
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join, tiled_join
-from larder.sources.store import Table, Update
+from larder.sources.store import Table, Update, by_day, by_hash
 from larder.streaming.runner import StreamJob
 
-BASKET_LINES = Table("basket_lines", {name: PURCHASED.columns[name] for name in PURCHASED.key}, PURCHASED.key)
+BASKET_LINES = Table(
+    "basket_lines", {name: PURCHASED.columns[name] for name in PURCHASED.key}, PURCHASED.key, PURCHASED.part
+)
 PAIR_COUNTS = Table(
     "pair_counts",
     {"product_id_1": "string", "product_id_2": "string", "basket_count": "bigint", "last_purchase_date": "date"},
     key=("product_id_1", "product_id_2"),
+    part=by_hash("product_id_1"),
 )
 EDGE_ARRIVALS = Table(
     "edge_arrivals",
     {"rel_type": "string", "event_date": "date", "src": "bigint", "dst": "string", "late": "boolean"},
     key=("rel_type", "event_date", "src", "dst"),
+    part=by_day("event_date"),
 )
 DAILY_COUNTS = Table(
     "daily_counts",
@@ -36,22 +40,22 @@ def bought_together_job(facts: DataFrame) -> StreamJob:
     basket, pair = ["customer_id", "purchase_date"], ["product_id", "partner"]
 
     def stage(update: Update, batch: DataFrame) -> None:
-        store = update.store
-        update.write(BASKET_LINES, new_rows(batch.distinct(), store[BASKET_LINES], BASKET_LINES.key))
+        same_days = update.store.around(BASKET_LINES, batch)
+        update.write(BASKET_LINES, new_rows(batch.distinct(), same_days, BASKET_LINES.key))
         fresh = update.written(BASKET_LINES)
-        earlier = skew_join(store[BASKET_LINES], fresh.select(*basket).distinct(), basket, "left_semi")
+        earlier = skew_join(same_days, fresh.select(*basket).distinct(), basket, "left_semi")
         partners = materialize(
             earlier.selectExpr(*basket, "product_id AS partner", "true AS earlier").unionByName(
                 fresh.selectExpr(*basket, "product_id AS partner", "false AS earlier")
             )
         )
-        gained = (
+        gained = materialize(
             tiled_join(fresh, partners, basket)
             .where("earlier OR product_id < partner")
             .groupBy(F.least(*pair).alias("product_id_1"), F.greatest(*pair).alias("product_id_2"))
             .agg(F.count("*").alias("basket_count"), F.max("purchase_date").alias("last_purchase_date"))
         )
-        totals = with_stored(materialize(gained), store[PAIR_COUNTS], PAIR_COUNTS.key).selectExpr(
+        totals = with_stored(gained, update.store.around(PAIR_COUNTS, gained), PAIR_COUNTS.key).selectExpr(
             *PAIR_COUNTS.key,
             "basket_count + coalesce(stored.basket_count, 0) AS basket_count",
             "greatest(last_purchase_date, stored.last_purchase_date) AS last_purchase_date",
@@ -77,13 +81,13 @@ def daily_edges_job(facts: DataFrame, late_after_days: int = 7) -> StreamJob:
             )
             for kind, rows in ((PURCHASED, purchase_rows(batch)), (SOLD_TO, resale_rows(batch)))
         ]
-        edges = (
+        edges = materialize(
             statements[0]
             .unionByName(statements[1])
             .groupBy(*EDGE_ARRIVALS.key)
             .agg(F.count("*").alias("rows"), F.bool_and("late").alias("late"))
         )
-        compared = materialize(with_stored(edges, store[EDGE_ARRIVALS], EDGE_ARRIVALS.key))
+        compared = materialize(with_stored(edges, store.around(EDGE_ARRIVALS, edges), EDGE_ARRIVALS.key))
         # An edge stops being late if a row that arrived in time is delivered after all.
         in_time_now = "stored.late AND NOT late"
         update.write(EDGE_ARRIVALS, compared.where(f"stored IS NULL OR ({in_time_now})").selectExpr("*", CHANGE_TYPE))

@@ -15,8 +15,8 @@ from larder.sources.store import Table, Update
 from larder.streaming.runner import StreamJob
 from larder.streaming.state import first_sightings, new_winners
 
-SEEN_CUSTOMERS = Table("seen_customers", {"customer_id": "bigint"}, key=("customer_id",))
-SEEN_ADDRESSES = Table("seen_addresses", LOCATED_AT.columns, LOCATED_AT.key)
+SEEN_CUSTOMERS = Table("seen_customers", {"customer_id": "bigint"}, CUSTOMER.key, CUSTOMER.part)
+SEEN_ADDRESSES = Table("seen_addresses", LOCATED_AT.columns, LOCATED_AT.key, CUSTOMER.part)
 
 
 def graph_job(facts: DataFrame) -> StreamJob:
@@ -47,8 +47,10 @@ def homes_job(addresses: DataFrame, facts: DataFrame, locations: DataFrame) -> S
         known_places = locations.select("location_id").distinct()
         update.write(SEEN_CUSTOMERS, batch.where("location_id IS NULL"))
         update.write(SEEN_ADDRESSES, skew_join(batch.dropna(), known_places, "location_id", "left_semi"))
-        at_once = skew_join(update.written(SEEN_ADDRESSES), update[SEEN_CUSTOMERS], "customer_id", "left_semi")
-        held_back = skew_join(update.store[SEEN_ADDRESSES], update.written(SEEN_CUSTOMERS), "customer_id", "left_semi")
+        newcomers, new_addresses = update.written(SEEN_CUSTOMERS), update.written(SEEN_ADDRESSES)
+        known = update.store.around(SEEN_CUSTOMERS, new_addresses).unionByName(newcomers)
+        at_once = skew_join(new_addresses, known, "customer_id", "left_semi")
+        held_back = skew_join(update.store.around(SEEN_ADDRESSES, newcomers), newcomers, "customer_id", "left_semi")
         update.write(LOCATED_AT, at_once.unionByName(held_back))
 
     return StreamJob("homes", both, stage, output_mode="update")

@@ -10,10 +10,13 @@ from larder.operators.edges import relabel
 from larder.operators.upsert import with_stored
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join
-from larder.sources.store import Table, Update
+from larder.sources.store import Table, Update, by_hash
 from larder.streaming.runner import StreamJob
 
-NETWORKS = Table("networks", {"customer_id": "bigint", "component_id": "bigint"}, key=("customer_id",))
+_COLUMNS = {"customer_id": "bigint", "component_id": "bigint"}
+NETWORKS = Table("networks", _COLUMNS, key=("customer_id",), part=by_hash("customer_id"))
+# Everyone who ever was in a network of each name. A lost name never returns, so its rows are not read again.
+MEMBERSHIPS = Table("network_memberships", _COLUMNS, part=by_hash("component_id"))
 
 
 def networks_job(facts: DataFrame) -> StreamJob:
@@ -24,20 +27,22 @@ def networks_job(facts: DataFrame) -> StreamJob:
     """
 
     def stage(update: Update, batch: DataFrame) -> None:
-        stored, edges = update.store[NETWORKS], batch.distinct()
+        store, edges = update.store, batch.distinct()
         traders = batch.selectExpr("explode(array(src, dst)) AS customer_id").distinct()
         labels = materialize(
-            with_stored(traders, stored, NETWORKS.key).selectExpr(
+            with_stored(traders, store.around(NETWORKS, traders), NETWORKS.key).selectExpr(
                 "customer_id", "coalesce(stored.component_id, customer_id) AS component_id", "stored IS NULL AS is_new"
             )
         )
         between = relabel(edges, labels.selectExpr("customer_id AS node", "component_id AS label")).distinct()
         joined = materialize(connected_components(between).selectExpr("node AS component_id", "component AS joined_id"))
         newcomers = labels.where("is_new").join(joined, "component_id")
-        renamed = skew_join(stored, joined.where("joined_id != component_id"), "component_id")
+        absorbed = joined.where("joined_id != component_id")
+        renamed = skew_join(store.around(MEMBERSHIPS, absorbed), absorbed, "component_id")
         changes = newcomers.unionByName(renamed, allowMissingColumns=True)
         change_type = "if(is_new, 'created', 'updated') AS change_type"
         update.write(NETWORKS, changes.selectExpr("customer_id", "joined_id AS component_id", change_type))
+        update.write(MEMBERSHIPS, update.written(NETWORKS))
 
     resales = resale_rows(facts).selectExpr("selling_customer_id AS src", "buying_customer_id AS dst")
     return StreamJob("networks", resales, stage)

@@ -1,27 +1,37 @@
 """Streaming aggregates that pass on only what a batch changed. They need the output mode `update`.
 
 Being aggregates, they reduce a hot key before the shuffle, which `dropDuplicates` does not. Their state
-never expires. Spark gives every batch its own timestamp and repeats it on a retry, so a row is new
-exactly if it was first seen at this batch's time.
+never expires. It holds the number of the batch that first brought each winning row, and a retried batch
+keeps its number, so a row is new exactly if that is the current batch. No clock is involved.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from larder.operators.upsert import latest_rows
 
-_EARLINESS = "-unix_micros(current_timestamp())"
-
 
 def new_winners(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the row that is greatest in `order`, in each batch that brings a greater one than before."""
-    winners = latest_rows(stream.selectExpr("*", f"{_EARLINESS} AS earliness"), key, [*order, "earliness"])
-    return winners.where(f"earliness = {_EARLINESS}").drop("earliness")
+    winners = latest_rows(stream.withColumn("earliness", -_batch_number()), key, [*order, "earliness"])
+    return winners.where(F.col("earliness") == -_batch_number()).drop("earliness")
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that first brings it."""
     return new_winners(stream, stream.columns, [])
+
+
+def _batch_number() -> Column:
+    """The number of the running batch, which Spark tells its tasks but offers no SQL function for."""
+
+    def for_each(rows: pa.Array) -> pa.Array:
+        return pa.repeat(int(TaskContext.get().getLocalProperty("streaming.sql.batchId")), len(rows))
+
+    return F.arrow_udf(for_each, "bigint").asNondeterministic()(F.lit(True))

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.plans import scratch, skew
+from larder.plans import scratch
 from larder.session import build_session
 from tests import samples
+from tests.scale import plans_for_large_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +22,11 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler, and each starts several processes.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                + " -Djdk.lang.Process.launchMechanism=vfork" * (sys.platform == "linux")
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
@@ -80,9 +87,6 @@ def folder(request: pytest.FixtureRequest, case: tuple) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Make small tables take the plans of large ones: nothing fits a broadcast, and hot keys are salted."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 5)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    with plans_for_large_tables(spark):
+        yield

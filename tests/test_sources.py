@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from larder.sources import store as store_module
 from larder.sources.delimited import read_csv, write_csv
 from larder.sources.exports import ADDRESSES, GAZETTEER, Exports, SchemaError, read_export
-from larder.sources.store import Store, Table
+from larder.sources.store import Store, Table, by_day, by_hash
 from tests.compare import assert_same_rows
 from tests.samples import AWKWARD_TEXTS, address, place, table, write_file
+from tests.scale import measured_traffic
 
 PRICES = Table("prices", {"product": "string", "price": "double"}, key=("product",))
 NOTES = Table("notes", {"note": "string"})
@@ -114,6 +115,34 @@ def test_many_updates_are_folded_into_few_folders(spark, tmp_path, monkeypatch):
     assert len({os.path.dirname(path) for path in store[PRICES].inputFiles()}) <= 3
 
 
+@pytest.mark.parametrize("part", [by_day("day"), by_hash("id")])
+def test_a_small_batch_reads_only_the_parts_that_it_touches(spark, tmp_path, part):
+    sales = Table("sales", {"id": "bigint", "day": "date", "amount": "int"}, ("id", "day"), part)
+    history = spark.range(0, 1_000_000, numPartitions=2).selectExpr("id", "date_from_unix_date(id % 700) AS day")
+    batch, store = history.where("id = 77"), Store(spark, str(tmp_path))
+    for amount, rows in enumerate([history, batch]):
+        update = store.update()
+        update.write(sales, rows.withColumn("amount", F.lit(amount)))
+        update.commit()
+    nearby = store.around(sales, batch)
+    with measured_traffic(spark) as traffic:
+        assert [row.amount for row in nearby.collect() if row.id == 77] == [1]
+    assert sum(traffic.read) < 100_000
+
+
+def test_expired_versions_are_closed_and_only_their_own_folders_are_given_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 1)
+    store = Store(spark, str(tmp_path))
+    for price in (1.0, 2.0, 3.0, 4.0):
+        put(store, ("milk", price))
+    unneeded, kept = store.expire(keep=2), [Store(spark, store.path, version) for version in (3, 4)]
+    with pytest.raises(LookupError, match="expired"):
+        Store(spark, store.path, version=2)
+    needed = [path for one in kept for path in one[PRICES].inputFiles() + one.changes(PRICES).inputFiles()]
+    assert len(unneeded) == 3 and not any(folder in path for folder in unneeded for path in needed)
+    assert store.expire(keep=3) == unneeded and kept[0][PRICES].first().price == 3.0
+
+
 def test_delimited_files_give_back_every_value(spark, tmp_path):
     schema = "text string, number double, day date, last string"
     rows = [(text, 0.1 + 0.2, date(2024, 2, 29), text) for text in [None, *AWKWARD_TEXTS]]

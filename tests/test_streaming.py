@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
 from datetime import datetime
 
 import pytest
@@ -12,8 +14,9 @@ from larder.plans.concurrent import map_jobs
 from larder.queries.catalog import catalog
 from larder.queries.plain_sql import statements
 from larder.sources.exports import ADDRESSES, FACTS, Exports
+from larder.sources.files import hadoop_path
 from larder.sources.store import Store, Update
-from larder.streaming.backfill import backfill
+from larder.streaming.backfill import Batching, backfill
 from larder.streaming.counts import DAILY_COUNTS, daily_edges_job
 from larder.streaming.graph import customers_job, homes_job
 from larder.streaming.networks import NETWORKS, networks_job
@@ -79,6 +82,29 @@ def test_an_address_waits_for_its_customer(spark, tmp_path, deliver):
     assert_same_rows(deliver(job, resale(1, 2))[LOCATED_AT].collect(), [(1, 10), (2, 10)])
 
 
+def test_a_repeated_address_is_no_new_edge_when_the_clock_goes_back(spark, tmp_path, deliver, monkeypatch):
+    def job(facts):
+        addresses = read_stream(spark, ADDRESSES, f"{tmp_path}/addresses")
+        return homes_job(addresses, facts, table(spark, "location_id bigint", [(10,)]))
+
+    write_file(tmp_path / "addresses" / "0.parquet", ADDRESSES, [address(1, 10)])
+    store = deliver(job, fact(1))
+    write_file(tmp_path / "addresses" / "1.parquet", ADDRESSES, [address(1, 10), address(2, 10)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Update, "commit")
+        deliver(job, fact(1), fact(2))
+
+    # The unfinished batch is done again from its start, at the time that Spark has logged for it.
+    offsets = tmp_path / "store" / "streams" / "homes" / "offsets" / "1"
+    backdated, count = re.subn(r'"batchTimestampMs":\d+', '"batchTimestampMs":1000', offsets.read_text())
+    system, location = hadoop_path(spark, str(offsets))
+    with closing(system.create(location, True)) as log:
+        log.write(backdated.encode())
+    monkeypatch.setattr(Store, "update", lambda self, name: Update(self, f"{name}-again"))
+    job(read_stream(spark, FACTS, f"{tmp_path}/facts")).catch_up(store)
+    assert count == 1 and sorted(store[LOCATED_AT].collect()) == [(1, 10), (2, 10)]
+
+
 def test_an_edge_stops_being_late_when_an_earlier_row_turns_up(deliver):
     store = deliver(daily_edges_job, fact(1, arrived_at=datetime(2024, 1, 9)))
     assert store[DAILY_COUNTS].first()[2:] == (1, 1, 1)
@@ -92,10 +118,11 @@ def test_a_later_resale_renames_members_that_are_not_in_its_batch(deliver):
     assert dict(store[NETWORKS].collect()) == {1: 1, 2: 1, 5: 1, 6: 1, 7: 1, 9: 9}
 
 
-def test_an_export_of_many_files_is_streamed_where_it_lies(spark, tmp_path):
+@pytest.mark.parametrize(("batching", "batches"), [(Batching(), 3), (Batching(max_files=4, min_batches=1), 2)])
+def test_an_export_of_many_files_is_streamed_where_it_lies(spark, tmp_path, batching, batches):
     for customer in range(6):
         write_file(tmp_path / "facts" / f"{customer}.parquet", FACTS, [fact(customer)])
     exports = Exports(spark, {FACTS: f"{tmp_path}/facts"})
-    store = backfill(customers_job, exports, [FACTS], Store(spark, f"{tmp_path}/store"))
-    assert (store.version, store[CUSTOMER].count()) == (3, 6)
+    store = backfill(customers_job, exports, [FACTS], Store(spark, f"{tmp_path}/store"), batching)
+    assert (store.version, store[CUSTOMER].count()) == (batches, 6)
     assert not (tmp_path / "store" / "landing").exists()
