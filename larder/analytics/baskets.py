@@ -16,6 +16,7 @@ from larder.operators.measures import COMMON_ITEMS
 from larder.operators.numbering import OrderedNumbers
 from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_overall, top_per_group
+from larder.operators.upsert import VERSION, latest_rows
 from larder.plans.scratch import materialize
 from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join
@@ -147,13 +148,12 @@ def basket_recommendations(graph: Graph, companions: int = 10, k: int = 5) -> Da
     return numbers.decode(best, "node").selectExpr("customer_id", "rank", "node AS product_id", "score")
 
 
-def category_consumption(graph: Graph) -> DataFrame:
+def category_consumption(facts: DataFrame, graph: Graph) -> DataFrame:
     """Per category and month: transactions, customers and the mean plausible share used up."""
-    # A transaction's id starts with its customer and ends with its date.
-    consumed = graph[CONSUMED].selectExpr(
+    consumed = latest_rows(purchase_rows(facts), PURCHASED.key, [VERSION, *CONSUMED.properties]).selectExpr(
         "product_id",
-        "CAST(substring_index(transaction_id, '_', 1) AS BIGINT) AS customer_id",
-        "trunc(CAST(substring_index(transaction_id, '_', -1) AS DATE), 'month') AS purchase_month",
+        "customer_id",
+        "trunc(purchase_date, 'month') AS purchase_month",
         "if(percentage_consumed BETWEEN 0 AND 100, percentage_consumed, NULL) AS consumed",
     )
     return (

@@ -13,6 +13,7 @@ from larder.graph.model import CUSTOMER, LOCATED_AT, LOCATION, SOLD_TO, Graph
 from larder.operators.nearest import FEW_POINTS, NearestPoints, owner_distances
 from larder.operators.radius import PLACE, chained_groups, owners_within
 from larder.operators.ranking import top_per_group
+from larder.plans.concurrent import side_by_side
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.skew import skew_join, tiled_join
 
@@ -54,27 +55,27 @@ def nearest_customers(graph: Graph, k: int = 5) -> DataFrame:
     """
     homes = materialize(as_points(with_coordinates(graph[LOCATED_AT], graph)).withColumn("usable", is_usable()))
     points = homes.where("usable").drop("usable")
-    measured = NearestPoints(points, k).nearest(points)
-
-    # Null distances tie, so ids decide: 2k homes are enough whichever customer is asking.
-    askers = "explode(if(usable, array(false), array(false, true))) AS usable"
-    serving = homes.selectExpr(askers, "owner AS other_owner", "point AS other_point")
-    thinned = top_per_group(serving, ["usable", "other_owner"], ["other_point"], k)
-    first = top_per_group(thinned, ["usable"], ["other_owner", "other_point"], 2 * k).drop("rank")
-    unmeasured = homes.join(F.broadcast(first), "usable").where("owner != other_owner").drop("usable")
-
-    order = [millimetres().asc_nulls_last(), "other_owner", "other_point"]
-    ranked = top_per_group(measured.unionByName(unmeasured, allowMissingColumns=True), ["owner", "point"], order, k)
+    measured, unmeasured = side_by_side(
+        homes.sparkSession, lambda: NearestPoints(points, k).nearest(points), lambda: _unmeasured(homes, k)
+    )
+    ranked = measured.unionByName(unmeasured, allowMissingColumns=True)
     named = skew_join(ranked, graph[CUSTOMER].selectExpr("customer_id AS owner", "customer_name"), "owner")
     return as_neighbours(named, "customer_name", *PLACE).withColumn("reason", F.lit("proximity"))
 
 
 def neighbour_lists(nearest: DataFrame) -> DataFrame:
-    """The rows of `nearest_customers` as one record per home, with its neighbours in order."""
-    neighbour = F.struct("rank", "neighbour_id", "neighbour_location_id", "distance_m", "reason")
-    return nearest.groupBy(*HOME).agg(
-        *(F.any_value(name).alias(name) for name in ("customer_name", *PLACE)),
-        F.sort_array(F.collect_list(neighbour)).alias("nearest_customers"),
+    """The stored rows of `nearest_customers` as one record per home, with its neighbours and their places in order."""
+    other_home, other_place = ["neighbour_id", "neighbour_location_id"], ["neighbour_latitude", "neighbour_longitude"]
+    # Every neighbour has a neighbour too, and so a first row of its own.
+    places = nearest.where("rank = 1").select(*HOME, *PLACE).toDF(*other_home, *other_place)
+    neighbour = F.struct("rank", *other_home, *other_place, "distance_m", "reason")
+    return (
+        skew_join(nearest, places, other_home)
+        .groupBy(*HOME)
+        .agg(
+            *(F.any_value(name).alias(name) for name in ("customer_name", *PLACE)),
+            F.sort_array(F.collect_list(neighbour)).alias("nearest_customers"),
+        )
     )
 
 
@@ -138,6 +139,24 @@ def nearest_buyers(facts: DataFrame, graph: Graph, good_until: date, k: int = 5)
     )
 
 
+def _unmeasured(homes: DataFrame, k: int) -> DataFrame:
+    """The neighbours without a distance, with their `rank`, for just the homes that have fewer than `k` others."""
+    # Such neighbours tie, so ids decide: the first 2k homes of a kind are enough whichever customer is asking.
+    thinned = top_per_group(homes, ["usable", "owner"], ["point"], k)
+    first = top_per_group(thinned, ["usable"], ["owner", "point"], 2 * k).select("owner", "point", "usable").collect()
+    entries = ", ".join(f"struct({owner}L, {point}L, {usable})" for owner, point, usable in sorted(first))
+    listed = f"CAST(array({entries}) AS ARRAY<STRUCT<owner: BIGINT, point: BIGINT, usable: BOOLEAN>>)"
+    measured = "size(filter(others, one -> usable AND one.usable))"
+    unmeasured = "filter(others, one -> NOT (usable AND one.usable))"
+    return (
+        homes.selectExpr("*", f"filter({listed}, one -> one.owner != owner) AS others")
+        .selectExpr("*", f"{measured} AS measured")
+        .selectExpr("*", f"posexplode(slice({unmeasured}, 1, greatest(0, {k} - measured)))")
+        .selectExpr("*", "measured + pos + 1 AS rank", "col.owner AS other_owner", "col.point AS other_point")
+        .drop("usable", "others", "measured", "pos", "col")
+    )
+
+
 def _widespread_distances(buyers: DataFrame, homes: DataFrame) -> DataFrame:
     """(scope, owner, other_owner, distance_m) from each offer to each buyer, where either is widespread."""
     offers = buyers.where("offers").selectExpr("product_id AS scope", "customer_id AS owner", "widespread")

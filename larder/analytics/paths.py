@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.keys import key_id, key_label, node_key
-from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, EdgeType, Graph
+from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, PURCHASED, EdgeType, Graph
 from larder.operators import paths
 from larder.operators.edges import both_ways, with_ends
+from larder.operators.upsert import latest_rows
 from larder.plans.scratch import materialize
 from larder.plans.skew import skew_join
 
@@ -46,6 +47,24 @@ def shortest_path(graph: Graph, source: int, target: int, types: Sequence[EdgeTy
     return shortest_paths(graph, request.toDF("request_id", "customer_id_1", "customer_id_2"), types).drop("request_id")
 
 
+def shortest_path_edges(graph: Graph, source: int, target: int) -> DataFrame:
+    """One shortest path between two customers, as a row per edge with its ends in the edge's own direction.
+
+    `forward` says whether the path follows that direction. Of several edges between two nodes the latest is shown.
+    """
+    nodes = shortest_path(graph, source, target)
+    nodes = materialize(nodes.selectExpr("step", "hops", "rel_type", "concat(node_id, ':', label) AS node"))
+    steps = nodes.join(nodes.selectExpr("step + 1 AS step", "node AS previous"), "step").selectExpr(
+        "step", "hops", "rel_type", "stack(2, true, previous, node, false, node, previous) AS (forward, src, dst)"
+    )
+    on_path = [row.rel_type for row in nodes.select("rel_type").distinct().collect()]
+    edges = (_keyed(graph[kind].where(F.lit(kind.name in on_path)), kind, _details(kind)) for kind in EDGE_TYPES)
+    walked = skew_join(reduce(DataFrame.unionByName, edges), steps, ["rel_type", "src", "dst"], within=nodes)
+    latest = latest_rows(walked, ["step", "hops", "rel_type"], ["details", "forward", "src", "dst"])
+    ends = (part for end in ("src", "dst") for part in (key_label(end).alias(f"{end}_label"), key_id(end).alias(end)))
+    return latest.select("step", "hops", "rel_type", *ends, "forward", "details.*")
+
+
 def hop_distances(graph: Graph, customer_id: int, max_hops: int | None = None) -> DataFrame:
     """(label, node_id, hops) for every node that can be reached from one customer."""
     nodes = _hop_counts(graph, customer_id, max_hops)
@@ -62,10 +81,17 @@ def customer_neighbourhood(graph: Graph, customer_id: int, max_hops: int = 2) ->
     )
 
 
-def _keyed(edges: DataFrame, kind: EdgeType) -> DataFrame:
-    """(rel_type, src, dst) with the ends as node keys."""
+def _details(kind: EdgeType) -> Column:
+    """An edge's date, quantity and price, each null where its type has none."""
+    day = next((name for name in kind.key if kind.columns[name] == "date"), "date(NULL)")
+    amounts = (name if kind is PURCHASED else f"double(NULL) AS {name}" for name in PURCHASED.properties)
+    return F.expr(f"struct({day} AS edge_date, {', '.join(amounts)}) AS details")
+
+
+def _keyed(edges: DataFrame, kind: EdgeType, *columns: Column) -> DataFrame:
+    """(rel_type, src, dst) with the ends as node keys, and any further `columns`."""
     src, dst = (node_key(end.label.name, end.column) for end in (kind.src, kind.dst))
-    return edges.select(F.lit(kind.name).alias("rel_type"), src.alias("src"), dst.alias("dst"))
+    return edges.select(F.lit(kind.name).alias("rel_type"), src.alias("src"), dst.alias("dst"), *columns)
 
 
 def _walkable(graph: Graph, types: Sequence[EdgeType]) -> DataFrame:

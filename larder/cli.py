@@ -5,15 +5,17 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
-from typing import get_type_hints
+from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
+from larder.analytics.catalog import ANALYSES, analyse
 from larder.graph import audit
 from larder.graph.bulk_files import export_graph
 from larder.graph.load import load_graph
+from larder.graph.model import EdgeType, edge_type
 from larder.pipeline import EXAMPLE_CUSTOMERS, run_pipeline
 from larder.queries.catalog import catalog
 from larder.session import build_session
@@ -31,7 +33,13 @@ _FACT_JOBS = {
     "daily-edges": daily_edges_job,
     "networks": networks_job,
 }
-_OPTION_TYPES = {int: int, float: float, date: date.fromisoformat}
+_OPTION_TYPES = {
+    int: int,
+    int | None: int,
+    float: float,
+    date: date.fromisoformat,
+    Sequence[EdgeType]: lambda names: [edge_type(name) for name in names.split(",")],
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,11 +67,8 @@ def _load(arguments: argparse.Namespace) -> None:
 
 def _export(arguments: argparse.Namespace) -> None:
     """Write a stored graph as checked CSV files for a graph database."""
-    spark = build_session()
-    store = Store(spark, arguments.store)
-    if not store.version:
-        raise SystemExit(f"{arguments.store} holds no graph")
-    export_graph(spark, store, arguments.output)
+    store = _existing_store(arguments.store)
+    export_graph(store.spark, store, arguments.output)
 
 
 def _follow(arguments: argparse.Namespace) -> None:
@@ -75,17 +80,55 @@ def _follow(arguments: argparse.Namespace) -> None:
 
 def _query(arguments: argparse.Namespace) -> None:
     """Run one ready-made query on a folder of exports."""
-    options = {option.name: getattr(arguments, option.name) for option in _options(arguments.query)}
-    result = arguments.query(build_session(), arguments.folder, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
+    _deliver(arguments.function(build_session(), arguments.folder, **_chosen(arguments)), arguments.save)
+
+
+def _analyse(arguments: argparse.Namespace) -> None:
+    """Run one analysis on a stored graph, without reading any export."""
+    store = _existing_store(arguments.store, arguments.version)
+    _deliver(analyse(store, arguments.name, **_chosen(arguments)), arguments.save)
+
+
+def _expire(arguments: argparse.Namespace) -> None:
+    """Retire all but the newest versions of a store, and list the folders that nothing needs any more."""
+    for folder in _existing_store(arguments.store).expire(arguments.keep):
+        print(folder)
+
+
+def _existing_store(path: str, version: int | None = None) -> Store:
+    store = Store(build_session(), path, version)
+    if not store.version:
+        raise SystemExit(f"{path} holds no graph")
+    return store
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
     else:
         result.show(truncate=60)
 
 
-def _options(query: Callable[..., DataFrame]) -> list[inspect.Parameter]:
-    """A query's parameters after the session and the folder."""
-    return list(inspect.signature(query).parameters.values())[2:]
+def _chosen(arguments: argparse.Namespace) -> dict[str, Any]:
+    return {name: getattr(arguments, name) for name in arguments.options}
+
+
+def _add_choices(
+    command: argparse.ArgumentParser, functions: Mapping[str, Callable[..., DataFrame]], inputs: int
+) -> Iterator[argparse.ArgumentParser]:
+    """A subcommand per function, with an option for each of its parameters after the first `inputs`."""
+    choices = command.add_subparsers(required=True, metavar="NAME", dest="name")
+    for name, function in functions.items():
+        summary = function.__doc__.splitlines()[0].replace("%", "%%")
+        one = choices.add_parser(name, help=summary, description=function.__doc__)
+        one.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead of showing some")
+        options = list(inspect.signature(function).parameters.values())[inputs:]
+        one.set_defaults(function=function, options=[option.name for option in options])
+        for option in options:
+            convert = _OPTION_TYPES.get(get_type_hints(function)[option.name], str)
+            given = {"required": True} if option.default is option.empty else {"default": option.default}
+            one.add_argument(f"--{option.name.replace('_', '-')}", type=convert, **given)
+        yield one
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,13 +153,12 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
     follow.add_argument("--files-per-batch", type=int)
 
-    queries = add("query", _query).add_subparsers(required=True, metavar="NAME")
-    for name, query in catalog().items():
-        one = queries.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
-        one.set_defaults(query=query)
-        one.add_argument("folder", help="holds <table>.parquet for each table that the query reads")
-        one.add_argument("--save", metavar="PATH", help="write the whole result as Parquet instead of showing some")
-        for option in _options(query):
-            convert = _OPTION_TYPES.get(get_type_hints(query)[option.name], str)
-            one.add_argument(f"--{option.name.replace('_', '-')}", type=convert, default=option.default)
+    expire = add("expire", _expire, "--store")
+    expire.add_argument("--keep", type=int, required=True, metavar="VERSIONS")
+
+    for query in _add_choices(add("query", _query), catalog(), inputs=2):
+        query.add_argument("folder", help="holds <table>.parquet for each table that the query reads")
+    for analysis in _add_choices(add("analyse", _analyse), ANALYSES, inputs=1):
+        analysis.add_argument("--store", required=True, metavar="PATH")
+        analysis.add_argument("--version", type=int, help="an earlier version of the store")
     return parser

@@ -15,6 +15,15 @@ from larder.graph.views import edge_list, node_list
 _PROPERTY_TYPES = {"bigint": "Long", "int": "Long", "double": "Double", "date": "Date", "string": "String"}
 
 
+def edge_counts(graph: Graph) -> DataFrame:
+    """How many edges there are of each type, also if there are none."""
+    counts = (
+        graph[kind].selectExpr(f"'{kind.name}' AS rel_type", "count(*) AS edge_count")
+        for kind in (*EDGE_TYPES, BOUGHT_TOGETHER)
+    )
+    return reduce(DataFrame.unionByName, counts)
+
+
 def schema_metagraph(graph: Graph) -> DataFrame:
     """Which labels each edge type connects, and by how many edges."""
     edges = edge_list(graph, [*EDGE_TYPES, BOUGHT_TOGETHER])

@@ -39,7 +39,7 @@ def component_labels(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFr
     contractions: list[DataFrame] = []
     stars = edges = edges.select("src", "dst")
     for seed in count():
-        previous, stars = stars, materialize(_stars(edges, block_edges))
+        previous, stars = stars, materialize(star_edges(edges, block_edges))
         discard(previous)
         centres = stars.groupBy(F.col("src").alias("node")).agg(
             F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS label"), F.expr("min(dst) != max(dst) AS joins_stars")
@@ -67,10 +67,10 @@ def merge_stars(centre: np.ndarray, ends: np.ndarray) -> np.ndarray:
             centre = onward
 
 
-def _stars(edges: DataFrame, block_edges: int) -> DataFrame:
+def star_edges(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Per block of edges, an edge from each of its nodes to the smallest one that the block connects it with."""
 
-    def star_edges(block: pa.Table) -> pa.RecordBatch:
+    def stars_of(block: pa.Table) -> pa.RecordBatch:
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in block.columns]), return_inverse=True)
         centre = merge_stars(np.arange(len(nodes)), ends.reshape(2, -1))
         return pa.record_batch({"src": nodes, "dst": nodes[centre]})
@@ -80,9 +80,9 @@ def _stars(edges: DataFrame, block_edges: int) -> DataFrame:
         for batch in batches:
             held = pa.concat_tables([held, pa.table(batch.columns, schema=held.schema)])
             while held.num_rows >= block_edges:
-                yield star_edges(held[:block_edges])
+                yield stars_of(held[:block_edges])
                 held = held[block_edges:]
         if held.num_rows:
-            yield star_edges(held)
+            yield stars_of(held)
 
     return edges.mapInArrow(reduce_blocks, "src bigint, dst bigint")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.sphere import chord_m, distance_m, millimetres
 from larder.operators.boxes import AT_THE_TOP, BOX_BITS, POSITION, Boxes, with_position
-from larder.operators.components import connected_components
+from larder.operators.components import connected_components, star_edges
 from larder.plans.scratch import materialize
 from larder.plans.sizes import fan_out
 from larder.plans.skew import skew_join
@@ -63,10 +63,11 @@ def chained_groups(points: DataFrame, radius_m: float) -> DataFrame:
     sites = _named_sites(boxes)
     # The sites of a box stay in one task, which merges their many links before anything is shuffled.
     circles = fan_out(sites, "parent").selectExpr(*PLACE, *POSITION, "name AS src")
-    links = _covered(boxes, circles, radius_m).select("src", "name")
+    links = _covered(boxes, circles, radius_m).where(_is_box() | F.expr("src <= name"))
+    links = materialize(star_edges(links.selectExpr("src", "name AS dst")))
     memberships = sites.select(F.col("name").alias("src"), F.explode(_boxes_around(boxes)).alias("name"))
-    inner = skew_join(memberships, materialize(links.where(_is_box()).select("name").distinct()), "name", "left_semi")
-    edges = links.where(_is_box() | F.expr("src <= name")).unionByName(inner).selectExpr("src", "name AS dst")
+    covered = materialize(links.selectExpr("src AS name").where(_is_box()).distinct())
+    edges = links.unionByName(skew_join(memberships, covered, "name", "left_semi").selectExpr("src", "name AS dst"))
     chains = connected_components(edges).selectExpr("node AS name", "component AS chain")
     return sites.join(chains, "name").select(*PLACE, "chain")
 

@@ -3,10 +3,7 @@
 from __future__ import annotations
 
 import logging
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime, timezone
-from itertools import groupby
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +12,9 @@ from pyspark.sql import functions as F
 from larder.analytics import baskets, centrality, communities, geography, paths, similarity
 from larder.graph import audit, describe
 from larder.graph.load import load_graph
-from larder.plans.concurrent import map_jobs
 from larder.plans.scratch import scratch_scope
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
+from larder.sources.files import new_run
 from larder.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -64,29 +61,19 @@ def run_pipeline(
         Stage("schema_metagraph", lambda: describe.schema_metagraph(store)),
         Stage("node_type_properties", lambda: describe.node_type_properties(store)),
     ]
-    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
-    return run_stages(spark, stages, f"{output}/runs/{run}")
+    return run_stages(spark, stages, new_run(f"{output}/runs"))
 
 
 def run_stages(spark: SparkSession, stages: Sequence[Stage], folder: str) -> DataFrame:
-    """Run `stages` in order, writing `<folder>/<stage>` for each and `<folder>/summary` at the end."""
+    """Run `stages` one after the other, writing `<folder>/<stage>` for each and `<folder>/summary` at the end."""
     counts: list[int | None] = []
-    for together in _overlapping(stages):
-        counts += map_jobs(spark, lambda stage: _attempt(spark, stage, folder), together)
-        if counts[-1] is None and not together[-1].optional:
+    for stage in stages:
+        counts.append(_attempt(spark, stage, folder))
+        if counts[-1] is None and not stage.optional:
             break
     return _store_summary(spark, stages, counts, folder)
 
 
-def _overlapping(stages: Sequence[Stage]) -> Iterator[list[Stage]]:
-    """Nothing can depend on a stage that is allowed to fail, so consecutive optional stages run together."""
-    for optional, group in groupby(stages, key=lambda stage: stage.optional):
-        if optional:
-            yield list(group)
-        else:
-            yield from ([stage] for stage in group)
-
-
 def _attempt(spark: SparkSession, stage: Stage, folder: str) -> int | None:
     """The number of rows that a stage stored, or None if it failed."""
     try:

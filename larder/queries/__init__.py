@@ -1,6 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of exports and returns a DataFrame.
 
 The folder holds `<table>.parquet` for the tables that a query needs, and `<table>_next.parquet` for
-the following delivery. A query that stores something takes an `output` folder; without one it makes
-a new folder under `spark.checkpoint.dir`.
+the following delivery. A query that stores something takes an `output` folder, and can be run on the same one
+again: it adds a version to a store there, or writes to a new `<output>/<time>`. Without an `output`, it uses a
+folder under `spark.checkpoint.dir` that lasts until the application ends.
 """

@@ -47,7 +47,7 @@ def category_affinity(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_consumption(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much of each category is used up per month."""
-    return baskets.category_consumption(graph_in(spark, folder))
+    return baskets.category_consumption(facts_in(spark, folder), graph_in(spark, folder))
 
 
 def basket_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.graph.derive import DerivedGraph
 from larder.graph.load import load_graph
-from larder.plans.scratch import new_folder
+from larder.plans.scratch import temporary_folder
 from larder.sources.exports import FACTS, Exports
+from larder.sources.files import new_run
 from larder.sources.store import Store, Table
 
 NEXT_DELIVERY = "_next"
@@ -26,7 +27,11 @@ def graph_in(spark: SparkSession, folder: str) -> DerivedGraph:
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
-    return output or new_folder(spark, "output")
+    return output or temporary_folder(spark, "output")
+
+
+def run_folder(spark: SparkSession, output: str | None) -> str:
+    return new_run(output_folder(spark, output))
 
 
 def open_store(spark: SparkSession, output: str | None) -> Store:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.analytics.baskets import add_bought_together_edges
+from larder.analytics.catalog import analyse
 from larder.graph import audit, describe, quarantine, views
 from larder.graph.bulk_files import export_graph
 from larder.graph.load import ALL_TABLES, GraphLoad, load_graph
@@ -27,7 +28,7 @@ from larder.graph.model import (
 )
 from larder.pipeline import run_pipeline
 from larder.plans.concurrent import map_jobs
-from larder.queries.common import NEXT_DELIVERY, facts_in, graph_in, loaded, open_store, output_folder
+from larder.queries.common import NEXT_DELIVERY, facts_in, graph_in, loaded, open_store, output_folder, run_folder
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
 from larder.sources.store import Store
 
@@ -37,6 +38,13 @@ PROJECTIONS = {
     "customers": ([CUSTOMER], [SOLD_TO]),
     "customer_products": ([CUSTOMER, PRODUCT], [PURCHASED]),
 }
+# Analyses that rank nodes or pairs, with SQL for the label, the two ids and the score in their results.
+RANKINGS = {
+    "product_pagerank": ("'Product'", "product_id", "string(NULL)", "score"),
+    "node_similarity": ("label", "id_1", "id_2", "similarity"),
+    "link_prediction": ("label", "node_1", "node_2", "score"),
+    "bought_together_by_category": ("'Product'", "product_id_1", "product_id_2", "double(bought_together_count)"),
+}
 
 
 def graph_full_run(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -57,6 +65,20 @@ def graph_incremental_load(spark: SparkSession, folder: str, output: str | None
     return audit.change_report(load_graph(Exports.in_folder(spark, folder, NEXT_DELIVERY), store))
 
 
+def stored_graph_analysis(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge two deliveries into a store, then list the rankings of four analyses that read only the store."""
+    store = open_store(spark, output)
+    for delivery in ("", NEXT_DELIVERY):
+        exports = Exports.in_folder(spark, folder, delivery)
+        add_bought_together_edges(exports[FACTS], load_graph(exports, store))
+
+    def ranking(name: str) -> DataFrame:
+        ranked = analyse(store, name).selectExpr(f"'{name}'", "rank", *RANKINGS[name])
+        return ranked.toDF("analysis", "rank", "label", "node_1", "node_2", "score")
+
+    return reduce(DataFrame.unionByName, map_jobs(spark, ranking, RANKINGS))
+
+
 def graph_load_restart(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stop a load after its purchases, let a new load finish it, and list the stored edges."""
     path = output_folder(spark, output)
@@ -66,10 +88,10 @@ def graph_load_restart(spark: SparkSession, folder: str, output: str | None = No
 
 
 def graph_export_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the graph as checked CSV files and list the nodes that they hold."""
+    """Write the graph as checked CSV files to `<output>/<time>` and list the nodes that they hold."""
     graph = graph_in(spark, folder)
     graph.share_purchases()
-    files = export_graph(spark, graph, output_folder(spark, output))
+    files = export_graph(spark, graph, run_folder(spark, output))
     parts = (
         files[label].selectExpr(
             f"'{label.name}' AS label",
@@ -170,8 +192,8 @@ def conflicting_properties(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graph_projections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """List the edges of the undirected projections, and write their nodes to `<output>/<projection>`."""
-    graph, path = graph_in(spark, folder), output_folder(spark, output)
+    """List the edges of the undirected projections, and write their nodes to `<output>/<time>/<projection>`."""
+    graph, path = graph_in(spark, folder), run_folder(spark, output)
     cuts = {name: views.project(graph, labels, types) for name, (labels, types) in PROJECTIONS.items()}
     map_jobs(spark, lambda name: cuts[name].nodes.write.parquet(f"{path}/{name}"), cuts)
     edges = (cut.edges.select(F.lit(name).alias("projection"), "*") for name, cut in cuts.items())

@@ -17,7 +17,7 @@ from larder.learning.embeddings import embed
 from larder.learning.recommender import Recommender
 from larder.plans.concurrent import side_by_side
 from larder.plans.scratch import materialize
-from larder.queries.common import EVALUATION_CUTOFF, graph_in, output_folder
+from larder.queries.common import EVALUATION_CUTOFF, graph_in, run_folder
 from larder.sources.exports import ADDRESSES, PAIR_REQUESTS, Exports
 
 
@@ -27,7 +27,7 @@ def learned_product_recommendations(
     """Learn from the purchases before the cutoff and recommend ten new products to each customer."""
     earlier = graph_in(spark, folder)[PURCHASED].where(F.col("purchase_date") < cutoff)
     bought = materialize(earlier.select("customer_id", "product_id").distinct())
-    path = f"{output_folder(spark, output)}/model"
+    path = f"{run_folder(spark, output)}/model"
     Recommender.fit(bought).save(path)
     return Recommender.load(spark, path).recommend(bought)
 
@@ -38,7 +38,7 @@ def learned_resale_links(
     """Learn from the time before the cutoff how likely each requested pair is to start trading."""
     exports = Exports.in_folder(spark, folder)
     history = trade_links.History.before(DerivedGraph(exports), exports[ADDRESSES], cutoff)
-    path = f"{output_folder(spark, output)}/model"
+    path = f"{run_folder(spark, output)}/model"
     _, features = side_by_side(
         spark,
         lambda: trade_links.train(history).save(path),
@@ -57,7 +57,7 @@ def learned_product_categories(spark: SparkSession, folder: str, output: str | N
     products = categories.with_clues(graph_in(spark, folder), held_out=F.length("product_id") % 5 == 0)
     model = categories.train(products)
     if model is not None:
-        path = f"{output_folder(spark, output)}/model"
+        path = f"{run_folder(spark, output)}/model"
         model.save(path)
         model = PipelineModel.load(path)
     return categories.predict(model, products)

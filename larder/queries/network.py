@@ -22,6 +22,11 @@ def shortest_path(spark: SparkSession, folder: str, source: int = _SOURCE, targe
     return paths.shortest_path(graph_in(spark, folder), source, target)
 
 
+def shortest_path_edges(spark: SparkSession, folder: str, source: int = _SOURCE, target: int = _TARGET) -> DataFrame:
+    """Explain a shortest connection edge by edge: who bought what, who sold to whom, and when."""
+    return paths.shortest_path_edges(graph_in(spark, folder), source, target)
+
+
 def shortest_paths_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Answer all the shortest-path requests in one search."""
     exports = Exports.in_folder(spark, folder)
@@ -111,6 +116,6 @@ def approx_resale_reach(spark: SparkSession, folder: str) -> DataFrame:
     return trading.resale_reach(graph_in(spark, folder))
 
 
-def approx_resale_brokers(spark: SparkSession, folder: str) -> DataFrame:
+def approx_resale_brokers(spark: SparkSession, folder: str, samples: int = 3_000) -> DataFrame:
     """Estimate how often each customer lies on the shortest trading paths between others."""
-    return trading.resale_brokers(graph_in(spark, folder))
+    return trading.resale_brokers(graph_in(spark, folder), samples)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder.analytics import geography, regions
 from larder.graph.derive import DerivedGraph
 from larder.plans.scratch import materialize
-from larder.queries.common import graph_in, output_folder
+from larder.queries.common import graph_in, run_folder
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports
 
 # A leftover is worth offering if it keeps until this day.
@@ -17,15 +17,15 @@ GOOD_UNTIL = date(2025, 1, 1)
 
 
 def nearest_customers(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Find the five nearest homes of other customers, and write each home's list to `<output>/lists`."""
+    """Find the five nearest homes of other customers, and write each home's list to `<output>/<time>/lists`."""
     nearest = materialize(geography.nearest_customers(graph_in(spark, folder)))
-    geography.neighbour_lists(nearest).write.parquet(f"{output_folder(spark, output)}/lists")
+    geography.neighbour_lists(nearest).write.parquet(f"{run_folder(spark, output)}/lists")
     return nearest
 
 
 def nearest_customer_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Give one record per home, with its five nearest homes of other customers as an ordered list."""
-    return geography.neighbour_lists(geography.nearest_customers(graph_in(spark, folder)))
+    return geography.neighbour_lists(materialize(geography.nearest_customers(graph_in(spark, folder))))
 
 
 def approx_nearest_customers(spark: SparkSession, folder: str) -> DataFrame:

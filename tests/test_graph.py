@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from larder.analytics.audience import add_to_sketches, customers_in
 from larder.analytics.baskets import add_bought_together_edges
-from larder.analytics.paths import shortest_path
+from larder.analytics.paths import shortest_path, shortest_path_edges
 from larder.graph.bulk_files import BulkFiles, ExportError, export_graph
 from larder.graph.load import ALL_TABLES, GraphLoad, load_graph
 from larder.graph.model import (
@@ -46,6 +48,13 @@ def test_loading_the_same_files_again_changes_nothing(spark, awkward, loaded):
     assert_same_tables(again, loaded)
 
 
+def test_loading_a_reordered_copy_of_the_files_changes_nothing(spark, awkward, loaded, tmp_path):
+    for path in Path(awkward).glob("*.parquet"):
+        pq.write_table(pq.read_table(path)[::-1], tmp_path / path.name)
+    again = load_graph(Exports.in_folder(spark, str(tmp_path)), Store(spark, loaded.path))
+    assert all(again.changes(one).isEmpty() for one in ALL_TABLES)
+
+
 def test_a_stopped_load_shows_nothing_and_ends_like_an_unbroken_one(spark, awkward, loaded, tmp_path):
     exports = Exports.in_folder(spark, awkward)
     GraphLoad(exports, Store(spark, str(tmp_path))).stage([*NODE_LABELS, PURCHASED])
@@ -105,6 +114,22 @@ def test_a_path_takes_only_the_edge_types_it_is_given(spark, tmp_path):
     assert [step.rel_type for step in steps] == [None, "PURCHASED", "BOUGHT_TOGETHER", "PURCHASED"]
 
 
+def test_the_edges_of_a_path_say_who_sold_to_whom_and_when(spark, tmp_path):
+    folder = write_exports(
+        tmp_path,
+        pricing_facts=[resale(2, 1, day=3), fact(2, quantity=2.0), fact(3, day=5, unit_price=0.5), fact(4, "eggs")],
+        locations=[place(3)],
+        customer_locations=[address(3, 3), address(4, 3)],
+    )
+    assert [row[2:] for row in sorted(shortest_path_edges(graph_in(spark, folder), 1, 4).collect())] == [
+        ("SOLD_TO", "Customer", "2", "Customer", "1", False, date(2024, 1, 3), None, None),
+        ("PURCHASED", "Customer", "2", "Product", "milk", True, date(2024, 1, 1), 2.0, None),
+        ("PURCHASED", "Customer", "3", "Product", "milk", False, date(2024, 1, 5), None, 0.5),
+        ("LOCATED_AT", "Customer", "3", "Location", "3", True, None, None, None),
+        ("LOCATED_AT", "Customer", "4", "Location", "3", False, None, None, None),
+    ]
+
+
 def test_sketches_take_in_later_deliveries_and_combine_over_any_months(spark, tmp_path):
     def purchases(customers: range, month: int):
         rows = [(customer, "milk", date(2024, month, 1)) for customer in customers]

@@ -105,6 +105,13 @@ def test_categories_of_held_out_products_beat_the_commonest_guess(result, folder
     assert np.mean([(truth == guess) - (truth == commonest) for truth, guess in truths]) >= 0.2
 
 
+def test_held_out_categories_inform_no_prediction(spark, small, tmp_path):
+    category = "product_in_avg_expiry_file"
+    disguised = f"if(length(product_name) % 5 = 0, 'not ' || {category}, {category}) AS {category}"
+    folders = [small, with_changed_facts(small, tmp_path, disguised)]
+    assert_same_rows(*map_jobs(spark, lambda one: models.learned_product_categories(spark, one).collect(), folders))
+
+
 @pytest.mark.parametrize("only_category", [None, "", "dairy"])
 def test_with_one_category_or_none_that_is_the_prediction(spark, awkward, tmp_path, only_category):
     literal = "NULL::TEXT" if only_category is None else f"'{only_category}'"

@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 
 from larder.analytics import tracking
-from larder.queries import baskets, network, places, similarity
+from larder.plans.concurrent import map_jobs
+from larder.queries import baskets, models, network, places, similarity
 from larder.queries.plain_sql import statements
 from larder.sources.store import Store
 from tests import brute_force
@@ -46,6 +47,22 @@ def test_shortest_path(result, folder):
     assert_shortest_paths(folder, [(0, 232, 233)], steps)
 
 
+@pytest.mark.runs(network.shortest_path_edges, on=["awkward", "medium"])
+def test_the_edges_of_a_shortest_path_are_stored_edges_that_join_up(result, folder):
+    rows = sorted(result.collect())
+    ends = [(row[3:5], row[5:7]) if row.forward else (row[5:7], row[3:5]) for row in rows]
+    assert all(reached == left for (_, reached), (left, _) in pairwise(ends))
+    steps = [(0, row.step, row.hops, *reached, row.rel_type) for row, (_, reached) in zip(rows, ends)]
+    assert_shortest_paths(folder, [(0, 232, 233)], [(0, 0, len(rows), *ends[0][0], None), *steps])
+    stored = ask(
+        folder,
+        """SELECT 'PURCHASED', customer_id::TEXT, product_id, purchase_date, quantity, unit_price FROM purchases
+           UNION ALL SELECT 'SOLD_TO', seller::TEXT, buyer::TEXT, selling_date, NULL, NULL FROM resales
+           UNION ALL SELECT 'LOCATED_AT', customer_id::TEXT, location_id::TEXT, NULL, NULL, NULL FROM homes""",
+    )
+    assert {repr((row.rel_type, row.src, row.dst, *row[8:])) for row in rows} <= set(map(repr, stored))
+
+
 @pytest.mark.runs(network.shortest_paths_batch, on=["awkward", "medium"])
 def test_shortest_paths_batch(result, folder):
     steps = [tuple(row) for row in result.collect()]
@@ -76,12 +93,15 @@ def test_customer_communities(result, folder):
     assert_good_communities(ask(folder, "SELECT seller, buyer FROM resales ORDER BY ALL"), community, 0.95)
 
 
-def test_communities_do_not_depend_on_partitioning(spark, awkward):
+def test_communities_and_embeddings_do_not_depend_on_partitioning(spark, awkward):
     other = spark.newSession()
     other.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     other.conf.set("spark.sql.shuffle.partitions", "3")
-    first, second = (network.customer_communities(session, awkward).collect() for session in (spark, other))
-    assert first == second
+    queries = network.customer_communities, network.purchase_communities, models.learned_customer_embeddings
+    runs = [(query, session) for query in queries for session in (spark, other)]
+    results = map_jobs(spark, lambda run: run[0](run[1], awkward).collect(), runs)
+    assert results[0] == results[1] and sorted(results[2]) == sorted(results[3])
+    assert np.allclose(*([row.embedding for row in sorted(rows)] for rows in results[4:]))
 
 
 @pytest.mark.runs(network.purchase_communities, on=["awkward", "medium"])
@@ -93,7 +113,7 @@ def test_purchase_communities(result, folder):
     assert_good_communities(edges, {row[:2]: row.community_id for row in rows}, 0.9)
 
 
-@pytest.mark.runs(network.community_profiles, on=["awkward"])
+@pytest.mark.runs(network.community_profiles, on=["awkward", "small"])
 def test_community_profiles_follow_from_the_grouping(result, folder):
     rows = result.collect()
     community = {row.customer_id: row.community_id for row in rows}
@@ -107,6 +127,7 @@ def test_community_profiles_follow_from_the_grouping(result, folder):
         favourite = min(tastes, key=lambda category: (-tastes[category], category), default=None)
         expected.append((customer, min(members), len(members), ends_inside[2], ends_inside[1], favourite))
     assert_same_rows(rows, expected)
+    assert_good_communities(sorted(resales), community, 0.95)
 
 
 def test_community_ids_survive_growth_and_merges_are_reported(spark, tmp_path):
@@ -153,7 +174,11 @@ def test_nearest_customer_lists_hold_the_flat_rows_in_order(result, folder):
     entries = result.selectExpr("*", "posexplode(nearest_customers)")
     flat = entries.selectExpr("customer_id", "location_id", "pos + 1 AS rank", *result.columns[2:5], "col")
     unpacked = flat.withColumn("col", flat.col.dropFields("rank")).select("*", "col.*").drop("col")
-    assert_matches_sql(unpacked, folder, statements()["nearest_customers"])
+    place = ["neighbour_latitude", "neighbour_longitude"]
+    assert_matches_sql(unpacked.drop(*place), folder, statements()["nearest_customers"])
+    known = ask(folder, "SELECT location_id, latitude, longitude FROM places")
+    listed = unpacked.select("neighbour_location_id", *place).collect()
+    assert {repr(tuple(row)) for row in listed} <= set(map(repr, known))
 
 
 @pytest.mark.runs(places.approx_nearest_customers, on=["awkward", "medium"])
@@ -168,6 +193,12 @@ def test_approx_nearest_customers(result, folder):
     assert_same_rows([row[:3] for row in rows], [row[:3] for row in exact])
     least = {row[:3]: row[3] for row in exact}
     assert all(least[row[:3]] - 1e-3 <= row.distance_m <= 1.1 * least[row[:3]] + 1 for row in rows)
+    homes = ask(folder, "SELECT homes.*, latitude, longitude FROM homes JOIN places USING (location_id)")
+    site = {home[:2]: home[2:] for home in homes}
+    assert len({(*row[:2], *row[3:5]) for row in rows}) == len(rows)
+    for row in rows:
+        assert row.neighbour_id != row.customer_id
+        assert row.distance_m == pytest.approx(brute_force.metres(site[row[:2]], site[row[3:5]]), abs=1e-3)
 
 
 @pytest.mark.runs(baskets.approx_product_customers, on=["awkward", "medium"])

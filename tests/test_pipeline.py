@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from larder.cli import main
-from larder.graph.model import CUSTOMER
+from larder.graph.load import ALL_TABLES
+from larder.graph.model import BOUGHT_TOGETHER, CUSTOMER
 from larder.pipeline import Stage, run_stages
+from larder.plans.concurrent import map_jobs
 from larder.queries.catalog import catalog
 from larder.queries.plain_sql import statements
 from larder.sources.exports import FACTS
@@ -34,6 +38,48 @@ def test_a_run_stores_what_each_query_returns(spark, awkward, tmp_path):
     assert_same_rows(lists.collect(), [([1, 2, 3, 4, 5],)])
 
 
+def test_a_second_run_leaves_the_graph_unchanged(spark, tmp_path):
+    folder = write_exports(tmp_path, pricing_facts=[fact(1), fact(1, "eggs"), fact(None)])
+    stores = []
+    for _ in range(2):
+        assert main(["run", *input_options(folder), f"--output={tmp_path}"]) == 0
+        stores.append(Store(spark, f"{tmp_path}/graph"))
+    for table in (*ALL_TABLES, BOUGHT_TOGETHER):
+        assert_same_rows(*(store[table].collect() for store in stores))
+
+
+def test_each_stage_starts_after_the_one_before_has_stored_its_result(spark, tmp_path):
+    stored = []
+
+    def compute():
+        stored.append(sorted(path.parent.name for path in tmp_path.glob("*/_SUCCESS")))
+        return spark.range(1)
+
+    run_stages(spark, [Stage(name, compute, optional=True) for name in "abc"], str(tmp_path))
+    assert stored == [[], ["a"], ["a", "b"]]
+
+
+def test_queries_that_write_files_can_run_twice_into_one_folder(spark, small, tmp_path):
+    def counts(query) -> set[int]:
+        return {query(spark, small, output=f"{tmp_path}/{query.__name__}").count() for _ in range(2)}
+
+    writers = [query for query in catalog().values() if "run_folder" in inspect.getsource(query)]
+    assert len(writers) == 6 and all(len(found) == 1 for found in map_jobs(spark, counts, writers))
+
+
+def test_an_analysis_reads_the_store_of_two_deliveries(spark, tmp_path):
+    folder = write_exports(tmp_path, pricing_facts=[fact(1)], pricing_facts_next=[fact(2)])
+    store = f"--store={folder}/store"
+    for facts in ("pricing_facts", "pricing_facts_next"):
+        assert main(["load", *input_options(folder, facts), store]) == 0
+    path = ["analyse", "shortest_path", store, "--source=2", "--target=1", "--types=PURCHASED,SOLD_TO"]
+    assert main([*path, f"--save={folder}/path"]) == 0
+    assert [row.node_id for row in sorted(spark.read.parquet(f"{folder}/path").collect())] == ["2", "milk", "1"]
+    assert main(["analyse", "edge_counts", store, "--version=1", f"--save={folder}/counts"]) == 0
+    assert dict(spark.read.parquet(f"{folder}/counts").collect())["PURCHASED"] == 1
+    assert main(["expire", store, "--keep=1"]) == 0 and Store(spark, f"{folder}/store").version == 2
+
+
 def test_only_the_failure_of_a_required_stage_ends_a_run(spark, tmp_path):
     stages = [
         Stage("analysis", lambda: spark.table("missing"), optional=True),
