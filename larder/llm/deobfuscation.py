@@ -5,7 +5,8 @@ Together they form a lattice. A path costs what the channel charges for its read
 character language model at the result, and the Viterbi algorithm finds the cheapest one.
 
 A span is what stands between white space, or a whole run of spaced-out characters. The model starts afresh
-at every word boundary, so each distinct span of a block is decoded only once.
+at every word boundary, so each distinct span of a block is decoded only once. A space between longer
+fragments is always taken for a real one.
 """
 
 from __future__ import annotations
@@ -14,15 +15,18 @@ import re
 import string
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from larder.llm.blocks import as_list, balanced_slices, offsets_of, per_text, ranges, row_blocks, utf8
 from larder.llm.words import NON_ALPHANUMERIC, Words, split_words
+from larder.plans.scratch import discard, materialize
 
 # The letters that a character may stand for: leetspeak, a masked vowel, and Cyrillic look-alikes.
 LOOK_ALIKES = {
@@ -30,15 +34,17 @@ LOOK_ALIKES = {
     **{"@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "(": "c", "€": "e", "*": "aeiou"},
     **{"а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x"},
 }
-# What the channel charges, in nats, for reading a look-alike as a letter and for dropping a separator, the
-# second of two equal characters, or any but the first of three or more.
-_SUBSTITUTION, _SPACING, _DOUBLING, _STRETCHING = 2.5, 1.5, 4.0, 0.3
-
-# The language model sees a boundary, a to z, any digit, and four classes of other letters, and predicts each
-# symbol from the three before it.
-_SYMBOL_BITS, _ORDER = 5, 4
+# What the channel charges, in nats, for reading a look-alike as a letter or taking it at face value, and for
+# dropping the second of two equal characters or any but the first of three or more.
+_SUBSTITUTION, _FACE_VALUE, _DOUBLING, _STRETCHING = 2.5, 2.0, 4.0, 0.3
+# A separator usually ends a word, but between two lone characters it usually does not.
+_UNUSUAL_SEPARATOR = 3.0
+
+# The language model sees a boundary, a to z, any digit, and four classes of other letters. It predicts a symbol
+# from the five before it where those are among the commonest, and otherwise from three.
+_SYMBOL_BITS, _SHORT, _LONG = 5, 3, 5
 _SYMBOLS, _BOUNDARY, _DIGIT = 2**_SYMBOL_BITS, 0, 27
-_CONTEXTS = _SYMBOLS ** (_ORDER - 1)
+_SHORT_CONTEXTS, _CONTEXTS = _SYMBOLS**_SHORT, _SYMBOLS**_LONG
 # Costs are whole numbers, so that equal spans are decoded alike everywhere.
 _UNITS_PER_NAT, _COST_BITS = 64, 24
 # A longer span is decoded in parts of this many characters, and this many characters are decoded at a time.
@@ -46,19 +52,42 @@ _PART_CHARACTERS, _LATTICE_CHARACTERS = 256, 2**16
 _END = "\n"
 
 _MIN_SPACED = 3
-_LONE = r"^[^\pL\pN]*[\pL\pN]?[^\pL\pN]*$"
+_LETTERS = [chr(point) for first, last in ("az", "àö", "øÿ", "ая") for point in range(ord(first), ord(last) + 1)]
+_LONE = rf"^[^\pL\pN]*(?:[\pL\pN]?|{'|'.join(f'{letter}{{3,}}' for letter in _LETTERS)})[^\pL\pN]*$"
 _LOOK_ALIKE = f"[{re.escape(''.join(LOOK_ALIKES))}]"
 _DISGUISED = "|".join(
     [" ", rf"[a-z]{_LOOK_ALIKE}|{_LOOK_ALIKE}[a-z]", r"[a-z][^\pL\pN']+[\pL\pN]|[\pL\pN][^\pL\pN']+[a-z]"]
-    + [3 * letter for letter in string.ascii_lowercase]
+    + [3 * letter for letter in _LETTERS]
 )
-_AMBIGUOUS = "|".join([_DISGUISED, r"[^\x00-\x7F\pL\pN\pM]", *(2 * letter for letter in string.ascii_lowercase)])
+_AMBIGUOUS = "|".join([_DISGUISED, r"[^\x00-\x7F\pL\pN\pM]", *(2 * letter for letter in _LETTERS)])
 
 
 class CharacterModel(NamedTuple):
-    """The cost of each symbol after each context, at `context * symbols + symbol`."""
+    """A row with the `costs` of all symbols for every short context, and then for each of the `long_contexts`."""
 
     costs: np.ndarray
+    long_contexts: np.ndarray
+
+    @classmethod
+    def from_counts(cls, short: pa.Table, long: pa.Table) -> CharacterModel:
+        """The model of (gram, count) for all short contexts and for some long ones."""
+        grams, repeats = (column.to_numpy() for column in short.columns)
+        counts = np.bincount(grams, repeats, _SHORT_CONTEXTS * _SYMBOLS).reshape((_SYMBOLS,) * (_SHORT + 1))
+        chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
+        for forgotten in reversed(range(_SHORT + 1)):
+            chances = _smoothed(counts.sum(axis=tuple(range(forgotten))), chances)
+        chances = chances.reshape(-1, _SYMBOLS)
+
+        grams, repeats = (column.to_numpy() for column in long.columns)
+        contexts, rows = np.unique(grams // _SYMBOLS, return_inverse=True)
+        counts = np.zeros((len(contexts), _SYMBOLS))
+        counts[rows, grams % _SYMBOLS] = repeats
+        chances = np.concatenate([chances, _smoothed(counts, chances[contexts % _SHORT_CONTEXTS])])
+        return cls(np.rint(-_UNITS_PER_NAT * np.log(chances)).astype(np.int16), np.append(contexts, _CONTEXTS))
+
+    def rows(self, contexts: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(self.long_contexts, contexts)
+        return np.where(self.long_contexts[places] == contexts, _SHORT_CONTEXTS + places, contexts % _SHORT_CONTEXTS)
 
     def restore(self, texts: pa.Array) -> Words:
         """The likeliest words behind `texts`, in lower case and without punctuation."""
@@ -85,10 +114,11 @@ class CharacterModel(NamedTuple):
         while len(position):
             arcs = ranges(lattice.first_arc[position], lattice.arc_count[position])
             source = np.repeat(np.arange(len(position)), lattice.arc_count[position])
+            surprise = self.costs[self.rows(context)[source], lattice.symbols[arcs]]
             position, context, symbol = position[source], context[source], lattice.symbols[arcs]
             silent = (lattice.readings[arcs] == 0) | ((symbol == _BOUNDARY) & (context == 0))
             gram = context << _SYMBOL_BITS | symbol
-            cost = cost[source] + lattice.costs[arcs] + np.where(silent, 0, self.costs[gram])
+            cost = cost[source] + lattice.costs[arcs] + np.where(silent, 0, surprise)
             context = np.where(silent, context, np.where(symbol == _BOUNDARY, 0, gram % _CONTEXTS))
 
             state = position * _CONTEXTS + context
@@ -107,26 +137,25 @@ class CharacterModel(NamedTuple):
         return restored[restored > 0].tobytes().decode("utf-32-le").split(_END)[:-1]
 
 
-def train_character_model(docs: DataFrame) -> CharacterModel:
-    """Count the characters of all undisguised words of `docs`, and smooth the counts as Witten and Bell do."""
+def train_character_model(docs: DataFrame, long_contexts: int = 2**16) -> CharacterModel:
+    """A model of the spelling of all undisguised words of `docs`. Without any, all spellings are equally likely.
+
+    Its size depends on the number of `long_contexts` and not on the corpus.
+    """
 
     def count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
-        for block in row_blocks(batches):
-            np.add.at(counts, *_grams(_spans(block["text"])))
-        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
+        for batch in batches:
+            yield from _summed([_grams(_spans(block["text"])) for block in row_blocks([batch])]).to_batches()
 
     partial = docs.select(utf8("text").alias("text")).mapInArrow(count_grams, "gram bigint, count bigint")
-    # At most one row per possible sequence of symbols, whatever the corpus.
-    grams, totals = (column.to_numpy() for column in partial.groupBy("gram").sum("count").toArrow().columns)
-    counts = np.bincount(grams, totals, _CONTEXTS * _SYMBOLS).reshape((_SYMBOLS,) * _ORDER)
-
-    chances = np.full(_SYMBOLS, 1 / _SYMBOLS)
-    for forgotten in reversed(range(_ORDER)):
-        seen = counts.sum(axis=tuple(range(forgotten)))
-        kinds = (seen > 0).sum(axis=-1, keepdims=True).clip(1)
-        chances = (seen + kinds * chances) / (seen.sum(axis=-1, keepdims=True) + kinds)
-    return CharacterModel(np.rint(-_UNITS_PER_NAT * np.log(chances)).astype(np.int16).ravel())
+    total = F.sum("count").alias("count")
+    grams = materialize(partial.groupBy("gram").agg(total).withColumn("context", F.shiftright("gram", _SYMBOL_BITS)))
+    short = grams.groupBy(F.col("gram") % (_SHORT_CONTEXTS * _SYMBOLS)).agg(total)
+    commonest = grams.groupBy("context").agg(total).orderBy(F.desc("count"), "context").limit(long_contexts)
+    long = grams.join(F.broadcast(commonest), "context", "left_semi").select("gram", "count")
+    model = CharacterModel.from_counts(short.toArrow(), long.toArrow())
+    discard(grams)
+    return model
 
 
 def restored_text(text: Column | str, model: CharacterModel) -> Column:
@@ -152,21 +181,37 @@ class _Lattice:
         # 0: first of a run; 1: second of two; 2: second of more; 3: a later one.
         repetition = np.where(in_run == 0, 0, in_run.clip(max=2) + np.repeat(run_sizes > 2, run_sizes))
 
-        choices = [_readings(character, kind) for character in alphabet for kind in range(4)]
+        in_spacing = np.repeat(_between_lone_characters(alphabet, characters[run_starts]), run_sizes)
+        kinds = 8 * characters + 2 * repetition + in_spacing
+
+        choices = [_readings(*kind) for kind in product(alphabet, range(4), (False, True))]
         sizes = np.array([len(readings) for readings in choices])
-        self.first_arc = offsets_of(sizes)[4 * characters + repetition]
-        self.arc_count = sizes[4 * characters + repetition]
+        self.first_arc, self.arc_count = offsets_of(sizes)[kinds], sizes[kinds]
         arcs = [arc for readings in choices for arc in readings.items()]
         self.readings = np.array([ord(reading or "\0") for reading, _ in arcs])
         self.symbols = np.array([_symbol(reading or " ") for reading, _ in arcs])
         self.costs = np.array([round(nats * _UNITS_PER_NAT) for _, nats in arcs])
 
 
-def _readings(character: str, repetition: int) -> dict[str, float]:
+def _between_lone_characters(alphabet: list[str], runs: np.ndarray) -> np.ndarray:
+    """Whether each run of one character lies in a gap whose neighbours on both sides are a single run."""
+    kinds = np.array([2 if character == _END else _symbol(character) != _BOUNDARY for character in alphabet])[runs]
+    starts = np.flatnonzero(np.diff(kinds, prepend=-1))
+    sizes = np.diff(starts, append=len(runs))
+    is_lone = (kinds[starts] == 1) & (sizes == 1)
+    return np.repeat((kinds[starts] == 0) & np.roll(is_lone, 1) & np.roll(is_lone, -1), sizes)
+
+
+def _readings(character: str, repetition: int, in_spacing: bool) -> dict[str, float]:
     """What `character` may stand for, with the channel's cost."""
     if character == _END:
         return {_END: 0.0}
-    readings = {" ": 0.0, "": _SPACING} if _symbol(character) == _BOUNDARY else {character: 0.0}
+    as_written = _FACE_VALUE if character in LOOK_ALIKES and not repetition else 0.0
+    if _symbol(character) == _BOUNDARY:
+        readings = {" ": as_written, "": as_written}
+        readings[" " if in_spacing else ""] += _UNUSUAL_SEPARATOR
+    else:
+        readings = {character: as_written}
     if repetition < 3:
         readings |= dict.fromkeys(LOOK_ALIKES.get(character, ""), _SUBSTITUTION)
     if repetition:
@@ -209,16 +254,28 @@ def _spans(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([vocabulary, joined]), np.delete(codes, absorbed), offsets)
 
 
-def _grams(spans: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Each symbol of the distinct undisguised spans with its context, and how often its span occurs."""
+def _grams(spans: Words) -> pa.Table:
+    """(gram, count): how often each symbol follows each long context within the undisguised spans."""
     plain = pc.invert(pc.match_substring_regex(spans.vocabulary, _DISGUISED))
     words = spans.vocabulary.filter(plain)
     characters, alphabet = _characters(as_list(words))
     symbols = np.array([_symbol(character) for character in alphabet], np.int32)[characters]
     grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-    for back in range(1, _ORDER):
+    for back in range(1, _LONG + 1):
         earlier = np.roll(symbols, back)
         in_word &= earlier != _BOUNDARY
         grams |= earlier * in_word << _SYMBOL_BITS * back
     repeats = np.bincount(spans.codes, minlength=len(plain))[plain.to_numpy(zero_copy_only=False)]
-    return grams, np.repeat(repeats, pc.utf8_length(words).to_numpy() + 1) * (grams > 0)
+    repeats = np.repeat(repeats, pc.utf8_length(words).to_numpy() + 1)
+    return _summed([pa.table({"gram": grams.astype(np.int64), "count": repeats}).filter(grams > 0)])
+
+
+def _summed(counts: list[pa.Table]) -> pa.Table:
+    totals = pa.concat_tables(counts).group_by("gram", use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns(["gram", "count"])
+
+
+def _smoothed(counts: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    """Chances that lean on `fallback` the more kinds of symbol a context has seen (Witten and Bell, 1991)."""
+    kinds = (counts > 0).sum(axis=-1, keepdims=True).clip(1)
+    return (counts + kinds * fallback) / (counts.sum(axis=-1, keepdims=True) + kinds)

@@ -17,6 +17,7 @@ from larder.llm.pseudonyms import pseudonymize
 from larder.llm.tokens import Tokenizer, count_tokens
 from larder.llm.vector_dedup import near_duplicate_vectors
 from larder.plans.scratch import temporary_folder
+from larder.sources.files import new_run
 
 SEQUENCE_LENGTH = 1_024
 END_OF_DOCUMENT = 0
@@ -74,8 +75,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Write the documents as shards to the new folder `output`, and list what the files hold."""
-    output = output or temporary_folder(spark, "shards")
+    """Write the documents as shards to `<output>/<time>`, and list what the files hold."""
+    output = new_run(output or temporary_folder(spark, "shards"))
     directory, rows = sharding.write_shards(table_in(spark, folder, "documents"), output, SHARD_BYTES)
     listed = rows.selectExpr("doc_id", "bigint(coalesce(octet_length(text), 0)) AS n_bytes", "shard_id")
     return listed.join(directory, "shard_id").select("doc_id", "n_bytes", *directory.columns)

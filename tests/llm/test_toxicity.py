@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import groupby, product
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -52,24 +52,24 @@ def model(spark):
     return train_toxicity_model(docs, table(spark, "doc_id bigint, toxic int", labels))
 
 
-def path_cost(costs, path: tuple) -> int:
-    total, context = sum(round(nats * deobfuscation._UNITS_PER_NAT) for _, nats in path), 0
-    for symbol in (deobfuscation._symbol(reading) for reading, _ in [*path, (" ", 0)] if reading):
+def path_cost(model, lattice, arcs: tuple[int, ...]) -> int:
+    total, context = sum(lattice.costs[arc] for arc in arcs), 0
+    for symbol in (lattice.symbols[arc] for arc in arcs if lattice.readings[arc]):
         if symbol or context:
-            total += int(costs[context * 32 + symbol])
-            context = (context * 32 + symbol) % 32**3 if symbol else 0
+            total += model.costs[model.rows(context), symbol]
+            context = (context * 32 + symbol) % 32**5 if symbol else 0
     return total
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.text("sto10 .$é", min_size=1, max_size=5), min_size=1, max_size=4))
+@given(st.lists(st.text("sto10 .$é", min_size=1, max_size=6), min_size=1, max_size=4))
 def test_viterbi_finds_a_cheapest_of_all_paths(model, spans):
     for span, decoded in zip(spans, model.characters.decode(spans), strict=True):
-        runs = [(character, len(list(run))) for character, run in groupby(span)]
-        kinds = [(c, place and min(place, 2) + (size > 2)) for c, size in runs for place in range(size)]
-        paths = product(*(deobfuscation._readings(*kind).items() for kind in kinds))
-        costs = [(path_cost(model.characters.costs, path), "".join(reading for reading, _ in path)) for path in paths]
-        assert (min(costs)[0], decoded) in costs
+        lattice = deobfuscation._Lattice([span])
+        paths = list(product(*map(range, lattice.first_arc, lattice.first_arc + lattice.arc_count)))
+        costs = [path_cost(model.characters, lattice, path) for path in paths]
+        cheapest = (lattice.readings[list(path[:-1])] for path, cost in zip(paths, costs) if cost == min(costs))
+        assert decoded in {"".join(chr(point) for point in points if point) for points in cheapest}
 
 
 def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
