@@ -97,11 +97,10 @@ def frequent_sets(lines: DataFrame, min_count: int, max_size: int) -> DataFrame:
     levels = []
     for size in range(2, max_size + 1):
         candidates = _extended(materialize(occurrences))
-        if size < max_size:
-            candidates = materialize(candidates)
         counted = candidates.groupBy("prefix", "item").agg(F.expr("count(*) + bit_count(max(aside)) AS basket_count"))
         levels.append(materialize(counted.where(F.col("basket_count") >= min_count)))
         if size < max_size:
+            # Most candidates are rare, so forming them again is cheaper than having stored them all.
             occurrences = skew_join(candidates, levels[-1], ["prefix", "item"], "left_semi")
 
     members = [f"member_{place}" for place in range(max_size)]
