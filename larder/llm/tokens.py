@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -28,6 +29,7 @@ _MAX_REMEMBERED_BYTES = 64 * 2**20
 # First bytes of the characters that are certainly visible. Unicode's further spaces, and the sign that
 # SentencePiece writes for a space, all begin with C2, E1, E2, E3 or EF.
 _VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xEF), *range(0xF0, 0xF5)])
+_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 _SPACE_SIGN = "▁"
 _PROBE = "Words of any kind, it's 12 345 (or so): naïve 語 end."
 
@@ -63,11 +65,11 @@ class Tokenizer:
         A call per tiny text costs more than the encoding. So neighbours that meet at a safe boundary are
         encoded together, and told apart again by the widths of their tokens.
         """
-        if self._library.widths is None or self._piece_prefix != " ":
+        if not self._is_byte_level:
             encoded = list(self._encode_each(texts))
             return np.fromiter(chain.from_iterable(encoded), "<u4"), offsets_of(list(map(len, encoded)))
         data, bounds = flat_bytes(texts)
-        joins = np.isin(bounds, _spaces_between_words(data, bounds[[0, -1]]), kind="table")
+        joins = np.isin(bounds, _between_words(" ", data, bounds[[0, -1]]), kind="table")
         joins &= np.diff(bounds // PIECE_BYTES, prepend=0) == 0
         ids = np.fromiter(chain.from_iterable(self._encode_each(cut_bytes(data, bounds[~joins]))), "<u4")
         return ids, np.searchsorted(offsets_of(self._library.widths[ids]), bounds)
@@ -75,10 +77,13 @@ class Tokenizer:
     def split(self, texts: pa.Array, piece_bytes: int) -> tuple[pa.Array, np.ndarray]:
         """Pieces whose tokens, one after the other, are those of `texts`; and each text's first piece.
 
-        A safe boundary is a single space between two visible characters. A stretch without one stays whole.
+        A safe boundary is a single space between two visible characters, and for a byte-level tokenizer also
+        the end of a clause or a line. A stretch without one stays whole.
         """
         data, bounds = flat_bytes(texts)
-        cuts = bounds[:0] if self._piece_prefix is None else _spaces_between_words(data, bounds)
+        cuts = bounds[:0] if self._piece_prefix is None else _between_words(" ", data, bounds)
+        if self._is_byte_level:
+            cuts = np.sort(np.concatenate([cuts, _clause_ends(data), _between_words("\n", data, bounds) + 1]))
         cuts = cuts[np.diff(cuts // piece_bytes, prepend=0) > 0]
         first_pieces = np.arange(len(bounds)) + np.searchsorted(cuts, bounds)
         edges = np.insert(cuts, np.searchsorted(cuts, bounds), bounds)
@@ -103,6 +108,10 @@ class Tokenizer:
                 return prefix
         return None
 
+    @property
+    def _is_byte_level(self) -> bool:
+        return self._library.widths is not None and self._piece_prefix == " "
+
     def __getstate__(self) -> dict:
         return {"_load": self._load, "_content": self._content}
 
@@ -144,14 +153,21 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, piece_bytes: int = PIECE
     return docs.withColumns({"n_bytes": n_bytes, "n_tokens": n_tokens})
 
 
-def _spaces_between_words(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    is_space = np.append(data == ord(" "), False)
-    is_space[bounds] = is_space[bounds - 1] = False
-    spaces = np.flatnonzero(is_space)
-    before = spaces - 1
+def _between_words(separator: str, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where `separator` stands between two visible characters of one text."""
+    matches = np.append(data == ord(separator), False)
+    matches[bounds] = matches[bounds - 1] = False
+    places = np.flatnonzero(matches)
+    before = places - 1
     while (continues := data[before] & 0xC0 == 0x80).any():
         before -= continues
-    return spaces[_VISIBLE[data[before]] & _VISIBLE[data[spaces + 1]]]
+    return places[_VISIBLE[data[before]] & _VISIBLE[data[places + 1]]]
+
+
+def _clause_ends(data: np.ndarray) -> np.ndarray:
+    """Where a full stop or a comma follows an ASCII letter."""
+    before = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    return before[_ASCII_LETTER[data[before]]] + 1
 
 
 def _load_json(content: bytes) -> _Library:
@@ -160,9 +176,11 @@ def _load_json(content: bytes) -> _Library:
     model = tokenizers.Tokenizer.from_buffer(content)
     model.no_truncation()
     model.no_padding()
+    splits_words = model.pre_tokenizer is not None and len(model.pre_tokenizer.pre_tokenize_str("of the")) > 1
+    added = [token.content for token in model.get_added_tokens_decoder().values()]
     return _Library(
         lambda texts: [encoding.ids for encoding in model.encode_batch_fast(texts, add_special_tokens=False)],
-        model.pre_tokenizer is not None and len(model.pre_tokenizer.pre_tokenize_str("of the")) > 1,
+        splits_words and not any(re.search(r"\S\s|\n\S|[A-Za-z][.,]", token) for token in added),
         _byte_widths(model),
     )
 

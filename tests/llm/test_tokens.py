@@ -19,7 +19,7 @@ from tests.llm.corpus import documents, odd_rows, prose, tokenizer_file, with_cl
 
 NAMES = ["piece_bpe_32k.model", "byte_bpe_50k.json", "word_bpe_49k.json"]
 FRAGMENTS = [" ", " ", " ", "  ", "\n", "\r\n", "\t", "\xa0", " ", "　", "\x85", "\x1f", "▁", "́"]
-FRAGMENTS += ["a", "The", "'s", "'", "12", ".", "é", "語", "の", "😀", "<s>", "<|endoftext|>"]
+FRAGMENTS += ["a", "The", "'s", "'", "12", ".", ",", "é", "語", "の", "😀", "<s>", "<|endoftext|>"]
 
 
 @cache
