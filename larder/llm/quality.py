@@ -127,6 +127,7 @@ def rate_quality(
     if quantile is None:
         quantile = quantiles[_best_cut(rated, verdicts, bins, cuts)]
     cut = float(cuts[np.searchsorted(quantiles[1:], quantile, side="right")])
+    # The cut is lowered by a hair, so that rounding cannot fail a strength that lies just on it.
     score = 1 / (1 + (1 - passing_score) / passing_score * F.exp(cut - F.col("strength") - width / _BINS))
     places = docs.sparkSession.createDataFrame(pa.table({"bin": bins, "quantile": quantiles[:-1]}))
     return rated.join(F.broadcast(places), "bin").select(

@@ -26,8 +26,6 @@ MAX_LABELLED = 20_000
 THRESHOLD = 0.5
 
 _STEM_LENGTHS = range(4, 10)
-# The cues that best explain the remaining errors are added this many at a time, this many times.
-_NEW_CUES, _SELECTIONS = 300, 3
 _LASSO, _RIDGE, _TRIAL_WEIGHT = 0.5, 0.05, 0.5
 _SWEEPS = 60
 _PASSAGE_WORDS = 300
@@ -69,9 +67,14 @@ class ToxicityModel(NamedTuple):
         return per_text(lambda texts: pa.array(cues.probability(characters.restore(texts))), "double", text)
 
 
-def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
+def train_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED, selections: int = 3, new_cues: int = 300
+) -> ToxicityModel:
     """Learn spelling from all `docs`, and cues from up to `max_labelled` of `labels` (doc_id, toxic), picked by hash.
 
+    The model is grown in `selections`. Each weighs every stem of those documents against the errors that remain,
+    tries the best `new_cues`, and keeps the ones that help.
+
     Null labels and labels of unknown ids are passed over. An id that is labelled both ways is toxic, and of
     several texts with one id, one stands for all. A text without cues always scores below one half, so without
     usable labels nothing is toxic.
@@ -87,8 +90,8 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, max_labelled: int =
         examples = materialize(examples.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
 
         cues = _refitted(examples, Cues(pa.array([], pa.large_string()), np.zeros(0), 0.0))
-        for _ in range(_SELECTIONS):
-            stems = pa.concat_arrays([cues.stems, _promising_stems(examples, cues)]).unique()
+        for _ in range(selections):
+            stems = pa.concat_arrays([cues.stems, _promising_stems(examples, cues, new_cues)]).unique()
             weights = np.append(cues.weights, np.full(len(stems) - len(cues.stems), _TRIAL_WEIGHT))
             cues = _refitted(examples, Cues(stems, weights, cues.bias))
     return ToxicityModel(characters, cues)
@@ -123,8 +126,8 @@ def _stems(vocabulary: pa.Array) -> Iterator[pa.Array]:
         yield pc.if_else(pc.less(lengths, length), None, pc.utf8_slice_codeunits(vocabulary, 0, length))
 
 
-def _promising_stems(examples: DataFrame, cues: Cues) -> pa.Array:
-    """Of all stems in `examples`, those whose weight would lower the loss most in one Newton step."""
+def _promising_stems(examples: DataFrame, cues: Cues, count: int) -> pa.Array:
+    """Of all stems in `examples`, the `count` whose weight would lower the loss most in one Newton step."""
 
     def sum_errors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
@@ -144,7 +147,7 @@ def _promising_stems(examples: DataFrame, cues: Cues) -> pa.Array:
     sums = partial.groupBy("stem").agg(F.sum("slope").alias("slope"), F.sum("curvature").alias("curvature"))
     gain = (F.col("slope") - _LASSO) ** 2 / (F.col("curvature") + 1)
     # One document's error is below 1, so a stem needs more than one sighting.
-    best = sums.where("slope > 1").orderBy(F.round(gain, 6).desc(), "stem").limit(_NEW_CUES)
+    best = sums.where("slope > 1").orderBy(F.round(gain, 6).desc(), "stem").limit(count)
     return pa.array([row.stem for row in best.collect()], pa.large_string())
 
 
@@ -153,10 +156,10 @@ def _refitted(examples: DataFrame, trial: Cues) -> Cues:
 
     def list_evidence(texts: pa.Array) -> pa.Array:
         holders, cues, forms = trial.evidence(split_words(texts))
-        entries = pa.record_batch({"cue": cues.astype(np.int16), "forms": forms.astype(np.int16)})
+        entries = pa.record_batch({"cue": cues.astype(np.int32), "forms": forms.astype(np.int16)})
         return lists_by_owner(holders, entries.to_struct_array(), len(texts))
 
-    evidence = per_text(list_evidence, "array<struct<cue: smallint, forms: smallint>>", "text").alias("evidence")
+    evidence = per_text(list_evidence, "array<struct<cue: int, forms: smallint>>", "text").alias("evidence")
     rows = examples.select("doc_id", "toxic", evidence).toArrow().sort_by("doc_id")
     cues, forms = (column.to_numpy() for column in pc.list_flatten(rows["evidence"]).flatten())
     texts = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["evidence"]).to_numpy())
