@@ -67,10 +67,11 @@ def remove_near_duplicates(
     decides, and of rows that agree in both any one stays.
     """
     groups = _groups(_fingerprinted(docs, shingle_words), max_distance)
-    kept = materialize(groups.where("first <=> group_first").select("first"))
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
-    distinct = top_per_group(rows.select("row", _precedence().alias("first")), ["first"], ["first.text_hash"], 1)
-    return distinct.join(kept, "first", "left_semi").select("row.*")
+    # Two plain numbers name a row, so the window and the join share one shuffle of the documents.
+    name = ["id_hash", "text_hash"]
+    kept = groups.where("first <=> group_first").select(F.xxhash64("first.doc_id"), "first.text_hash").toDF(*name)
+    rows = docs.select(F.struct("*"), F.xxhash64("doc_id"), F.xxhash64("text")).toDF("row", *name)
+    return top_per_group(rows, name, name, 1).join(materialize(kept), name, "left_semi").select("row.*")
 
 
 def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:

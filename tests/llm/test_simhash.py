@@ -76,11 +76,14 @@ def test_odd_rows_are_grouped_as_by_brute_force(spark):
     assert_same_rows([(i, bits % 2**64, first) for i, bits, first in groups], brute_force(ROWS))
 
 
-def test_one_unchanged_row_of_each_group_stays(spark, as_if_large):
+def test_one_unchanged_row_of_each_group_stays_after_one_shuffle_per_side(spark, as_if_large, capsys):
     docs = with_clashing_columns(documents(spark, ROWS))
     rows = sorted(docs.collect(), key=lambda row: (row.doc_id is None, row.doc_id))
     firsts = set(plain_groups([plain_fingerprint(row.text) for row in rows]))
-    assert_same_rows(remove_near_duplicates(docs).collect(), [rows[first] for first in firsts])
+    kept = remove_near_duplicates(docs)
+    kept.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_same_rows(kept.collect(), [rows[first] for first in firsts])
 
 
 def test_the_sample_documents_are_grouped_as_by_brute_force(spark, medium):
