@@ -7,11 +7,12 @@ punctuated, different values get different ones, and no table of them is kept.
 | kind  | check                             | what the pseudonym keeps                                  |
 | ----- | --------------------------------- | --------------------------------------------------------- |
 | email | syntax                            | letters, digits and their case; the top-level domain      |
-| iban  | remainder modulo 97               | the country; letters and digits; valid check digits       |
+| iban  | length; remainder modulo 97       | the country; letters and digits; valid check digits       |
 | card  | a network's first digit; Luhn sum | the first digit; a valid check digit                      |
 | ssn   | area, group and serial in use     | the same ranges                                           |
 | phone | North American plan, or E.164     | the country code 1 and its rules, or the first two digits |
 | ip    | four octets up to 255             | the number of digits of each octet                        |
+| ipv6  | a unicast address of eight groups | the first group; zeros; the number of digits of the rest  |
 | date  | a real day from 1900 to 2099      | the notation                                              |
 
 Pseudonymous data is still personal data: the key undoes it, and so may a value's frequency.
@@ -21,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -33,23 +35,57 @@ _DIGITS, _UPPER, _LOWER = ((ord(first), ord(last)) for first, last in ("09", "AZ
 # The 73,049 days from this one to the end of 2099, counted as the product of two fields.
 _FIRST_DAY, _DAY_FACTORS = "1900-01-01", (4297, 17)
 _YEAR = r"(?:19|20)\d\d"
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
+_MONTHS = "January|February|March|April|May|June|July|August|September|October|November|December"
+_SHORT_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_MONTH, _SHORT_MONTH = (f"(?=[A-Z])(?:{names}|{names.upper()})" for names in (_MONTHS, _SHORT_MONTHS))
+_ORDINAL = r"(?<=\d)(?i:st|nd|rd|th)"
+_DAY = rf"\d\d?(?:{_ORDINAL})?"
 # The notations of a date with their patterns. The first one in which a value is a real day counts.
 _DATE_NOTATIONS = {
     "yyyy-MM-dd": rf"{_YEAR}-\d\d-\d\d",
     "yyyy/MM/dd": rf"{_YEAR}/\d\d/\d\d",
+    "yyyy.MM.dd": rf"{_YEAR}\.\d\d\.\d\d",
+    "MM-dd-yyyy": rf"\d\d-\d\d-{_YEAR}",
+    "dd-MM-yyyy": rf"\d\d-\d\d-{_YEAR}",
     "MM/dd/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "dd/MM/yyyy": rf"\d\d/\d\d/{_YEAR}",
     "M/d/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
     "d/M/yyyy": rf"\d\d?/\d\d?/{_YEAR}",
     "dd.MM.yyyy": rf"\d\d\.\d\d\.{_YEAR}",
     "d.M.yyyy": rf"\d\d?\.\d\d?\.{_YEAR}",
-    "MMMM d, yyyy": rf"{_MONTH} \d\d?, {_YEAR}",
-    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, {_YEAR}",
-    "d MMMM yyyy": rf"\d\d? {_MONTH} {_YEAR}",
-    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} {_YEAR}",
+    "MMMM d, yyyy": f"{_MONTH} {_DAY}, {_YEAR}",
+    "MMM d, yyyy": f"{_SHORT_MONTH} {_DAY}, {_YEAR}",
+    "MMMM d yyyy": f"{_MONTH} {_DAY} {_YEAR}",
+    "MMM d yyyy": f"{_SHORT_MONTH} {_DAY} {_YEAR}",
+    "d MMMM yyyy": f"{_DAY} {_MONTH} {_YEAR}",
+    "d MMM yyyy": f"{_DAY} {_SHORT_MONTH} {_YEAR}",
+    "d 'of' MMMM yyyy": f"{_DAY} (?:of|OF) {_MONTH} {_YEAR}",
+    "dd-MMM-yyyy": rf"\d\d-{_SHORT_MONTH}-{_YEAR}",
+    "d-MMM-yyyy": rf"\d-{_SHORT_MONTH}-{_YEAR}",
 }
+# The length of an IBAN by country (ISO 13616). It tells where a spaced one ends and the next word begins.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+# A value stands alone: it is no part of a word or of a longer number with dots.
+_BEFORE, _AFTER = r"(?<![0-9A-Za-z])(?<!\d\.)", r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
+_GROUPED_CARD, _GROUPED_CARD_LENGTH = r"[2-6]\d{3}(?:[ -]\d{4}){3}", 19
 
 
 class Format(NamedTuple):
@@ -64,7 +100,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """`docs` with pseudonyms in `text`, and their list `pii` (kind, pseudonym) in the order of the text.
 
     Everything else in a text stays as it is, values that fail their check included. A null text stays null and
-    has an empty list. Each row is treated on its own, so repeated rows stay and nothing is shuffled.
+    has an empty list. Of two valid values that overlap, the one that begins first is replaced. Each row is treated
+    on its own, so repeated rows stay and nothing is shuffled.
     """
     return with_fields(docs, pseudonymized("text", key))
 
@@ -74,30 +111,56 @@ def pseudonymized(text: Column | str, key: str) -> Column:
     if not key:
         raise ValueError("pseudonyms need a key")
     text = (F.col(text) if isinstance(text, str) else text).cast("string")
-    # A value stands alone: it is no part of a word or of a longer number with dots.
-    any_value = rf"(?<![0-9A-Za-z])(?<!\d\.)(?:{'|'.join(form.pattern for form in FORMATS)})"
-    any_value += r"(?:(?![0-9A-Za-z]|\.\d)|(?=T\d\d:))"
+    any_value = _search_pattern()
 
     def replacement(value: Column) -> Column:
+        def entry(kind: str | None, pseudonym: Column) -> Column:
+            return F.struct(F.lit(kind).alias("kind"), pseudonym.alias("pseudonym"), value.alias("value"))
+
         def in_format(form: Format) -> Column:
             own_key = F.lit(hashlib.sha256(f"{form.kind}:{key}".encode()).hexdigest())
-            pseudonym = form.pseudonym(value, own_key).alias("pseudonym")
-            found = F.struct(F.lit(form.kind).alias("kind"), pseudonym, value.alias("value"))
-            return F.when(value.rlike(f"^(?:{form.pattern})$"), found)
+            return F.when(value.rlike(f"^(?:{form.pattern})$"), entry(form.kind, form.pseudonym(value, own_key)))
+
+        return F.coalesce(*map(in_format, FORMATS), entry(None, F.lit(None)))
 
-        return F.coalesce(*map(in_format, FORMATS))
+    def joined(parts: Column) -> Column:
+        return F.array_join(F.transform(parts, lambda one: F.coalesce(one.pseudonym, one.value)), "")
 
     def rewritten(found: Column) -> Column:
-        values = F.transform(found, lambda one: F.coalesce(one.pseudonym, one.value))
-        valid = F.filter(found, lambda one: one.pseudonym.isNotNull())
-        return F.struct(
-            F.when(F.size(valid) > 0, _refilled(text, any_value, values)).otherwise(text).alias("text"),
-            F.transform(valid, lambda one: one.dropFields("value")).alias("pii"),
-        )
+        valid = F.filter(F.flatten(found), lambda one: one.pseudonym.isNotNull())
+        new_text = F.when(F.size(valid) > 0, _refilled(text, any_value, F.transform(found, joined))).otherwise(text)
+        return F.struct(new_text.alias("text"), F.transform(valid, lambda one: one.dropFields("value")).alias("pii"))
 
     # Every format needs a digit or an @, and looking for those is far cheaper than the search.
-    searched = F.when(text.rlike("[0-9@]"), text).otherwise("")
-    return let(F.transform(F.regexp_extract_all(searched, F.lit(any_value), 0), replacement), rewritten)
+    matches = F.regexp_extract_all(F.when(text.rlike("[0-9@]"), text).otherwise(""), F.lit(any_value), 0)
+    return let(F.transform(matches, lambda match: F.transform(_parts(match), replacement)), rewritten)
+
+
+def _search_pattern() -> str:
+    """Any value, or a row of five or more groups of four digits, in which a card may begin at any group."""
+    value = "|".join(form.pattern for form in FORMATS)
+    group = rf"(?:(?={_GROUPED_CARD})|(?!{value}))\d{{4}}{_AFTER}"
+    return rf"{_BEFORE}(?:[2-6]\d{{3}}(?:[ -]{group}){{4,}}+|{value}){_AFTER}"
+
+
+def _parts(match: Column) -> Column:
+    """A row of groups cut, from the left, into its valid cards and what lies between. Other matches stay whole."""
+
+    def mark(window: Column) -> Column:
+        is_card = _luhn_sum(_alphanumerics(window)) % 10 == 0
+        return F.when(window.rlike(f"^{_GROUPED_CARD}") & is_card, "c").otherwise("-")
+
+    def cut(window: Column, marked: Column) -> Column:
+        card, gap = F.left(window, F.lit(_GROUPED_CARD_LENGTH)), F.substring(window, _GROUPED_CARD_LENGTH + 1, 1)
+        return F.when(marked == "c", F.array(card, gap)).when(marked == "-", F.array(F.left(window, F.lit(5))))
+
+    def cut_all(windows: Column) -> Column:
+        # A card covers the next three groups, whether or not another one seems to begin there.
+        marks = F.regexp_replace(F.array_join(F.transform(windows, mark), ""), "c...", "c===")
+        return F.flatten(F.filter(F.zip_with(windows, _characters(marks), cut), lambda parts: parts.isNotNull()))
+
+    windows = F.regexp_extract_all(match, F.lit(rf"(?=(.{{1,{_GROUPED_CARD_LENGTH + 1}}}))\d{{4}}"), 1)
+    return F.when(match.rlike(r"^\d{4}(?:[ -]\d{4}){4,}+$"), let(windows, cut_all)).otherwise(F.array(match))
 
 
 def _email(value: Column, key: Column) -> Column:
@@ -162,9 +225,24 @@ def _ip(value: Column, key: Column) -> Column:
     return F.when(F.array_max(octets) <= 255, F.array_join(permute(fields, key).cast("array<string>"), "."))
 
 
+def _ipv6(value: Column, key: Column) -> Column:
+    significant = "[1-9A-Fa-f][0-9A-Fa-f]*"
+    network, rest = (F.regexp_extract(value, "(....)(.*)", group) for group in (1, 2))
+
+    def group_field(digits: Column) -> Column:
+        return field(F.conv(digits, 16, 10).cast("int"), *((16**place, 16 ** (place + 1) - 1) for place in range(4)))
+
+    fields = F.transform(F.regexp_extract_all(rest, F.lit(significant), 0), group_field)
+    groups = F.transform(permute(fields, F.concat(key, F.lower(network))), lambda number: F.hex(number))
+    pseudonym = F.concat(network, _refilled(rest, significant, groups))
+    gaps, written = (F.regexp_count(value, F.lit(pattern)) for pattern in ("::", "[^:]+"))
+    valid = ((gaps == 0) & (written == 8)) | ((gaps == 1) & (written < 8))
+    return F.when(valid, let(pseudonym, lambda new: F.when(value.rlike("[A-F]"), new).otherwise(F.lower(new))))
+
+
 def _date(value: Column, key: Column) -> Column:
     def reading(notation: str, pattern: str) -> Column:
-        day = F.when(value.rlike(f"^{pattern}$"), F.try_to_date(value, notation))
+        day = F.when(value.rlike(f"^{pattern}$"), F.try_to_date(F.regexp_replace(value, _ORDINAL, ""), notation))
         return F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(notation).alias("notation")))
 
     def moved(date: Column) -> Column:
@@ -174,7 +252,17 @@ def _date(value: Column, key: Column) -> Column:
         day = F.date_add(first, let(permute(fields, key), lambda new: new[0] * few + new[1]))
         return F.when(date.isNotNull(), F.call_function("date_format", day, date.notation))
 
-    return let(F.coalesce(*(reading(*notation) for notation in _DATE_NOTATIONS.items())), moved)
+    def with_ordinal(new: Column) -> Column:
+        day = F.regexp_extract(new, r"\d+", 0)
+        ending = F.when(day.isin("1", "21", "31"), "st").when(day.isin("2", "22"), "nd").when(day.isin("3", "23"), "rd")
+        ordinal = F.regexp_replace(new, F.lit(r"\b\d\d?\b"), F.concat(day, ending.otherwise("th")))
+        return F.when(value.rlike(_ORDINAL), ordinal).otherwise(new)
+
+    def cased(new: Column) -> Column:
+        return F.when(value == F.upper(value), F.upper(new)).otherwise(new)
+
+    date = F.coalesce(*(reading(*notation) for notation in _DATE_NOTATIONS.items()))
+    return reduce(let, [moved, with_ordinal, cased], date)
 
 
 def _scrambled(symbols: Column, key: Column) -> Column:
@@ -214,11 +302,18 @@ def _refilled(text: Column, pattern: str, values: Column) -> Column:
     return F.array_join(F.zip_with(F.split(text, pattern), values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
 
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, or else of any length."""
+    known = (rf"(?:{codes})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+    other = r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7} [0-9A-Z]{0,3}\d)"
+    return rf"(?=[A-Z]{{2}}\d)(?:{'|'.join([*known, other])})"
+
+
 # Where several formats match at one place, the first one counts.
 FORMATS = (
     Format("email", r"[0-9A-Za-z][\w.%+-]{0,63}@(?:[0-9A-Za-z-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7} [0-9A-Z]{0,3}\d)", _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("iban", _iban_pattern(), _iban),
+    Format("card", _GROUPED_CARD + r"|[2-6]\d{3}(?:\d{9,15}|(?:\.\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
     Format(
         "phone",
@@ -226,5 +321,6 @@ FORMATS = (
         _phone,
     ),
     Format("ip", r"(?:0|[1-9]\d{0,2})(?:\.(?:0|[1-9]\d{0,2})){3}", _ip),
+    Format("ipv6", r"(?i:(?:[23][0-9a-f]|f[cde])[0-9a-f]{2}(?:::?[0-9a-f]{1,4}){1,7})", _ipv6),
     Format("date", "|".join(dict.fromkeys(_DATE_NOTATIONS.values())), _date),
 )

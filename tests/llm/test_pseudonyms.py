@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date, datetime, timedelta
+from ipaddress import ip_address
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,19 +18,43 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 KEY = "made up for this test"
 # The values in one list are one value in several notations.
 VALID = [
-    ("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"]),
+    ("card", ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "4111.1111.1111.1111"]),
     ("card", ["378282246310005", "3782 822463 10005"]),
     ("iban", ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"]),
+    ("iban", ["MT84MALT011000012345MTLCAST001S", "MT84 MALT 0110 0001 2345 MTLC AST0 01S"]),
+    ("iban", ["BE68 5390 0754 7034"]),
     ("ssn", ["078-05-1120"]),
     ("phone", ["+1 (212) 555-0142", "212-555-0142", "(212) 555 0142", "+12125550142", "1.212.555.0142"]),
     ("phone", ["+44 20 7946 0958", "+442079460958"]),
     ("ip", ["192.0.2.44"]),
+    ("card", ["5500 0000 0000 0004"]),
     ("email", ["ann.lee7@mail.example.com", "Ann.Lee7@Mail.Example.com"]),
 ]
-DATES = {"1990-03-15": "%Y-%m-%d", "03/15/1990": "%m/%d/%Y", "15.3.1990": "%d.%m.%Y", "March 15, 1990": "%B %d, %Y"}
+DATES = {
+    "1990-03-15": "%Y-%m-%d",
+    "1990.03.15": "%Y.%m.%d",
+    "03/15/1990": "%m/%d/%Y",
+    "15-03-1990": "%d-%m-%Y",
+    "15.3.1990": "%d.%m.%Y",
+    "March 15, 1990": "%B %d, %Y",
+    "MARCH 15 1990": "%B %d %Y",
+    "15-Mar-1990": "%d-%b-%Y",
+}
+ORDINALS = "; ".join(f"{day}th of May 199{n}; MAY {day}TH, 199{n}" for day in range(4, 21) for n in range(10))
+IPV6 = ["2001:db8::8a2e:370:7334", "2001:0DB8:0000:0000:0000:8A2E:0370:7334"]
+# Values between numbers that could pass for a part of them.
+AMONG_NUMBERS = {
+    "2024 {}": ["4111 1111 1111 1111"],
+    "2023 2024 2026 {} 1225 {}-2000": ["4111 1111 1111 1111", "4111-1111-1111-1111"],
+    "{} {}": ["4111 1111 1111 1111", "5500 0000 0000 0004"],
+    "{} {} {} {}": ["4111 1111 1111 1111", "1990-03-15", "5500 0000 0000 0004", "3782 822463 10005"],
+    "{} 2024": ["BE68 5390 0754 7034"],
+    "3000" + " 1000" * 20_000 + " {}": ["4111 1111 1111 1111"],
+}
 INVALID = (
     "4111111111111112, 1700000000004, GB83WEST12345698765432, 666-05-1120, 078-00-1120, 012-555-0142, +44 20, "
-    "192.0.2.256, 1.2.3.4.5, 2023-02-29, 1850-01-01, 31/31/2000, a@b, version 4.0., id4111111111111111, 12345"
+    "192.0.2.256, 1.2.3.4.5, 2023-02-29, 1850-01-01, 31/31/2000, a@b, version 4.0., id4111111111111111, 12345, "
+    "February 30th, 1990, 31-APR-2000, 2001:db8:1, 2001::db8::1, 2024:10:30, 3000 1000 1000 1000 1000"
 )
 DAYS = [str(date(1900, 1, 1) + timedelta(n)) for n in [*range(0, 73_049, 97), 73_048]]
 CROWDED = "+1 (212) 555-0142 4111111111111111 192.0.2.44 +442079460958 192.0.2.44.\n1990-03-15T10:00 <a1@example.org>"
@@ -39,6 +64,7 @@ LONG = " ".join(f"{prose(n, 30)} 10.0.{n % 256}.{n // 256}" for n in range(3_000
 @pytest.fixture(scope="module")
 def replaced(spark) -> dict:
     texts = [*(value for _, values in VALID for value in values), *DATES, INVALID, " ".join(DAYS), CROWDED, LONG]
+    texts += [ORDINALS, *IPV6, *(frame.format(*values) for frame, values in AMONG_NUMBERS.items())]
     return {texts[row.doc_id]: row for row in pseudonymize(documents(spark, list(enumerate(texts))), KEY).collect()}
 
 
@@ -87,6 +113,28 @@ def test_dates_become_distinct_real_days_in_their_own_notation(replaced):
     assert len(days) == len(DAYS) and all(1900 <= day.year <= 2099 for day in days)
 
 
+def test_ordinal_days_get_their_right_ending_and_capitals_stay(replaced):
+    dates = replaced[ORDINALS].text.split("; ")
+    assert len(replaced[ORDINALS].pii) == len(set(dates)) == len(ORDINALS.split("; "))
+    for spelt, shouted in zip(dates[::2], dates[1::2], strict=True):
+        day, ending, month, year = re.fullmatch(r"(\d+)(..) of ([A-Z][a-z]+) (\d{4})", spelt).groups()
+        assert ending == ("th" if 3 < int(day) < 21 else {"1": "st", "2": "nd", "3": "rd"}.get(day[-1], "th"))
+        assert shouted == f"{month} {day}{ending}, {year}".upper()
+
+
+def test_an_ipv6_address_gets_one_pseudonym_however_it_is_shortened(replaced):
+    short, full = (replaced[value].text for value in IPV6)
+    assert ip_address(short) == ip_address(full) != ip_address(IPV6[0])
+    assert [len(short), len(full)] == list(map(len, IPV6)) and short == short.lower() and full == full.upper()
+
+
+def test_numbers_next_to_a_value_neither_hide_it_nor_change(replaced):
+    for frame, values in AMONG_NUMBERS.items():
+        pseudonyms, row = [replaced[value].text for value in values], replaced[frame.format(*values)]
+        assert [one.pseudonym for one in row.pii] == pseudonyms
+        assert row.text == frame.format(*pseudonyms)
+
+
 def test_values_that_fail_their_check_stay(replaced):
     assert (replaced[INVALID].text, replaced[INVALID].pii) == (INVALID, [])
 
