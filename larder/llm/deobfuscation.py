@@ -4,9 +4,9 @@ Each character of a span has a few readings: itself, a letter that it resembles,
 Together they form a lattice. A path costs what the channel charges for its readings plus the surprise of a
 character language model at the result, and the Viterbi algorithm finds the cheapest one.
 
-A span is what stands between white space, or a whole run of spaced-out characters. The model starts afresh
-at every word boundary, so each distinct span of a block is decoded only once. A space between longer
-fragments is always taken for a real one.
+A span is what stands between white space, a whole run of spaced-out characters, or neighbouring fragments that
+the model finds far likelier as one word. The model starts afresh at every word boundary, so each distinct
+span of a block is decoded only once.
 """
 
 from __future__ import annotations
@@ -39,6 +39,9 @@ LOOK_ALIKES = {
 _SUBSTITUTION, _FACE_VALUE, _DOUBLING, _STRETCHING = 2.5, 2.0, 4.0, 0.3
 # A separator usually ends a word, but between two lone characters it usually does not.
 _UNUSUAL_SEPARATOR = 3.0
+# White space between longer fragments enters a lattice only if dropping it saves this many nats. In text that
+# follows the model, at most one real space in e^8, about 3,000, does.
+_BROKEN_WORD = 8.0
 
 # The language model sees a boundary, a to z, any digit, and four classes of other letters. It predicts a symbol
 # from the five before it where those are among the commonest, and otherwise from three.
@@ -91,7 +94,7 @@ class CharacterModel(NamedTuple):
 
     def restore(self, texts: pa.Array) -> Words:
         """The likeliest words behind `texts`, in lower case and without punctuation."""
-        spans = _spans(texts)
+        spans = _spans(texts, self)
         ambiguous = pc.match_substring_regex(spans.vocabulary, _AMBIGUOUS)
         decoded = pa.array(self.decode(as_list(spans.vocabulary.filter(ambiguous))), spans.vocabulary.type)
         words = split_words(pc.replace_with_mask(spans.vocabulary, ambiguous, decoded), NON_ALPHANUMERIC)
@@ -99,6 +102,17 @@ class CharacterModel(NamedTuple):
         codes = words.codes[ranges(words.offsets[spans.codes], sizes)]
         return Words(words.vocabulary.cast(pa.large_string()), codes, offsets_of(sizes)[spans.offsets])
 
+    def broken_off(self, vocabulary: pa.Array, codes: np.ndarray) -> np.ndarray:
+        """Whether each word is far likelier to be the rest of the one before it than a word of its own."""
+        grams, bounds = _grams_in_order(vocabulary), offsets_of(pc.utf8_length(vocabulary).to_numpy() + 1)
+        heads = [grams.take(bounds[:-1] + place, mode="clip") % _SYMBOLS for place in range(_LONG)]
+        tails, before = grams[bounds[1:] - 1] // _SYMBOLS, np.roll(codes, 1)
+        beginning = self._surprise(np.zeros_like(tails), heads, np.arange(len(tails)), np.full(len(tails), np.inf))
+        apart = self.costs[self.rows(tails), _BOUNDARY][before] + beginning[codes]
+        touching = (tails[before] != 0) & (heads[0][codes] != _BOUNDARY)
+        limits = np.where(touching, apart - round(_BROKEN_WORD * _UNITS_PER_NAT), 0)
+        return self._surprise(tails[before], heads, codes, limits) < limits
+
     def decode(self, spans: list[str]) -> list[str]:
         """The cheapest reading of each span, with spaces for its word boundaries."""
         parts = [span[at : at + _PART_CHARACTERS] for span in spans for at in range(0, len(span), _PART_CHARACTERS)]
@@ -106,6 +120,19 @@ class CharacterModel(NamedTuple):
         decoded = (reading for batch in batches for reading in self._viterbi(_Lattice(parts[batch])))
         return ["".join([next(decoded) for _ in range(0, len(span), _PART_CHARACTERS)]) for span in spans]
 
+    def _surprise(
+        self, contexts: np.ndarray, heads: list[np.ndarray], codes: np.ndarray, limits: np.ndarray
+    ) -> np.ndarray:
+        """The cost of the first symbols of the words `codes` after `contexts`, added up until it reaches `limits`."""
+        totals, places = np.zeros(len(codes), np.int32), np.flatnonzero(limits > 0)
+        contexts = contexts[places]
+        for symbols in heads:
+            symbol = symbols[codes[places]]
+            totals[places] += self.costs[self.rows(contexts), symbol]
+            goes_on = (totals[places] < limits[places]) & (symbol != _BOUNDARY)
+            places, contexts = places[goes_on], (contexts << _SYMBOL_BITS | symbol)[goes_on] % _CONTEXTS
+        return totals
+
     def _viterbi(self, lattice: _Lattice) -> list[str]:
         """Advance all spans together, keeping per span the cheapest path into each context."""
         position = lattice.starts
@@ -235,16 +262,18 @@ def _characters(spans: list[str]) -> tuple[np.ndarray, list[str]]:
     return (occurs.cumsum() - 1)[points], [chr(point) for point in np.flatnonzero(occurs)]
 
 
-def _spans(texts: pa.Array) -> Words:
-    """The spans of `texts` in lower case. Runs of lone characters are joined, with their spaces, into one."""
+def _spans(texts: pa.Array, model: CharacterModel | None = None) -> Words:
+    """The spans of `texts` in lower case.
+
+    Runs of lone characters are joined, with their spaces, into one. With a `model`, so are broken words.
+    """
     vocabulary, codes, offsets = split_words(texts)
     vocabulary = pc.utf8_lower(vocabulary.cast(pa.large_string()))
     is_lone = pc.match_substring_regex(vocabulary, _LONE).to_numpy(zero_copy_only=False)[codes]
-    continues = np.append(is_lone & np.roll(is_lone, 1), False)
-    continues[offsets] = False
-    firsts, lasts = np.flatnonzero(np.diff(continues)).reshape(-1, 2).T
-    sizes = lasts - firsts + 1
-    firsts, sizes = firsts[sizes >= _MIN_SPACED], sizes[sizes >= _MIN_SPACED]
+    firsts, sizes = _runs(is_lone & np.roll(is_lone, 1), offsets)
+    continues = np.zeros_like(is_lone) if model is None else model.broken_off(vocabulary, codes)
+    continues[ranges(firsts[sizes >= _MIN_SPACED] + 1, sizes[sizes >= _MIN_SPACED] - 1)] = True
+    firsts, sizes = _runs(continues, offsets)
 
     runs = pa.LargeListArray.from_arrays(offsets_of(sizes), vocabulary.take(codes[ranges(firsts, sizes)]))
     joined = pc.binary_join(runs, pa.scalar(" ", vocabulary.type))
@@ -254,10 +283,26 @@ def _spans(texts: pa.Array) -> Words:
     return Words(pa.concat_arrays([vocabulary, joined]), np.delete(codes, absorbed), offsets)
 
 
+def _runs(continues: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the size of each run within a text in which every word `continues` the one before."""
+    continues = np.append(continues, False)
+    continues[offsets] = False
+    firsts, lasts = np.flatnonzero(np.diff(continues)).reshape(-1, 2).T
+    return firsts, lasts - firsts + 1
+
+
 def _grams(spans: Words) -> pa.Table:
     """(gram, count): how often each symbol follows each long context within the undisguised spans."""
     plain = pc.invert(pc.match_substring_regex(spans.vocabulary, _DISGUISED))
     words = spans.vocabulary.filter(plain)
+    grams = _grams_in_order(words)
+    repeats = np.bincount(spans.codes, minlength=len(plain))[plain.to_numpy(zero_copy_only=False)]
+    repeats = np.repeat(repeats, pc.utf8_length(words).to_numpy() + 1)
+    return _summed([pa.table({"gram": grams.astype(np.int64), "count": repeats}).filter(grams > 0)])
+
+
+def _grams_in_order(words: pa.Array) -> np.ndarray:
+    """Every symbol of `words`, each word followed by a boundary, with its long context in the higher bits."""
     characters, alphabet = _characters(as_list(words))
     symbols = np.array([_symbol(character) for character in alphabet], np.int32)[characters]
     grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
@@ -265,9 +310,7 @@ def _grams(spans: Words) -> pa.Table:
         earlier = np.roll(symbols, back)
         in_word &= earlier != _BOUNDARY
         grams |= earlier * in_word << _SYMBOL_BITS * back
-    repeats = np.bincount(spans.codes, minlength=len(plain))[plain.to_numpy(zero_copy_only=False)]
-    repeats = np.repeat(repeats, pc.utf8_length(words).to_numpy() + 1)
-    return _summed([pa.table({"gram": grams.astype(np.int64), "count": repeats}).filter(grams > 0)])
+    return grams
 
 
 def _summed(counts: list[pa.Table]) -> pa.Table:

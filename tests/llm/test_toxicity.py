@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -28,6 +29,10 @@ DISGUISES = {
     "iiddiioott": "idiot",
     "w0rthl3ssss": "worthless",
     "wor-thless": "worthless",
+    "id iot": "idiot",
+    "stu\npid": "stupid",
+    "wor thl ess": "worthless",
+    "idiot moron": "idiot moron",
     "m*ron": "moron",
     "mоrоn": "moron",
     "Room 101, (too) good.": "room 101 too good",
@@ -79,6 +84,13 @@ def test_disguises_are_undone_and_plain_words_left_alone(spark, model):
     assert [text for _, text in sorted(restored)] == expected
 
 
+def test_fragments_of_different_texts_are_not_joined(model):
+    words = model.characters.restore(pa.array([b"bado id", b"", b"iot kela", b"id iot"]))
+    assert words.vocabulary.take(words.codes).to_pylist() == ["bado", "id", "iot", "kela", "idiot"]
+    assert words.offsets.tolist() == [0, 2, 2, 4, 5]
+    assert model.characters.restore(pa.array([b"", b" "])).offsets.tolist() == [0, 0, 0]
+
+
 def test_disguised_insults_are_caught_even_at_the_end_of_a_long_text(spark, model):
     texts = [f"{prose(1, 50_000)} 1d10t ba l o s e r", "$tup1d mooooron", f"{'z ' * 2_000} bado w0rthl3ss m.o.r.o.n"]
     assert all(row.score > 0.5 for row in score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
