@@ -12,8 +12,9 @@ from larder.functions.keys import key_id, key_label, node_key
 from larder.graph.model import CONSUMED, CUSTOMER, EDGE_TYPES, PURCHASED, EdgeType, Graph
 from larder.operators import paths
 from larder.operators.edges import both_ways, with_ends
+from larder.operators.numbering import NodeNumbers
 from larder.operators.upsert import latest_rows
-from larder.plans.scratch import materialize
+from larder.plans.scratch import discard, materialize
 from larder.plans.skew import skew_join
 
 
@@ -27,7 +28,7 @@ def shortest_paths(graph: Graph, requests: DataFrame, types: Sequence[EdgeType]
         node_key(CUSTOMER.name, "customer_id_1").alias("source"),
         node_key(CUSTOMER.name, "customer_id_2").alias("target"),
     )
-    steps = paths.shortest_paths(_walkable(graph, types), asked).selectExpr(
+    steps = paths.shortest_paths(materialize(both_ways(_links(graph, types))), asked).selectExpr(
         "request AS request_id", "path", "posexplode(path) AS (step, node)"
     )
     return steps.withColumn("previous", F.expr("get(path, step - 1)")).select(
@@ -94,8 +95,8 @@ def _keyed(edges: DataFrame, kind: EdgeType, *columns: Column) -> DataFrame:
     return edges.select(F.lit(kind.name).alias("rel_type"), src.alias("src"), dst.alias("dst"), *columns)
 
 
-def _walkable(graph: Graph, types: Sequence[EdgeType]) -> DataFrame:
-    """Distinct (src, dst) both ways. Transactions are left out: each has one edge, so none is on the way."""
+def _links(graph: Graph, types: Sequence[EdgeType]) -> DataFrame:
+    """One (src, dst) per linked pair. Transactions are left out: each has one edge, so none is on the way."""
     parts = []
     for kind in types:
         src, dst = kind.src.column, kind.dst.column
@@ -103,14 +104,19 @@ def _walkable(graph: Graph, types: Sequence[EdgeType]) -> DataFrame:
         if kind.src.label is kind.dst.label:
             ends = ends.where(f"{src} != {dst}").select(F.least(src, dst).alias(src), F.greatest(src, dst).alias(dst))
         parts.append(_keyed(ends.distinct(), kind).drop("rel_type"))
-    return materialize(both_ways(reduce(DataFrame.unionByName, parts)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _hop_counts(graph: Graph, customer_id: int, max_hops: int | None) -> DataFrame:
-    """Search without the transactions, then place each one hop behind its product."""
+    """Search on numbered nodes without the transactions, then place each of those one hop behind its product."""
     customer = graph[CUSTOMER].where(F.col("customer_id") == customer_id)
-    source = customer.select(node_key(CUSTOMER.name, "customer_id").alias("node"))
-    nodes = paths.hop_counts(_walkable(graph, EDGE_TYPES), source, max_hops)
+    source = materialize(customer.select(node_key(CUSTOMER.name, "customer_id").alias("node")))
+    links = materialize(_links(graph, EDGE_TYPES))
+    numbers = NodeNumbers(links.selectExpr("stack(2, src, dst) AS key").union(source))
+    edges = materialize(both_ways(numbers.replace(links, "src", "dst")))
+    reached = paths.hop_counts(edges, numbers.replace(source, "node"), max_hops)
+    discard(links, edges)
+    nodes = materialize(reached.join(numbers.nodes, "node").selectExpr("key AS node", "hops"))
     inner = nodes if max_hops is None else nodes.where(F.col("hops") < max_hops)
     leaves = skew_join(_keyed(graph[CONSUMED], CONSUMED), inner.toDF("src", "hops"), "src")
     return nodes.unionByName(leaves.selectExpr("dst AS node", "hops + 1 AS hops"))

@@ -1,4 +1,8 @@
-"""Breadth-first search on undirected graphs, given as distinct (src, dst) held both ways."""
+"""Breadth-first search on undirected graphs, given as distinct (src, dst) held both ways.
+
+A small frontier is broadcast. Once it outgrows that, the edges are partitioned for the rest of the search, so
+they are shuffled at most once however many hops follow.
+"""
 
 from __future__ import annotations
 
@@ -21,18 +25,18 @@ _SIDE = ["request", "forward"]
 
 def hop_counts(edges: DataFrame, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
     """(node, hops) for every node within `max_hops` of one of the `sources` (node)."""
-    outgoing = SkewedRows(edges, ["src"])
     layers = [materialize(sources.selectExpr("node", "0 AS hops"))]
-    for hops in count(1) if max_hops is None else range(1, max_hops + 1):
-        reached = outgoing.join(layers[-1].selectExpr("node AS src"), "left_semi").selectExpr("dst AS node")
-        # Edges run both ways, so a known neighbour lies in one of the last two layers.
-        known = reduce(DataFrame.unionByName, layers[-2:])
-        layer, seen = materialize_counted(
-            reached.distinct().join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
-        )
-        if not seen["rows"]:
-            break
-        layers.append(layer)
+    with SkewedRows(edges, ["src"]).pinned_on_demand() as outgoing:
+        for hops in count(1) if max_hops is None else range(1, max_hops + 1):
+            reached = outgoing.join(layers[-1].selectExpr("node AS src"), "left_semi").selectExpr("dst AS node")
+            # Edges run both ways, so a known neighbour lies in one of the last two layers.
+            known = reduce(DataFrame.unionByName, layers[-2:])
+            layer, seen = materialize_counted(
+                reached.distinct().join(known, "node", "left_anti").withColumn("hops", F.lit(hops))
+            )
+            if not seen["rows"]:
+                break
+            layers.append(layer)
     return reduce(DataFrame.unionByName, layers)
 
 
@@ -44,7 +48,6 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     fewer edges ahead, so a hub where the two meet is never expanded.
     """
     onward = edges.selectExpr("src AS node", "dst AS next")
-    outgoing = SkewedRows(onward, ["node"])
     degrees, graph = materialize_counted(onward.groupBy("node").agg(F.count("*").alias("degree")), size=F.sum("degree"))
 
     def spread_searches(leaving: DataFrame) -> DataFrame:
@@ -55,20 +58,21 @@ def shortest_paths(edges: DataFrame, requests: DataFrame) -> DataFrame:
     )
     visits = ends.selectExpr("*", "array(node) AS trail", "1D AS ways", "true AS frontier", "0 AS met_at")
     answers, previous = [], visits
-    while True:
-        visits = materialize(skew_join(visits, degrees, "node"))
-        discard(previous)
-        previous = visits
-        progress, seen = materialize_counted(
-            _progress(visits), work=F.expr("sum(if(searching, least(ahead, behind), 0))")
-        )
-        answers.append(progress.where("path IS NOT NULL").select("request", "path"))
-        if not seen["work"]:
-            discard(visits, degrees)
-            return reduce(DataFrame.unionByName, answers)
-        # Many searches on a small graph are shared out by search, since its edges fill too few tasks.
-        step = spread_searches if seen["work"] > graph["size"] and fits_broadcast(onward) else outgoing.join
-        visits = _advance(step, visits, progress.where("searching"))
+    with SkewedRows(onward, ["node"]).pinned_on_demand() as outgoing:
+        while True:
+            visits = materialize(skew_join(visits, degrees, "node"))
+            discard(previous)
+            previous = visits
+            progress, seen = materialize_counted(
+                _progress(visits), work=F.expr("sum(if(searching, least(ahead, behind), 0))")
+            )
+            answers.append(progress.where("path IS NOT NULL").select("request", "path"))
+            if not seen["work"]:
+                discard(visits, degrees)
+                return reduce(DataFrame.unionByName, answers)
+            # Many searches on a small graph are shared out by search, since its edges fill too few tasks.
+            step = spread_searches if seen["work"] > graph["size"] and fits_broadcast(onward) else outgoing.join
+            visits = _advance(step, visits, progress.where("searching"))
 
 
 def _progress(visits: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,7 @@ class SkewedRows:
         self._rows = rows
         self._on = list(on)
         self._pinned: DataFrame | None = None
+        self._loop: ExitStack | None = None
 
     def join(self, table: DataFrame, how: str = "inner", within: DataFrame | None = None) -> DataFrame:
         """Broadcast `table` if it is small; otherwise shuffle, with the hot keys salted.
@@ -53,6 +54,8 @@ class SkewedRows:
             is_small = fits_broadcast(table)
         if is_small:
             return self._rows.join(F.broadcast(table), self._on, how)
+        if self._loop is not None:
+            return self._loop.enter_context(self.pinned()).join(table, how)
         return self._dealt_out().join(self._copied(table), self._keys, how).drop("_salt")
 
     @contextmanager
@@ -66,6 +69,15 @@ class SkewedRows:
             self._pinned.unpersist()
             self._pinned = None
 
+    @contextmanager
+    def pinned_on_demand(self) -> Iterator[SkewedRows]:
+        """Like `pinned`, but only from the first join whose other side is too large to broadcast."""
+        with ExitStack() as self._loop:
+            try:
+                yield self
+            finally:
+                self._loop = None
+
     @cached_property
     def _stored(self) -> DataFrame:
         """The rows in a form that is cheap to read twice: once for their hot keys, and once to be joined."""

@@ -11,14 +11,17 @@ import pytest
 
 from larder.operators.components import connected_components
 from larder.operators.cycles import strong_components
+from larder.operators.edges import both_ways
 from larder.operators.louvain import louvain
 from larder.operators.numbering import NodeNumbers, ranked
 from larder.operators.pagerank import bipartite_page_rank, converged_page_rank
 from larder.operators.paths import hop_counts, shortest_paths
 from larder.operators.triangles import triangle_counts
+from larder.plans.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same_rows
 from tests.samples import table
+from tests.scale import measured_traffic
 
 EDGES = "src bigint, dst bigint"
 REQUESTS = "request bigint, source bigint, target bigint"
@@ -61,6 +64,16 @@ def test_hop_counts(spark, as_if_large):
     assert dict(found.collect()) == brute_force.hops_from(onward, 0)
 
 
+def test_each_search_of_many_hops_shuffles_the_edges_once(spark, as_if_large):
+    # Many edges among few nodes, so that a shuffle of the edges can be told from one of the nodes.
+    elsewhere = both_ways(spark.range(5_000).selectExpr("100 + id % 100 AS src", "200 + id div 100 AS dst"))
+    edges = materialize(undirected(spark, brute_force.adjacency(pairwise(range(5)))).union(elsewhere))
+    with measured_traffic(spark) as traffic:
+        assert hop_counts(edges, table(spark, "node bigint", [(0,)])).count() == 5
+        assert shortest_paths(edges, table(spark, REQUESTS, [(0, 0, 4)])).first().path == [0, 1, 2, 3, 4]
+    assert sum(rows >= 10_000 for rows in traffic.shuffled) == 2
+
+
 def test_paths_are_walkable_and_shortest(spark, as_if_large):
     onward, draw = brute_force.adjacency(tangle()), random.Random(1)
     ends = [(1_000, 1_007), (0, 0), (0, 777), *(draw.sample(sorted(onward), 2) for _ in range(60))]
