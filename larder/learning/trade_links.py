@@ -4,10 +4,13 @@ It learns from the past: pairs are described as they stood some months before th
 labelled by whether they first traded in those months. Pairs that did not are sampled: mostly
 strangers, and some people of the same area, among whom distance alone does not decide. So the
 probabilities hold for such a sample, and are too high for two customers picked at random.
+
+The model is tuned on a part of those pairs, so nothing from the cutoff on has a say in it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -43,6 +46,8 @@ _FEATURES = {
 }
 # Partners are drawn within random blocks of about this size, so that no task sorts a whole group.
 _SAMPLING_BLOCK = 64
+# One pair in this many is kept out of the trial fits, to choose between them.
+_TUNING_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -91,22 +96,41 @@ class History:
         return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(columns)
 
 
-def train(history: History, horizon_days: int = 92, strangers: int = 3, neighbours: int = 1) -> LogisticRegressionModel:
+def train(
+    history: History,
+    horizon_days: int = 92,
+    strangers: int = 3,
+    neighbours: int = 1,
+    penalties: Sequence[float] = (1e-1, 1e-2, 1e-3),
+) -> LogisticRegressionModel:
     """Fit the model on all first trades of the last `horizon_days` before the cutoff.
 
     The pairs that did not trade are a sample: per customer, `strangers` from anywhere and `neighbours` from
-    the same area.
+    the same area. Of the ridge `penalties`, the one that `best_penalty` picks on these pairs is used.
     """
     earlier = history.rewound(horizon_days)
     started = history.trades.where((F.col("since") >= earlier.cutoff) & F.expr("node < item"))
     pairs = started.selectExpr("node", "item AS other", "1D AS label").unionByName(
         history.untraded(_sampled_pairs(earlier, strangers, neighbours)).withColumn("label", F.lit(0.0))
     )
-    examples = earlier.describe(materialize(pairs)).select("features", "label")
-    # One featureless example of each outcome keeps the fit defined when the history has none.
-    blank = pairs.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0D AS zero")
-    prior = VectorAssembler(inputCols=["zero"] * len(_FEATURES), outputCol="features").transform(blank).drop("zero")
-    return LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-5).fit(materialize(examples.unionByName(prior)))
+    examples = materialize(earlier.describe(materialize(pairs)).select(*PAIR, "features", "label"))
+    return _fit(examples, best_penalty(examples, penalties))
+
+
+def best_penalty(examples: DataFrame, penalties: Sequence[float]) -> float:
+    """The penalty with the least log loss on held-out (node, other, features, label); of equal ones the largest."""
+    held_out = F.pmod(F.xxhash64(*PAIR), F.lit(_TUNING_FOLDS)) == 0
+
+    def loss(penalty: float) -> float:
+        # A model fresh from its fit refers to the session and cannot be sent to tasks, but its weights can.
+        model, features = _fit(examples.where(~held_out), penalty), vector_to_array("features")
+        logit = sum((features[n] * weight for n, weight in enumerate(model.coefficients.toArray())), model.intercept)
+        surprise = F.log1p(F.exp((1 - 2 * F.col("label")) * logit))
+        return round(examples.where(held_out).agg(F.avg(surprise)).first()[0] or 0.0, 4)
+
+    largest_first = sorted(penalties, reverse=True)
+    losses = map_jobs(examples.sparkSession, loss, largest_first)
+    return largest_first[losses.index(min(losses))]
 
 
 def request_features(history: History, requests: DataFrame) -> DataFrame:
@@ -121,6 +145,13 @@ def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
     return model.transform(features).select("request_id", vector_to_array("probability")[1].alias("probability"))
 
 
+def _fit(examples: DataFrame, penalty: float) -> LogisticRegressionModel:
+    # One featureless example of each outcome keeps the fit defined when the history has none.
+    blank = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr("double(id) AS label", "0D AS zero")
+    prior = VectorAssembler(inputCols=["zero"] * len(_FEATURES), outputCol="features").transform(blank).drop("zero")
+    return LogisticRegression(regParam=penalty, maxIter=30, tol=1e-5).fit(prior.union(examples.select(*prior.columns)))
+
+
 def _sampled_pairs(history: History, strangers: int, neighbours: int) -> DataFrame:
     """Distinct (node, other): a few random partners for every known customer."""
     owners = history.points.selectExpr("owner AS node", "floor(latitude * 4) * 2000 + floor(longitude * 4) AS area")

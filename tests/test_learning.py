@@ -9,7 +9,9 @@ from itertools import pairwise
 import duckdb
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 
+from larder.learning.trade_links import best_penalty
 from larder.plans.concurrent import map_jobs
 from larder.queries import models
 from tests.compare import ask, assert_same_rows
@@ -72,6 +74,13 @@ def test_trade_probabilities_are_symmetric_and_rank_later_trades_high(result, fo
     assert folder == awkward or chance_of_higher(per_outcome[True], per_outcome[False]) >= 0.7
 
 
+def test_the_penalty_is_chosen_by_the_loss_on_held_out_pairs(spark):
+    pairs = spark.range(0, 400, numPartitions=1).selectExpr("id AS node", "-id AS other", "double(id % 2) AS label")
+    telling = pairs.selectExpr("*", "array_repeat(label, 7) AS clues").withColumn("features", array_to_vector("clues"))
+    assert best_penalty(telling, [1.0, 0.01, 10.0]) == 0.01
+    assert best_penalty(telling.limit(0), [1.0, 0.01, 10.0]) == 10.0
+
+
 @pytest.mark.parametrize("query", [models.learned_product_recommendations, models.learned_resale_links])
 def test_nothing_after_the_cutoff_informs_a_model(spark, small, tmp_path, query):
     blanked = ", ".join(f"if({day} < {CUTOFF}, {day}, NULL) AS {day}" for day in ("purchase_date", "selling_date"))
