@@ -8,6 +8,7 @@ filters, and count as copies of each other. An empty table gives an empty result
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.llm.decontamination import remove_contaminated
 from larder.llm.pseudonyms import pseudonymized
@@ -33,8 +34,15 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with pseudonyms in place of the personal data in its text."""
-    return docs.withColumn("text", pseudonymized("text", pseudonym_key(spark))["text"])
+    """Keep every document, with pseudonyms in place of the personal data in its text.
+
+    A date's pseudonym can be longer or shorter than the date. A column `n_chars` changes by as much.
+    """
+    rows = docs.select(F.struct("*").alias("old"), pseudonymized("text", pseudonym_key(spark))["text"].alias("text"))
+    new = F.col("old").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        new = new.withField("n_chars", F.expr("old.n_chars + coalesce(length(text) - length(old.text), 0)"))
+    return rows.select(new.alias("new")).select("new.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import tokenizers
 import corpus_pipeline
 from larder.llm import queries
 from larder.plans.scratch import materialize
-from tests.llm.corpus import odd_rows, prose, tokenizer_file
+from tests.llm.corpus import odd_rows, prose, table, tokenizer_file
 from tests.llm.test_toxicity import insulting
 
 JOBS = [
@@ -63,6 +63,16 @@ def test_empty_tables_give_no_rows(result):
     assert result.count() == 0
 
 
+def test_character_counts_follow_the_pseudonyms(spark):
+    texts = [f"born on 1 May {year}" for year in range(1980, 1990)]
+    untouched = [(-2, None, 0), (-1, "no date", None)]
+    rows = [*untouched, *((i, text, len(text)) for i, text in enumerate(texts))]
+    docs = table(spark, "doc_id bigint, text string, n_chars bigint", rows)
+    replaced = sorted(corpus_pipeline.replace_personal_data(spark, docs, "").collect())
+    assert replaced[:2] == untouched and all(row.n_chars == len(row.text) for row in replaced[2:])
+    assert {row.n_chars for row in replaced[2:]} != {len(texts[0])}
+
+
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path, monkeypatch):
     labels = [(i, 1, int(i % 4 == 0)) for i in range(400)]
     folder = write_tables(tmp_path, documents=ROWS, labels=labels, benchmark=[(1, prose(777, 15))])
