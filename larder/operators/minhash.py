@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.measures import JACCARD, pair_overlaps
@@ -15,6 +15,8 @@ from larder.plans.skew import skew_join, tiled_join
 # Bands per aggregate row. With more, the generated code grows too long for the JVM to compile.
 _BANDS_PER_ROW = 8
 _WIDENING = 4
+# An item with no more nodes than this pairs them up.
+RARE_SIZE = 256
 
 
 def close_matches(
@@ -22,24 +24,31 @@ def close_matches(
 ) -> DataFrame:
     """(node, other, score): up to `k` others per node whose exact Jaccard score reaches `threshold`.
 
+    The matches that `_first_pairs` can name are taken first. The others lie between nodes that consist largely
+    of popular items, and are sought in bands by those who have fewer than `k`.
+
     A band is two min-hashes, so a pair of score s shares some band with probability 1 - (1 - s * s) ** bands:
-    98% at 0.3. A band's bucket is lined up by the size of its sets, and everyone is compared with their `k`
+    98% at 0.3. A band's bucket is lined up by the size of its sets, and a node is compared with its `k`
     neighbours on either side, which is all of a small bucket and a linear share of a crowded one.
 
     Nodes that still lack matches then look ever further along their crowded buckets. That ends when they have
     met everyone, or when an exact search for `audited` of them shows that `recall` of all rows are found.
     """
+    links = links.selectExpr("node", "xxhash64(item) AS item")
+    pairs, unsettled = _first_pairs(links, threshold, k)
+    found = materialize(_best(_matches(links, pairs, threshold), k))
+
+    links = materialize(skew_join(links, unsettled, "node", "left_semi"))
     members = ranked(materialize(bucket_members(links, bands)), ["bucket", "degree", F.xxhash64("bucket", "node")])
     buckets = materialize(members.groupBy("bucket").count().where(F.col("count") > k + 1))
-    askers, reach = members, k
-    found = links.limit(0).selectExpr("node", "node AS other", "0D AS score")
+    askers, reach = members.join(_served(found, k), "node", "left_anti"), k
     while True:
         matches = _matches(links, _neighbours(askers, members, reach, threshold), threshold)
-        earlier, every = found, found.unionByName(matches).distinct()
-        found, seen = materialize_counted(top_per_group(every, ["node"], [-F.col("score"), "other"], k).drop("rank"))
+        earlier = found
+        found, seen = materialize_counted(_best(found.unionByName(matches), k))
         discard(earlier)
 
-        served = found.groupBy("node").count().where(F.col("count") == k)
+        served = _served(found, k)
         crowded = skew_join(members, buckets.where(F.col("count") > reach + 1), "bucket", "left_semi")
         lacking, left = materialize_counted(crowded.select("node").distinct().join(served, "node", "left_anti"))
         tolerated = seen["rows"] * (1 - recall) / recall
@@ -63,6 +72,56 @@ def bucket_members(links: DataFrame, bands: int) -> DataFrame:
     )
 
 
+def _first_pairs(links: DataFrame, threshold: float, k: int) -> tuple[DataFrame, DataFrame]:
+    """Distinct (node, other) that are worth scoring, and the nodes between which there may be more matches.
+
+    Take each node's items from the rarest on. Two nodes that match have their first common item while a `threshold`
+    share of the items of both is still to come (Bayardo, Ma and Srikant, 2007). If that item is rare, the pair is
+    always listed. At a popular one, a node meets the smallest sets that have the very same items to come.
+    """
+    own = Window.partitionBy("node").orderBy(F.desc("size"), "item")
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sized = skew_join(links, links.groupBy("item").agg(F.count("*").alias("size")), "item")
+    described = sized.select(
+        "*",
+        F.row_number().over(own).alias("to_come"),
+        F.bit_xor("item").over(own).alias("ending"),
+        F.count("*").over(whole).alias("degree"),
+        F.expr("bit_or(shiftleft(bigint(item < 0), int(item & 63)))").over(whole).alias("low"),
+        F.expr("bit_or(shiftleft(bigint(item >= 0), int(item & 63)))").over(whole).alias("high"),
+    )
+    early = materialize(
+        described.where(f"size > 1 AND to_come / degree >= {threshold}D").selectExpr(
+            f"size <= {RARE_SIZE} AS rare",
+            f"if(size <= {RARE_SIZE}, item, ending) AS meeting",
+            *("node", "degree", "to_come", "low", "high"),
+        )
+    )
+    rare, popular = early.where("rare").drop("rare"), early.where("NOT rare").drop("rare")
+    smallest = top_per_group(popular, ["meeting"], ["degree", "node"], k + 1).drop("rank")
+    names = ["meeting", "other", "other_degree", "other_to_come", "other_low", "other_high"]
+    through_rare = fan_out(rare, "meeting").join(rare.toDF(*names), "meeting").where("node < other")
+    through_popular = skew_join(popular, smallest.toDF(*names), "meeting").where("node != other")
+    # Every item sets one of 128 bits, so each bit that differs stands for an item that only one of the two has.
+    unshared = "bit_count(low ^ other_low) + bit_count(high ^ other_high)"
+    at_most = f"least(to_come, other_to_come, (degree + other_degree - ({unshared})) div 2)"
+    pairs = (
+        through_rare.unionByName(through_popular)
+        .selectExpr("node", "other", f"{at_most} AS common", "degree + other_degree AS degrees")
+        .where(f"{JACCARD.score} >= {threshold}D")
+        .selectExpr("least(node, other) AS node", "greatest(node, other) AS other")
+    )
+    return pairs.distinct(), popular.select("node").distinct()
+
+
+def _best(matches: DataFrame, k: int) -> DataFrame:
+    return top_per_group(matches.repartition("node").distinct(), ["node"], [-F.col("score"), "other"], k).drop("rank")
+
+
+def _served(found: DataFrame, k: int) -> DataFrame:
+    return found.groupBy("node").count().where(F.col("count") == k)
+
+
 def _neighbours(askers: DataFrame, members: DataFrame, reach: int, threshold: float) -> DataFrame:
     """Distinct (node, other) within `reach` ranks of each other in a bucket, if their sizes allow a match."""
     asking = askers.selectExpr("*", f"explode(sequence(rank div {reach} - 1, rank div {reach} + 1)) AS block")
@@ -94,7 +153,9 @@ def _missed_rows(links: DataFrame, sample: DataFrame, found: DataFrame, threshol
         .agg(F.count("*").alias("common"), F.expr("max(degree + other_degree) AS degrees"))
         .where(f"{JACCARD.score} >= {threshold}D")
     )
-    return top_per_group(matches, ["node"], ["other"], k).count() - found.join(F.broadcast(sample), "node").count()
+    known = found.join(F.broadcast(sample), "node").select("node", "other")
+    possible = top_per_group(matches, ["node"], ["other"], k).select("node", "other").union(known).distinct()
+    return top_per_group(possible, ["node"], ["other"], k).count() - known.count()
 
 
 def _compatible(threshold: float) -> str:
