@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from pyspark.sql import DataFrame
 
+# Narrow rows that one task can group and sort within a few hundred megabytes.
+TASK_ROWS = 2_500_000
+_MIN_TASKS = 8
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's `spark.sql.shuffle.partitions`; for a local one that leaves it unset, its cores."""
@@ -15,6 +20,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(spark.conf.get(setting))
 
 
+def partitions_for(rows: DataFrame, count: float) -> int:
+    """As few partitions as hold `count` narrow rows and keep the cores of the session of `rows` busy."""
+    wave = min(shuffle_partitions(rows), max(rows.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS))
+    return wave * max(1, math.ceil(count / TASK_ROWS / wave))
+
+
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition `rows` ahead of a step that multiplies them.
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.sizes import fan_out, fits_broadcast, is_plain_scan, needs_shuffle, shuffle_partitions
+from larder.plans.sizes import fan_out, fits_broadcast, is_plain_scan, needs_shuffle, partitions_for, shuffle_partitions
 
 # A key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS = 10_000
@@ -38,6 +38,7 @@ class SkewedRows:
         self._rows = rows
         self._on = list(on)
         self._pinned: DataFrame | None = None
+        self._partitions = 0
         self._loop: ExitStack | None = None
 
     def join(self, table: DataFrame, how: str = "inner", within: DataFrame | None = None) -> DataFrame:
@@ -46,7 +47,11 @@ class SkewedRows:
         `within` is a stored table that `table` cannot outgrow, which saves measuring it.
         """
         if self._pinned is not None:
-            return self._pinned.join(self._copied(table).hint("shuffle_hash"), self._keys, how).drop("_salt")
+            table = self._copied(table)
+            if self._partitions != int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+                # Otherwise Spark may move the pinned rows to the partitions of the other side.
+                table = table.repartition(self._partitions, *self._keys)
+            return self._pinned.join(table.hint("shuffle_hash"), self._keys, how).drop("_salt")
         is_small = fits_broadcast(table if within is None else within)
         if not is_small and within is None and not is_plain_scan(table):
             # Spark's estimate of a join or an aggregate is far too high; written rows have a true size.
@@ -60,8 +65,12 @@ class SkewedRows:
 
     @contextmanager
     def pinned(self) -> Iterator[SkewedRows]:
-        """Cache the rows partitioned by key, so that the joins of a loop move only the other side."""
-        self._pinned = fan_out(self._dealt_out(), *self._keys).persist()
+        """Cache the rows partitioned by key, so that the joins of a loop move only the other side.
+
+        The partitions are few and full, because a sum that follows the join shuffles each group once per partition.
+        """
+        self._partitions = partitions_for(self._rows, self._stored.count())
+        self._pinned = self._dealt_out().repartition(self._partitions, *self._keys).persist()
         try:
             self._pinned.count()
             yield self
