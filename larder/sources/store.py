@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.plans.scratch import observed
+from larder.plans.sieve import sift
+from larder.plans.sizes import fits_broadcast
 from larder.sources import files
 
 # A table with more folders than this is compacted by the next update that touches it.
@@ -156,8 +158,13 @@ class Store:
         layers = []
         for age, path in enumerate(paths):
             rows = self._scan(table, [path], parts)
-            if later := [f"{folder['path']}/replaces=true" for folder in folders[age + 1 :] if folder["replacing"]]:
-                rows = rows.join(self._scan(table, later, parts), list(table.key), "left_anti").select(*rows.columns)
+            if later := [folder for folder in folders[age + 1 :] if folder["replacing"]]:
+                replacing = self._scan(table, [f"{folder['path']}/replaces=true" for folder in later], parts)
+                keys = replacing.select(*table.key)
+                if not fits_broadcast(keys):
+                    rows, untouched = sift(rows, keys, table.key, sum(folder["replacing"] for folder in later))
+                    layers.append(untouched)
+                rows = rows.join(keys, list(table.key), "left_anti").select(*rows.columns)
             layers.append(rows)
         return reduce(DataFrame.union, layers)
 
