@@ -11,9 +11,8 @@ from larder.operators.measures import JACCARD
 from larder.operators.numbering import ranked
 from larder.operators.overlap import top_matches
 from larder.operators.ranking import top_per_group
-from larder.plans.scratch import materialize
-from larder.plans.sizes import fan_out
-from larder.plans.skew import skew_join
+from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.skew import per_key, skew_join
 
 # Imagined buyers who bought nothing else. They keep a rare product's few buyers from looking sure.
 _SHRINKAGE = 20
@@ -21,6 +20,8 @@ _SHRINKAGE = 20
 _POPULARITY_WEIGHT = 0.5
 # Evidence is summed in whole numbers of this unit, so that the order of the rows cannot change a score.
 _UNIT = 1e-12
+# The candidates of a customer with more products than this are scored by many tasks.
+BUSY_CUSTOMER = 10_000
 
 
 @dataclass(frozen=True)
@@ -59,26 +60,49 @@ class Recommender:
 
     def recommend(self, bought: DataFrame, k: int = 10) -> DataFrame:
         """(customer_id, rank, product_id, score): `k` products that each customer has not bought."""
-        counts = materialize(bought.groupBy("customer_id").count())
-        owned = materialize(
-            skew_join(skew_join(bought, counts, "customer_id"), self.products, "product_id").drop("product_id", "share")
+        counts, seen = materialize_counted(bought.groupBy("customer_id").count(), most=F.max("count"))
+        most = seen["most"] or 0
+        numbered = skew_join(bought, self.products.drop("share"), "product_id").drop("product_id")
+        owned = materialize(skew_join(numbered, counts, "customer_id"))
+        shares = self.products.selectExpr("product AS next_product", "share")
+        onward, listed = materialize_counted(
+            skew_join(self.affinities, shares, "next_product")
+            .groupBy("product")
+            .agg(F.expr("collect_list(struct(next_product AS product, lift, share)) AS candidates")),
+            longest=F.max(F.size("candidates")),
         )
-        liked = skew_join(fan_out(owned, "customer_id", "product"), self.affinities, "product").selectExpr(
-            "customer_id", "next_product AS product", f"bigint(lift / sqrt(count) / {_UNIT}D) AS evidence"
+        itself = "array(struct(product, double(NULL) AS lift, double(NULL) AS share))"
+        liked = skew_join(owned, onward, "product", "left").withColumn(
+            "candidates", F.expr(f"concat({itself}, coalesce(candidates, array()))")
         )
         # The `k` most popular unbought products lie within `k` places after the start or after a bought one.
-        starts = owned.where(f"product < count + {k}").select("customer_id", "product")
-        popular = starts.union(counts.selectExpr("customer_id", "0")).selectExpr(
-            "customer_id", f"explode(sequence(product + 1, product + {k})) AS product", "0L AS evidence"
+        starts = owned.where(f"product < count + {k}").select("customer_id", "count", "product")
+        places = starts.union(counts.selectExpr("customer_id", "count", "0")).selectExpr(
+            "customer_id", "count", f"explode(sequence(product + 1, product + {k})) AS product"
         )
-        fresh = (
-            liked.unionByName(popular)
-            .unionByName(owned.drop("count"), allowMissingColumns=True)
-            .groupBy("customer_id", "product")
-            .agg(F.sum("evidence").alias("evidence"), F.expr("bool_or(evidence IS NULL) AS is_owned"))
-            .where("NOT is_owned")
+        leading = materialize(self.products.where(F.col("product") < most + 2 * k).select("product", "share"))
+        popular = skew_join(places, leading, "product").selectExpr(
+            *owned.columns, "array(struct(product, 0D AS lift, share)) AS candidates"
         )
-        score = f"evidence * {_UNIT}D + {_POPULARITY_WEIGHT}D * share AS score"
-        scored = skew_join(fresh, self.products, "product").selectExpr("customer_id", "product", "product_id", score)
-        best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product"], k)
-        return best.select("customer_id", "rank", "product_id", "score")
+
+        def best_of(lists: DataFrame) -> DataFrame:
+            fresh = (
+                lists.sortWithinPartitions("customer_id")
+                .selectExpr("customer_id", "count", "inline(candidates)")
+                .groupBy("customer_id", "product")
+                .agg(
+                    F.expr(f"sum(bigint(lift / sqrt(count) / {_UNIT}D)) AS evidence"),
+                    F.expr("max(share) AS share"),
+                    F.expr("bool_or(lift IS NULL) AS is_owned"),
+                )
+                .where("NOT is_owned")
+            )
+            score = f"evidence * {_UNIT}D + {_POPULARITY_WEIGHT}D * share AS score"
+            scored = fresh.selectExpr("customer_id", "product", score)
+            return top_per_group(scored, ["customer_id"], [F.desc("score"), "product"], k)
+
+        candidates = owned.count() * ((listed["longest"] or 0) + 1) + seen["rows"] * k
+        busy = F.col("count") > BUSY_CUSTOMER if most > BUSY_CUSTOMER else None
+        best = per_key(liked.unionByName(popular), "customer_id", best_of, candidates, busy, "product")
+        named = skew_join(best, self.products.drop("share"), "product")
+        return named.select("customer_id", "rank", "product_id", "score")

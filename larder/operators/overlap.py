@@ -3,7 +3,8 @@
 The input is `links`: the distinct (`node`, `item`) of a bipartite graph. Pairing up the nodes of
 every item would be quadratic in the most popular one, so items are handled in two ways.
 
-An ordinary item pairs up its nodes. A hub, an item with more than `hub_size` nodes, does not.
+An ordinary item sends the list of its nodes to each of them, so that a node's pairs are counted and
+ranked in one place and never shuffled. A hub, an item with more than `hub_size` nodes, does not.
 Instead every node carries its list of hubs, its profile, and a pair found through an ordinary item
 gets its common hubs by comparing profiles. That leaves the pairs that share only hubs. Among the
 nodes that share the same hubs with me, the score depends at most on their degree, so the best are
@@ -25,7 +26,7 @@ from larder.operators.numbering import OrderedNumbers
 from larder.operators.ranking import top_per_group
 from larder.plans.scratch import materialize, materialize_counted
 from larder.plans.sizes import fan_out
-from larder.plans.skew import skew_join, tiled_join
+from larder.plans.skew import per_key, skew_join, tiled_join
 
 HUB_SIZE = 256
 # A profile holds this many of a node's most popular hubs. Its rarer ones count as ordinary for it.
@@ -34,6 +35,12 @@ MAX_PROFILE = 256
 _LENGTHENING = 4
 # Hubs count as ordinary while all of them together make no more pairs than this many of the smallest.
 _TOLERATED_HUBS = 16
+# This many of the most popular hubs travel as the bits of one number.
+FLAGGED_HUBS = 16
+# The pairs of a node with more items than this are counted by many tasks.
+BUSY_DEGREE = 10_000
+# An item hands its nodes to each of them in lists of about this length.
+_LIST_LENGTH = 256
 
 
 def top_matches(
@@ -51,21 +58,29 @@ def top_matches(
         .where("size > 1")
         .withColumn("number", F.monotonically_increasing_id()),
         hub_pairs=F.expr(f"coalesce(sum(if(size > {hub_size}, pow(size, 2), 0)), 0)"),
+        pairs=F.expr(f"coalesce(sum(if(size > {hub_size}, 0, pow(size, 2))), 0)"),
     )
     any_hubs = seen["hub_pairs"] > _TOLERATED_HUBS * hub_size**2
     shared = skew_join(links.select("node", "item"), items, "item").selectExpr(
         "node", "number AS item", "size", "weight"
     )
-    nodes = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, any_hubs)
-    members = materialize(skew_join(shared, nodes, "node").withColumn("deferred", F.expr("array_contains(hubs, item)")))
+    nodes, any_busy = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, any_hubs)
+    hubs = items.where(F.col("size") > hub_size).orderBy(F.desc("size"), F.desc("number"))
+    flagged = dict(hubs.select("number", "weight").take(FLAGGED_HUBS)) if any_hubs else {}
+    members = materialize(_with_flags(skew_join(shared, nodes, "node"), list(flagged)))
 
     order = [measure.best_first(), "other"]
-    paired = _without(_ordinary_pairs(members, measure, any_hubs), excluded)
-    both_ways = paired.selectExpr("stack(2, node, other, other, node) AS (node, other)", "common", "score")
-    best = top_per_group(both_ways, ["node"], order, k)
+
+    def best_of(lists: DataFrame) -> DataFrame:
+        # Lists in the order of their nodes give pairs that are nearly sorted for the ranking.
+        pairs = _ordinary_pairs(lists.sortWithinPartitions("node"), measure, list(flagged.values()))
+        return top_per_group(pairs, ["node"], order, k)
+
+    lists = _partner_lists(members, nodes, excluded)
+    best = per_key(lists, "node", best_of, seen["pairs"], F.col("busy") if any_busy else None, "item")
     if any_hubs:
         # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
-        through_hubs = _hub_matches(nodes.where("size(hubs) > 0"), measure, k, excluded, hub_size)
+        through_hubs = _hub_matches(nodes.where("size(hubs) > 0").drop("busy"), measure, k, excluded, hub_size)
         found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
         merged = found.agg(F.max("common").alias("common"), F.max("score").alias("score"))
         best = top_per_group(merged, ["node"], order, k)
@@ -78,20 +93,33 @@ def top_named_matches(links: DataFrame, measure: Measure, k: int) -> DataFrame:
     return numbers.decode(top_matches(materialize(numbers.encode(links, "node")), measure, k), "node", "other")
 
 
-def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
-    """(node, degree, hubs, weights): `hubs` is the profile, most popular first, or empty."""
-    nodes = links.groupBy("node").agg((F.count("*") if measure.uses_degrees else F.lit(0)).alias("degree"))
+def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> tuple[DataFrame, bool]:
+    """(node, degree, busy, hubs, weights), and whether any is busy. `hubs` is the profile, most popular first."""
+    degree = F.count("*") if measure.uses_degrees else F.lit(0)
+    nodes = links.groupBy("node").agg(degree.alias("degree"), (F.count("*") > BUSY_DEGREE).alias("busy"))
     popular_first = [F.desc("size"), F.desc("item")]
     entries = top_per_group(hub_links, ["node"], popular_first, MAX_PROFILE) if any_hubs else hub_links.limit(0)
     listed = F.expr("sort_array(collect_list(struct(size, item, weight)), false) AS entries")
     profiles = entries.groupBy("node").agg(listed)
-    return materialize(
+    nodes, seen = materialize_counted(
         nodes.join(profiles, "node", "left").selectExpr(
             "node",
             "degree",
+            "busy",
             "coalesce(entries.item, array()) AS hubs",
             "coalesce(entries.weight, array()) AS weights",
-        )
+        ),
+        busy=F.count_if("busy"),
+    )
+    return nodes, seen["busy"] > 0
+
+
+def _with_flags(members: DataFrame, flagged: list[int]) -> DataFrame:
+    """Mark the links that are `deferred` to a profile, and move its leading `flagged` hubs into `flags`."""
+    flags = " + ".join(f"if(array_contains(hubs, {hub}L), {2**bit}, 0)" for bit, hub in enumerate(flagged)) or "0"
+    marked = members.selectExpr("*", "array_contains(hubs, item) AS deferred", f"{flags} AS flags")
+    return marked.withColumns(
+        {name: F.expr(f"slice({name}, bit_count(flags) + 1, size({name}))") for name in ("hubs", "weights")}
     )
 
 
@@ -100,27 +128,67 @@ def _hub_overlap(measure: Measure) -> tuple[str, str]:
     return shared_count("hubs"), shared_weight("hubs") if measure.uses_weights else "0D"
 
 
-def _ordinary_pairs(members: DataFrame, measure: Measure, any_hubs: bool) -> DataFrame:
-    """(node, other, common, score), once per pair that shares an item not deferred by both."""
-    others = members.selectExpr("item", "node AS other", "degree AS other_degree", "hubs AS other_hubs", "deferred")
-    pairs = tiled_join(members.where("NOT deferred").drop("deferred"), others, ["item"])
-    hub_count, hub_weight = _hub_overlap(measure) if any_hubs else ("0", "0D")
+def _partner_lists(members: DataFrame, nodes: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """Each link with lists that describe the nodes of its item, unless both defer it.
+
+    An `excluded` partner comes as a list of its own that is `barred`.
+    """
+    chunk = F.expr(f"pmod(xxhash64(node), ceil(size / {_LIST_LENGTH}))")
+    lists = materialize(
+        members.groupBy("item", "deferred", chunk)
+        .agg(F.expr("sort_array(collect_list(struct(hubs, flags, degree, node))) AS entries"))
+        .selectExpr(
+            "item",
+            "deferred AS other_deferred",
+            "entries.node AS other",
+            "CAST(entries.degree AS ARRAY<INT>) AS other_degree",
+            "entries.flags AS other_flags",
+            "entries.hubs AS other_hubs",
+        )
+    )
+    # Only a node with a full profile can hold as ordinary an item that others defer.
+    meets_all = f"NOT deferred AND bit_count(flags) + size(hubs) = {MAX_PROFILE}"
+    asking = members.selectExpr("*", f"explode(if({meets_all}, array(false, true), array(false))) AS other_deferred")
+    partners = tiled_join(asking, lists, ["item", "other_deferred"]).withColumn("barred", F.lit(False))
+    if excluded is None:
+        return partners
+    barred = skew_join(excluded, nodes.select("node", "busy"), "node").selectExpr(
+        "node", "busy", "xxhash64(other) AS item", "array(other) AS other", "true AS barred"
+    )
+    return partners.unionByName(barred, allowMissingColumns=True).withColumns(
+        {name: F.coalesce(name, F.array()) for name in ("other_degree", "other_flags", "other_hubs")}
+    )
+
+
+def _ordinary_pairs(lists: DataFrame, measure: Measure, flag_weights: list[float]) -> DataFrame:
+    """(node, other, common, score) for the pairs of `_partner_lists` that are not barred."""
+    listed, hub_count, hub_weight = ["other", "other_degree"], "0", "0D"
+    if flag_weights:
+        listed += ["other_flags", "other_hubs"]
+        hub_count, hub_weight = _hub_overlap(measure)
+        hub_count += " + bit_count(flags & other_flags)"
+        for bit, weight in enumerate(flag_weights):
+            hub_weight += f" + if((flags & other_flags & {2**bit}) != 0, {weight}D, 0D)"
+    own = ["node", "degree", "weight", "flags", "hubs", "weights", "barred"]
     return (
-        pairs.where("deferred OR node < other")
+        lists.selectExpr(*own, f"inline(arrays_zip({', '.join(listed)})) AS ({', '.join(listed)})")
+        .where("node != other")
         .selectExpr(
-            "least(node, other) AS node",
-            "greatest(node, other) AS other",
-            "weight",
-            "degree + other_degree AS degrees",
+            *("node", "other", "barred", "weight"),
+            # Summed in two halves, weights lose no digit, so a pair scores the same from both of its sides.
+            f"rint(weight * {2**26}) / {2**26} AS coarse",
+            "bigint(degree) + other_degree AS degrees",
             f"{hub_count} AS hub_count",
             f"{hub_weight} AS hub_weight",
         )
         .groupBy("node", "other")
         .agg(
             F.expr("count(*) + max(hub_count) AS common"),
-            F.expr("sum(weight) + max(hub_weight) AS weight"),
+            F.expr("sum(coarse) + sum(weight - coarse) + max(hub_weight) AS weight"),
             F.expr("max(degrees) AS degrees"),
+            F.expr("bool_or(barred) AS barred"),
         )
+        .where("NOT barred")
         .selectExpr("node", "other", "common", f"{measure.score} AS score")
     )
 

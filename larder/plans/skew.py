@@ -8,7 +8,7 @@ aggregates, joins inside loops and joins whose output is far larger than their i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property
 
@@ -157,6 +157,21 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
     return left.join(right.hint("merge"), ["_hash", *keys]).drop("_hash", "_row", "_column")
 
 
+def per_key(
+    rows: DataFrame, key: str, step: Callable[[DataFrame], DataFrame], count: float, hot: Column | None, spread: str
+) -> DataFrame:
+    """Run `step`, whose groups and windows all lie within one `key`, on `rows` that it makes `count` of.
+
+    A key's rows are brought together first, so the step needs no shuffle of its own. The keys that are `hot`,
+    if there are any, are instead dealt out by the column `spread` and combined by the step's usual shuffles.
+    """
+    partitions = partitions_for(rows, count)
+    if hot is None:
+        return step(rows.repartition(partitions, key))
+    together, dealt = rows.where(~hot).repartition(partitions, key), rows.where(hot).repartition(partitions, spread)
+    return step(together).unionByName(step(dealt))
+
+
 def _one_part(parts: Column, columns: Sequence[str]) -> Column:
     """A salt below `parts`, or 0 if that is null. It is a hash of the row, so a retried task repeats it."""
     return F.coalesce(F.pmod(F.xxhash64(*columns), parts), F.lit(0))
