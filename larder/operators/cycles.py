@@ -20,19 +20,23 @@ from larder.plans.skew import SkewedRows, skew_join
 PIECE_EDGES = 100_000
 # Edges crossed between two checks for a fixed point.
 _HOPS = 5
+# Trimming ends with the first step that leaves more than this share of the edges.
+_TRIMMED_ENOUGH = 0.9
 
 
 def strong_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataFrame:
     """(node, component, size) for the sets of two or more nodes that all reach each other.
 
-    Each pass finds, for every node, the least-hashed node upstream and downstream of it. Where the
-    two agree, that node's component is complete. An edge whose ends differ in either lies on no
-    cycle, so what is left falls apart into pieces. The many small ones are finished side by side
-    inside tasks, and only large ones need another pass.
+    Each pass first trims away nodes that edges only enter or only leave. It then finds, for every
+    node, the least-hashed node upstream and downstream of it. Where the two agree, that node's
+    component is complete. An edge whose ends differ in either lies on no cycle, so what is left falls
+    apart into pieces. The many small ones are finished side by side inside tasks, and only large ones
+    need another pass.
     """
     found = []
     edges = materialize(edges.select("src", "dst").where("src != dst").distinct())
     for seed in count():
+        edges = _trimmed(edges)
         labels = _least_reaching(edges, seed)
         found.append(labels.where("upstream = downstream").selectExpr("node", "upstream AS label"))
         pieces, undecided = materialize_counted(
@@ -49,6 +53,20 @@ def strong_components(edges: DataFrame, piece_edges: int = PIECE_EDGES) -> DataF
         edges = materialize(skew_join(pieces, large, "piece", "left_semi").select("src", "dst"))
 
 
+def _trimmed(edges: DataFrame) -> DataFrame:
+    """Replace the stored `edges` by fewer that still hold every cycle."""
+    left = edges.count()
+    while True:
+        ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+        passed = ends.groupBy("node").agg(F.expr("min(leaves) != max(leaves) AS passed")).where("passed")
+        earlier, inner = edges, materialize(passed.select("node"))
+        edges, seen = materialize_counted(with_ends(edges, inner).select("src", "dst"))
+        discard(earlier, inner)
+        if seen["rows"] >= _TRIMMED_ENOUGH * left:
+            return edges
+        left = seen["rows"]
+
+
 def _least_reaching(edges: DataFrame, seed: int) -> DataFrame:
     """(node, upstream, downstream): the least-hashed node that reaches each node, and that it reaches."""
     # Each edge forwards and backwards, and in both directions a loop by which a node keeps its own label.
@@ -60,10 +78,13 @@ def _least_reaching(edges: DataFrame, seed: int) -> DataFrame:
     before = F.expr("max(if(node = next, label, NULL)) AS before")
     receiver = ["forward", F.col("next").alias("node")]
     with SkewedRows(arcs, ["forward", "node"]).pinned() as pinned:
-        labels = previous = arcs.where("node = next").selectExpr("forward", "node", "node AS label")
+        loops = arcs.where("node = next")
+        labels = previous = loops.selectExpr("forward", "node", "node AS label", "bigint(NULL) AS before")
         while True:
             for _ in range(_HOPS):
-                labels = pinned.join(labels.drop("before")).groupBy(*receiver).agg(least, before)
+                # A label that has not changed has already crossed its node's edges.
+                sent = pinned.join(labels).where("node = next OR NOT label <=> before")
+                labels = sent.groupBy(*receiver).agg(least, before)
             labels, seen = materialize_counted(labels, moved=F.expr("count_if(label != before)"))
             discard(previous)
             previous = labels
@@ -72,7 +93,7 @@ def _least_reaching(edges: DataFrame, seed: int) -> DataFrame:
             # What reaches my label reaches me. This shortcut crosses long chains in few passes.
             onward = labels.selectExpr("forward", "node AS label", "label AS next_label")
             shortened = skew_join(labels, onward, ["forward", "label"])
-            labels = shortened.selectExpr("forward", "node", "next_label AS label")
+            labels = shortened.selectExpr("forward", "node", "next_label AS label", "before")
     return materialize(
         labels.groupBy("node").agg(
             F.expr("max(if(forward, label, NULL)) AS upstream"), F.expr("max(if(forward, NULL, label)) AS downstream")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
+from larder.operators.cycles import strong_components
 from larder.plans.scratch import materialize
 from larder.plans.skew import SkewedRows
+from tests.compare import assert_same_rows
 from tests.samples import table
 from tests.scale import measured_traffic
 
@@ -25,3 +27,11 @@ def test_a_loop_over_few_rows_takes_few_tasks_and_leaves_its_rows_in_place(spark
         tasks = pinned.join(sums).selectExpr("spark_partition_id() AS task", "count").collect()
     assert len(tasks) == 5_000 and max(traffic.shuffled) == 50
     assert max(row.task for row in tasks) < max(8, spark.sparkContext.defaultParallelism)
+
+
+def test_dead_ends_take_no_part_in_the_search_for_rings(spark):
+    ring, dead_ends = [(node, (node + 1) % 8) for node in range(8)], [(node % 8, node) for node in range(8, 3_000)]
+    with measured_traffic(spark) as traffic:
+        found = strong_components(table(spark, "src bigint, dst bigint", ring + dead_ends)).collect()
+    assert_same_rows(found, [(node, 0, 8) for node in range(8)])
+    assert sum(traffic.shuffled) < 5 * len(dead_ends)
