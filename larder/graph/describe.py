@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.graph.model import BOUGHT_TOGETHER, CUSTOMER, EDGE_TYPES, LOCATION, NODE_LABELS, PRODUCT, Graph, NodeLabel
-from larder.graph.views import edge_list, node_list
+from larder.graph.views import edge_list, node_list, weighted_edges
 
 # Property types as graph databases name them.
 _PROPERTY_TYPES = {"bigint": "Long", "int": "Long", "double": "Double", "date": "Date", "string": "String"}
@@ -46,16 +46,17 @@ def node_type_properties(graph: Graph) -> DataFrame:
 
 def node_degrees(graph: Graph, labels: Sequence[NodeLabel] = (CUSTOMER, PRODUCT, LOCATION)) -> DataFrame:
     """Edges out of and into every node of `labels`, and its distinct neighbours of any label."""
-    ends = edge_list(graph).selectExpr(
-        "stack(2, src_label, src, dst_label, dst, true, dst_label, dst, src_label, src, false)"
-        " AS (label, node_id, other_label, other_id, leaves)"
-    )
-    per_neighbour = (
-        ends.where(F.col("label").isin([label.name for label in labels]))
-        .groupBy("label", "node_id", "other_label", "other_id")
-        .agg(F.expr("count_if(leaves) AS out_degree"), F.expr("count_if(NOT leaves) AS in_degree"))
-        .withColumn("neighbour_count", F.expr("int(label != other_label OR node_id != other_id)"))
-    )
     counts = ["out_degree", "in_degree", "neighbour_count"]
-    everyone = per_neighbour.unionByName(node_list(graph, labels), allowMissingColumns=True)
+    everyone = node_list(graph, labels)
+    for edges, may_repeat in weighted_edges(graph):
+        ends = edges.selectExpr(
+            "stack(2, src_label, src, dst_label, dst, weight, 0L, dst_label, dst, src_label, src, 0L, weight)"
+            " AS (label, node_id, other_label, other_id, out_degree, in_degree)"
+        ).where(F.col("label").isin([label.name for label in labels]))
+        if may_repeat:
+            ends = ends.groupBy("label", "node_id", "other_label", "other_id").agg(
+                F.sum("out_degree").alias("out_degree"), F.sum("in_degree").alias("in_degree")
+            )
+        per_neighbour = ends.withColumn("neighbour_count", F.expr("int(label != other_label OR node_id != other_id)"))
+        everyone = everyone.unionByName(per_neighbour.select("label", "node_id", *counts), allowMissingColumns=True)
     return everyone.groupBy("label", "node_id").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))

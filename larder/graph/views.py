@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from enum import Enum
 from functools import reduce
 from typing import NamedTuple
@@ -41,19 +42,33 @@ def node_list(graph: Graph, labels: Sequence[NodeLabel]) -> DataFrame:
 
 def edge_list(graph: Graph, types: Sequence[EdgeType] = EDGE_TYPES) -> DataFrame:
     """The edges of several types as (rel_type, src_label, src, dst_label, dst), with ids as text."""
-    parts = (
-        graph[kind].selectExpr(
-            f"'{kind.name}' AS rel_type",
-            f"'{kind.src.label.name}' AS src_label",
-            f"CAST({kind.src.column} AS STRING) AS src",
-            f"'{kind.dst.label.name}' AS dst_label",
-            f"CAST({kind.dst.column} AS STRING) AS dst",
-        )
-        for kind in types
-    )
+    parts = (graph[kind].selectExpr(f"'{kind.name}' AS rel_type", *_ends(kind)) for kind in types)
     return reduce(DataFrame.unionByName, parts)
 
 
+def weighted_edges(graph: Graph, types: Sequence[EdgeType] = EDGE_TYPES) -> Iterator[tuple[DataFrame, bool]]:
+    """Per pair of labels: (src_label, src, dst_label, dst, weight), and whether two nodes may have several rows.
+
+    Parallel edges are counted before their ids turn into labelled text, while the rows are still narrow.
+    """
+    between = defaultdict(list)
+    for kind in types:
+        ends, edges = [kind.src.column, kind.dst.column], graph[kind]
+        counted = edges.groupBy(*ends).count() if len(kind.key) > len(ends) else edges.selectExpr(*ends, "1L AS count")
+        between[frozenset((kind.src.label, kind.dst.label))].append(counted.selectExpr(*_ends(kind), "count AS weight"))
+    for labels, parts in between.items():
+        yield reduce(DataFrame.unionByName, parts), len(labels) == 1 or len(parts) > 1
+
+
+def _ends(kind: EdgeType) -> list[str]:
+    return [
+        f"'{kind.src.label.name}' AS src_label",
+        f"CAST({kind.src.column} AS STRING) AS src",
+        f"'{kind.dst.label.name}' AS dst_label",
+        f"CAST({kind.dst.column} AS STRING) AS dst",
+    ]
+
+
 def project(
     graph: Graph,
     labels: Sequence[NodeLabel],
