@@ -15,6 +15,7 @@ from larder.graph.quarantine import QUARANTINES, Quarantine
 from larder.operators.upsert import changed_rows
 from larder.plans.concurrent import map_jobs, side_by_side
 from larder.plans.scratch import materialize, scratch_scope
+from larder.plans.sizes import is_plain_scan
 from larder.sources.exports import ADDRESSES, FACTS, GAZETTEER, Exports, Source, SourceRows
 from larder.sources.store import Store, Table, Update
 
@@ -33,7 +34,7 @@ def sources_of(table: Table) -> tuple[Source, ...]:
 def stage_element(update: Update, element: Element, incoming: DataFrame, keep_newer: bool = False) -> None:
     """Stage the rows of `incoming`, one per key, that are new or differ from the stored ones."""
     if element in update.store:
-        incoming = materialize(incoming)
+        incoming = incoming if is_plain_scan(incoming) else materialize(incoming)
         stored = update.store.around(element, incoming)
         changes = changed_rows(incoming, stored, element.key, element.properties, keep_newer)
     else:

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.plans.sizes import fits_broadcast
+from larder.plans.scratch import materialize, materialize_counted
+from larder.plans.sieve import sift
+from larder.plans.sizes import fits_broadcast, is_plain_scan
 
 VERSION = "arrived_at"
 # SQL for what a row of `with_stored` does to the table if it is written.
@@ -23,10 +25,22 @@ def latest_rows(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
 
 
 def with_stored(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """`incoming` with the stored row of each key as the struct `stored`, null for a new key."""
-    if not fits_broadcast(stored) and fits_broadcast(incoming):
-        stored = stored.join(F.broadcast(incoming.select(*key)), list(key), "left_semi")
-    return incoming.join(stored.select(*key, F.struct(*stored.columns).alias("stored")), list(key), "left")
+    """`incoming` with the stored row of each key as the struct `stored`, null for a new key.
+
+    Where both sides are large, little more than the keys that they share is shuffled.
+    """
+
+    def joined(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return rows.join(known.select(*key, F.struct(*known.columns).alias("stored")), list(key), "left")
+
+    if fits_broadcast(stored):
+        return joined(incoming, stored)
+    if fits_broadcast(incoming):
+        return joined(incoming, stored.join(F.broadcast(incoming.select(*key)), list(key), "left_semi"))
+    incoming = incoming if is_plain_scan(incoming) else materialize(incoming)
+    touched, seen = materialize_counted(sift(stored, incoming, key, incoming.count())[0])
+    maybe_stored, new = sift(incoming, touched, key, seen["rows"])
+    return joined(maybe_stored, touched).unionByName(new, allowMissingColumns=True)
 
 
 def new_rows(incoming: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

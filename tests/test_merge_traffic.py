@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from larder.operators.upsert import with_stored
 from larder.plans import sieve
+from larder.plans.scratch import materialize
 from larder.sources.store import Store, Table
 from tests.compare import assert_same_rows
 from tests.samples import table
@@ -33,3 +35,12 @@ def test_an_overfull_sieve_loses_no_row_and_no_partner(spark, monkeypatch):
     maybe, never = sieve.sift(table(spark, "id int", keys), spark.range(50), ["id"], 50)
     assert_same_rows(maybe.union(never).collect(), keys)
     assert never.count() > 0 and never.where("id < 50").isEmpty()
+
+
+def test_a_large_batch_shuffles_only_the_keys_that_are_stored_already(spark, as_if_large):
+    stored = materialize(spark.range(20_000).selectExpr("id", "-id AS amount"))
+    incoming = materialize(table(spark, "id bigint", [(None,), (19_999,), *((key,) for key in range(19_900, 25_000))]))
+    with measured_traffic(spark) as traffic:
+        rows = with_stored(incoming.coalesce(1), stored, ["id"]).select("id", "stored.amount").collect()
+    assert_same_rows(rows, incoming.join(stored, "id", "left").collect())
+    assert sum(traffic.shuffled) < 5_000
