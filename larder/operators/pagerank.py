@@ -1,8 +1,8 @@
 """PageRank (Brin and Page, 1998) without normalisation.
 
 A node's score is its base plus the damped scores that flow in. `nodes` holds (node, base) and `edges`
-holds (src, dst, weight). The edges are partitioned once and stay put; an update shuffles only partly
-summed scores.
+holds (src, dst, weight) between them. The edges are partitioned once and stay put; an update shuffles only
+partly summed scores.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ BASE_SCORE = 0.15
 # Updates chained into one Spark job before the scores are written out.
 _UPDATES_PER_JOB = 5
 _THERE_AND_BACK = "stack(2, true, src, dst, false, dst, src) AS (forward, src, dst)"
+_INFLOW = "sum(if(degree IS NULL, damped / out_degree * score, base))"
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, updates: int = 20, damping: float = DAMPING) -> DataFrame:
@@ -54,15 +55,16 @@ def converged_page_rank(
     eigenvector, which turns the residual into a proven bound on the error of every score.
     """
     sums = [
-        F.expr("sum(base + share * score) AS inflow"),
+        F.expr(f"{_INFLOW} AS inflow"),
         F.expr("sum(if(degree IS NULL, 0, score)) AS latest"),
         F.expr("sum(if(degree IS NULL, 0, earlier)) AS earlier"),
         F.expr("max(degree) AS degree"),
     ]
     receiver = F.col("dst").alias("node")
     momentum = 2 / (1 + math.sqrt(1 - damping**2))
-    scores = saved = nodes.selectExpr("node", f"base / {1 - damping}D AS score").selectExpr("*", "score AS earlier")
-    with _flows(nodes, edges.selectExpr(_THERE_AND_BACK, "weight"), damping) as flows:
+    start = f"base / {1 - damping}D"
+    with _flows(nodes, edges.selectExpr(_THERE_AND_BACK, "weight"), damping) as (flows, senders):
+        scores = saved = senders.selectExpr("node", f"{start} AS score", f"{start} AS earlier", "degree AS out_degree")
         for update in count(1):
             summed = flows.join(scores).groupBy(receiver).agg(*sums)
             if update % _UPDATES_PER_JOB == 0:
@@ -77,37 +79,35 @@ def converged_page_rank(
                 if error <= tolerance / (1 + tolerance):
                     return summed.selectExpr("node", "inflow AS score")
             overshot = f"earlier + {momentum}D * (inflow - earlier) AS score"
-            scores = summed.selectExpr("node", overshot, "latest AS earlier")
+            scores = summed.selectExpr("node", overshot, "latest AS earlier", "degree AS out_degree")
 
 
 def _iterate(nodes: DataFrame, edges: DataFrame, directions: Sequence[bool], damping: float) -> DataFrame:
     """One update per entry of `directions`, along the edges whose `forward` equals it."""
-    inflow = F.expr("sum(base + share * score) AS score")
+    sums = F.expr(f"{_INFLOW} AS score"), F.expr("max(degree) AS out_degree")
     receiver = F.col("dst").alias("node")
-    scores = saved = nodes.selectExpr("node", "base AS score")
-    with _flows(nodes, edges, damping) as flows:
+    with _flows(nodes, edges, damping) as (flows, senders):
+        scores = saved = senders.selectExpr("node", "base AS score", "degree AS out_degree")
         for update, forward in enumerate(directions, start=1):
-            scores = flows.join(scores).where(f"forward IS NULL OR forward = {forward}").groupBy(receiver).agg(inflow)
+            scores = flows.join(scores).where(f"forward IS NULL OR forward = {forward}").groupBy(receiver).agg(*sums)
             if update % _UPDATES_PER_JOB == 0 or update == len(directions):
                 scores = materialize(scores)
                 discard(saved)
                 saved = scores
-    return scores
+    return scores.drop("out_degree")
 
 
 @contextmanager
-def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> Iterator[SkewedRows]:
-    """(node, dst, share, base, forward, degree): a row per edge, and one from each node to itself.
+def _flows(nodes: DataFrame, edges: DataFrame, damping: float) -> Iterator[tuple[SkewedRows, DataFrame]]:
+    """(node, dst, damped, forward, base, degree): a row per edge, and one from each node to itself.
 
-    The latter carries the node's base and degree, so that an update is one join and one sum.
+    The latter carries the node's base and degree, so that an update is one join and one sum. The degree then
+    travels with the score, which spares the edges a join. The nodes are given too, as (node, base, degree).
     """
     edges = edges.withColumnRenamed("src", "node")
-    degrees = materialize(edges.groupBy("node").agg(F.sum("weight").alias("degree")))
-    along_edges = skew_join(edges, degrees, "node").selectExpr(
-        "node", "dst", f"{damping}D * weight / degree AS share", "0D AS base", "forward"
-    )
-    to_itself = nodes.join(degrees, "node", "left").selectExpr(
-        "node", "node AS dst", "0D AS share", "base", "coalesce(degree, 0) AS degree"
-    )
+    degrees = edges.groupBy("node").agg(F.sum("weight").alias("degree"))
+    senders = materialize(nodes.join(degrees, "node", "left").fillna(0, "degree"))
+    along_edges = edges.selectExpr("node", "dst", f"{damping}D * weight AS damped", "forward")
+    to_itself = senders.selectExpr("node", "node AS dst", "base", "degree")
     with SkewedRows(along_edges.unionByName(to_itself, allowMissingColumns=True), ["node"]).pinned() as flows:
-        yield flows
+        yield flows, senders

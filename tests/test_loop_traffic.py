@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
+import pytest
+
 from larder.operators.cycles import strong_components
+from larder.operators.pagerank import converged_page_rank
 from larder.plans.scratch import materialize
 from larder.plans.skew import SkewedRows
 from tests.compare import assert_same_rows
@@ -35,3 +38,11 @@ def test_dead_ends_take_no_part_in_the_search_for_rings(spark):
         found = strong_components(table(spark, "src bigint, dst bigint", ring + dead_ends)).collect()
     assert_same_rows(found, [(node, 0, 8) for node in range(8)])
     assert sum(traffic.shuffled) < 5 * len(dead_ends)
+
+
+def test_page_rank_shuffles_the_edges_once(spark, as_if_large):
+    nodes, edges = spark.range(100).selectExpr("id AS node", "0.15D AS base"), cliques(spark, 1, 100)
+    with measured_traffic(spark) as traffic:
+        scores = dict(converged_page_rank(nodes, edges).collect())
+    assert scores == pytest.approx(dict.fromkeys(range(100), 1.0))
+    assert sum(rows >= 100 * 99 for rows in traffic.shuffled) == 1
