@@ -9,6 +9,8 @@ from larder.graph.derive import purchase_rows, resale_rows
 from larder.graph.model import PURCHASED, SOLD_TO
 from larder.operators.upsert import CHANGE_TYPE, new_rows, with_stored
 from larder.plans.scratch import materialize
+from larder.plans.sieve import sift
+from larder.plans.sizes import fits_broadcast
 from larder.plans.skew import skew_join, tiled_join
 from larder.sources.store import Table, Update, by_day, by_hash
 from larder.streaming.runner import StreamJob
@@ -43,6 +45,8 @@ def bought_together_job(facts: DataFrame) -> StreamJob:
         same_days = update.store.around(BASKET_LINES, batch)
         update.write(BASKET_LINES, new_rows(batch.distinct(), same_days, BASKET_LINES.key))
         fresh = update.written(BASKET_LINES)
+        if not fits_broadcast(same_days):
+            same_days, _ = sift(same_days, fresh, basket, fresh.count())
         earlier = skew_join(same_days, fresh.select(*basket).distinct(), basket, "left_semi")
         partners = materialize(
             earlier.selectExpr(*basket, "product_id AS partner", "true AS earlier").unionByName(

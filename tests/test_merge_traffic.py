@@ -5,9 +5,11 @@ from __future__ import annotations
 from larder.operators.upsert import with_stored
 from larder.plans import sieve
 from larder.plans.scratch import materialize
+from larder.sources.exports import FACTS, Exports
 from larder.sources.store import Store, Table
+from larder.streaming.counts import BASKET_LINES, PAIR_COUNTS, bought_together_job
 from tests.compare import assert_same_rows
-from tests.samples import table
+from tests.samples import fact, table, write_exports
 from tests.scale import measured_traffic
 
 STOCK = Table("stock", {"id": "bigint", "amount": "bigint"}, key=("id",))
@@ -44,3 +46,15 @@ def test_a_large_batch_shuffles_only_the_keys_that_are_stored_already(spark, as_
         rows = with_stored(incoming.coalesce(1), stored, ["id"]).select("id", "stored.amount").collect()
     assert_same_rows(rows, incoming.join(stored, "id", "left").collect())
     assert sum(traffic.shuffled) < 5_000
+
+
+def test_a_batch_does_not_shuffle_the_other_baskets_of_its_days(spark, as_if_large, tmp_path):
+    store = Store(spark, f"{tmp_path}/store")
+    lines = ["id AS customer_id", "'milk' AS product_id", "DATE'2024-01-01' AS purchase_date"]
+    commit(store, BASKET_LINES, spark.range(5_000).selectExpr(*lines))
+    folder = write_exports(tmp_path, pricing_facts=[fact(customer, "tea") for customer in range(20)])
+    job, update = bought_together_job(Exports.in_folder(spark, folder)[FACTS]), store.update()
+    with measured_traffic(spark) as traffic:
+        job.stage(update, job.stream)
+    assert_same_rows(update[PAIR_COUNTS].drop("last_purchase_date").collect(), [("milk", "tea", 20)])
+    assert sum(traffic.shuffled) < 1_000
