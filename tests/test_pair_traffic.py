@@ -41,6 +41,19 @@ def test_busy_customers_get_the_same_recommendations(spark, monkeypatch, tmp_pat
     assert_same_rows(model.recommend(bought).collect(), expected)
 
 
+def test_exclusions_do_not_make_all_pairs_pass_a_shuffle(spark, as_if_large):
+    held = overlapping_sets()
+    excluded = {(node, node ^ 1) for node in held}
+    allowed = [row for row in all_scores(held, ADAMIC_ADAR) if row[:2] not in excluded]
+    links, left_out = as_table(spark, held), table(spark, "node bigint, other bigint", excluded)
+    with measured_traffic(spark) as traffic:
+        found = overlap.top_matches(links, ADAMIC_ADAR, 5, left_out).collect()
+    assert_same_rows(found, best_per_node(allowed, 5))
+    scores = {(row.node, row.other): row.score for row in found}
+    assert all(scores.get(pair[::-1], score) == score for pair, score in scores.items())
+    assert max(traffic.shuffled) < len(allowed) / 5
+
+
 def test_matches_of_busy_nodes_and_through_hubs_without_a_flag_are_exact(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BUSY_DEGREE", 3)
     monkeypatch.setattr(overlap, "FLAGGED_HUBS", 2)
