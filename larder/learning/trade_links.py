@@ -81,7 +81,7 @@ class History:
         keys = pairs.select(*PAIR)
 
         def overlap(name: str, links: DataFrame) -> DataFrame:
-            found = pair_overlaps(materialize(with_weights(links.select("node", "item"))), keys)
+            found = pair_overlaps(materialize(with_weights(links.selectExpr("node", "xxhash64(item) AS item"))), keys)
             return materialize(found.selectExpr(*PAIR, f"weight AS {name}_weight", f"degrees AS {name}_degrees"))
 
         def distances() -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from larder.functions.numbers import rounded_key
 from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.skew import skew_join, tiled_join
+from larder.plans.sizes import fits_broadcast, needs_shuffle
+from larder.plans.skew import SkewedRows, skew_join, tiled_join
 
 # A node with no more items than this carries them as a list.
 MAX_LISTED = 512
@@ -83,7 +84,10 @@ def pair_overlaps(links: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     nodes = materialize(listed.unionByName(large, allowMissingColumns=True))
     others = nodes.selectExpr("node AS other", "degree AS other_degree", "items AS other_items")
-    described = skew_join(skew_join(pairs, nodes, "node", "left"), others, "other", "left")
+    if not fits_broadcast(nodes) and needs_shuffle(pairs):
+        pairs = materialize(pairs)
+    # What the first join attaches is shuffled once per pair, so the side with the weights comes second.
+    described = SkewedRows(skew_join(pairs, others, "other", "left"), ["node"], like=pairs).join(nodes, "left")
     described = described.fillna(0, ["degree", "other_degree"]).selectExpr("*", "degree + other_degree AS degrees")
 
     both_listed = F.greatest("degree", "other_degree") <= MAX_LISTED

@@ -32,10 +32,12 @@ class SkewedRows:
 
     A key is hot if it would fill more than half of an average shuffle partition, so there are at most
     two hot keys per partition. A hot key's rows are dealt into parts by its size, and the other side's copied.
+    `like` is a stored table with the keys of the rows, in which to look for hot ones without storing the rows.
     """
 
-    def __init__(self, rows: DataFrame, on: Sequence[str]):
+    def __init__(self, rows: DataFrame, on: Sequence[str], like: DataFrame | None = None):
         self._rows = rows
+        self._like = like
         self._on = list(on)
         self._pinned: DataFrame | None = None
         self._partitions = 0
@@ -90,17 +92,18 @@ class SkewedRows:
     @cached_property
     def _stored(self) -> DataFrame:
         """The rows in a form that is cheap to read twice: once for their hot keys, and once to be joined."""
-        return materialize(self._rows) if needs_shuffle(self._rows) else self._rows
+        return materialize(self._rows) if self._like is None and needs_shuffle(self._rows) else self._rows
 
     @cached_property
     def _parts(self) -> Column | None:
         """Into how many parts a row's key is split, or null if it is not hot. None if no key is."""
-        if fits_broadcast(self._stored):
+        keyed = self._stored if self._like is None else self._like
+        if fits_broadcast(keyed):
             return None
         most, fraction = 2 * shuffle_partitions(self._rows), min(1.0, _SAMPLED_ROWS / MIN_HOT_ROWS)
         # Hashed in the types of these rows, which the other side's key need not have.
         key = F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType.simpleString()) for name in self._on))
-        counts = self._stored.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
+        counts = keyed.sample(fraction, seed=0).select(key.alias("key")).rollup("key").count()
         largest = dict(counts.orderBy(F.desc("count"), "key").limit(most + 1).collect())
         bar = max(MIN_HOT_ROWS * fraction, largest.pop(None, 0) / most)
         hot = {hashed: math.ceil(2 * rows / bar) for hashed, rows in largest.items() if rows > bar}

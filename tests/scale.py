@@ -15,10 +15,12 @@ from larder.plans import skew
 
 @dataclass
 class Traffic:
-    """Per stage, the rows read from files and the rows written to a shuffle."""
+    """Per stage, the rows read from files, the rows and the bytes written to a shuffle, and the bytes stored."""
 
     read: list[int] = field(default_factory=list)
     shuffled: list[int] = field(default_factory=list)
+    shuffled_bytes: list[int] = field(default_factory=list)
+    stored_bytes: list[int] = field(default_factory=list)
 
 
 @contextmanager
@@ -49,3 +51,5 @@ def measured_traffic(spark: SparkSession) -> Iterator[Traffic]:
             stage = context.statusStore().lastStageAttempt(number)
             traffic.read.append(stage.inputRecords())
             traffic.shuffled.append(stage.shuffleWriteRecords())
+            traffic.shuffled_bytes.append(stage.shuffleWriteBytes())
+            traffic.stored_bytes.append(stage.outputBytes())

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import combinations
 
 from larder.learning import recommender
 from larder.learning.recommender import Recommender
 from larder.operators import overlap
-from larder.operators.measures import ADAMIC_ADAR
+from larder.operators.measures import ADAMIC_ADAR, pair_overlaps
+from larder.plans.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.samples import table
 from tests.scale import measured_traffic
@@ -54,6 +56,17 @@ def test_exclusions_do_not_make_all_pairs_pass_a_shuffle(spark, as_if_large):
     assert max(traffic.shuffled) < len(allowed) / 5
 
 
+def test_given_pairs_carry_no_weights_through_a_shuffle_and_no_lists_to_disk(spark, as_if_large):
+    links = materialize(spark.range(50_000).selectExpr("id % 500 AS node", "id AS item", "rand(1) AS weight"))
+    chosen = random.Random(6).sample(list(combinations(range(500), 2)), 2_000)
+    pairs = materialize(table(spark, "node bigint, other bigint", chosen))
+    with measured_traffic(spark) as traffic:
+        found = pair_overlaps(links, pairs).collect()
+    assert_same_rows(found, [(*pair, 200, 0, 0.0) for pair in chosen])
+    assert max(traffic.shuffled_bytes) < len(chosen) * 100 * 9
+    assert sum(size > 100_000 for size in traffic.stored_bytes) == 1
+
+
 def test_matches_of_busy_nodes_and_through_hubs_without_a_flag_are_exact(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BUSY_DEGREE", 3)
     monkeypatch.setattr(overlap, "FLAGGED_HUBS", 2)
