@@ -8,7 +8,7 @@ from itertools import combinations
 from larder.learning import recommender
 from larder.learning.recommender import Recommender
 from larder.operators import overlap
-from larder.operators.measures import ADAMIC_ADAR, pair_overlaps
+from larder.operators.measures import ADAMIC_ADAR, JACCARD, pair_overlaps
 from larder.plans.scratch import materialize
 from tests.compare import assert_same_rows
 from tests.samples import table
@@ -67,6 +67,15 @@ def test_given_pairs_carry_no_weights_through_a_shuffle_and_no_lists_to_disk(spa
     assert sum(size > 100_000 for size in traffic.stored_bytes) == 1
 
 
+def test_similar_nodes_are_ranked_without_shuffling_their_pairs(spark):
+    held = overlapping_sets()
+    links, scored = as_table(spark, held), all_scores(held, JACCARD)
+    with measured_traffic(spark) as traffic:
+        found = overlap.top_matches(links, JACCARD, 5).collect()
+    assert_same_rows(found, best_per_node(scored, 5))
+    assert max(traffic.shuffled) < len(scored) / 5
+
+
 def test_matches_of_busy_nodes_and_through_hubs_without_a_flag_are_exact(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BUSY_DEGREE", 3)
     monkeypatch.setattr(overlap, "FLAGGED_HUBS", 2)
