@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from larder.graph.load import load_graph
+from larder.graph.model import PURCHASED
 from larder.operators.upsert import with_stored
 from larder.plans import sieve
 from larder.plans.scratch import materialize
@@ -58,3 +60,13 @@ def test_a_batch_does_not_shuffle_the_other_baskets_of_its_days(spark, as_if_lar
         job.stage(update, job.stream)
     assert_same_rows(update[PAIR_COUNTS].drop("last_purchase_date").collect(), [("milk", "tea", 20)])
     assert sum(traffic.shuffled) < 1_000
+
+
+def test_the_next_delivery_does_not_shuffle_the_stored_graph(spark, as_if_large, tmp_path):
+    first, second = [fact(n, quantity=1.0) for n in range(5_000)], [fact(n, quantity=2.0) for n in range(4_950, 5_050)]
+    folder = write_exports(tmp_path, pricing_facts=first, pricing_facts_next=second)
+    store = load_graph(Exports.in_folder(spark, folder), Store(spark, f"{tmp_path}/store"), [PURCHASED])
+    with measured_traffic(spark) as traffic:
+        load_graph(Exports.in_folder(spark, folder, "_next"), store, [PURCHASED])
+        assert dict(store[PURCHASED].groupBy("quantity").count().collect()) == {1.0: 4_950, 2.0: 100}
+    assert sum(traffic.shuffled) < 1_000
