@@ -81,8 +81,6 @@ def project(
     become one row whose weight is their number. An undirected projection holds each edge both
     ways, so a self-loop weighs two.
     """
-    names = [label.name for label in labels]
-    edges = edge_list(graph, types).where(F.col("src_label").isin(names) & F.col("dst_label").isin(names))
     forward = "struct(src_label, src, dst_label, dst)"
     backward = "struct(dst_label AS src_label, dst AS src, src_label AS dst_label, src AS dst)"
     directions = {
@@ -90,8 +88,14 @@ def project(
         Orientation.REVERSE: backward,
         Orientation.UNDIRECTED: f"{forward}, {backward}",
     }
-    oriented = edges.selectExpr(f"inline(array({directions[orientation]}))")
-    return Projection(node_list(graph, labels), oriented.groupBy(*oriented.columns).agg(F.count("*").alias("weight")))
+    names = [label.name for label in labels]
+    parts = []
+    for edges, may_repeat in weighted_edges(graph, types):
+        kept = edges.where(F.col("src_label").isin(names) & F.col("dst_label").isin(names))
+        oriented = kept.selectExpr(f"inline(array({directions[orientation]}))", "weight")
+        summed = oriented.groupBy("src_label", "src", "dst_label", "dst").agg(F.sum("weight").alias("weight"))
+        parts.append(summed if may_repeat else oriented)
+    return Projection(node_list(graph, labels), reduce(DataFrame.unionByName, parts))
 
 
 def expand(graph: Graph, kind: EdgeType) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from larder.graph.describe import node_degrees
-from larder.graph.model import CONSUMED, ELEMENTS, PURCHASED
+from larder.graph.model import CONSUMED, CUSTOMER, ELEMENTS, PRODUCT, PURCHASED
+from larder.graph.views import project
 from tests.compare import assert_same_rows
 from tests.samples import table
 from tests.scale import measured_traffic
@@ -24,3 +25,11 @@ def test_degrees_hold_no_group_per_end_of_an_edge(spark):
     customers = [("Customer", str(node), 100, 0, 100) for node in range(50)]
     assert_same_rows(found, customers + [("Product", str(node), 50, 50, 100) for node in range(100)])
     assert sum(traffic.shuffled) < 6_000
+
+
+def test_a_projection_mirrors_its_edges_after_counting_them(spark):
+    with measured_traffic(spark) as traffic:
+        found = project(everyone_buys_everything(spark), [CUSTOMER, PRODUCT], [PURCHASED]).edges.collect()
+    pairs = [(("Customer", str(src)), ("Product", str(dst))) for src in range(50) for dst in range(100)]
+    assert_same_rows(found, [(*one, *other, 1) for pair in pairs for one, other in (pair, pair[::-1])])
+    assert sum(traffic.shuffled) == 5_000
