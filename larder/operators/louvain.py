@@ -4,29 +4,35 @@ Simultaneous moves can undo each other, so two rules hold some back. Between two
 move in only one direction per sweep, so none swap places. And a move is dropped if the crowd that
 heads for the same community would eat up its gain. All choices are hashes, so runs repeat exactly.
 
-The edges of a level are partitioned once and stay put. A sweep shuffles only nodes and partial sums.
+The edges of a level are dealt into blocks once and stay put, all those of a node in the same block. A sweep
+tells each block the communities of the nodes that it borders on, and the moves are then found within the block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.numbers import uniform
 from larder.operators.components import name_by_smallest
 from larder.operators.edges import both_ways, flatten, relabel
 from larder.plans.scratch import discard, materialize, materialize_counted, scratch_scope
+from larder.plans.sizes import fits_broadcast, partitions_for
 from larder.plans.skew import SkewedRows, skew_join
 
 # Moves that keep undoing each other end a level, after this many sweeps in a row without a better grouping.
 _PATIENCE = 4
+# A node with a higher degree is a hub. Its edges lie in the blocks of their far ends, so that it fills none.
+HUB_DEGREE = 250_000
 
 
 class _Level(NamedTuple):
-    """A graph as `nodes` (node, degree) and `edges` (src, dst, weight, degree of src) held both ways.
+    """A graph as `nodes` (node, degree) and `edges` (src, dst, weight) held both ways.
 
     Every node has an edge to itself, if only of weight 0, so that its own community is always an option.
     """
@@ -34,6 +40,28 @@ class _Level(NamedTuple):
     nodes: DataFrame
     edges: DataFrame
     total_weight: int
+    edge_count: int
+    any_hubs: bool
+
+
+class _Blocks(NamedTuple):
+    """A level's cached `edges` with their `block` and the degree of src.
+
+    `borders` holds their distinct (dst, block). A graph of few nodes has none, and tells every block of them all.
+    """
+
+    level: _Level
+    count: int
+    edges: DataFrame
+    borders: SkewedRows | None
+
+    def join(self, far_ends: DataFrame) -> DataFrame:
+        """The edges with the columns of `far_ends`, which has a row per `dst`."""
+        if self.borders is None:
+            addressed = far_ends.selectExpr("*", f"explode(sequence(0, {self.count - 1})) AS block")
+        else:
+            addressed = self.borders.join(far_ends)
+        return self.edges.join(addressed.repartitionById(self.count, "block").hint("shuffle_hash"), ["block", "dst"])
 
 
 class _Sweep(NamedTuple):
@@ -60,29 +88,56 @@ def louvain(edges: DataFrame, start: DataFrame | None = None, tolerance: float =
         return name_by_smallest(_singletons(finest))
     search = _Search(finest.total_weight, tolerance)
 
-    results = [search.settle(finest, _singletons(finest) if start is None else _grouped(finest, start))]
-    while True:
-        grouping, finer = results[-1].proposals, level
-        level = _level(grouping.selectExpr("label AS node", "degree"), relabel(finer.edges, _labels(results[-1])))
-        if finer is not finest:
-            discard(finer.nodes, finer.edges)
-        results.append(search.settle(level, _singletons(level)))
-        if results[-1].modularity <= results[-2].modularity + 1e-6:
-            break
-
-    # Contraction freezes early mistakes, so single nodes get another say at the end.
-    members = _grouped(finest, flatten([_labels(result) for result in results[:-1]]))
-    polished = search.settle(finest, members)
+    with _in_blocks(finest) as finest_blocks:
+        results = [search.settle(finest_blocks, _singletons(finest) if start is None else _grouped(finest, start))]
+        while True:
+            grouping, finer = results[-1].proposals, level
+            level = _level(grouping.selectExpr("label AS node", "degree"), relabel(finer.edges, _labels(results[-1])))
+            if finer is not finest:
+                discard(finer.nodes, finer.edges)
+            with _in_blocks(level) as blocks:
+                results.append(search.settle(blocks, _singletons(level)))
+            if results[-1].modularity <= results[-2].modularity + 1e-6:
+                break
+
+        # Contraction freezes early mistakes, so single nodes get another say at the end.
+        members = _grouped(finest, flatten([_labels(result) for result in results[:-1]]))
+        polished = search.settle(finest_blocks, members)
     discard(members, finest.nodes, finest.edges, level.nodes, level.edges, *(result.proposals for result in results))
     return name_by_smallest(_labels(polished))
 
 
 def _level(degrees: DataFrame, arcs: DataFrame) -> _Level:
     """The graph of (node, degree) and (src, dst, weight), in both of which repeats add up."""
-    nodes, seen = materialize_counted(degrees.groupBy("node").agg(F.sum("degree").alias("degree")), all=F.sum("degree"))
+    nodes, seen = materialize_counted(
+        degrees.groupBy("node").agg(F.sum("degree").alias("degree")),
+        all=F.sum("degree"),
+        hubs=F.count_if(F.col("degree") > HUB_DEGREE),
+    )
     loops = nodes.selectExpr("node AS src", "node AS dst", "0 AS weight")
     edges = arcs.select(*loops.columns).unionByName(loops).groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    return _Level(nodes, materialize(skew_join(edges, nodes.toDF("src", "degree"), "src")), seen["all"])
+    edges, written = materialize_counted(edges)
+    return _Level(nodes, edges, seen["all"], written["rows"], seen["hubs"] > 0)
+
+
+@contextmanager
+def _in_blocks(level: _Level) -> Iterator[_Blocks]:
+    blocks = partitions_for(level.edges, level.edge_count)
+    if level.any_hubs:
+        hubs = level.nodes.where(F.col("degree") > HUB_DEGREE).toDF("src", "degree")
+        dealt = level.edges.join(F.broadcast(hubs), "src", "left")
+    else:
+        dealt = level.edges.selectExpr("*", "bigint(NULL) AS degree")
+    dealt = dealt.selectExpr("*", f"int(pmod(xxhash64(if(degree IS NULL, src, dst)), {blocks})) AS block")
+    degree = F.coalesce("degree", F.sum("weight").over(Window.partitionBy("src", "block")))
+    edges = dealt.repartitionById(blocks, "block").withColumn("degree", degree).persist()
+    try:
+        edges.count()
+        bordering = SkewedRows(edges.select("dst", "block").distinct(), ["dst"])
+        with nullcontext() if fits_broadcast(level.nodes) else bordering.pinned() as borders:
+            yield _Blocks(level, blocks, edges, borders)
+    finally:
+        edges.unpersist()
 
 
 def _singletons(level: _Level) -> DataFrame:
@@ -106,36 +161,42 @@ class _Search:
         self._tolerance = tolerance
         self._seeds = map(str, count())
 
-    def settle(self, level: _Level, members: DataFrame) -> _Sweep:
+    def settle(self, blocks: _Blocks, members: DataFrame) -> _Sweep:
         """Move `members` (node, degree, label) for as long as that gains, and keep only the best sweep."""
-        with SkewedRows(level.edges, ["dst"]).pinned() as edges:
-            best = sweep = self._assess(level, edges, members)
-            idle = 0
-            while not sweep.settled and idle < _PATIENCE:
-                earlier = best, sweep
-                sweep = self._assess(level, edges, self._move(level, sweep))
-                best, idle = (sweep, 0) if sweep.modularity > best.modularity else (best, idle + 1)
-                discard(*(one.proposals for one in earlier if one is not best))
+        best = sweep = self._assess(blocks, members)
+        idle = 0
+        while not sweep.settled and idle < _PATIENCE:
+            earlier, moved = (best, sweep), self._move(blocks.level, sweep)
+            sweep = self._assess(blocks, moved)
+            best, idle = (sweep, 0) if sweep.modularity > best.modularity else (best, idle + 1)
+            discard(moved, *(one.proposals for one in earlier if one is not best))
         if sweep is not best:
             discard(sweep.proposals)
         return best
 
     def _move(self, level: _Level, sweep: _Sweep) -> DataFrame:
         """(node, degree, label) after the proposed moves that do not get in each other's way."""
-        crowds = sweep.proposals.where("target != label").groupBy("target").agg(F.sum("degree").alias("crowd"))
+        movers = sweep.proposals.where("target != label")
+        crowds = movers.groupBy("target").agg(F.sum("degree").alias("crowd"))
         crowding = F.expr(f"(crowd - degree) / {self._total}D * degree") * uniform("node", F.lit(sweep.seed))
         label = F.when(F.col("gain") > crowding, F.col("target")).otherwise(F.col("label"))
-        moves = skew_join(sweep.proposals, crowds, "target", "left", within=level.nodes)
-        return moves.select("node", "degree", label.alias("label"))
+        moves = skew_join(movers, crowds, "target", within=level.nodes).select("node", "degree", label.alias("label"))
+        members = moves.union(sweep.proposals.where("target = label").select(*moves.columns))
+        return members if fits_broadcast(level.nodes) else materialize(members)
 
-    def _assess(self, level: _Level, edges: SkewedRows, members: DataFrame) -> _Sweep:
+    def _assess(self, blocks: _Blocks, members: DataFrame) -> _Sweep:
         """Find each node's best move. Whatever the joins store on the way is freed at once."""
         seed = next(self._seeds)
         with scratch_scope() as scope:
             communities = members.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
-            placed = skew_join(members, communities, "label", within=level.nodes)
+            placed = skew_join(members, communities, "label", within=blocks.level.nodes)
+            edges = blocks.join(placed.selectExpr("node AS dst", "label", "volume", "size = 1 AS alone"))
+            is_hub = F.col("degree") > HUB_DEGREE
+            found = self._proposals(edges.where(~is_hub), ["src", "degree", "block"], seed)
+            if blocks.level.any_hubs:
+                found = found.unionByName(self._proposals(edges.where(is_hub), ["src", "degree"], seed))
             proposals, seen = materialize_counted(
-                self._proposals(edges.join(placed.selectExpr("node AS dst", "label", "volume", "size")), seed),
+                found,
                 # Summed as decimals, which gives the same figure however the rows are partitioned.
                 quality=F.expr("sum(CAST(quality AS DECIMAL(28, 6)))"),
                 gain=F.expr("sum(CAST(gain AS DECIMAL(28, 6)))"),
@@ -144,20 +205,20 @@ class _Search:
         modularity, promise = float(seen["quality"]) / self._total, 2 * float(seen["gain"]) / self._total
         return _Sweep(proposals, modularity, promise <= self._tolerance * max(modularity, 0), seed)
 
-    def _proposals(self, edges: DataFrame, seed: str) -> DataFrame:
-        """(node, degree, label, target, gain, quality) from edges with the label, volume and size of their far end."""
+    def _proposals(self, edges: DataFrame, node: list[str], seed: str) -> DataFrame:
+        """(node, degree, label, target, gain, quality) from edges that describe the community of their far end."""
         total = f"{self._total}D"
-        options = edges.groupBy("src", "degree", "label", "volume", "size").agg(
+        options = edges.groupBy(*node, "label", "volume", "alone").agg(
             F.expr("sum(weight) AS weight"),
             F.expr("sum(if(src = dst, weight, 0)) AS loop"),
             F.expr("bool_or(src = dst) AS own"),
         )
         valued = options.selectExpr("*", f"weight - loop - (volume - if(own, degree, 0)) / {total} * degree AS value")
-        choices = valued.groupBy("src", "degree").agg(
-            F.expr(f"max(struct(value, own, xxhash64(label, '{seed}') AS priority, label, size)) AS best"),
-            F.expr("max(if(own, struct(value, label, size, weight, volume), NULL)) AS home"),
+        choices = valued.groupBy(*node).agg(
+            F.expr(f"max(struct(value, own, xxhash64(label, '{seed}') AS priority, label, alone)) AS best"),
+            F.expr("max(if(own, struct(value, label, alone, weight, volume), NULL)) AS home"),
         )
-        may_move = f"best.priority > xxhash64(home.label, '{seed}') OR (home.size = 1 AND best.size > 1)"
+        may_move = f"best.priority > xxhash64(home.label, '{seed}') OR (home.alone AND NOT best.alone)"
         return choices.selectExpr(
             "src AS node",
             "degree",

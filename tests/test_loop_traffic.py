@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from larder.operators import louvain
 from larder.operators.cycles import strong_components
 from larder.operators.pagerank import converged_page_rank
 from larder.plans.scratch import materialize
@@ -21,6 +22,21 @@ def cliques(spark, count: int, size: int):
     return materialize(table(spark, "src bigint, dst bigint, weight bigint", edges))
 
 
+def test_a_sweep_for_communities_shuffles_no_edges(spark):
+    edges = cliques(spark, 2, 60)
+    with measured_traffic(spark) as traffic:
+        found = louvain.louvain(edges).collect()
+    assert_same_rows(found, [(node, node // 60 * 60, 60) for node in range(120)])
+    # Once to add up parallel edges, and once into blocks.
+    assert sum(rows >= 120 * 59 for rows in traffic.shuffled) == 2
+
+
+def test_hubs_join_communities_like_other_nodes(spark, monkeypatch):
+    monkeypatch.setattr(louvain, "HUB_DEGREE", 3)
+    edges = cliques(spark, 2, 4).union(table(spark, "src bigint, dst bigint, weight bigint", [(3, 4, 1)]))
+    assert_same_rows(louvain.louvain(edges).collect(), [(node, node // 4 * 4, 4) for node in range(8)])
+
+
 def test_a_loop_over_few_rows_takes_few_tasks_and_leaves_its_rows_in_place(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1_000)
