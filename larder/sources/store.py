@@ -180,7 +180,7 @@ class Store:
         )
         marked, observation = observed(marked, replacing=F.count_if("replaces"))
         ordered = marked.sortWithinPartitions("replaces", "span", "part")
-        ordered.write.partitionBy("replaces", "span").parquet(f"{self.path}/{path}", compression="zstd")
+        ordered.write.option("compression", "zstd").partitionBy("replaces", "span").parquet(f"{self.path}/{path}")
         return {"path": path, **observation.get}
 
 
