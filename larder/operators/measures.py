@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ _PAIR = ["node", "other"]
 
 @dataclass(frozen=True)
 class Measure:
-    """A score as SQL over a pair's `common` items, their summed `weight`, and its `degrees` added up."""
+    """A score as arithmetic over a pair's `common` items, their summed `weight`, and its `degrees` added up."""
 
     score: str
     decimals: int | None = None
@@ -40,6 +42,11 @@ class Measure:
         """The ascending sort key of a `score` column."""
         return -(F.col("score") if self.decimals is None else rounded_key("score", self.decimals))
 
+    def sort_keys(self, terms: dict[str, np.ndarray]) -> np.ndarray:
+        """`best_first` inside a task, for the pairs whose `common`, `weight` and `degrees` are given."""
+        scores = pd.eval(self.score, engine="python", local_dict=terms)
+        return -(scores if self.decimals is None else np.floor(scores * 10.0**self.decimals + 0.5))
+
 
 COMMON_ITEMS = Measure("common")
 JACCARD = Measure("common / (degrees - common)")

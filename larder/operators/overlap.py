@@ -3,7 +3,7 @@
 The input is `links`: the distinct (`node`, `item`) of a bipartite graph. Pairing up the nodes of
 every item would be quadratic in the most popular one, so items are handled in two ways.
 
-An ordinary item sends the list of its nodes to each of them, so that a node's pairs are counted and
+An ordinary item sends a packed list of its nodes to each of them, so that a node's pairs are counted and
 ranked in one place and never shuffled. A hub, an item with more than `hub_size` nodes, does not.
 Instead every node carries its list of hubs, its profile, and a pair found through an ordinary item
 gets its common hubs by comparing profiles. That leaves the pairs that share only hubs. Among the
@@ -20,13 +20,15 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from larder.operators.measures import Measure, shared_count, shared_weight
 from larder.operators.numbering import OrderedNumbers
+from larder.operators.partners import best_partners, best_partners_of_busy, packed
 from larder.operators.ranking import top_per_group
-from larder.plans.scratch import materialize, materialize_counted
-from larder.plans.sizes import fan_out
-from larder.plans.skew import per_key, skew_join, tiled_join
+from larder.plans.scratch import materialize, materialize_counted, observed
+from larder.plans.sizes import fan_out, partitions_for
+from larder.plans.skew import skew_join, tiled_join
 
 HUB_SIZE = 256
 # A profile holds this many of a node's most popular hubs. Its rarer ones count as ordinary for it.
@@ -37,10 +39,12 @@ _LENGTHENING = 4
 _TOLERATED_HUBS = 16
 # This many of the most popular hubs travel as the bits of one number.
 FLAGGED_HUBS = 16
-# The pairs of a node with more items than this are counted by many tasks.
+# The pairs of a node with more items or exclusions than this are counted by many tasks.
 BUSY_DEGREE = 10_000
 # An item hands its nodes to each of them in lists of about this length.
 _LIST_LENGTH = 256
+# The room that a packed list takes in a task, in narrow rows.
+_LIST_ROOM = "2 + size / 16"
 
 
 def top_matches(
@@ -51,74 +55,105 @@ def top_matches(
     Ties go to the smaller `other`. `links` is read several times and should be stored; a `weight`
     column in it overrides the items' weights. `excluded` holds (node, other) both ways.
     """
-    weight = "max(weight)" if "weight" in links.columns else "1 / ln(greatest(count(*), 2))"
-    items, seen = materialize_counted(
-        links.groupBy("item")
-        .agg(F.count("*").alias("size"), F.expr(f"{weight} AS weight"))
-        .where("size > 1")
-        .withColumn("number", F.monotonically_increasing_id()),
+    kind = links.schema["node"].dataType
+    if not isinstance(kind, IntegralType):
+        return top_named_matches(links, measure, k, excluded, hub_size)
+    links = links.withColumn("node", F.col("node").cast("bigint"))
+    if excluded is not None:
+        excluded = excluded.selectExpr("bigint(node) AS node", "bigint(other) AS other").dropna()
+
+    weight = "double(max(weight))" if "weight" in links.columns else "1 / ln(greatest(count(*), 2))"
+    items, observation = observed(
+        links.groupBy("item").agg(F.count("*").alias("size"), F.expr(f"{weight} AS item_weight")),
         hub_pairs=F.expr(f"coalesce(sum(if(size > {hub_size}, pow(size, 2), 0)), 0)"),
-        pairs=F.expr(f"coalesce(sum(if(size > {hub_size}, 0, pow(size, 2))), 0)"),
+        room=F.expr(f"coalesce(sum(if(size BETWEEN 2 AND {hub_size}, size * ({_LIST_ROOM}), 0)), 0)"),
     )
+    large = items.where(F.col("size") > min(hub_size, _LIST_LENGTH))
+    large, seen = materialize(large.withColumn("number", F.monotonically_increasing_id())), observation.get
     any_hubs = seen["hub_pairs"] > _TOLERATED_HUBS * hub_size**2
-    shared = skew_join(links.select("node", "item"), items, "item").selectExpr(
-        "node", "number AS item", "size", "weight"
-    )
-    nodes, any_busy = _describe_nodes(links, shared.where(F.col("size") > hub_size), measure, any_hubs)
-    hubs = items.where(F.col("size") > hub_size).orderBy(F.desc("size"), F.desc("number"))
-    flagged = dict(hubs.select("number", "weight").take(FLAGGED_HUBS)) if any_hubs else {}
-    members = materialize(_with_flags(skew_join(shared, nodes, "node"), list(flagged)))
-
-    order = [measure.best_first(), "other"]
-
-    def best_of(lists: DataFrame) -> DataFrame:
-        # Lists in the order of their nodes give pairs that are nearly sorted for the ranking.
-        pairs = _ordinary_pairs(lists.sortWithinPartitions("node"), measure, list(flagged.values()))
-        return top_per_group(pairs, ["node"], order, k)
-
-    lists = _partner_lists(members, nodes, excluded)
-    best = per_key(lists, "node", best_of, seen["pairs"], F.col("busy") if any_busy else None, "item")
+    is_hub = F.expr(f"coalesce(size, 0) > {hub_size}") if any_hubs else F.lit(False)
+    hubs = large.where(is_hub)
+    popular_first = hubs.orderBy(F.desc("size"), F.desc("number"))
+    flagged = dict(popular_first.select("number", "item_weight").take(FLAGGED_HUBS))
+    nodes, counts = _describe_nodes(links, hubs, excluded, measure, hub_size)
+
+    sized = skew_join(links.where("item IS NOT NULL"), large, "item", "left")
+    described = _with_flags(nodes.withColumn("profile", F.col("hubs")), list(flagged))
+    if counts["full"]:
+        members = skew_join(sized, described, "node")
+        members = members.withColumn("deferred", is_hub & F.expr("array_contains(profile, number)"))
+    else:
+        # Every link to a hub is in a profile, so no list of a hub is asked for.
+        members = skew_join(sized.where(~is_hub), described.drop("profile"), "node")
+        members = members.withColumn("deferred", F.lit(False))
+    lists = _item_lists(members, weight)
+    if excluded is not None:
+        lists = lists.unionByName(_barred_lists(excluded, nodes if counts["busy"] else nodes.limit(0)))
+
+    ranking = measure, k, list(flagged.values()), partitions_for(links, seen["room"] + counts["exclusions"])
+    best = best_partners(lists.where("NOT busy"), *ranking)
+    if counts["busy"]:
+        best = best.unionByName(best_partners_of_busy(lists.where("busy"), *ranking))
     if any_hubs:
         # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
         through_hubs = _hub_matches(nodes.where("size(hubs) > 0").drop("busy"), measure, k, excluded, hub_size)
         found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
         merged = found.agg(F.max("common").alias("common"), F.max("score").alias("score"))
-        best = top_per_group(merged, ["node"], order, k)
-    return best.select("node", "rank", "other", "common", "score")
+        best = top_per_group(merged, ["node"], [measure.best_first(), "other"], k)
+    return best.select(F.col("node").cast(kind), "rank", F.col("other").cast(kind), "common", "score")
 
 
-def top_named_matches(links: DataFrame, measure: Measure, k: int) -> DataFrame:
-    """`top_matches` for nodes that are text, which are paired up as numbers to keep the shuffles small."""
+def top_named_matches(
+    links: DataFrame, measure: Measure, k: int, excluded: DataFrame | None = None, hub_size: int = HUB_SIZE
+) -> DataFrame:
+    """`top_matches` for nodes that are not integers, which are paired up as numbers to keep the shuffles small."""
     numbers = OrderedNumbers(links.select("node").distinct(), "node", ["node"])
-    return numbers.decode(top_matches(materialize(numbers.encode(links, "node")), measure, k), "node", "other")
+    if excluded is not None:
+        excluded = materialize(numbers.encode(numbers.encode(excluded, "node"), "other"))
+    matches = top_matches(materialize(numbers.encode(links, "node")), measure, k, excluded, hub_size)
+    return numbers.decode(matches, "node", "other")
 
 
-def _describe_nodes(links: DataFrame, hub_links: DataFrame, measure: Measure, any_hubs: bool) -> tuple[DataFrame, bool]:
-    """(node, degree, busy, hubs, weights), and whether any is busy. `hubs` is the profile, most popular first."""
-    degree = F.count("*") if measure.uses_degrees else F.lit(0)
-    nodes = links.groupBy("node").agg(degree.alias("degree"), (F.count("*") > BUSY_DEGREE).alias("busy"))
-    popular_first = [F.desc("size"), F.desc("item")]
-    entries = top_per_group(hub_links, ["node"], popular_first, MAX_PROFILE) if any_hubs else hub_links.limit(0)
-    listed = F.expr("sort_array(collect_list(struct(size, item, weight)), false) AS entries")
+def _describe_nodes(
+    links: DataFrame, hubs: DataFrame, excluded: DataFrame | None, measure: Measure, hub_size: int
+) -> tuple[DataFrame, dict]:
+    """(node, degree, exclusions, busy, hubs, weights), where `hubs` is the profile, most popular first.
+
+    Also returns the numbers of `busy` nodes, of `full` profiles and of `exclusions`.
+    """
+    mentions = links.selectExpr("node", "true AS linked")
+    if excluded is not None:
+        mentions = mentions.unionByName(excluded.selectExpr("node", "false AS linked"))
+    nodes = mentions.groupBy("node").agg(
+        F.expr("count_if(linked) AS items"), F.expr("count_if(NOT linked) AS exclusions")
+    )
+    hub_links = skew_join(links.select("node", "item"), hubs, "item")
+    entries = top_per_group(hub_links, ["node"], [F.desc("size"), F.desc("number")], MAX_PROFILE)
+    listed = F.expr("sort_array(collect_list(struct(size, number, item_weight)), false) AS entries")
     profiles = entries.groupBy("node").agg(listed)
-    nodes, seen = materialize_counted(
-        nodes.join(profiles, "node", "left").selectExpr(
+    # The hubs beyond a full profile may each bring as many partners as the last one in it.
+    longest = f"greatest(try_element_at(entries.size, {MAX_PROFILE}), {max(hub_size, HUB_SIZE)})"
+    return materialize_counted(
+        nodes.where("items > 0")
+        .join(profiles, "node", "left")
+        .selectExpr(
             "node",
-            "degree",
-            "busy",
-            "coalesce(entries.item, array()) AS hubs",
-            "coalesce(entries.weight, array()) AS weights",
+            f"{'items' if measure.uses_degrees else '0L'} AS degree",
+            "exclusions",
+            f"greatest(items * {longest} / {HUB_SIZE}, exclusions) > {BUSY_DEGREE} AS busy",
+            "coalesce(entries.number, array()) AS hubs",
+            "coalesce(entries.item_weight, array()) AS weights",
         ),
         busy=F.count_if("busy"),
+        full=F.count_if(F.size("hubs") == MAX_PROFILE),
+        exclusions=F.expr("coalesce(sum(exclusions), 0)"),
     )
-    return nodes, seen["busy"] > 0
 
 
-def _with_flags(members: DataFrame, flagged: list[int]) -> DataFrame:
-    """Mark the links that are `deferred` to a profile, and move its leading `flagged` hubs into `flags`."""
+def _with_flags(nodes: DataFrame, flagged: list[int]) -> DataFrame:
+    """Move the leading `flagged` hubs of each profile into `flags`."""
     flags = " + ".join(f"if(array_contains(hubs, {hub}L), {2**bit}, 0)" for bit, hub in enumerate(flagged)) or "0"
-    marked = members.selectExpr("*", "array_contains(hubs, item) AS deferred", f"{flags} AS flags")
-    return marked.withColumns(
+    return nodes.selectExpr("*", f"{flags} AS flags").withColumns(
         {name: F.expr(f"slice({name}, bit_count(flags) + 1, size({name}))") for name in ("hubs", "weights")}
     )
 
@@ -128,69 +163,44 @@ def _hub_overlap(measure: Measure) -> tuple[str, str]:
     return shared_count("hubs"), shared_weight("hubs") if measure.uses_weights else "0D"
 
 
-def _partner_lists(members: DataFrame, nodes: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    """Each link with lists that describe the nodes of its item, unless both defer it.
+def _item_lists(members: DataFrame, weight: str) -> DataFrame:
+    """Each link with packed lists of the nodes of its item, unless both have `deferred` it to their profiles.
 
-    An `excluded` partner comes as a list of its own that is `barred`.
+    Only an item that may need several lists comes with a `number`, a `size` and an `item_weight`.
     """
-    chunk = F.expr(f"pmod(xxhash64(node), ceil(size / {_LIST_LENGTH}))")
-    lists = materialize(
-        members.groupBy("item", "deferred", chunk)
-        .agg(F.expr("sort_array(collect_list(struct(hubs, flags, degree, node))) AS entries"))
-        .selectExpr(
-            "item",
-            "deferred AS other_deferred",
-            "entries.node AS other",
-            "CAST(entries.degree AS ARRAY<INT>) AS other_degree",
-            "entries.flags AS other_flags",
-            "entries.hubs AS other_hubs",
-        )
-    )
-    # Only a node with a full profile can hold as ordinary an item that others defer.
-    meets_all = f"NOT deferred AND bit_count(flags) + size(hubs) = {MAX_PROFILE}"
-    asking = members.selectExpr("*", f"explode(if({meets_all}, array(false, true), array(false))) AS other_deferred")
-    partners = tiled_join(asking, lists, ["item", "other_deferred"]).withColumn("barred", F.lit(False))
-    if excluded is None:
-        return partners
-    barred = skew_join(excluded, nodes.select("node", "busy"), "node").selectExpr(
-        "node", "busy", "xxhash64(other) AS item", "array(other) AS other", "true AS barred"
+    chunk = F.expr(f"pmod(xxhash64(node), ceil(size / {_LIST_LENGTH})) AS chunk")
+    grouped = members.groupBy("item", "number", "deferred", chunk).agg(
+        F.expr(f"coalesce(max(item_weight), {weight}) AS weight"),
+        F.expr("sort_array(collect_list(struct(node, degree, busy, flags, hubs, weights))) AS partners"),
     )
-    return partners.unionByName(barred, allowMissingColumns=True).withColumns(
-        {name: F.coalesce(name, F.array()) for name in ("other_degree", "other_flags", "other_hubs")}
+    shared = grouped.where("number IS NOT NULL OR size(partners) > 1").selectExpr(
+        "number", "deferred", "weight", "partners", "xxhash64(item, chunk) AS spread"
     )
-
-
-def _ordinary_pairs(lists: DataFrame, measure: Measure, flag_weights: list[float]) -> DataFrame:
-    """(node, other, common, score) for the pairs of `_partner_lists` that are not barred."""
-    listed, hub_count, hub_weight = ["other", "other_degree"], "0", "0D"
-    if flag_weights:
-        listed += ["other_flags", "other_hubs"]
-        hub_count, hub_weight = _hub_overlap(measure)
-        hub_count += " + bit_count(flags & other_flags)"
-        for bit, weight in enumerate(flag_weights):
-            hub_weight += f" + if((flags & other_flags & {2**bit}) != 0, {weight}D, 0D)"
-    own = ["node", "degree", "weight", "flags", "hubs", "weights", "barred"]
-    return (
-        lists.selectExpr(*own, f"inline(arrays_zip({', '.join(listed)})) AS ({', '.join(listed)})")
-        .where("node != other")
-        .selectExpr(
-            *("node", "other", "barred", "weight"),
-            # Summed in two halves, weights lose no digit, so a pair scores the same from both of its sides.
-            f"rint(weight * {2**26}) / {2**26} AS coarse",
-            "bigint(degree) + other_degree AS degrees",
-            f"{hub_count} AS hub_count",
-            f"{hub_weight} AS hub_weight",
-        )
-        .groupBy("node", "other")
-        .agg(
-            F.expr("count(*) + max(hub_count) AS common"),
-            F.expr("sum(coarse) + sum(weight - coarse) + max(hub_weight) AS weight"),
-            F.expr("max(degrees) AS degrees"),
-            F.expr("bool_or(barred) AS barred"),
+    lists, seen = materialize_counted(packed(shared), split=F.count("number"))
+    # A list that holds all nodes of its item names its own receivers, which saves a join.
+    handed = lists.where("number IS NULL").selectExpr("*", "inline(partners)").drop("partners")
+    if seen["split"]:
+        split = lists.where("number IS NOT NULL")
+        # Only a node with a full profile can hold as ordinary an item that others defer.
+        meets_all = f"NOT defers AND bit_count(flags) + size(hubs) = {MAX_PROFILE}"
+        asking = split.selectExpr("number", "deferred AS defers", "inline(partners)").selectExpr(
+            "* EXCEPT (defers)", f"explode(if({meets_all}, array(false, true), array(false))) AS deferred"
         )
-        .where("NOT barred")
-        .selectExpr("node", "other", "common", f"{measure.score} AS score")
+        handed = handed.unionByName(tiled_join(asking, split.drop("partners"), ["number", "deferred"]))
+    return handed.drop("number", "deferred").selectExpr("*", "1 AS common", "false AS barred")
+
+
+def _barred_lists(excluded: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `excluded` partner as a packed list of its own that is `barred`."""
+    blank = ["0L AS degree", "0 AS flags", "CAST(array() AS ARRAY<BIGINT>) AS hubs"]
+    marked = skew_join(excluded, nodes.where("busy").select("node", "busy"), "node", "left").selectExpr(
+        "node",
+        "busy IS NOT NULL AS busy",
+        "other AS spread",
+        f"array(struct(other AS node, {', '.join(blank)})) AS partners",
     )
+    adds_nothing = ["CAST(array() AS ARRAY<DOUBLE>) AS weights", "0 AS common", "0D AS weight"]
+    return packed(marked).drop("partners").selectExpr("*", *blank, *adds_nothing, "true AS barred")
 
 
 def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame | None, hub_size: int) -> DataFrame:
@@ -204,7 +214,8 @@ def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame
         found.append(top_per_group(scored, ["node"], [measure.best_first(), "other"], k).drop("rank"))
         if excluded is None:
             break
-        skipped = matches.join(excluded, ["node", "other"], "left_semi").groupBy("node").count()
+        at_risk = matches.where(F.col("exclusions") >= length - k)
+        skipped = at_risk.join(excluded, ["node", "other"], "left_semi").groupBy("node").count()
         askers, seen = materialize_counted(nodes.join(skipped.where(F.col("count") >= length - k), "node", "left_semi"))
         if not seen["rows"]:
             break
@@ -214,7 +225,7 @@ def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame
 
 def _shortlists(nodes: DataFrame, askers: DataFrame, measure: Measure, length: int, hub_size: int) -> DataFrame:
     """(hubs, other, other_degree, common, weight): per profile of `askers`, nodes that include its `length` best."""
-    leaders = materialize(top_per_group(nodes, ["hubs"], ["degree", "node"], length))
+    leaders = materialize(top_per_group(nodes.drop("exclusions", "busy"), ["hubs"], ["degree", "node"], length))
     asking = askers.selectExpr("hubs", "true AS asks").distinct()
     # A profile goes by the name of its first node.
     profiles = materialize(leaders.where("rank = 1").drop("rank").join(asking, "hubs", "left").fillna(False, "asks"))
