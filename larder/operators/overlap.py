@@ -8,7 +8,8 @@ ranked in one place and never shuffled. A hub, an item with more than `hub_size`
 Instead every node carries its list of hubs, its profile, and a pair found through an ordinary item
 gets its common hubs by comparing profiles. That leaves the pairs that share only hubs. Among the
 nodes that share the same hubs with me, the score depends at most on their degree, so the best are
-simply the first few by degree and id. `_profile_pairs` finds those without visiting the others.
+simply the first few by degree and id. `_profile_pairs` finds those without visiting the others, and they
+reach the node as one more list.
 
 Where nearly all profiles overlap in nearly every way, nothing can be ruled out unseen. Those profiles
 are compared in tiles, and only each one's best few leave a task.
@@ -87,19 +88,18 @@ def top_matches(
         members = skew_join(sized.where(~is_hub), described.drop("profile"), "node")
         members = members.withColumn("deferred", F.lit(False))
     lists = _item_lists(members, weight)
+    if any_hubs:
+        with_hubs = nodes.where("size(hubs) > 0")
+        lists = lists.unionByName(_hub_lists(with_hubs, list(flagged), measure, k, excluded, hub_size))
     if excluded is not None:
-        lists = lists.unionByName(_barred_lists(excluded, nodes if counts["busy"] else nodes.limit(0)))
+        busy = nodes.where("busy") if counts["busy"] else nodes.limit(0)
+        lists = lists.unionByName(_barred_lists(excluded, busy))
 
-    ranking = measure, k, list(flagged.values()), partitions_for(links, seen["room"] + counts["exclusions"])
+    tasks = partitions_for(links, seen["room"] + counts["exclusions"] + k * counts["rows"])
+    ranking = measure, k, list(flagged.values()), tasks
     best = best_partners(lists.where("NOT busy"), *ranking)
     if counts["busy"]:
         best = best.unionByName(best_partners_of_busy(lists.where("busy"), *ranking))
-    if any_hubs:
-        # A pair found both ways is underrated by its hubs alone, so its higher score is the true one.
-        through_hubs = _hub_matches(nodes.where("size(hubs) > 0").drop("busy"), measure, k, excluded, hub_size)
-        found = fan_out(best.drop("rank").unionByName(through_hubs), "node").groupBy("node", "other")
-        merged = found.agg(F.max("common").alias("common"), F.max("score").alias("score"))
-        best = top_per_group(merged, ["node"], [measure.best_first(), "other"], k)
     return best.select(F.col("node").cast(kind), "rank", F.col("other").cast(kind), "common", "score")
 
 
@@ -153,8 +153,9 @@ def _describe_nodes(
 def _with_flags(nodes: DataFrame, flagged: list[int]) -> DataFrame:
     """Move the leading `flagged` hubs of each profile into `flags`."""
     flags = " + ".join(f"if(array_contains(hubs, {hub}L), {2**bit}, 0)" for bit, hub in enumerate(flagged)) or "0"
+    listed = [name for name in ("hubs", "weights") if name in nodes.columns]
     return nodes.selectExpr("*", f"{flags} AS flags").withColumns(
-        {name: F.expr(f"slice({name}, bit_count(flags) + 1, size({name}))") for name in ("hubs", "weights")}
+        {name: F.expr(f"slice({name}, bit_count(flags) + 1, size({name}))") for name in listed}
     )
 
 
@@ -190,10 +191,10 @@ def _item_lists(members: DataFrame, weight: str) -> DataFrame:
     return handed.drop("number", "deferred").selectExpr("*", "1 AS common", "false AS barred")
 
 
-def _barred_lists(excluded: DataFrame, nodes: DataFrame) -> DataFrame:
+def _barred_lists(excluded: DataFrame, busy: DataFrame) -> DataFrame:
     """Each `excluded` partner as a packed list of its own that is `barred`."""
     blank = ["0L AS degree", "0 AS flags", "CAST(array() AS ARRAY<BIGINT>) AS hubs"]
-    marked = skew_join(excluded, nodes.where("busy").select("node", "busy"), "node", "left").selectExpr(
+    marked = skew_join(excluded, busy.select("node", "busy"), "node", "left").selectExpr(
         "node",
         "busy IS NOT NULL AS busy",
         "other AS spread",
@@ -203,18 +204,28 @@ def _barred_lists(excluded: DataFrame, nodes: DataFrame) -> DataFrame:
     return packed(marked).drop("partners").selectExpr("*", *blank, *adds_nothing, "true AS barred")
 
 
-def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame | None, hub_size: int) -> DataFrame:
-    """(node, other, common, score) by hubs alone: at least the `k` best of each node."""
+def _hub_lists(
+    nodes: DataFrame, flagged: list[int], measure: Measure, k: int, excluded: DataFrame | None, hub_size: int
+) -> DataFrame:
+    """Each node with packed lists that hold at least its `k` best by hubs alone. They add no item to a pair."""
     askers, length, found = nodes, k + 1 if excluded is None else 2 * k + 1, []
     while True:
-        shortlists = _shortlists(nodes, askers, measure, length, hub_size)
-        matches = skew_join(fan_out(askers, "node"), shortlists, "hubs").where("node != other")
-        matches = matches.withColumn("degrees", F.expr("degree + other_degree"))
-        scored = _without(matches.selectExpr("node", "other", "common", f"{measure.score} AS score"), excluded)
-        found.append(top_per_group(scored, ["node"], [measure.best_first(), "other"], k).drop("rank"))
+        shortlists = _shortlists(nodes, askers, measure, length, hub_size).selectExpr(
+            "hubs AS profile", "other AS node", "other_degree AS degree", "other_hubs AS hubs"
+        )
+        grouped = (
+            _with_flags(shortlists, flagged)
+            .groupBy("profile", F.expr(f"pmod(xxhash64(node), ceil({length} / {_LIST_LENGTH})) AS chunk"))
+            .agg(F.expr("sort_array(collect_list(struct(node, degree, flags, hubs))) AS partners"))
+        )
+        asking = _with_flags(askers.withColumn("profile", F.col("hubs")), flagged)
+        handed = skew_join(asking, materialize(packed(grouped)), "profile").selectExpr(
+            "*", "xxhash64(node, chunk) AS spread", "0 AS common", "0D AS weight", "false AS barred"
+        )
+        found.append(handed.drop("profile", "chunk", "partners", "exclusions"))
         if excluded is None:
             break
-        at_risk = matches.where(F.col("exclusions") >= length - k)
+        at_risk = handed.where(F.col("exclusions") >= length - k).selectExpr("node", "explode(partners.node) AS other")
         skipped = at_risk.join(excluded, ["node", "other"], "left_semi").groupBy("node").count()
         askers, seen = materialize_counted(nodes.join(skipped.where(F.col("count") >= length - k), "node", "left_semi"))
         if not seen["rows"]:
@@ -224,7 +235,7 @@ def _hub_matches(nodes: DataFrame, measure: Measure, k: int, excluded: DataFrame
 
 
 def _shortlists(nodes: DataFrame, askers: DataFrame, measure: Measure, length: int, hub_size: int) -> DataFrame:
-    """(hubs, other, other_degree, common, weight): per profile of `askers`, nodes that include its `length` best."""
+    """(hubs, other, other_degree, other_hubs): per profile of `askers`, nodes that include its `length` best."""
     leaders = materialize(top_per_group(nodes.drop("exclusions", "busy"), ["hubs"], ["degree", "node"], length))
     asking = askers.selectExpr("hubs", "true AS asks").distinct()
     # A profile goes by the name of its first node.
@@ -233,8 +244,8 @@ def _shortlists(nodes: DataFrame, askers: DataFrame, measure: Measure, length: i
     pairs = skew_join(pairs.distinct(), profiles.select("node", "hubs", "weights"), "node")
     pairs = skew_join(pairs, profiles.selectExpr("node AS other", "hubs AS other_hubs"), "other")
     others = leaders.selectExpr("hubs AS other_hubs", "node AS other", "degree AS other_degree")
-    entries = skew_join(_compared(pairs, measure, "hubs", "other_hubs"), others, "other_hubs").drop("other_hubs")
-    return materialize(_leading(entries, "hubs", measure, length))
+    entries = skew_join(_compared(pairs, measure, "hubs", "other_hubs"), others, "other_hubs")
+    return _leading(entries, "hubs", measure, length).drop("common", "weight")
 
 
 def _compared(pairs: DataFrame, measure: Measure, *columns: str) -> DataFrame:
@@ -315,7 +326,3 @@ def _split(members: DataFrame, hubs: DataFrame, limit: int) -> tuple[DataFrame,
     work = F.expr("1D * count_if(asks) * count(*) AS work")
     groups = members.groupBy("shared").agg(F.count("*").alias("count"), work).where("count > 1 AND work > 0")
     return members, *materialize_counted(groups, crowded=F.count_if(F.col("count") > limit))
-
-
-def _without(pairs: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    return pairs if excluded is None else pairs.join(excluded, ["node", "other"], "left_anti")

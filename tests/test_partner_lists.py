@@ -43,3 +43,13 @@ def test_matches_are_exact_for_any_ids_when_lists_and_slices_are_short(spark, mo
     allowed = [row for row in all_scores(held, JACCARD) if row[:2] not in excluded]
     assert list(dict(found.dtypes).values()) == [kind, "int", kind, "bigint", "double"]
     assert_same_rows(found.collect(), best_per_node(allowed, 4))
+
+
+def test_matches_through_a_staple_are_ranked_in_the_same_pass_as_the_others(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "TASK_ROWS", 1_000)
+    held = {node: {0, 1 + node // 20} for node in range(600)}
+    links = as_table(spark, held)
+    with measured_traffic(spark) as traffic:
+        found = overlap.top_matches(links, JACCARD, 30, hub_size=50).collect()
+    assert_same_rows(found, best_per_node(all_scores(held, JACCARD), 30))
+    assert sum(traffic.shuffled) < len(found) / 2
